@@ -52,7 +52,7 @@ def stream_weekly_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's weekly running distance, as maintained from the stream of changes."""
     warehouse = empty_warehouse(spark)
     stream = _stream_of(spark, data_dir, "upstream_changes")
-    changes.maintain_weekly_distance(warehouse, stream, DASHBOARD).awaitTermination()
+    changes.maintain_weekly_distance(warehouse, stream, DASHBOARD.this_year).awaitTermination()
     return changes.read_weekly_distance(warehouse)
 
 

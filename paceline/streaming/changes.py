@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paceline.functions.dates import local_date
+from paceline.functions.dates import local_date, week_start
 from paceline.functions.distance import km
 from paceline.ingest.changes import CHANGE_ORDER, last_changes
 from paceline.jobs.table import clustered
 from paceline.jobs.weekly import WEEK_KEY, by_week
 from paceline.operators.totals import corrected, corrections, known_metres, totals
-from paceline.reports.calendar import RUN, Calendar
+from paceline.reports.calendar import MONDAY, RUN, Period
 from paceline.schemas import ACTIVITY_COLUMNS, UPSTREAM_CHANGES
 from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Draft, Warehouse
@@ -46,14 +46,22 @@ def read_mirror(warehouse: Warehouse) -> DataFrame:
 
 
 def maintain_weekly_distance(
-    warehouse: Warehouse, changes: DataFrame, calendar: Calendar, every: str | None = None
+    warehouse: Warehouse,
+    changes: DataFrame,
+    period: Period,
+    first_weekday: str = MONDAY,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep this year's weekly totals, taking back what each edit or deletion replaces."""
-    counts = ~F.col("is_deleted") & (F.col("activity_type") == RUN) & calendar.this_year.holds()
+    """Keep a period's weekly running totals, taking back what each edit or deletion replaces."""
+    counts = ~F.col("is_deleted") & (F.col("activity_type") == RUN) & period.holds()
+    week = week_start(local_date("start_date", period.zone), first_weekday)
     # A change that counts in no week is still kept, without one, to outrank older changes.
-    versions = changes.withColumn("day", F.when(counts, local_date("start_date", calendar.zone)))
-    versions = versions.select(
-        "id", *CHANGE_ORDER, "athlete_id", calendar.week(), F.when(counts, F.col("distance")).alias("distance")
+    versions = changes.select(
+        "id",
+        *CHANGE_ORDER,
+        "athlete_id",
+        F.when(counts, week).alias("week"),
+        F.when(counts, F.col("distance")).alias("distance"),
     )
     counted = F.col("week").isNotNull()
 
@@ -69,7 +77,10 @@ def maintain_weekly_distance(
         revised = corrected(weeks.matching, moved, WEEK_KEY)
         draft.rewrite(LIVE_WEEKS, weeks.files, by_week(weeks.others.unionByName(revised)))
 
+    rules = f"{period}, {first_weekday}"
     with warehouse.update() as first_draft:
+        if (kept_for := first_draft.progress.setdefault(LIVE_WEEKS, rules)) != rules:
+            raise ValueError(f"The stored weeks were counted for {kept_for}, not for {rules}.")
         first_draft.create(COUNTED_RUNS, versions.schema)
         first_draft.create(LIVE_WEEKS, totals(versions, WEEK_KEY).schema)
     return start_stream(versions, warehouse, LIVE_WEEKS, apply, every)

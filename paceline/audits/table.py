@@ -1,21 +1,22 @@
 """Stored rows that the reports silently drop, double or distort."""
 
 from datetime import date, timedelta
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.distance import km
+from paceline.functions.dates import MICROS_PER_SECOND
+from paceline.functions.distance import km, km_between
 from paceline.operators.joins import lookup
 from paceline.operators.ordered import OrderedGroups, exact_median
 from paceline.reports.calendar import RUN, Period
 from paceline.schemas import ACTIVITY_COLUMNS
+from paceline.sources.scratch import hold
 
 IMPLAUSIBLE_SPEED_RATIO = 1.5
 
-# One digit short of the stored type, so that a sum or difference of two keeps all nine places.
-_OPERAND = "decimal(37,9)"
+# Longer than the whole calendar, yet short enough to be counted in microseconds.
+_ENDLESS_SECONDS = 10**12
 
 
 def quality_audit(activities: DataFrame, today: date) -> DataFrame:
@@ -42,7 +43,8 @@ def count_copies(activities: DataFrame) -> DataFrame:
 def flag_id_conflicts(distinct_rows: DataFrame) -> DataFrame:
     """Add ``id_conflict``: whether another of these distinct rows has the same id."""
     shared = distinct_rows.groupBy("id").agg((F.count("*") > 1).alias("id_conflict"))
-    return lookup(distinct_rows, shared.where("id_conflict"), "id").fillna({"id_conflict": False})
+    conflicts = hold(shared.where("id_conflict"))
+    return lookup(distinct_rows, conflicts, "id").fillna({"id_conflict": False})
 
 
 def overlapping_runs(activities: DataFrame) -> DataFrame:
@@ -51,36 +53,34 @@ def overlapping_runs(activities: DataFrame) -> DataFrame:
     A run joins a group if it starts before the latest end so far, so runs are only ordered and
     never paired. ``excess_km`` is what the group adds to the totals beyond its longest run.
     """
-    runs = activities.where(
-        (F.col("activity_type") == RUN) & F.col("start_date").isNotNull() & (F.col("elapsed_time") > 0)
-    )
-
-    def seconds(instant: str):
-        return F.unix_micros(instant) * Decimal("0.000001")
-
+    runs = activities.where(F.col("activity_type") == RUN)
+    runs = runs.where("start_date IS NOT NULL AND elapsed_time > 0")
+    start, elapsed = F.unix_micros("start_date"), F.max("elapsed_time")
+    # Starts are whole microseconds, so rounding an end up to one changes no comparison.
+    end = start + F.ceil(F.least(elapsed, F.lit(_ENDLESS_SECONDS)) * MICROS_PER_SECOND).cast("long")
     starts = runs.groupBy("athlete_id", "start_date").agg(
-        (seconds("start_date") + F.max("elapsed_time").cast(_OPERAND)).alias("end"),
+        end.alias("end"),
+        elapsed.cast("double").alias("seconds"),
         F.count("*").alias("runs"),
-        F.sum("distance").alias("summed"),
-        F.max("distance").alias("longest"),
+        F.struct(F.sum("distance").alias("sum"), F.max("distance").alias("max")).alias("metres"),
     )
-    opens_group = F.col("reach").isNull() | (seconds("start_date") >= F.col("reach"))
-    own_start = F.when(opens_group, F.col("start_date"))
+    own_start = F.when(F.col("reach").isNull() | (start >= F.col("reach")), F.col("start_date"))
     grouped = (
         OrderedGroups.of(starts, ["athlete_id"], ["start_date"], sized_by=runs)
         .with_earlier("reach", "max", F.col("end"))
         .with_earlier("earlier_start", "max", own_start)
         .rows.withColumn("group_start", F.coalesce(own_start, "earlier_start"))
     )
-    summed, longest = F.sum("summed"), F.max("longest")
+    offset = (start - F.unix_micros("group_start")) / MICROS_PER_SECOND
+    summed, longest = F.sum("metres.sum"), F.max("metres.max")
     return (
         grouped.groupBy("athlete_id", "group_start")
         .agg(
-            (F.max("end").cast(_OPERAND) - seconds("group_start")).cast("double").alias("span_seconds"),
+            F.max(offset + F.col("seconds")).alias("span_seconds"),
             F.sum("runs").alias("runs"),
             km(summed).alias("summed_km"),
             km(longest).alias("longest_km"),
-            km(summed.cast(_OPERAND) - longest.cast(_OPERAND)).alias("excess_km"),
+            km_between(longest, summed).alias("excess_km"),
         )
         .where("runs > 1")
     )

@@ -125,19 +125,19 @@ def pickup_delays(changes: DataFrame, requests: DataFrame) -> DataFrame:
 def lookback_coverage(changes: DataFrame, longest: int = LONGEST_LOOKBACK_DAYS) -> DataFrame:
     """The share of uploads and of edits that the next day's sync catches, for each look-back."""
     age = F.datediff(utc_date("changed_at"), utc_date("start_date")) + 1
-    # The look-back that a change needs: beyond `longest` if none will do, null if it does not count.
-    needed = F.when(~F.col("is_deleted") & age.isNotNull(), F.when(age.between(0, longest), age).otherwise(longest + 1))
-    distinct = changes.select("id", *CHANGE_ORDER, needed.alias("needed")).distinct()
+    # The look-back that a change needs, which is beyond `longest` if none will do.
+    lookback = F.when(age.between(0, longest), age).otherwise(longest + 1)
+    needed = F.when(~F.col("is_deleted") & age.isNotNull(), lookback).alias("needed")
+    distinct = changes.select("id", *CHANGE_ORDER, needed).distinct()
     firsts = distinct.groupBy("id").agg(F.min_by("needed", F.struct(*CHANGE_ORDER)).alias("needed"))
 
     # Edits are counted as all changes less the uploads, which spares ordering each id's changes.
     histogram = (
         distinct.groupBy("needed")
-        .agg(F.count("*").alias("total"))
-        .join(firsts.groupBy("needed").agg(F.count("*").alias("uploads")), "needed", "left")
-        .where(F.col("needed").isNotNull())
-        .fillna({"uploads": 0})
-        .selectExpr("needed", "stack(2, 'upload', uploads, 'edit', total - uploads) AS (kind, count)")
+        .agg(F.count("needed").alias("total"))
+        .join(firsts.groupBy("needed").agg(F.count("needed").alias("first")), "needed", "full")
+        .fillna(0, ["total", "first"])
+        .selectExpr("needed", "stack(2, 'upload', first, 'edit', total - first) AS (kind, count)")
     )
     caught = F.when(F.col("needed") <= F.col("lookback_days"), F.col("count")).otherwise(0)
     return (

@@ -150,6 +150,12 @@ def sql(warehouse: Warehouse, options: Options) -> DataFrame:
     return warehouse.spark.sql(options.statement)
 
 
+def superseded(warehouse: Warehouse, _: Options) -> None:
+    """Print the files that the newest state no longer needs. Nothing is removed."""
+    for path in warehouse.superseded_files():
+        print(path)
+
+
 def stream_table(warehouse: Warehouse, options: Options) -> None:
     """Keep the table current from a folder of landing pages."""
     pages = _watch(warehouse, "raw_pages", options.pages, options)
@@ -247,6 +253,7 @@ JOBS: dict[Callable[[Warehouse, Options], DataFrame | None], tuple[str, ...]] =
     deduplicate: (),
     refresh_dashboard: ("panels", "--today", "--goal-km"),
     sql: ("statement",),
+    superseded: (),
     stream_table: ("pages", *_STREAM),
     stream_curves: ("pages", *_STREAM),
     stream_mirror: ("changes", *_STREAM),

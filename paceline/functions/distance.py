@@ -28,6 +28,11 @@ def with_headroom(number: Column) -> Column:
     return number.try_cast("decimal(30,9)")
 
 
+def km_between(earlier: Column, later: Column) -> Column:
+    """``later - earlier`` metres in kilometres, subtracted exactly wherever there is headroom."""
+    return F.coalesce(km(with_headroom(later) - with_headroom(earlier)), km(later) - km(earlier))
+
+
 def rounded_km(metres: Column, factor: Fraction, half_even: bool) -> Column:
     """``metres * factor`` in kilometres as a decimal, rounded once, to two places.
 

@@ -51,7 +51,9 @@ def _array_of_objects(body: Column, element_type: str) -> Column:
         return F.when(whole & ~F.exists(elements, F.isnull), elements)
 
     # Passing the envelope to a lambda has it parsed once, however often its fields are used.
-    return F.get(F.transform(F.array(envelope), unwrap), 0)
+    elements = F.get(F.transform(F.array(envelope), unwrap), 0)
+    # Every feed ends with an empty page, so most bodies need no parser at all.
+    return F.when(body == "[]", F.array()).otherwise(elements)
 
 
 def record_texts(body: Column, keys: Sequence[str] = LOADED_KEYS) -> Column:

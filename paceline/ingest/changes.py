@@ -11,6 +11,7 @@ from paceline.operators.joins import lookup
 from paceline.operators.merge import latest
 from paceline.reports.calendar import Period
 from paceline.schemas import ACTIVITY_COLUMNS
+from paceline.sources.scratch import Scratch
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -40,7 +41,7 @@ def changed_since(changes: DataFrame, since: date) -> DataFrame:
 
 
 def fetched_by_runs(
-    changes: DataFrame, run_times: Sequence[datetime], lookback_days: int
+    changes: DataFrame, run_times: Sequence[datetime], lookback_days: int, scratch: Scratch
 ) -> DataFrame:
     """What a default sync at each of the ascending ``run_times`` fetches, with its ``run_at``.
 
@@ -50,7 +51,7 @@ def fetched_by_runs(
     first_day, last_day = (run_times[end].astimezone(timezone.utc).date() for end in (0, -1))
     reach = Period(first_day - timedelta(lookback_days), last_day + timedelta(1))
     known = changes.where(F.col("changed_at") <= run_times[-1])
-    candidates = known.where(_served_within(reach)).select("id").distinct()
+    candidates = scratch.hold(known.where(_served_within(reach)).select("id").distinct())
 
     times = F.lit(list(run_times))
     versions = lookup(known, candidates, "id", "left_semi").withColumn(

@@ -70,7 +70,7 @@ def _merge_runs(
 ) -> None:
     spark = warehouse.spark
     with warehouse.update() as draft, Scratch(spark) as scratch:
-        fetched = scratch.hold(fetched_by_runs(changes, run_times, lookback_days))
+        fetched = scratch.hold(fetched_by_runs(changes, run_times, lookback_days, scratch))
         merge_into(draft, draft.append(LOOKBACK_WRITES, latest(fetched, ["id"], ["run_at"])))
         # A row without an id for each run gives a run that fetched nothing its count of 0.
         runs = spark.range(1).select(F.explode(F.lit(run_times)).alias("run_at"))

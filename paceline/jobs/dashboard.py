@@ -1,9 +1,12 @@
 """The dashboard's three panels, computed from one state of the table and published together."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import midnight
+from paceline.jobs.parallel import side_by_side
 from paceline.reports.calendar import RUN, Calendar
 from paceline.reports.distance import (
     cumulative_distance,
@@ -37,10 +40,12 @@ def refresh_dashboard(
                 F.lit(RUN).alias("activity_type"),
             )
         )
-        curves = cumulative_distance(days, calendar)
-        draft.replace(WEEKLY_PANEL, weekly_distance(days, calendar))
-        draft.replace(CUMULATIVE_PANEL, with_goal_line(curves, goal_km=goal_km))
-        draft.replace(PACE_PANEL, _pace_panel(days, calendar, goal_km))
+        panels = {
+            WEEKLY_PANEL: weekly_distance(days, calendar),
+            CUMULATIVE_PANEL: with_goal_line(cumulative_distance(days, calendar), goal_km=goal_km),
+            PACE_PANEL: _pace_panel(days, calendar, goal_km),
+        }
+        side_by_side(output.spark, *(partial(draft.replace, *panel) for panel in panels.items()))
 
 
 def _pace_panel(activities: DataFrame, calendar: Calendar, goal_km: float) -> DataFrame:

@@ -31,7 +31,7 @@ from paceline.reports.pace import pace_figures
 from paceline.schemas import MERGED_COLUMNS, RAW_PAGES, STAGED_ACTIVITIES
 from paceline.sources.feed import Transport, read_feeds
 from paceline.sources.scratch import Scratch
-from paceline.sources.warehouse import Warehouse
+from paceline.sources.warehouse import Draft, Warehouse
 
 LANDED_PAGES = "raw_pages"
 SYNC_STAGING = "sync_staging"
@@ -68,20 +68,14 @@ def sync_landed(
         runs = scratch.hold(_validated(requests, decoded))
         staged, row_count = stage(draft, SYNC_STAGING, _loaded_rows(runs, decoded))
 
-        before = draft.read(TABLE)
-        refused = refused_batches(before, staged, RUN_ORDER, scratch)
+        refused = refused_batches(draft.read(TABLE), staged, RUN_ORDER, scratch)
         accepted = lookup(staged, refused, RUN_ORDER, "left_anti")
         net = scratch.hold(net_batch(accepted, RUN_ORDER, MERGED_COLUMNS))
-        if row_count:
-            merge_into(draft, net)
 
-        tally = Observation()
-        log = _run_log(runs, refused, inserts(before, net)).observe(
-            tally, F.count("*").alias("runs"), F.count_if(F.col("outcome") != "ok").alias("failed")
-        )
-        log = draft.append(RUN_LOG, log)
-    logger.info("%(failed)d of %(runs)d runs failed; the run log has their reasons.", tally.get)
-    return log
+        def log_runs(overwritten: DataFrame) -> DataFrame:
+            return _write_log(draft, _run_log(runs, refused, inserts(overwritten, net)))
+
+        return merge_into(draft, net, log_runs) if row_count else log_runs(net)
 
 
 def sync_from_api(warehouse: Warehouse, requests: DataFrame, transport: Transport) -> DataFrame:
@@ -158,6 +152,13 @@ def _loaded_rows(runs: DataFrame, decoded: DataFrame) -> DataFrame:
     return labelled(records.select(*RUN_ORDER, *STAGED_ACTIVITIES.names))
 
 
+def _write_log(draft: Draft, log: DataFrame) -> DataFrame:
+    tally, failed = Observation(), F.count_if(F.col("outcome") != "ok").alias("failed")
+    written = draft.append(RUN_LOG, log.observe(tally, F.count("*").alias("runs"), failed))
+    logger.info("%(failed)d of %(runs)d runs failed; the run log has their reasons.", tally.get)
+    return written
+
+
 def _run_log(runs: DataFrame, refused: DataFrame, inserted: DataFrame) -> DataFrame:
     conflicts = refused.select("sync_id", F.lit("merge_conflict").alias("conflict"))
     insert_counts = inserted.groupBy(F.col("first_turn.sync_id").alias("sync_id")).count()

@@ -1,17 +1,20 @@
 """The activities table of a warehouse, which all sync jobs share."""
 
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from paceline.functions.dates import utc_date
-from paceline.operators.joins import lookup
-from paceline.operators.merge import upsert
+from paceline.jobs.parallel import side_by_side
+from paceline.operators.merge import written_rows
 from paceline.schemas import ACTIVITIES, ACTIVITY_COLUMNS
 from paceline.sources.warehouse import Draft, Warehouse
 
 TABLE = "activities"
 
+Result = TypeVar("Result")
+
 
 def create_table(warehouse: Warehouse, from_parquet: str | None = None) -> None:
     """Create the typed table: empty, or holding existing files, which are left where they are."""
@@ -31,16 +34,24 @@ def clustered(rows: DataFrame, instant: str = "start_date") -> DataFrame:
     return by_day.drop("_day").sortWithinPartitions(instant)
 
 
-def merge_into(draft: Draft, source: DataFrame) -> DataFrame:
+def merge_into(
+    draft: Draft, source: DataFrame, meanwhile: Callable[[DataFrame], Result] | None = None
+) -> Result | None:
     """Merge written rows into the table, rewriting only the files that hold their ids.
 
-    Returns the stored rows that are overwritten, as they were.
+    While that runs, ``meanwhile`` is given the stored rows that are being overwritten, so that it
+    can correct what depends on them. Its result is returned.
     """
-    ids = source.select("id")
-    stale = draft.files_holding(TABLE, ids)
-    stored = draft.read(TABLE, stale)
-    draft.rewrite(TABLE, stale, clustered(upsert(stored, source).select(*ACTIVITY_COLUMNS)))
-    return lookup(stored, ids.distinct(), "id", "left_semi")
+    stored = draft.locate(TABLE, source.select("id"))
+    rows = written_rows(stored.matching, source).select(*ACTIVITY_COLUMNS)
+    if meanwhile is None:
+        return draft.supersede(stored, rows, clustered)
+    _, result = side_by_side(
+        draft.spark,
+        lambda: draft.supersede(stored, rows, clustered),
+        lambda: meanwhile(stored.matching),
+    )
+    return result
 
 
 def catch_up(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.distance import km
 from paceline.jobs.table import catch_up, mark_current, merge_into
-from paceline.operators.merge import upsert
+from paceline.operators.merge import written_rows
 from paceline.operators.totals import corrected, corrections, known_metres, totals
 from paceline.reports.calendar import Calendar, dated
 from paceline.sources.scratch import Scratch
@@ -38,15 +38,19 @@ def merge_and_restate(warehouse: Warehouse, source: DataFrame, calendar: Calenda
 
     with warehouse.update() as draft, Scratch(warehouse.spark) as scratch:
         source = scratch.hold(source)
-        overwritten = scratch.hold(merge_into(draft, source))
-        changes = scratch.hold(
-            corrections(runs(overwritten), runs(upsert(overwritten, source)), WEEK_KEY)
-        )
-        stored = draft.locate(WEEKLY_TOTALS, changes.select(*WEEK_KEY))
-        revised = scratch.hold(corrected(stored.matching, changes, WEEK_KEY))
-        draft.rewrite(WEEKLY_TOTALS, stored.files, by_week(stored.others.unionByName(revised)))
+
+        def restate(overwritten: DataFrame) -> DataFrame:
+            removed = scratch.hold(overwritten)
+            added = written_rows(removed, source)
+            changes = scratch.hold(corrections(runs(removed), runs(added), WEEK_KEY))
+            stored = draft.locate(WEEKLY_TOTALS, changes.select(*WEEK_KEY))
+            revised = scratch.hold(corrected(stored.matching, changes, WEEK_KEY))
+            draft.supersede(stored, revised, by_week)
+            return draft.replace(RESTATED_WEEKS, _restatements(stored.matching, revised))
+
+        restated = merge_into(draft, source, restate)
         mark_current(draft, WEEKLY_TOTALS, rules)
-        return draft.replace(RESTATED_WEEKS, _restatements(stored.matching, revised))
+    return restated
 
 
 def _restatements(before: DataFrame, after: DataFrame) -> DataFrame:

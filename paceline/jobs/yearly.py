@@ -20,8 +20,10 @@ def _start_year() -> Column:
 
 
 def _filed(rows: DataFrame) -> DataFrame:
-    with_year = rows.select(*ACTIVITY_COLUMNS, _start_year())
-    return with_year.hint("rebalance", START_YEAR).sortWithinPartitions(START_YEAR, "start_date")
+    """Rows with their year, arranged into evenly sized files of one quarter each."""
+    quarter = F.trunc(utc_date("start_date"), "quarter").alias("quarter")
+    by_quarter = rows.select(*ACTIVITY_COLUMNS, _start_year(), quarter).hint("rebalance", "quarter")
+    return by_quarter.drop("quarter").sortWithinPartitions(START_YEAR, "start_date")
 
 
 def split_by_year(warehouse: Warehouse, activities: DataFrame) -> None:

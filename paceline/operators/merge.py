@@ -21,15 +21,14 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
 
 
-def stored_ids(target: DataFrame, source: DataFrame) -> DataFrame:
-    """The ids of the source that the target holds, each once."""
-    wanted = source.select("id").distinct()
-    return lookup(target.select("id"), wanted, "id", "left_semi").distinct()
+def stored_ids(target: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Those of the ``wanted`` ids, none of them repeated, that the target holds."""
+    return lookup(target.select("id"), wanted.select("id"), "id", "left_semi").distinct()
 
 
-def inserts(target: DataFrame, source: DataFrame) -> DataFrame:
-    """The source rows that match no stored row."""
-    return lookup(source, stored_ids(target, source), "id", "left_anti")
+def inserts(stored: DataFrame, source: DataFrame) -> DataFrame:
+    """The source rows that are inserted, given the ``stored`` rows that the source matches."""
+    return lookup(source, stored.select("id").distinct(), "id", "left_anti")
 
 
 def ambiguous_ids(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -60,28 +59,28 @@ def differs_from_stored(values: Sequence[str]) -> Column:
     return (row != F.col("least")) | (row != F.col("greatest"))
 
 
-def upsert(target: DataFrame, source: DataFrame) -> DataFrame:
-    """The target after the merge, with each row's ``action``: kept, updated or inserted.
+def written_rows(stored: DataFrame, source: DataFrame) -> DataFrame:
+    """What a merge writes, given the ``stored`` rows that the source matches.
 
-    The source must be free of ``ambiguous_ids``.
+    That is a source row for each of those, with the ``action`` 'updated', and every unmatched
+    source row, as 'inserted'. The source must be free of ``ambiguous_ids``.
     """
-    values = [name for name in target.columns if name != "id"]
-    incoming = source.groupBy("id").agg(F.first(F.struct(*values)).alias("_new"))
-    matched = F.col("_new").isNotNull()
-    stored = lookup(target, incoming, "id").select(
-        "id",
-        *_overwritten(values, matched),
-        F.when(matched, "updated").otherwise("kept").alias("action"),
+    updated = lookup(stored.select("id"), source, "id", "inner")
+    return updated.withColumn("action", F.lit("updated")).unionByName(
+        inserts(stored, source).withColumn("action", F.lit("inserted"))
     )
-    added = inserts(target, source).select("id", *values, F.lit("inserted").alias("action"))
-    return stored.unionByName(added)
 
 
-def _overwritten(values: Sequence[str], condition: Column) -> list[Column]:
-    return [
-        F.when(condition, F.col(f"_new.{name}")).otherwise(F.col(name)).alias(name)
-        for name in values
-    ]
+def upsert(target: DataFrame, source: DataFrame) -> DataFrame:
+    """The target after the merge, with each row's ``action``: kept, updated or inserted.
+
+    The target only ever meets the source's ids, which may be broadcast long after its rows have
+    grown too large for that.
+    """
+    ids = source.select("id").distinct()
+    kept = lookup(target, ids, "id", "left_anti").withColumn("action", F.lit("kept"))
+    matched = lookup(target, ids, "id", "left_semi")
+    return kept.unionByName(written_rows(matched, source.select(*target.columns)))
 
 
 def refused_batches(
@@ -136,8 +135,10 @@ def net_batch(rows: DataFrame, order: Sequence[str], values: Sequence[str]) -> D
             F.max_by(F.struct(*values), turn).alias("_new"),
         )
     )
+    final = F.when(F.col("_last") > turn, F.col("_new")).otherwise(F.struct(*values))
     return (
         lookup(rows, history, "id")
         .where(F.col("id").isNull() | (turn == F.col("_first")))
-        .select("id", *_overwritten(values, F.col("_last") > turn), turn.alias("first_turn"))
+        .select("id", final.alias("_final"), turn.alias("first_turn"))
+        .select("id", "_final.*", "first_turn")
     )

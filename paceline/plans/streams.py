@@ -6,16 +6,16 @@ from paceline.jobs.table import TABLE
 from paceline.plans.common import DASHBOARD, empty_warehouse, stocked_warehouse
 from paceline.plans.common_sql import ACTIVITY, FEEDS, KM, LAST_CHANGES, MERGED, RECORDS, local_runs
 from paceline.plans.distance import CURVES_SQL
+from paceline.schemas import TABLES
 from paceline.sources.landing import replay
-from paceline.sources.scratch import Scratch
-from paceline.sources.tables import read_table
+from paceline.sources.tables import table_path
 from paceline.streaming import activities, changes, monitoring, release
 
 REPLAY_BATCHES = 3
 
 
 def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, name), Scratch(spark).new_path(), REPLAY_BATCHES)
+    return replay(spark, table_path(data_dir, name), TABLES[name], REPLAY_BATCHES)
 
 
 _STREAMED = f"""{RECORDS},

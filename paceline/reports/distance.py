@@ -135,8 +135,8 @@ def calendar_gap(activities: DataFrame, local: Calendar, utc: Calendar) -> DataF
 def totals_rollup(activities: DataFrame, calendar: Calendar) -> DataFrame:
     """Count, distance, time and climb per athlete and type, by month, by year and over ``all``.
 
-    Months are added up first, so it is monthly totals that are copied to the three levels and not
-    every activity.
+    Months are added up and brought together first. Only then are they copied to the three levels,
+    so the copies are never shuffled.
     """
     measures = ("distance", "moving_time", "elapsed_time", "total_elevation_gain")
     months = (
@@ -147,6 +147,7 @@ def totals_rollup(activities: DataFrame, calendar: Calendar) -> DataFrame:
             F.trunc("day", "month").alias("month"),
         )
         .agg(F.count("*").alias("activities"), *(F.sum(name).alias(name) for name in measures))
+        .repartition("athlete_id", "activity_type")
     )
     month = F.col("month").cast("string")
     periods = F.array(F.substring(month, 1, 7), F.substring(month, 1, 4), F.lit("all"))

@@ -1,6 +1,6 @@
 """The weekly report in each athlete's own time zone, with their own first day of the week."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +33,11 @@ def _zone_names(spark: SparkSession) -> list[str]:
 def usable_settings(settings: DataFrame) -> DataFrame:
     """Settings with every value that is no zone name or no full weekday name set to null."""
     names = ", ".join(f"'{name}'" for name in _zone_names(settings.sparkSession))
-    weekday = F.lower("week_start")
+    is_weekday = F.col("week_start").rlike(rf"(?i)\A(?:{'|'.join(WEEKDAYS)})\z")
     return settings.select(
         "athlete_id",
         F.when(F.expr(f"time_zone IN ({names})"), F.col("time_zone")).alias("time_zone"),
-        F.when(weekday.isin(*WEEKDAYS), weekday).alias("week_start"),
+        F.when(is_weekday, F.col("week_start")).alias("week_start"),
     )
 
 
@@ -46,8 +46,11 @@ def weekly_distance_at_home(
 ) -> DataFrame:
     """This year's weekly kilometres. The calendar's rules fill in for missing or bad settings."""
     year, margin = calendar.this_year, timedelta(days=1)
-    # No zone is a whole day away from UTC, so this filter can run in the scan, before the join.
+    # No zone is a whole day away from UTC. So the scan can drop what is further than that from the
+    # year, and only what is nearer to one of its ends must be dated to be judged.
     nearby = Period(year.start - margin, year.end and year.end + margin)
+    well_inside = Period(year.start + margin, year.end and year.end - margin)
+    in_year = (F.col("day") >= year.start) & (F.col("day") < (year.end or date.max))
     runs = activities.where((F.col("activity_type") == RUN) & nearby.holds())
     runs = (
         lookup(runs, usable_settings(settings), "athlete_id")
@@ -55,10 +58,8 @@ def weekly_distance_at_home(
         .withColumn("zone", F.col("time_zone"))
         .replace(UNLISTED_ZONES, subset="zone")
         .withColumn("day", local_date("start_date", F.col("zone")))
-        .where(F.col("day") >= year.start)
+        .where(well_inside.holds() | in_year)
     )
-    if year.end:
-        runs = runs.where(F.col("day") < year.end)
     week = week_start("day", F.col("week_start")).alias("week")
     return runs.groupBy("athlete_id", week, "time_zone").agg(
         km(F.sum("distance")).alias("weekly_distance")

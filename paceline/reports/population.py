@@ -34,7 +34,7 @@ def weekly_leaderboard(activities: DataFrame, calendar: Calendar, places: int =
         "place", F.rank().over(Window.partitionBy("week").orderBy(F.desc("metres")))
     ).where(F.col("place") <= places)
     field = totals.groupBy("week").agg(F.count("*").alias("runners"))
-    return lookup(leaders, field, "week").select(
+    return lookup(leaders, field, "week", "inner").select(
         "week", "athlete_id", "place", km("metres").alias("weekly_distance"), "runners"
     )
 

@@ -7,10 +7,10 @@ number of an athlete's activities.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.functions.distance import km, sum_or_zero
+from paceline.functions.distance import km, km_between, sum_or_zero
 from paceline.reports.calendar import Calendar, dated
 from paceline.reports.distance import daily_metres
 
@@ -26,13 +26,13 @@ def year_over_year(activities: DataFrame, calendar: Calendar) -> DataFrame:
         .agg(sum_or_zero("distance").alias("metres"))
     )
     athlete = Window.partitionBy("athlete_id")
-    previous = km(F.first("metres").over(athlete.orderBy("year").rangeBetween(-1, -1)))
-    return years.select(
+    previous = F.first("metres").over(athlete.orderBy("year").rangeBetween(-1, -1))
+    return years.withColumn("previous", previous).select(
         "athlete_id",
         "year",
         km("metres").alias("km_to_date"),
-        previous.alias("previous_km"),
-        (km("metres") - previous).alias("change_km"),
+        km("previous").alias("previous_km"),
+        km_between(F.col("previous"), F.col("metres")).alias("change_km"),
         F.rank().over(athlete.orderBy(F.desc("metres"))).alias("year_rank"),
     )
 
@@ -44,19 +44,17 @@ def rolling_distance(
     lead_in = calendar.history_start - timedelta(days=max(spans) - 1)
     by_date = Window.partitionBy("athlete_id").orderBy(F.unix_date("day"))
 
-    def trailing_km(span: int):
-        # Two growing frames take one addition per row; a sliding frame is added up anew each time.
-        total, before = (
-            F.coalesce(
-                F.sum("metres").over(by_date.rangeBetween(Window.unboundedPreceding, last)), F.lit(0)
-            ).cast("decimal(37,9)")
-            for last in (0, -span)
-        )
-        return km(total - before).alias(f"km_{span}")
+    def metres_until(days_ago: int) -> Column:
+        so_far = by_date.rangeBetween(Window.unboundedPreceding, -days_ago)
+        return F.coalesce(F.sum("metres").over(so_far), F.lit(0))
 
+    # A growing frame takes one addition per row, where a sliding one is added up anew each time.
+    running = {f"until_{days_ago}": metres_until(days_ago) for days_ago in (0, *spans)}
+    trailing = (km_between(F.col(f"until_{n}"), F.col("until_0")).alias(f"km_{n}") for n in spans)
     return (
         daily_metres(activities, calendar.since(lead_in))
-        .select("athlete_id", F.col("day").alias("run_date"), *map(trailing_km, spans))
+        .withColumns(running)
+        .select("athlete_id", F.col("day").alias("run_date"), *trailing)
         .where(F.col("run_date") >= calendar.history_start)
     )
 

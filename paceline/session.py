@@ -1,14 +1,25 @@
 """A Spark session with the settings that suit the jobs.
 
-The library gives the same results on any session. These settings only affect speed and memory,
-and each gives way to a value passed to ``spark-submit``.
+The library gives the same results on any session; these settings only affect speed and memory.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# These can only be set before a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A micro-batch generates more classes than the default of 100, and the next one the same.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every session would otherwise get a class loader of its own, and compile them all again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python call site of every expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Each of these gives way to a value passed to spark-submit.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no statistics, so date filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -24,12 +35,12 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("paceline").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("paceline")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     given = spark.conf.getAll
-    for name, value in RECOMMENDED_SETTINGS.items():
+    for name, value in DEFAULT_SETTINGS.items():
         if name not in given:
             spark.conf.set(name, value)
     return spark

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from paceline.operators.joins import lookup
 from paceline.schemas import schema_of
@@ -30,7 +30,7 @@ CALLS = schema_of(
     http_status=IntegerType(),
     body=StringType(),
     record_count=IntegerType(),
-    fetched_at=TimestampType(),
+    fetched_micros=LongType(),
 )
 
 
@@ -68,7 +68,8 @@ class RecordedTransport:
     caller: Caller = paging.recorded_answer
 
     def attach(self, requests: DataFrame) -> DataFrame:
-        recording = F.struct("page", "http_status", "body", "fetched_at")
+        fetched = F.unix_micros("fetched_at").alias("fetched_micros")
+        recording = F.struct("page", "http_status", "body", fetched)
         # Copies of a page are equal, so a request gets at most `max_pages` recordings.
         recordings = (
             self.pages.where(F.col("page").between(1, self.max_pages))
@@ -90,4 +91,6 @@ def read_feeds(
         "sync_id", "athlete_id", "after_epoch", "before_epoch"
     )
     pager = Pager(transport.caller, to_arrow_schema(CALLS), page_size, max_pages)
-    return transport.attach(requests).mapInArrow(pager, CALLS)
+    calls = transport.attach(requests).mapInArrow(pager, CALLS)
+    fetched_at = F.timestamp_micros("fetched_micros")
+    return calls.withColumn("fetched_at", fetched_at).drop("fetched_micros")

@@ -22,6 +22,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)
 
+    def full_path(self) -> str:
+        """The path with its file system, spelled like a ``plain_path``."""
+        return self._fs.makeQualified(self._location).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

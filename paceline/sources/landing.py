@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paceline.schemas import RAW_PAGES
+from paceline.sources.scratch import Scratch
 
 UNREADABLE_LINE = "unreadable_line"
 
+# A replayed batch is split into files of about this many rows, up to one for each core.
+_REPLAY_FILE_ROWS = 10_000
+
 # Spark's default format for JSON timestamps stops at milliseconds.
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
 
@@ -39,9 +43,17 @@ def watch(
     return reader.load(folder)
 
 
-def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:
-    """Land a table unchanged in a new folder, and stream it in about so many micro-batches."""
-    spark = rows.sparkSession
-    rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
-    files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
-    return watch(spark, folder, rows.schema, ceil(len(files) / batches))
+def replay(spark: SparkSession, table: str, schema: StructType, batches: int) -> DataFrame:
+    """A stored Parquet table as a stream of about so many micro-batches.
+
+    A batch is made of whole files. A table with too few of them is first copied, unchanged and in
+    its order, into smaller ones.
+    """
+    rows = spark.read.schema(schema).parquet(table)
+    if len(rows.inputFiles()) < batches:
+        batch_rows = max(ceil(rows.count() / batches), 1)
+        files = min(ceil(batch_rows / _REPLAY_FILE_ROWS), spark.sparkContext.defaultParallelism)
+        table = Scratch(spark).new_path()
+        rows.write.option("maxRecordsPerFile", ceil(batch_rows / files)).parquet(table)
+        rows = spark.read.schema(schema).parquet(table)
+    return watch(spark, table, schema, ceil(len(rows.inputFiles()) / batches))

@@ -8,7 +8,6 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from datetime import datetime, timezone
 from itertools import islice
 from typing import Any, NamedTuple
 
@@ -39,13 +38,17 @@ class Response(NamedTuple):
 
     http_status: int | None = None
     body: str | None = None
-    fetched_at: datetime | None = None
+    fetched_micros: int | None = None
 
 
 # Makes one call, given whatever its transport attached to the request.
 Caller = Callable[[PageCall, Any], Response]
 
 
+def _micros_now() -> int:
+    return time.time_ns() // 1000
+
+
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON.")
 
@@ -93,7 +96,7 @@ def recorded_answer(call: PageCall, recordings: list[dict] | None) -> Response:
     """Answer a call from the responses that were recorded for its request."""
     for recording in recordings or ():
         if recording["page"] == call.page:
-            return Response(recording["http_status"], recording["body"], recording["fetched_at"])
+            return Response(*(recording[name] for name in Response._fields))
     return Response()
 
 
@@ -115,7 +118,7 @@ class HttpCaller:
 
     def __call__(self, call: PageCall, access_token: str | None) -> Response:
         if access_token is None:
-            return Response(HTTP_UNAUTHORIZED, None, datetime.now(timezone.utc))
+            return Response(HTTP_UNAUTHORIZED, None, _micros_now())
         request = urllib.request.Request(f"{self.url}?{urllib.parse.urlencode(call._asdict())}")
         request.add_unredirected_header("Authorization", f"Bearer {access_token}")
         status, body, retry_after = self._get(request)
@@ -125,7 +128,7 @@ class HttpCaller:
             pause = int(retry_after) if retry_after.isdecimal() else self.first_pause_seconds * 2**retry
             self.sleep(min(pause, self.longest_pause_seconds))
             status, body, retry_after = self._get(request)
-        return Response(status, body, datetime.now(timezone.utc))
+        return Response(status, body, _micros_now())
 
     def _get(self, request: urllib.request.Request) -> tuple[int | None, str | None, str]:
         try:

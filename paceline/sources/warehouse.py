@@ -9,7 +9,7 @@ A warehouse takes one writer at a time. A writer that has been overtaken fails t
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
@@ -32,8 +32,9 @@ class ConcurrentUpdateError(RuntimeError):
 
 
 class Located(NamedTuple):
-    """The files that hold some keys, with their rows split by whether they have such a key."""
+    """A dataset's files that hold some keys, and their rows with and without such a key."""
 
+    name: str
     files: list[str]
     matching: DataFrame
     others: DataFrame
@@ -82,6 +83,7 @@ class Snapshot:
         files = self.files_holding(name, keys)
         rows, wanted = self.read(name, files), keys.distinct()
         return Located(
+            name,
             files,
             matching=lookup(rows, wanted, keys.columns, "left_semi"),
             others=lookup(rows, wanted, keys.columns, "left_anti"),
@@ -116,6 +118,12 @@ class Draft(Snapshot):
         stale = self.files(name) if name in self._datasets else []
         return self.rewrite(name, stale, rows, split_by)
 
+    def supersede(
+        self, stored: Located, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Put rows in the place of the located ones. ``arrange`` lays out the rewritten files."""
+        self.rewrite(stored.name, stored.files, arrange(stored.others.unionByName(rows)))
+
     def rewrite(
         self, name: str, stale: Sequence[str], rows: DataFrame, split_by: str | None = None
     ) -> DataFrame:
@@ -149,8 +157,7 @@ class Warehouse:
         self.spark = spark
         self.path = path.rstrip("/")
         self._manifests = Folder(spark, f"{self.path}/_manifests")
-        numbers = [name.removesuffix(".json") for name in self._manifests.names()]
-        self._number = max((int(number) for number in numbers if number.isdigit()), default=0)
+        self._number = max(self._numbers(), default=0)
 
     def snapshot(self) -> Snapshot:
         """The newest published state."""
@@ -166,6 +173,20 @@ class Warehouse:
         for name in state.names:
             state.read(name).createOrReplaceTempView(name)
 
+    def superseded_files(self) -> list[str]:
+        """The files under the warehouse's path that only earlier states list.
+
+        They can be removed once no reader holds such a state.
+        """
+
+        def files_of(manifest: dict) -> set[str]:
+            return {path for dataset in manifest["datasets"].values() for path in dataset["files"]}
+
+        earlier = {path for number in self._numbers() for path in files_of(self._manifest(number))}
+        superseded = earlier - files_of(self._newest_manifest())
+        inside = f"{Folder(self.spark, self.path).full_path()}/"
+        return sorted(path for path in superseded if path.startswith(inside))
+
     @contextmanager
     def update(self) -> Iterator[Draft]:
         """A draft that is published if the block changes it and ends without an error."""
@@ -182,9 +203,14 @@ class Warehouse:
     def _newest_manifest(self) -> dict:
         while self._manifests.has(_manifest_name(self._number + 1)):
             self._number += 1
-        if not self._number:
-            return {"datasets": {}, "progress": {}}
-        return json.loads(self._manifests.read_text(_manifest_name(self._number)))
+        return self._manifest(self._number) if self._number else {"datasets": {}, "progress": {}}
+
+    def _manifest(self, number: int) -> dict:
+        return json.loads(self._manifests.read_text(_manifest_name(number)))
+
+    def _numbers(self) -> list[int]:
+        stems = (name.removesuffix(".json") for name in self._manifests.names())
+        return [int(stem) for stem in stems if stem.isdigit()]
 
 
 def _manifest_name(number: int) -> str:

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paceline.functions.distance import km
 from paceline.ingest.pages import RECORD_ORDER, decode, once_each, records_of
+from paceline.jobs.parallel import side_by_side
 from paceline.jobs.table import catch_up, mark_current, merge_into
 from paceline.operators.joins import lookup
-from paceline.operators.merge import latest, upsert
+from paceline.operators.merge import latest, written_rows
 from paceline.operators.totals import corrected, corrections, known_metres, totals
 from paceline.reports.calendar import Period, dated
 from paceline.reports.distance import through_the_year
@@ -37,8 +38,8 @@ def maintain_table(
 ) -> StreamingQuery:
     """Merge each micro-batch of pages into the table, and quarantine the pages it refuses."""
 
-    def apply(draft: Draft, batch: DataFrame, _: Scratch) -> None:
-        merge_into(draft, _admit(draft, batch))
+    def apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
+        merge_into(draft, _admit(draft, scratch.hold(batch)))
 
     return start_stream(_judged(pages), warehouse, _STREAM, apply, every)
 
@@ -61,14 +62,17 @@ def maintain_table_and_curves(
 
     def apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
         catch_up(draft, CURVES, str(period), all_curves)
-        source = _admit(draft, batch)
-        overwritten = scratch.hold(merge_into(draft, source))
-        changes = scratch.hold(
-            corrections(runs(overwritten), runs(upsert(overwritten, source)), _DAY_KEY)
-        )
-        stored = draft.locate(CURVES, changes.select(*_CURVE_KEY))
-        revised = _accumulated(corrected(stored.matching, changes, _DAY_KEY))
-        draft.rewrite(CURVES, stored.files, _by_year(stored.others.unionByName(revised)))
+        source = _admit(draft, scratch.hold(batch))
+
+        def restate(overwritten: DataFrame) -> None:
+            removed = scratch.hold(overwritten)
+            added = written_rows(removed, source)
+            changes = scratch.hold(corrections(runs(removed), runs(added), _DAY_KEY))
+            stored = draft.locate(CURVES, changes.select(*_CURVE_KEY))
+            revised = _accumulated(corrected(stored.matching, changes, _DAY_KEY))
+            draft.supersede(stored, revised, _by_year)
+
+        merge_into(draft, source, restate)
         mark_current(draft, CURVES, str(period))
 
     with warehouse.update() as first_draft:
@@ -90,7 +94,7 @@ def _judged(pages: DataFrame) -> DataFrame:
 
 def _admit(draft: Draft, pages: DataFrame) -> DataFrame:
     """Record a batch's refused pages and its records that are to be merged; return the latter."""
-    draft.append(REFUSED_PAGES, pages.where("reason IS NOT NULL").select(*RAW_PAGES.names, "reason"))
+    refused = pages.where("reason IS NOT NULL").select(*RAW_PAGES.names, "reason")
     records = records_of(pages.where("reason IS NULL")).select(*ACTIVITY_COLUMNS, *RECORD_ORDER)
 
     contenders = records.where("id IS NOT NULL").withColumn("is_new", F.lit(True))
@@ -99,7 +103,12 @@ def _admit(draft: Draft, pages: DataFrame) -> DataFrame:
         holders = lookup(merged, records.select("id").distinct(), "id", "left_semi")
         contenders = contenders.unionByName(holders, allowMissingColumns=True)
     winners = latest(contenders, ["id"], RECORD_ORDER).where("is_new").drop("is_new")
-    return draft.append(MERGED_RECORDS, winners.unionByName(records.where("id IS NULL")))
+    _, admitted = side_by_side(
+        draft.spark,
+        lambda: draft.append(REFUSED_PAGES, refused),
+        lambda: draft.append(MERGED_RECORDS, winners.unionByName(records.where("id IS NULL"))),
+    )
+    return admitted
 
 
 def _accumulated(days: DataFrame) -> DataFrame:

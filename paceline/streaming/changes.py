@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paceline.functions.dates import local_date, week_start
 from paceline.functions.distance import km
 from paceline.ingest.changes import CHANGE_ORDER, last_changes
+from paceline.jobs.parallel import side_by_side
 from paceline.jobs.table import clustered
 from paceline.jobs.weekly import WEEK_KEY, by_week
 from paceline.operators.totals import corrected, corrections, known_metres, totals
@@ -32,8 +33,7 @@ def maintain_mirror(
 
     def apply(draft: Draft, batch: DataFrame, _: Scratch) -> None:
         stored = draft.locate(MIRROR, batch.select("id"))
-        current = last_changes(stored.matching.unionByName(batch))
-        draft.rewrite(MIRROR, stored.files, _by_change(stored.others.unionByName(current)))
+        draft.supersede(stored, last_changes(stored.matching.unionByName(batch)), _by_change)
 
     with warehouse.update() as first_draft:
         first_draft.create(MIRROR, UPSTREAM_CHANGES)
@@ -68,14 +68,14 @@ def maintain_weekly_distance(
     def apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
         stored = draft.locate(COUNTED_RUNS, batch.select("id"))
         current = scratch.hold(last_changes(stored.matching.unionByName(batch)))
-        draft.rewrite(COUNTED_RUNS, stored.files, _by_change(stored.others.unionByName(current)))
-
-        moved = scratch.hold(
-            corrections(stored.matching.where(counted), current.where(counted), WEEK_KEY)
-        )
-        weeks = draft.locate(LIVE_WEEKS, moved.select(*WEEK_KEY))
-        revised = corrected(weeks.matching, moved, WEEK_KEY)
-        draft.rewrite(LIVE_WEEKS, weeks.files, by_week(weeks.others.unionByName(revised)))
+
+        def restate() -> None:
+            removed, added = stored.matching.where(counted), current.where(counted)
+            moved = scratch.hold(corrections(removed, added, WEEK_KEY))
+            weeks = draft.locate(LIVE_WEEKS, moved.select(*WEEK_KEY))
+            draft.supersede(weeks, corrected(weeks.matching, moved, WEEK_KEY), by_week)
+
+        side_by_side(draft.spark, restate, lambda: draft.supersede(stored, current, _by_change))
 
     rules = f"{period}, {first_weekday}"
     with warehouse.update() as first_draft:

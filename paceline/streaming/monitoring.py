@@ -5,6 +5,7 @@ is one small key per page.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 
 from paceline.functions.dates import utc_hour
 from paceline.ingest.pages import PAGE_KEY, once_each
+from paceline.jobs.parallel import side_by_side
 from paceline.jobs.table import clustered
 from paceline.operators.joins import lookup
 from paceline.schemas import schema_of
@@ -68,7 +70,7 @@ def maintain_api_health(
     )
 
     def apply(draft: Draft, all_hours: DataFrame, _: Scratch) -> None:
-        draft.replace(API_HEALTH, all_hours.hint("rebalance"))
+        draft.replace(API_HEALTH, all_hours)
 
     with warehouse.update() as first_draft:
         first_draft.create(API_HEALTH, hours.schema)
@@ -97,6 +99,7 @@ def maintain_run_status(
     in_time = delay.between(0, time_limit // timedelta(microseconds=1))
 
     def apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
+        batch = scratch.hold(batch)
         stored = draft.locate(RUN_STATUS, batch.select("sync_id"))
         unclaimed = draft.locate(UNCLAIMED_PAGES, batch.select("sync_id"))
         new_runs = batch.where("requested_at IS NOT NULL").drop("fetched_at", "ends_feed")
@@ -110,13 +113,10 @@ def maintain_run_status(
         )
         revised = _summed_up(runs.unionByName(counted, allowMissingColumns=True))
         waiting = matched.where("requested_at IS NULL").select(*_ANSWERS.names)
-        draft.rewrite(
-            RUN_STATUS, stored.files, clustered(stored.others.unionByName(revised), "requested_at")
-        )
-        draft.rewrite(
-            UNCLAIMED_PAGES,
-            unclaimed.files,
-            clustered(unclaimed.others.unionByName(waiting), "fetched_at"),
+        side_by_side(
+            draft.spark,
+            lambda: draft.supersede(stored, revised, partial(clustered, instant="requested_at")),
+            lambda: draft.supersede(unclaimed, waiting, partial(clustered, instant="fetched_at")),
         )
 
     with warehouse.update() as first_draft:

@@ -1,5 +1,7 @@
 """Holding streamed pages back until their feed is whole, as the all-or-nothing sync demands."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,9 @@ from paceline.ingest.feeds import (
     within_page_limit,
 )
 from paceline.ingest.pages import PAGE_KEY, decode, once_each
+from paceline.jobs.parallel import side_by_side
+from paceline.jobs.table import clustered
+from paceline.operators.joins import lookup
 from paceline.schemas import ACTIVITY_COLUMNS
 from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Draft, Warehouse
@@ -48,16 +53,20 @@ def read_released_runs(warehouse: Warehouse) -> DataFrame:
 
 
 def _apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
+    batch = scratch.hold(batch)
     runs = batch.select("sync_id").distinct()
     held = draft.locate(HELD_PAGES, runs)
     over = draft.read(SETTLED_RUNS).join(runs, "sync_id", "left_semi")
-    pages = scratch.hold(
-        once_each(held.matching.unionByName(batch)).join(over, "sync_id", "left_anti")
-    )
+    pages = once_each(held.matching.unionByName(lookup(batch, over, "sync_id", "left_anti")))
+    pages = scratch.hold(pages)
+
     settled = draft.append(SETTLED_RUNS, _settled(pages))
-    draft.append(RELEASED_RECORDS, _released(pages, settled))
-    waiting = held.others.unionByName(pages.join(settled, "sync_id", "left_anti"))
-    draft.rewrite(HELD_PAGES, held.files, waiting.hint("rebalance"))
+    waiting = pages.join(settled, "sync_id", "left_anti")
+    side_by_side(
+        draft.spark,
+        lambda: draft.append(RELEASED_RECORDS, _released(pages, settled)),
+        lambda: draft.supersede(held, waiting, partial(clustered, instant="fetched_at")),
+    )
 
 
 def _settled(pages: DataFrame) -> DataFrame:

@@ -14,14 +14,18 @@ ApplyBatch = Callable[[Draft, DataFrame, Scratch], None]
 def commit_batch(
     warehouse: Warehouse, name: str, apply: ApplyBatch, batch: DataFrame, batch_id: int
 ) -> None:
-    """Apply a micro-batch and publish its id with the result, unless that has been done before."""
+    """Apply a micro-batch and publish its id with the result, unless that has been done before.
+
+    Stateful operators save their state when a batch is computed. So ``apply`` must compute the
+    batch of a stateful stream exactly once, and a replayed batch is computed and thrown away.
+    """
     last_batch = f"{name}.last_batch"
     with warehouse.update() as draft, Scratch(warehouse.spark) as scratch:
-        # Even a replayed batch is computed, since stateful operators only save state when they run.
-        rows = scratch.hold(batch)
         if batch_id > draft.progress.get(last_batch, -1):
-            apply(draft, rows, scratch)
+            apply(draft, batch, scratch)
             draft.progress[last_batch] = batch_id
+        else:
+            batch.write.format("noop").mode("append").save()
 
 
 def start_stream(

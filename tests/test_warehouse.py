@@ -75,6 +75,18 @@ def test_adopted_files_are_left_as_they_are(spark, warehouse, tmp_path):
     assert spark.read.parquet(source).count() == 3
 
 
+def test_only_replaced_files_of_its_own_are_superseded(spark, stocked, tmp_path):
+    source = str(tmp_path / "source")
+    spark.range(3).write.parquet(source)
+    with stocked.update() as draft:
+        draft.adopt("adopted", source, spark.range(1).schema)
+        replaced = draft.files("numbers")
+    with stocked.update() as draft:
+        for name in draft.names:
+            draft.replace(name, numbers(stocked, 1))
+    assert stocked.superseded_files() == replaced
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING)
     with Scratch(spark) as scratch:

@@ -7,13 +7,13 @@ from paceline.functions.dates import utc_date
 from paceline.ingest.feeds import (
     COMPLETE,
     complete_runs,
+    decoded_feeds,
     feed_outcomes,
     feed_records,
-    within_page_limit,
 )
-from paceline.ingest.pages import decode, once_each
-from paceline.ingest.windows import LOOKBACK_DAYS, resolve_windows
-from paceline.operators.day_blocks import blocks_around, blocks_covering
+from paceline.ingest.pages import read_records
+from paceline.ingest.windows import LOOKBACK_DAYS, open_windows, resolve_windows
+from paceline.operators.day_blocks import greatest_covering
 from paceline.operators.joins import lookup
 from paceline.sources.scratch import hold
 
@@ -24,8 +24,7 @@ def coverage_gaps(requests: DataFrame, pages: DataFrame) -> DataFrame:
     Windows are first combined by their first day, so the calendar bounds what is ordered.
     """
     openings = (
-        resolve_windows(requests)
-        .where(F.col("status") == "ok")
+        open_windows(requests)
         .join(complete_runs(pages), "sync_id")
         .groupBy("athlete_id", "first_day")
         .agg(F.max("end_day").alias("end_day"), F.count("*").alias("runs"))
@@ -48,6 +47,56 @@ def coverage_gaps(requests: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def retry_requests(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """The date ranges to ask for again, because the last run that asked for them failed.
+
+    Which run was the last can only change on a day where some window starts or ends, so only
+    those days are looked up. ``start_date`` and the exclusive ``end_date`` are a sync's arguments.
+    """
+    complete = complete_runs(pages).withColumn("complete", F.lit(True))
+    run = F.struct("requested_at", "sync_id", F.isnull("complete").alias("failed"))
+    runs = hold(
+        open_windows(requests)
+        .join(complete, "sync_id", "left")
+        .select("athlete_id", "first_day", "end_day", run.alias("run"))
+    )
+    edges = runs.select("athlete_id", F.explode(F.array("first_day", "end_day")).alias("day")).distinct()
+    by_day = Window.partitionBy("athlete_id").orderBy("day")
+    failed = F.coalesce("run.failed", F.lit(False))
+    return (
+        edges.join(greatest_covering(edges, runs, "athlete_id", "run"), edges.columns, "left")
+        .withColumns({"until": F.lead("day").over(by_day), "range": F.count_if(~failed).over(by_day)})
+        .where(failed)
+        .groupBy("athlete_id", "range")
+        .agg(
+            F.min("day").cast("string").alias("start_date"),
+            F.max("until").cast("string").alias("end_date"),
+            F.max("run.requested_at").alias("last_failed_at"),
+        )
+        .drop("range")
+    )
+
+
+def window_adherence(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per run with records: how many start inside its window, before it, after it or never.
+
+    The sync leaves the window to the API and merges whatever comes back. This checks the API.
+    """
+    start, windows = F.col("start_date"), resolve_windows(requests).where("status != 'malformed'")
+    starts = read_records(pages, keys=["start_date"]).select("sync_id", start)
+    too_early, too_late = start < F.col("window_start"), start >= F.col("window_end")
+    return (
+        lookup(starts, windows, "sync_id", "inner")
+        .groupBy("sync_id", "athlete_id")
+        .agg(
+            F.count_if(~too_early & ~too_late).alias("inside"),
+            F.count_if(too_early).alias("too_early"),
+            F.count_if(too_late).alias("too_late"),
+            F.count_if(start.isNull()).alias("undated"),
+        )
+    )
+
+
 def freshness(
     requests: DataFrame, pages: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
@@ -85,36 +134,23 @@ def vanished_activities(activities: DataFrame, requests: DataFrame, pages: DataF
 
     A merge never deletes, so this is the only trace that a deletion at the source leaves.
     """
-    decoded = hold(once_each(decode(within_page_limit(pages), keys=["id"]).drop("body")))
+    decoded = hold(decoded_feeds(pages, keys=["id"]))
     feeds = feed_outcomes(decoded).where(F.col("status") == COMPLETE).select("sync_id", "stop_page")
     runs = hold(
-        resolve_windows(requests)
-        .where(F.col("status") == "ok")
+        open_windows(requests)
         .join(feeds, "sync_id")
         .select("sync_id", "athlete_id", "requested_at", "first_day", "end_day", "stop_page")
     )
     reach = runs.groupBy("athlete_id").agg(
         F.min("first_day").alias("first_day"), F.max("end_day").alias("end_day")
     )
-    last_runs = (
-        runs.withColumn("block", F.explode(blocks_covering("first_day", "end_day")))
-        .groupBy("athlete_id", "block")
-        .agg(F.max(F.struct("requested_at", "sync_id")).alias("run"))
-    )
-
     key = ["athlete_id", "id", "start_date"]
     stored = activities.select(*key).dropna().withColumn("day", utc_date("start_date"))
-    in_reach = (
-        lookup(stored, reach, "athlete_id", "inner")
-        .where("day >= first_day AND day < end_day")
-        .select(*key, F.explode(blocks_around("day")).alias("block"))
-    )
-    expected = (
-        lookup(in_reach, last_runs, ["athlete_id", "block"], "inner")
-        .groupBy(*key)
-        .agg(F.max("run").alias("run"))
-        .select(*key, "run.*")
-    )
+    in_reach = lookup(stored, reach, "athlete_id", "inner").where("day >= first_day AND day < end_day")
+
+    ranges = runs.withColumn("run", F.struct("requested_at", "sync_id"))
+    expected = greatest_covering(in_reach.select(*key, "day"), ranges, "athlete_id", "run")
+    expected = expected.select(*key, "run.sync_id", "run.requested_at")
     returned = feed_records(decoded, runs.select("sync_id", "stop_page")).select("sync_id", "id")
     return lookup(expected, returned.distinct(), ["sync_id", "id"], "left_anti").select(
         *key, "sync_id", "requested_at"

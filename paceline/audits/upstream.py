@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import MICROS_PER_SECOND, utc_date
-from paceline.ingest.changes import CHANGE_ORDER, last_changes
-from paceline.ingest.windows import resolve_windows
+from paceline.functions.distance import km, sum_or_zero
+from paceline.ingest.changes import CHANGE_ORDER, last_changes, starting_within
+from paceline.ingest.windows import open_windows
 from paceline.operators.components import connected_components
 from paceline.operators.day_blocks import blocks_around, blocks_covering
 from paceline.operators.joins import lookup
 from paceline.operators.merge import differs_from_stored, stored_ids, stored_values
 from paceline.operators.ordered import OrderedGroups
+from paceline.reports.calendar import Calendar, dated
 from paceline.schemas import MERGED_COLUMNS
 from paceline.sources.scratch import hold
 
+PROBLEMS = ("missing", "stale", "deleted_upstream", "unknown_upstream")
 LONGEST_LOOKBACK_DAYS = 30
 
 
@@ -35,7 +38,7 @@ def _problems(activities: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def reconcile(activities: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ids that are 'missing', 'stale', 'deleted_upstream' or 'unknown_upstream'."""
+    """The ids with one of the ``PROBLEMS``. Repeated rows that equal the source are none."""
     return _problems(activities, changes).select(
         "id",
         F.coalesce("athlete_id", "least.athlete_id").alias("athlete_id"),
@@ -45,6 +48,33 @@ def reconcile(activities: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def distance_gap(activities: DataFrame, changes: DataFrame, calendar: Calendar) -> DataFrame:
+    """How far each athlete's running total of this year is from the source's, and why.
+
+    ``table_km`` less ``source_km`` is the sum of the other columns: what the ids with each kind
+    of problem add, rows without an id counting as unknown, and what repeated rows add.
+    """
+    year = calendar.this_year
+    sides = {"table": (activities, 1), "source": (starting_within(changes, year), -1)}
+    table, source = (
+        dated(rows, year).select("id", "athlete_id", "distance", F.lit(sign).alias("sign"))
+        for rows, sign in sides.values()
+    )
+    problems = _problems(activities, changes).select("id", "problem")
+    cause = F.coalesce("problem", F.when(F.isnull("id"), "unknown_upstream").otherwise("repeated"))
+    distance = F.col("distance")
+    excess = F.when(F.col("sign") > 0, distance).otherwise(-distance)
+    parts = {
+        **{side: F.when(F.col("sign") == sign, distance) for side, (_, sign) in sides.items()},
+        **{name: F.when(cause == name, excess) for name in (*PROBLEMS, "repeated")},
+    }
+    return (
+        lookup(table.union(source), problems, "id")
+        .groupBy("athlete_id")
+        .agg(*(km(sum_or_zero(metres)).alias(f"{name}_km") for name, metres in parts.items()))
+    )
+
+
 def backfill_requests(activities: DataFrame, changes: DataFrame) -> DataFrame:
     """The fewest date ranges per athlete that hold only days with missing or stale activities.
 
@@ -94,8 +124,7 @@ def pickup_delays(changes: DataFrame, requests: DataFrame) -> DataFrame:
         .fillna({"block": -1})
     )
     asking = (
-        resolve_windows(requests)
-        .where(F.col("status") == "ok")
+        open_windows(requests)
         .withColumn("block", F.explode(blocks_covering("first_day", "end_day")))
         .selectExpr("athlete_id", "block", "unix_micros(requested_at) AS at", "sync_id")
     )

@@ -1,9 +1,12 @@
 """A feed is the pages of one sync run, read from page 1 to the first empty one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.ingest.pages import decode, records_of
+from paceline.functions.payload import LOADED_KEYS
+from paceline.ingest.pages import decode, once_each, records_of
 from paceline.sources.paging import MAX_PAGES
 
 COMPLETE = "complete"
@@ -15,6 +18,11 @@ def within_page_limit(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame
     return pages.where(F.col("page").between(1, max_pages))
 
 
+def decoded_feeds(pages: DataFrame, keys: Sequence[str] = LOADED_KEYS) -> DataFrame:
+    """The pages that a sync could read: decoded, once each and without their bodies."""
+    return once_each(decode(within_page_limit(pages), keys).drop("body"))
+
+
 def feed_outcomes(decoded: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """How each feed ends. Copies of a page may still be present.
 
@@ -76,8 +84,7 @@ def complete_runs(pages: DataFrame) -> DataFrame:
 def feed_records(decoded: DataFrame, feeds: DataFrame) -> DataFrame:
     """The records before the ``stop_page`` of each of ``feeds``, which lends them its columns.
 
-    The pages must be free of copies, so the page limit bounds the rows that meet on a sync_id.
+    The pages must be ``decoded_feeds``, so that the page limit bounds the rows of a sync_id.
     """
     pages = decoded.select("sync_id", "page", "records").where(F.size("records") > 0)
-    joined = within_page_limit(pages).join(feeds, "sync_id")
-    return records_of(joined.where(F.col("page") < F.col("stop_page")))
+    return records_of(pages.join(feeds, "sync_id").where("page < stop_page"))

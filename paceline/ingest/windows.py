@@ -79,3 +79,8 @@ def resolve_windows(
             }
         )
     )
+
+
+def open_windows(requests: DataFrame) -> DataFrame:
+    """The resolved windows that hold at least one day."""
+    return resolve_windows(requests).where(F.col("status") == "ok")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paceline.ingest.batches import batch_lifetimes, is_live, labelled
-from paceline.ingest.feeds import COMPLETE, feed_outcomes, feed_records, within_page_limit
-from paceline.ingest.pages import decode, once_each, read_records, rejected_values
+from paceline.ingest.feeds import COMPLETE, decoded_feeds, feed_outcomes, feed_records
+from paceline.ingest.pages import read_records, rejected_values
 from paceline.operators.joins import lookup
 from paceline.schemas import STAGED_ACTIVITIES
 from paceline.sources.scratch import Scratch
@@ -46,7 +46,7 @@ def stage_runs(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
         if STAGING in draft.names:
             done = draft.read(STAGING).select("sync_id").distinct()
             pages = lookup(pages, done, "sync_id", "left_anti")
-        decoded = scratch.hold(once_each(decode(within_page_limit(pages)).drop("body")))
+        decoded = scratch.hold(decoded_feeds(pages))
         runs = (
             feed_outcomes(decoded)
             .where((F.col("status") == COMPLETE) & ~F.col("has_mistyped"))

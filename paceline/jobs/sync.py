@@ -12,14 +12,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.distance import km
 from paceline.ingest.batches import labelled
-from paceline.ingest.feeds import (
-    COMPLETE,
-    MISSING_PAGE,
-    feed_outcomes,
-    feed_records,
-    within_page_limit,
-)
-from paceline.ingest.pages import decode, once_each
+from paceline.ingest.feeds import COMPLETE, MISSING_PAGE, decoded_feeds, feed_outcomes, feed_records
 from paceline.ingest.windows import resolve_windows, with_dates
 from paceline.jobs.staging import stage
 from paceline.jobs.table import TABLE, merge_into
@@ -64,7 +57,7 @@ def sync_landed(
         if RUN_LOG in draft.names:
             requests = scratch.hold(requests.join(draft.read(RUN_LOG), "sync_id", "left_anti"))
             pages = lookup(pages, requests.select("sync_id"), "sync_id", "left_semi")
-        decoded = scratch.hold(once_each(decode(within_page_limit(pages)).drop("body")))
+        decoded = scratch.hold(decoded_feeds(pages))
         runs = scratch.hold(_validated(requests, decoded))
         staged, row_count = stage(draft, SYNC_STAGING, _loaded_rows(runs, decoded))
 

@@ -7,9 +7,11 @@ can be aggregated by block before they meet the days, and no day is ever paired
 of its athlete.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paceline.operators.joins import lookup
+
 # Block lengths in days. Each divides the next.
 BLOCK_LENGTHS = (1, 32, 1024, 32_768)
 
@@ -51,3 +53,19 @@ def blocks_covering(start: Column | str, end: Column | str) -> Column:
         parts.append(_blocks(first, left_stop, level))
         parts.append(_blocks(F.greatest(wider_stop * ratio, left_stop), stop, level))
     return F.concat(*parts)
+
+
+def greatest_covering(days: DataFrame, ranges: DataFrame, key: str, value: str) -> DataFrame:
+    """The distinct rows of ``days``, each with the greatest ``value`` of the ranges around it.
+
+    A range is ``[first_day, end_day)`` and holds only a ``day`` of the same ``key``. A row that no
+    range holds is left out.
+    """
+    blocks = (
+        ranges.withColumn("block", F.explode(blocks_covering("first_day", "end_day")))
+        .groupBy(key, "block")
+        .agg(F.max(value).alias(value))
+    )
+    probes = days.withColumn("block", F.explode(blocks_around("day")))
+    hits = lookup(probes, blocks, [key, "block"], "inner")
+    return hits.groupBy(*days.columns).agg(F.max(value).alias(value))

@@ -5,8 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.audits import payloads, sizing, syncs, table, upstream
-from paceline.plans.common import REPORT_DATE, read_activities
-from paceline.plans.common_sql import FEEDS, KM, LAST_CHANGES, RECORDS, VALUES, WINDOWS
+from paceline.plans.common import DASHBOARD, REPORT_DATE, read_activities
+from paceline.plans.common_sql import (
+    FEEDS,
+    KM,
+    LAST_CHANGES,
+    LOCAL_RUNS,
+    RECORDS,
+    VALUES,
+    WINDOWS,
+    local_runs,
+)
 from paceline.reports.calendar import HISTORY_START
 from paceline.sources.tables import read_pages, read_table
 
@@ -99,6 +108,31 @@ FROM problems
 """
 
 
+def source_distance_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many kilometres each athlete's dashboard total is off from the source's, and why."""
+    changes = read_table(spark, data_dir, "upstream_changes")
+    return upstream.distance_gap(read_activities(spark, data_dir), changes, DASHBOARD)
+
+
+SOURCE_DISTANCE_GAP_SQL = f"""
+WITH {_PROBLEMS}, {LOCAL_RUNS}, {local_runs("last_changes", "source_")},
+metres AS (
+    SELECT signed.athlete_id, sum(excess) FILTER (is_stored) AS table_km,
+        -sum(excess) FILTER (NOT is_stored) AS source_km,
+        sum(excess) FILTER (problem = 'missing') AS missing_km,
+        sum(excess) FILTER (problem = 'stale') AS stale_km,
+        sum(excess) FILTER (problem = 'deleted_upstream') AS deleted_upstream_km,
+        sum(excess) FILTER (problem = 'unknown_upstream' OR id IS NULL) AS unknown_upstream_km,
+        sum(excess) FILTER (problem IS NULL AND id IS NOT NULL) AS repeated_km
+    FROM (
+        SELECT id, athlete_id, distance AS excess, true AS is_stored FROM this_year
+        UNION ALL SELECT id, athlete_id, -distance, false FROM source_this_year WHERE NOT is_deleted
+    ) signed LEFT JOIN problems USING (id) GROUP BY ALL
+)
+SELECT athlete_id, CAST(coalesce(COLUMNS('_km$'), 0) AS DOUBLE) / 1000 FROM metres
+"""
+
+
 def backfill_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ranges that each athlete's backfills must ask for to repair the table."""
     changes = read_table(spark, data_dir, "upstream_changes")
@@ -253,6 +287,47 @@ GROUP BY c.athlete_id, span_start
 """
 
 
+def sync_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges to request again, because the last run that asked for them failed."""
+    requests = read_table(spark, data_dir, "sync_requests")
+    return syncs.retry_requests(requests, read_pages(spark, data_dir))
+
+
+SYNC_RETRY_PLAN_SQL = f"""
+WITH {WINDOWS}, {FEEDS},
+last_runs AS (
+    SELECT * FROM (
+        SELECT *, first_day + CAST(unnest(range(end_day - first_day)) AS INTEGER) AS day FROM windows
+    )
+    QUALIFY row_number() OVER (PARTITION BY athlete_id, day
+        ORDER BY requested_at DESC, sync_id DESC) = 1
+),
+failed_days AS (
+    SELECT *, day - CAST(rank() OVER (PARTITION BY athlete_id ORDER BY day) AS INTEGER) AS anchor
+    FROM last_runs ANTI JOIN complete_feeds USING (sync_id)
+)
+SELECT athlete_id, CAST(min(day) AS VARCHAR) AS start_date,
+    CAST(max(day) + 1 AS VARCHAR) AS end_date, max(requested_at) AS last_failed_at
+FROM failed_days GROUP BY athlete_id, anchor
+"""
+
+
+def feed_window_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, how many returned records start inside the window it asked for, and how many not."""
+    requests = read_table(spark, data_dir, "sync_requests")
+    return syncs.window_adherence(requests, read_pages(spark, data_dir))
+
+
+FEED_WINDOW_ADHERENCE_SQL = f"""
+WITH {WINDOWS}, {RECORDS}
+SELECT sync_id, athlete_id, count(*) FILTER (day >= first_day AND day < end_day) AS inside,
+    count(*) FILTER (day < first_day) AS too_early, count(*) FILTER (day >= end_day) AS too_late,
+    count(*) FILTER (day IS NULL) AS undated
+FROM (SELECT sync_id, CAST(timezone('UTC', start_date) AS DATE) AS day FROM records)
+JOIN windows USING (sync_id) GROUP BY ALL
+"""
+
+
 def sync_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each athlete's failed syncs, and whether the gap has outgrown the look-back."""
     requests = read_table(spark, data_dir, "sync_requests")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import utc_date
+from paceline.functions.distance import sum_or_zero
 from paceline.ingest.windows import resolve_windows
 from paceline.operators.joins import lookup
 from paceline.reports.calendar import Period
@@ -106,7 +107,7 @@ def backfill_slices(
         .groupBy("athlete_id", "low", "high")
         .agg(
             F.sum("count").alias("parent_rows"),
-            F.sum(F.when(F.col("offset") < middle, F.col("count")).otherwise(0)).alias("first_rows"),
+            sum_or_zero(F.when(F.col("offset") < middle, F.col("count"))).alias("first_rows"),
         )
         .where(F.col("parent_rows") > min(row_limits))
     )

@@ -60,12 +60,13 @@ def retry_requests(requests: DataFrame, pages: DataFrame) -> DataFrame:
         .join(complete, "sync_id", "left")
         .select("athlete_id", "first_day", "end_day", run.alias("run"))
     )
-    edges = runs.select("athlete_id", F.explode(F.array("first_day", "end_day")).alias("day")).distinct()
+    edges = runs.selectExpr("athlete_id", "explode(array(first_day, end_day)) AS day").distinct()
     by_day = Window.partitionBy("athlete_id").orderBy("day")
     failed = F.coalesce("run.failed", F.lit(False))
     return (
         edges.join(greatest_covering(edges, runs, "athlete_id", "run"), edges.columns, "left")
-        .withColumns({"until": F.lead("day").over(by_day), "range": F.count_if(~failed).over(by_day)})
+        .withColumn("until", F.lead("day").over(by_day))
+        .withColumn("range", F.count_if(~failed).over(by_day))
         .where(failed)
         .groupBy("athlete_id", "range")
         .agg(
@@ -83,7 +84,7 @@ def window_adherence(requests: DataFrame, pages: DataFrame) -> DataFrame:
     The sync leaves the window to the API and merges whatever comes back. This checks the API.
     """
     start, windows = F.col("start_date"), resolve_windows(requests).where("status != 'malformed'")
-    starts = read_records(pages, keys=["start_date"]).select("sync_id", start)
+    starts = hold(read_records(pages, keys=["start_date"]).select("sync_id", start))
     too_early, too_late = start < F.col("window_start"), start >= F.col("window_end")
     return (
         lookup(starts, windows, "sync_id", "inner")
@@ -110,9 +111,12 @@ def freshness(
             "athlete_id", "requested_at", F.isnull("complete").alias("failed")
         )
     )
-    failed, last_complete = F.col("failed"), F.col("last_complete_at")
-    successes = runs.where(~failed).groupBy("athlete_id").agg(F.max("requested_at").alias("last_complete_at"))
-    today = utc_date(requests.select(F.max("requested_at")).scalar())
+    failed, requested_at = F.col("failed"), F.col("requested_at")
+    successes = (
+        runs.where(~failed).groupBy("athlete_id").agg(F.max(requested_at).alias("last_complete_at"))
+    )
+    today = utc_date(requests.select(F.max(requested_at)).scalar())
+    last_complete = F.col("last_complete_at")
     never = last_complete.isNull()
     return (
         lookup(runs, successes, "athlete_id")
@@ -121,7 +125,7 @@ def freshness(
             F.count("*").alias("runs"),
             F.count_if(failed).alias("failed_runs"),
             F.max(last_complete).alias("last_complete_at"),
-            F.count_if(failed & (never | (F.col("requested_at") > last_complete))).alias("failures_since"),
+            F.count_if(failed & (never | (requested_at > last_complete))).alias("failures_since"),
         )
         .withColumn(
             "needs_backfill", never | (F.datediff(today, utc_date(last_complete)) > lookback_days)
@@ -146,10 +150,13 @@ def vanished_activities(activities: DataFrame, requests: DataFrame, pages: DataF
     )
     key = ["athlete_id", "id", "start_date"]
     stored = activities.select(*key).dropna().withColumn("day", utc_date("start_date"))
-    in_reach = lookup(stored, reach, "athlete_id", "inner").where("day >= first_day AND day < end_day")
-
+    in_reach = hold(
+        lookup(stored, reach, "athlete_id", "inner")
+        .where("day >= first_day AND day < end_day")
+        .select(*key, "day")
+    )
     ranges = runs.withColumn("run", F.struct("requested_at", "sync_id"))
-    expected = greatest_covering(in_reach.select(*key, "day"), ranges, "athlete_id", "run")
+    expected = greatest_covering(in_reach, ranges, "athlete_id", "run")
     expected = expected.select(*key, "run.sync_id", "run.requested_at")
     returned = feed_records(decoded, runs.select("sync_id", "stop_page")).select("sync_id", "id")
     return lookup(expected, returned.distinct(), ["sync_id", "id"], "left_anti").select(

@@ -109,11 +109,11 @@ def pickup_delays(changes: DataFrame, requests: DataFrame) -> DataFrame:
     under blocks of days and read backwards in time, so each change finds its block's next request
     without being paired with the others.
     """
-    first_requests = requests.groupBy("athlete_id").agg(F.min("requested_at").alias("first_request"))
+    earliest = F.min("requested_at").alias("first_request")
+    first_requests = requests.groupBy("athlete_id").agg(earliest)
     # Most of the log is older than every request, and this filter reaches the scan.
-    recent = changes.where(
-        ~F.col("is_deleted") & (F.col("changed_at") >= requests.select(F.min("requested_at")).scalar())
-    )
+    is_recent = F.col("changed_at") >= requests.select(earliest).scalar()
+    recent = changes.where(is_recent & ~F.col("is_deleted"))
     waiting = (
         lookup(recent, first_requests, "athlete_id", "inner")
         .where(F.col("changed_at") >= F.col("first_request"))
@@ -121,6 +121,7 @@ def pickup_delays(changes: DataFrame, requests: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("block", F.explode(blocks_around("day")))
         .selectExpr("athlete_id", "block", "unix_micros(changed_at) AS at", "change_id", "id")
+        # A change without a start waits in a block that no window covers.
         .fillna({"block": -1})
     )
     asking = (

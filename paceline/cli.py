@@ -68,7 +68,8 @@ def sync_landed(warehouse: Warehouse, options: Options) -> DataFrame:
     """Sync landed pages into the table."""
     pages = _read(warehouse, "raw_pages", options.pages)
     requests = _read(warehouse, "sync_requests", options.requests) if options.requests else None
-    return _tally(sync.sync_landed(warehouse, pages, requests, options.start_date, options.end_date))
+    log = sync.sync_landed(warehouse, pages, requests, options.start_date, options.end_date)
+    return _tally(log)
 
 
 def sync_live(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -150,6 +151,11 @@ def sql(warehouse: Warehouse, options: Options) -> DataFrame:
     return warehouse.spark.sql(options.statement)
 
 
+def compact(warehouse: Warehouse, options: Options) -> None:
+    """Fold the many small files of a dataset together."""
+    rebuild.compact(warehouse, options.dataset_name)
+
+
 def superseded(warehouse: Warehouse, _: Options) -> None:
     """Print the files that the newest state no longer needs. Nothing is removed."""
     for path in warehouse.superseded_files():
@@ -215,6 +221,7 @@ ARGUMENTS = {
     "since": {"type": checked_date, "help": "first date"},
     "run_times": {"type": _instant, "nargs": "+", "help": "times such as 2025-07-01T12:00"},
     "panels": {"help": "folder for the panels"},
+    "dataset_name": {"help": "name of the dataset"},
     "statement": {"help": "the SQL text"},
     "--from-parquet": {"help": "existing activities, which are neither copied nor changed"},
     "--requests": {"help": "path of the sync requests"},
@@ -253,6 +260,7 @@ JOBS: dict[Callable[[Warehouse, Options], DataFrame | None], tuple[str, ...]] =
     deduplicate: (),
     refresh_dashboard: ("panels", "--today", "--goal-km"),
     sql: ("statement",),
+    compact: ("dataset_name",),
     superseded: (),
     stream_table: ("pages", *_STREAM),
     stream_curves: ("pages", *_STREAM),

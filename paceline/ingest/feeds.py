@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.payload import LOADED_KEYS
@@ -34,13 +34,13 @@ def feed_outcomes(decoded: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """
     summary = F.struct("page", "fault", "record_count", "has_mistyped", "athlete_id", "fetched_at")
     # A feed keeps at most `max_pages` small summaries, however many rows carry its sync_id.
-    feeds = decoded.groupBy("sync_id").agg(
-        F.sort_array(F.collect_set(F.when(F.col("page").between(1, max_pages), summary))).alias("pages")
-    )
-    goes_on = F.transform(
-        "pages",
-        lambda page, index: ((page["page"] == index + 1) & (page["record_count"] > 0)).eqNullSafe(True),
-    )
+    summaries = F.collect_set(F.when(F.col("page").between(1, max_pages), summary))
+    feeds = decoded.groupBy("sync_id").agg(F.sort_array(summaries).alias("pages"))
+
+    def leads_on(page: Column, index: Column) -> Column:
+        return (page["page"] == index + 1) & (F.coalesce(page["record_count"], F.lit(0)) > 0)
+
+    goes_on = F.transform("pages", leads_on)
     stop_page = F.col("stop_page")
     stop = F.get("pages", stop_page - 1)
     overflow = stop_page > max_pages
@@ -61,7 +61,7 @@ def feed_outcomes(decoded: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
             .otherwise(F.coalesce("stop.fault", F.lit(COMPLETE)))
             .alias("status"),
             F.when(~overflow, stop_page).alias("stop_page"),
-            F.expr("aggregate(read.record_count, 0L, (total, count) -> total + count)").alias("records"),
+            F.expr("aggregate(read.record_count, 0L, (sum, count) -> sum + count) AS records"),
             F.array_contains("read.has_mistyped", True).alias("has_mistyped"),
             F.col("stop.athlete_id").alias("closed_by"),
             F.col("stop.fetched_at").alias("closed_at"),

@@ -19,7 +19,7 @@ RECORD_ORDER = ("fetched_at", "sync_id", "page", "position")
 
 
 def decode(pages: DataFrame, keys: Sequence[str] = LOADED_KEYS) -> DataFrame:
-    """Judge and decode each page, row by row. Fewer ``keys`` make that cheaper.
+    """Check and decode each page, row by row. Fewer ``keys`` make that cheaper.
 
     ``fault`` is 'http_error', 'bad_body' or null. A page without a fault has its ``records``,
     their ``record_count`` and ``has_mistyped``. In a record, a value that does not fit its column
@@ -49,7 +49,7 @@ def decode(pages: DataFrame, keys: Sequence[str] = LOADED_KEYS) -> DataFrame:
             F.array_size(texts).alias("record_count"),
             F.zip_with(texts, F.transform(texts, typed), with_rejects).alias("records"),
         )
-        .withColumn("has_mistyped", F.exists("records", lambda record: F.size(record["rejects"]) > 0))
+        .withColumn("has_mistyped", F.expr("exists(records, record -> size(record.rejects) > 0)"))
     )
 
 

@@ -56,6 +56,7 @@ def resolve_windows(
 
     first, end = F.col("first_day"), F.col("end_day")
     well_formed = first.isNotNull() & end.isNotNull()
+    status = F.when(first < end, "ok").when(well_formed, "empty").otherwise("malformed")
     return (
         requests.withColumns(
             {
@@ -67,7 +68,7 @@ def resolve_windows(
             "sync_id",
             "athlete_id",
             "requested_at",
-            F.when(first < end, "ok").when(well_formed, "empty").otherwise("malformed").alias("status"),
+            status.alias("status"),
             F.when(well_formed, first).alias("first_day"),
             F.when(well_formed, end).alias("end_day"),
         )

@@ -54,7 +54,8 @@ def _pace_panel(activities: DataFrame, calendar: Calendar, goal_km: float) -> Da
         for label, figure in pace_figures(calendar, goal_km).items()
         if label != "average"
     ]
-    return year_to_date_metres(activities, calendar).select("athlete_id", F.inline(F.array(*figures)))
+    totals = year_to_date_metres(activities, calendar)
+    return totals.select("athlete_id", F.inline(F.array(*figures)))
 
 
 def read_dashboard(output: Warehouse) -> DataFrame:

@@ -1,11 +1,13 @@
-"""Jobs that write the whole table anew: a load from archived pages, and the removal of copies."""
+"""Jobs that write a whole dataset anew: a load from an archive, a cleaning and a compaction."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.audits.table import count_copies, flag_id_conflicts
 from paceline.ingest.pages import PAGE_KEY, RECORD_ORDER, decode, records_of
-from paceline.jobs.table import TABLE, clustered
+from paceline.jobs.table import TABLE
+from paceline.jobs.yearly import YEARLY_TABLE, split_by_year
+from paceline.operators.layout import by_day
 from paceline.operators.merge import latest
 from paceline.schemas import ACTIVITIES, ACTIVITY_COLUMNS, RAW_PAGES
 from paceline.sources.landing import UNREADABLE_LINE, read_archive
@@ -42,15 +44,25 @@ def load_archive(warehouse: Warehouse, archive: str) -> DataFrame:
 
         usable = records.where("reason IS NULL").select(*ACTIVITY_COLUMNS, *RECORD_ORDER)
         newest = latest(usable, ["id"], RECORD_ORDER).select(*ACTIVITY_COLUMNS)
-        return draft.replace(TABLE, clustered(newest))
+        return draft.replace(TABLE, by_day(newest))
 
 
 def remove_copies(warehouse: Warehouse) -> DataFrame:
-    """Keep one of each set of equal rows; return the rows with their ``copies`` and ``id_conflict``.
+    """Keep one of each set of equal rows, and return them with ``copies`` and ``id_conflict``.
 
     Rows that share an id but differ all stay, since the table does not say which is newer.
     """
     with warehouse.update() as draft:
         distinct = hold(count_copies(draft.read(TABLE)))
-        draft.replace(TABLE, clustered(distinct.select(*ACTIVITY_COLUMNS)))
+        draft.replace(TABLE, by_day(distinct.select(*ACTIVITY_COLUMNS)))
     return flag_id_conflicts(distinct)
+
+
+def compact(warehouse: Warehouse, name: str = TABLE) -> None:
+    """Write a dataset again, unchanged, in evenly sized files; the table also sorted into days."""
+    if name == YEARLY_TABLE:
+        split_by_year(warehouse, warehouse.read(name))
+        return
+    with warehouse.update() as draft:
+        rows = draft.read(name)
+        draft.replace(name, by_day(rows) if name == TABLE else rows.hint("rebalance"))

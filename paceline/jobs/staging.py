@@ -50,7 +50,8 @@ def stage_runs(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
         runs = (
             feed_outcomes(decoded)
             .where((F.col("status") == COMPLETE) & ~F.col("has_mistyped"))
-            .selectExpr("sync_id", "stop_page", "closed_by AS athlete_id", "closed_at AS created_at")
+            .withColumnsRenamed({"closed_by": "athlete_id", "closed_at": "created_at"})
+            .select("sync_id", "stop_page", "athlete_id", "created_at")
         )
         rows = feed_records(decoded, runs).select("sync_id", *STAGED_ACTIVITIES.names)
         stage(draft, STAGING, labelled(rows).sortWithinPartitions("sync_id"))

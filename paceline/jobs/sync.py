@@ -80,7 +80,8 @@ def sync_from_api(warehouse: Warehouse, requests: DataFrame, transport: Transpor
     with warehouse.update() as draft:
         draft.create(LANDED_PAGES, RAW_PAGES)
         landed = draft.read(LANDED_PAGES).select("sync_id").distinct()
-        calls = read_feeds(resolve_windows(requests.join(landed, "sync_id", "left_anti")), transport)
+        unfetched = requests.join(landed, "sync_id", "left_anti")
+        calls = read_feeds(resolve_windows(unfetched), transport)
         draft.append(LANDED_PAGES, calls.where("fetched_at IS NOT NULL").select(*RAW_PAGES.names))
     return sync_landed(warehouse, draft.read(LANDED_PAGES), requests)
 

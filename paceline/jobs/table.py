@@ -5,8 +5,8 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-from paceline.functions.dates import utc_date
 from paceline.jobs.parallel import side_by_side
+from paceline.operators.layout import by_day
 from paceline.operators.merge import written_rows
 from paceline.schemas import ACTIVITIES, ACTIVITY_COLUMNS
 from paceline.sources.warehouse import Draft, Warehouse
@@ -25,15 +25,6 @@ def create_table(warehouse: Warehouse, from_parquet: str | None = None) -> None:
             draft.create(TABLE, ACTIVITIES)
 
 
-def clustered(rows: DataFrame, instant: str = "start_date") -> DataFrame:
-    """Rows arranged into evenly sized files of a few days each.
-
-    Syncs bring recent days and reports read ranges of days, so both then touch few files.
-    """
-    by_day = rows.withColumn("_day", utc_date(instant)).hint("rebalance", "_day")
-    return by_day.drop("_day").sortWithinPartitions(instant)
-
-
 def merge_into(
     draft: Draft, source: DataFrame, meanwhile: Callable[[DataFrame], Result] | None = None
 ) -> Result | None:
@@ -45,10 +36,10 @@ def merge_into(
     stored = draft.locate(TABLE, source.select("id"))
     rows = written_rows(stored.matching, source).select(*ACTIVITY_COLUMNS)
     if meanwhile is None:
-        return draft.supersede(stored, rows, clustered)
+        return draft.supersede(stored, rows, by_day)
     _, result = side_by_side(
         draft.spark,
-        lambda: draft.supersede(stored, rows, clustered),
+        lambda: draft.supersede(stored, rows, by_day),
         lambda: meanwhile(stored.matching),
     )
     return result

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.distance import km
 from paceline.jobs.table import catch_up, mark_current, merge_into
+from paceline.operators.layout import by_week
 from paceline.operators.merge import written_rows
 from paceline.operators.totals import corrected, corrections, known_metres, totals
 from paceline.reports.calendar import Calendar, dated
@@ -17,11 +18,6 @@ RESTATED_WEEKS = "restated_weeks"
 WEEK_KEY = ("athlete_id", "week")
 
 
-def by_week(weeks: DataFrame) -> DataFrame:
-    """Weekly rows arranged so that a correction to recent weeks touches few files."""
-    return weeks.hint("rebalance", "week").sortWithinPartitions("week", "athlete_id")
-
-
 def merge_and_restate(warehouse: Warehouse, source: DataFrame, calendar: Calendar) -> DataFrame:
     """Merge activities with unique ids, correct the weekly totals, and list the restated weeks.
 

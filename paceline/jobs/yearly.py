@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.dates import utc_date
 from paceline.operators.joins import lookup
+from paceline.operators.layout import gathered_by
 from paceline.operators.merge import upsert
 from paceline.schemas import ACTIVITY_COLUMNS
 from paceline.sources.scratch import Scratch
@@ -20,10 +21,10 @@ def _start_year() -> Column:
 
 
 def _filed(rows: DataFrame) -> DataFrame:
-    """Rows with their year, arranged into evenly sized files of one quarter each."""
-    quarter = F.trunc(utc_date("start_date"), "quarter").alias("quarter")
-    by_quarter = rows.select(*ACTIVITY_COLUMNS, _start_year(), quarter).hint("rebalance", "quarter")
-    return by_quarter.drop("quarter").sortWithinPartitions(START_YEAR, "start_date")
+    """Rows with their year, gathered by quarter so that each task writes to few folders."""
+    quarter = F.trunc(utc_date("start_date"), "quarter")
+    quarters = gathered_by(rows.select(*ACTIVITY_COLUMNS), quarter)
+    return quarters.select("*", _start_year()).sortWithinPartitions(START_YEAR, "start_date")
 
 
 def split_by_year(warehouse: Warehouse, activities: DataFrame) -> None:

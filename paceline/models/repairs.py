@@ -49,11 +49,11 @@ def infer_activity_types(activities: DataFrame, held_out_from: date) -> DataFram
     """
     used = activities.where("distance > 0 AND moving_time > 0").select(*ACTIVITY_COLUMNS)
     kind, classes = F.col("activity_type"), F.lit(list(ACTIVITY_CLASSES))
-    is_known = kind.isin(*ACTIVITY_CLASSES)
+    is_known, label = kind.isin(*ACTIVITY_CLASSES), F.array_position(classes, kind) - 1
     examples, example_count = Scratch(activities.sparkSession).hold_counted(
         used.where(is_known & Period(None, held_out_from).holds())
         .distinct()
-        .groupBy(_type_features().alias("steps"), (F.array_position(classes, kind) - 1).alias("label"))
+        .groupBy(_type_features().alias("steps"), label.alias("label"))
         .count()
     )
     asked = used.where(kind.isNull() | (is_known & Period(held_out_from, None).holds())).distinct()

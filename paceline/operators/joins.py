@@ -1,11 +1,58 @@
-"""A many-to-one join that adaptive execution can always split on a hot key."""
+"""Many-to-one joins in which no task receives all the rows of a hot key.
+
+Spark's adaptive execution also splits oversized partitions, but it is not enough here. It goes by
+compressed bytes, in which a flood of identical rows hardly shows, and it leaves a join alone if
+either side has just been aggregated on the key.
+"""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-_KEY_COPY = "_key_copy"
+from paceline.operators.skew import hot_keys, split_off
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark finds a table small enough to broadcast, by its own estimate and limit."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _broadcast_limit(table)
+
+
+def _reads_little(rows: DataFrame) -> bool:
+    """Whether all that the rows are computed from is small enough to give to any one task."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (inputs.apply(index).computeStats().sizeInBytes() for index in range(inputs.size()))
+    return sum(sizes) <= _broadcast_limit(rows)
+
+
+class KeyedRows:
+    """Rows to be joined on some keys, perhaps several times. Hot keys are sought at most once."""
+
+    def __init__(self, rows: DataFrame, keys: str | Sequence[str]):
+        self.rows = rows
+        self.keys = [keys] if isinstance(keys, str) else list(keys)
+
+    @cached_property
+    def _hot(self) -> DataFrame | None:
+        return None if _reads_little(self.rows) else hot_keys(self.rows, self.keys)
+
+    def lookup(self, table: DataFrame, how: str = "left") -> DataFrame:
+        """Join the rows to a table with at most one row per key.
+
+        A small table is broadcast, and skew is then harmless. Otherwise the rows of hot keys stay
+        where they are and only their few table rows are broadcast, while the rest are shuffled.
+        """
+        if is_broadcast(table) or self._hot is None:
+            return self.rows.join(table, self.keys, how)
+        hot_rows, other_rows = split_off(self.rows, self._hot)
+        hot_table, _ = split_off(table, self._hot)
+        in_place = hot_rows.join(hot_table.hint("broadcast"), self.keys, how)
+        return other_rows.join(table, self.keys, how).union(in_place)
 
 
 def lookup(
@@ -13,15 +60,6 @@ def lookup(
 ) -> DataFrame:
     """Join rows, whose keys may be skewed, to a table with at most one row per key.
 
-    Spark broadcasts the table if it finds it small. Otherwise it spreads an oversized partition
-    over many tasks, but only when both sides have a shuffle of their own and no later step relies
-    on the join's partitioning. A table just aggregated on the key breaks the first condition, and
-    grouping by the key afterwards breaks the second. Also joining on a computed copy of the key,
-    by which nothing else is partitioned, meets both.
+    When both are large, the keys of ``rows`` are read an extra time, so it should be cheap to read.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    copy = F.greatest(keys[0], keys[0])
-    joined = rows.withColumn(_KEY_COPY, copy).join(
-        table.withColumn(_KEY_COPY, copy), [*keys, _KEY_COPY], how
-    )
-    return joined.drop(_KEY_COPY)
+    return KeyedRows(rows, keys).lookup(table, how)

@@ -1,0 +1,25 @@
+"""Arranging rows into files, so that later changes and range filters touch few of them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from paceline.functions.dates import utc_date
+
+# The rows of one value go to up to this many tasks, and to more if Spark finds them large.
+_LANES = 16
+
+
+def gathered_by(rows: DataFrame, value: Column) -> DataFrame:
+    """Rows in evenly sized partitions, each of which holds few different values."""
+    lanes = {"_value": value, "_lane": F.spark_partition_id() % _LANES}
+    return rows.withColumns(lanes).hint("rebalance", *lanes).drop(*lanes)
+
+
+def by_day(rows: DataFrame, instant: str = "start_date") -> DataFrame:
+    """Rows gathered by UTC day and sorted. Syncs bring recent days; reports read ranges of days."""
+    return gathered_by(rows, utc_date(instant)).sortWithinPartitions(instant)
+
+
+def by_week(weeks: DataFrame) -> DataFrame:
+    """Weekly rows gathered by their week and sorted."""
+    return gathered_by(weeks, F.col("week")).sortWithinPartitions("week", "athlete_id")

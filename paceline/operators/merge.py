@@ -95,15 +95,18 @@ def refused_batches(
     reached. That takes as many passes as the longest chain of batches that decide each other,
     usually two, and each reads only the ids that some batch repeats.
     """
-    claims = (
-        rows.where(F.col("id").isNotNull())
-        .groupBy(*order, "id")
+    keys = rows.where(F.col("id").isNotNull()).select(*order, "id")
+    repeats = keys.groupBy(*order, "id").count().where("count > 1")
+    contested, contested_count = scratch.hold_counted(repeats.select("id").distinct())
+    if not contested_count:
+        return keys.select(*order).limit(0)
+
+    stored = stored_ids(target, contested).withColumn("stored", F.lit(True))
+    claims = scratch.hold(
+        lookup(keys, contested.join(stored, "id", "left"), "id", "inner")
+        .groupBy(*order, "id", "stored")
         .agg((F.count("*") > 1).alias("repeated"))
     )
-    contested = claims.where("repeated").select("id").distinct()
-    stored = stored_ids(target, contested).withColumn("stored", F.lit(True))
-    claims = scratch.hold(lookup(lookup(claims, contested, "id", "left_semi"), stored, "id"))
-
     turn = F.struct(*order)
     standing, previous_count = claims, 0
     while True:

@@ -11,12 +11,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paceline.operators.skew import hot_keys, shuffle_tasks, split_off
 from paceline.sources.scratch import hold
 
-# Groups with more rows than this are sliced.
-LARGE_GROUP_SETTING = "spark.paceline.largeGroupRows"
-LARGE_GROUP_ROWS = 50_000
-
 _SLICE = "_slice"
 
 
@@ -48,25 +45,14 @@ class OrderedGroups:
 
         If ``rows`` is an aggregate, pass its input as ``sized_by``, which is cheaper to count.
         """
-        spark = rows.sparkSession
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        limit = int(spark.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
-        sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
-        # A group that is not among the `tasks` largest holds less than one task's fair share.
-        largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(tasks)
-        large_keys = largest.select(*keys).toArrow()
-        if not large_keys.num_rows:
+        hot = hot_keys(rows if sized_by is None else sized_by, keys)
+        if hot is None:
             return cls(rows, keys, order)
-
-        large = F.broadcast(spark.createDataFrame(large_keys))
+        large, others = split_off(rows, hot)
+        ranges = large.repartitionByRange(shuffle_tasks(rows), *keys, *order)
         # Range boundaries differ between evaluations, so the slice numbers are written down once.
-        sliced = hold(
-            rows.join(large, list(keys), "left_semi")
-            .repartitionByRange(tasks, *keys, *order)
-            .withColumn(_SLICE, F.spark_partition_id())
-        )
-        whole = rows.join(large, list(keys), "left_anti").withColumn(_SLICE, F.lit(-1))
-        return cls(whole.unionByName(sliced), keys, order)
+        sliced = hold(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(others.withColumn(_SLICE, F.lit(-1)).unionByName(sliced), keys, order)
 
     def with_earlier(self, name: str, aggregate: str, value: Column) -> "OrderedGroups":
         """Add the sum, min or max of ``value`` over the rows before each row in its group."""
@@ -76,7 +62,7 @@ class OrderedGroups:
             return replace(self, rows=self.rows.withColumn(name, earlier))
 
         slice_keys = [*self.keys, _SLICE]
-        # One row for each slice and one more for each large group: at most twice `tasks`.
+        # A row for each slice and one more for each large group: two per shuffle task at most.
         carried = (
             self.rows.where(F.col(_SLICE) >= 0)
             .groupBy(*slice_keys)

@@ -95,7 +95,7 @@ problems AS (
 
 
 def upstream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activities that are missing or stale in the table, or deleted or unknown at the source."""
+    """The activities that are missing or stale, or that the source deleted or never had."""
     changes = read_table(spark, data_dir, "upstream_changes")
     return upstream.reconcile(read_activities(spark, data_dir), changes)
 
@@ -146,7 +146,8 @@ needed AS (
         day - CAST(dense_rank() OVER (PARTITION BY athlete_id ORDER BY day) AS INTEGER) AS anchor
     FROM problems WHERE problem IN ('missing', 'stale') AND start_date IS NOT NULL
 )
-SELECT athlete_id, CAST(min(day) AS VARCHAR) AS start_date, CAST(max(day) + 1 AS VARCHAR) AS end_date,
+SELECT athlete_id, CAST(min(day) AS VARCHAR) AS start_date,
+    CAST(max(day) + 1 AS VARCHAR) AS end_date,
     count(*) FILTER (problem = 'missing') AS missing, count(*) FILTER (problem = 'stale') AS stale
 FROM needed GROUP BY athlete_id, anchor
 """
@@ -251,7 +252,8 @@ WITH RECURSIVE slices(athlete_id, row_limit, slice_start, slice_end, days) AS (
             lambda day: day >= '2020-01-01' AND day < '2025-07-02')
     FROM activities GROUP BY athlete_id
     UNION ALL
-    SELECT athlete_id, row_limit, low, high, list_filter(days, lambda day: day >= low AND day < high)
+    SELECT athlete_id, row_limit, low, high,
+        list_filter(days, lambda day: day >= low AND day < high)
     FROM (
         SELECT *, slice_start + CAST((slice_end - slice_start) // 2 AS INTEGER) AS middle,
             unnest([slice_start, middle]) AS low, unnest([middle, slice_end]) AS high
@@ -297,7 +299,8 @@ SYNC_RETRY_PLAN_SQL = f"""
 WITH {WINDOWS}, {FEEDS},
 last_runs AS (
     SELECT * FROM (
-        SELECT *, first_day + CAST(unnest(range(end_day - first_day)) AS INTEGER) AS day FROM windows
+        SELECT *, first_day + CAST(unnest(range(end_day - first_day)) AS INTEGER) AS day
+        FROM windows
     )
     QUALIFY row_number() OVER (PARTITION BY athlete_id, day
         ORDER BY requested_at DESC, sync_id DESC) = 1

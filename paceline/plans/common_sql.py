@@ -75,9 +75,10 @@ landed AS (
 )"""
 
 _NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+_INSTANT = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)"
 _TYPED_KEYS = {
     "id": ("-?[0-9]+", "BIGINT"),
-    "start_date": (r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)", "TIMESTAMPTZ"),
+    "start_date": (_INSTANT, "TIMESTAMPTZ"),
     "distance": (_NUMBER, "DECIMAL(38, 9)"),
     "elapsed_time": (_NUMBER, "DECIMAL(38, 9)"),
     "moving_time": (_NUMBER, "DECIMAL(38, 9)"),

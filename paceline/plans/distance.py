@@ -57,7 +57,8 @@ SELECT athlete_id, day - CAST((isodow(day) - first_weekday + 7) % 7 AS INTEGER)
 FROM runs WHERE day >= '2025-01-01' AND day < '2025-07-01' GROUP BY ALL
 """
 
-_DAY = "athlete_id, CAST(year(day) AS INTEGER) AS year, CAST(dayofyear(day) AS INTEGER) AS day_of_year"
+_DAY = """athlete_id, CAST(year(day) AS INTEGER) AS year,
+    CAST(dayofyear(day) AS INTEGER) AS day_of_year"""
 _CUMULATIVE = """CAST(sum(sum(distance)) OVER (PARTITION BY athlete_id, year(day) ORDER BY day)
     AS DOUBLE) / 1000 AS cumulative_distance"""
 
@@ -129,7 +130,7 @@ PERIOD_TOTAL_SQL = f"WITH {LOCAL_RUNS} SELECT {KM} AS current_year_distance FROM
 
 
 def calendar_rule_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per athlete, the kilometres by which the dashboard's and the ad hoc totals differ, and why."""
+    """By how many kilometres each athlete's dashboard and ad hoc totals differ, and why."""
     return distance.calendar_gap(read_activities(spark, data_dir), DASHBOARD, AD_HOC)
 
 

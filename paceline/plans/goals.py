@@ -120,7 +120,7 @@ FROM totals
 
 
 def goal_line_standing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each athlete's years: when 2,000 km was reached and how far ahead of the line they got."""
+    """Per athlete and year: when 2,000 km was reached, and the best lead over the goal line."""
     return goals.goal_line_standing(read_activities(spark, data_dir), DASHBOARD)
 
 
@@ -155,7 +155,8 @@ goals AS (
         ORDER BY set_at DESC, goal_id DESC) = 1
 ),
 done AS (
-    SELECT athlete_id, CAST(year(day) AS INTEGER) AS goal_year, activity_type, sum(distance) AS metres
+    SELECT athlete_id, CAST(year(day) AS INTEGER) AS goal_year, activity_type,
+        sum(distance) AS metres
     FROM dated WHERE day < '2025-07-01' GROUP BY ALL
 )
 SELECT athlete_id, goal_year, activity_type, goal_km,

@@ -19,10 +19,12 @@ def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 _STREAMED = f"""{RECORDS},
-accepted AS (SELECT * FROM records QUALIFY NOT bool_or(has_mistyped) OVER (PARTITION BY sync_id, page)),
+accepted AS (
+    SELECT *, (fetched_at, sync_id, page, position) AS turn FROM records
+    QUALIFY NOT bool_or(has_mistyped) OVER (PARTITION BY sync_id, page)
+),
 source AS (
-    SELECT * FROM accepted QUALIFY id IS NULL
-        OR row_number() OVER (PARTITION BY id ORDER BY (fetched_at, sync_id, page, position) DESC) = 1
+    SELECT * FROM accepted QUALIFY id IS NULL OR turn = max(turn) OVER (PARTITION BY id)
 ),{MERGED}"""
 
 

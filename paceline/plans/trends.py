@@ -58,7 +58,10 @@ days AS (
 streaks AS (
     SELECT athlete_id, min(day) AS first_day, max(day) AS last_day,
         CAST(count(*) AS INTEGER) AS length, CAST(max(rest) AS INTEGER) AS rest
-    FROM (SELECT *, count(*) FILTER (rest > 0) OVER (PARTITION BY athlete_id ORDER BY day) AS streak FROM days)
+    FROM (
+        SELECT *, count(*) FILTER (rest > 0) OVER (PARTITION BY athlete_id ORDER BY day) AS streak
+        FROM days
+    )
     GROUP BY athlete_id, streak
 )
 SELECT athlete_id, CAST(sum(length) AS BIGINT) AS run_days, max(length) AS longest_streak,

@@ -99,7 +99,7 @@ def cumulative_distance(
     by: Sequence[str] = PER_ATHLETE,
     activity_type: str = RUN,
 ) -> DataFrame:
-    """Each day's kilometres and those of its year so far: one curve per year, to lay side by side."""
+    """Each day's kilometres and those of its year so far, which make one curve per year."""
     return daily_metres(activities, calendar.history, by, activity_type).select(
         *by,
         "year",

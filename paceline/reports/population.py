@@ -2,13 +2,13 @@
 
 A week or a year holds a large share of the table, so none of them is ever sorted in one task:
 counts and quantiles come from sketches that merge, and rankings are cut down before the shuffle.
+What is broadcast has one row for each week or year of the period, whatever the data.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.distance import km
-from paceline.operators.joins import lookup
 from paceline.reports.calendar import Calendar, dated
 from paceline.reports.pace import GOAL_KM
 
@@ -34,7 +34,7 @@ def weekly_leaderboard(activities: DataFrame, calendar: Calendar, places: int =
         "place", F.rank().over(Window.partitionBy("week").orderBy(F.desc("metres")))
     ).where(F.col("place") <= places)
     field = totals.groupBy("week").agg(F.count("*").alias("runners"))
-    return lookup(leaders, field, "week", "inner").select(
+    return leaders.join(F.broadcast(field), "week").select(
         "week", "athlete_id", "place", km("metres").alias("weekly_distance"), "runners"
     )
 
@@ -91,7 +91,7 @@ def goal_standing(activities: DataFrame, calendar: Calendar, goal_km: float = GO
         F.percentile_approx("total_km", shares, QUANTILE_ACCURACY).alias("ladder")
     )
     steps_climbed = F.size(F.filter("ladder", lambda step: step <= F.col("total_km")))
-    return lookup(totals, ladders, "year", "inner").select(
+    return totals.join(F.broadcast(ladders), "year").select(
         "athlete_id",
         "year",
         "total_km",

@@ -60,7 +60,7 @@ def rolling_distance(
 
 
 def run_streaks(activities: DataFrame, calendar: Calendar) -> DataFrame:
-    """The longest streak of running days, the one that includes yesterday, and the longest break."""
+    """The longest streak of running days, the streak up to yesterday, and the longest break."""
     by_date = Window.partitionBy("athlete_id").orderBy("day")
     streaks = (
         dated(activities, calendar.history)

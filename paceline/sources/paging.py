@@ -125,7 +125,8 @@ class HttpCaller:
         for retry in range(self.attempts - 1):
             if status not in (None, HTTP_THROTTLED) and status not in HTTP_SERVER_ERRORS:
                 break
-            pause = int(retry_after) if retry_after.isdecimal() else self.first_pause_seconds * 2**retry
+            backoff = self.first_pause_seconds * 2**retry
+            pause = int(retry_after) if retry_after.isdecimal() else backoff
             self.sleep(min(pause, self.longest_pause_seconds))
             status, body, retry_after = self._get(request)
         return Response(status, body, _micros_now())

@@ -22,4 +22,4 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = read_table(spark, data_dir, "raw_pages")
     cores = spark.sparkContext.defaultParallelism
-    return pages.repartition(cores, "sync_id") if pages.rdd.getNumPartitions() < cores else pages
+    return pages.repartition(cores) if pages.rdd.getNumPartitions() < cores else pages

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paceline.operators.joins import lookup
+from paceline.operators.joins import KeyedRows, is_broadcast, lookup
 from paceline.sources.files import Folder, plain_path
 
 # A dataset of no more files than this is rewritten whole, which is cheaper than searching it
@@ -32,12 +32,16 @@ class ConcurrentUpdateError(RuntimeError):
 
 
 class Located(NamedTuple):
-    """A dataset's files that hold some keys, and their rows with and without such a key."""
+    """A dataset's files that hold some keys, and their rows with and without such a key.
+
+    ``keep_layout`` says that the others can be written again as they are read.
+    """
 
     name: str
     files: list[str]
     matching: DataFrame
     others: DataFrame
+    keep_layout: bool
 
 
 class Snapshot:
@@ -69,26 +73,28 @@ class Snapshot:
             return self.spark.createDataFrame([], self.schema(name)).limit(0)
         return self.spark.read.schema(self.schema(name)).parquet(*files)
 
-    def files_holding(self, name: str, keys: DataFrame) -> list[str]:
-        """The files to rewrite to change the rows with these keys. Only key columns are read."""
-        files = self.files(name)
-        if len(files) <= int(self.spark.conf.get(SMALL_DATASET_SETTING, str(SMALL_DATASET_FILES))):
-            return files
-        stored = self.read(name).select(*keys.columns, F.col("_metadata.file_path"))
-        hits = lookup(stored, keys.distinct(), keys.columns, "left_semi")
-        return [plain_path(hit.file_path) for hit in hits.select("file_path").distinct().collect()]
-
     def locate(self, name: str, keys: DataFrame) -> Located:
         """The stored rows with these keys, and the rows that share their files."""
-        files = self.files_holding(name, keys)
-        rows, wanted = self.read(name, files), keys.distinct()
+        files, wanted = self.files(name), keys.distinct()
+        few_files = int(self.spark.conf.get(SMALL_DATASET_SETTING, str(SMALL_DATASET_FILES)))
+        is_large = len(files) > few_files
+        if is_large:
+            files = self._files_holding(name, wanted)
+        rows = KeyedRows(self.read(name, files), keys.columns)
         return Located(
             name,
             files,
-            matching=lookup(rows, wanted, keys.columns, "left_semi"),
-            others=lookup(rows, wanted, keys.columns, "left_anti"),
+            matching=rows.lookup(wanted, "left_semi"),
+            others=rows.lookup(wanted, "left_anti"),
+            keep_layout=is_large and is_broadcast(wanted),
         )
 
+    def _files_holding(self, name: str, keys: DataFrame) -> list[str]:
+        """Reads only the key columns, and brings back no more names than the manifest lists."""
+        stored = self.read(name).select(*keys.columns, F.col("_metadata.file_path"))
+        hits = lookup(stored, keys, keys.columns, "left_semi").select("file_path").distinct()
+        return [plain_path(hit.file_path) for hit in hits.collect()]
+
 
 class Draft(Snapshot):
     """The next state of a warehouse. It sees its own writes; nobody else does until published."""
@@ -122,7 +128,10 @@ class Draft(Snapshot):
         self, stored: Located, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Put rows in the place of the located ones. ``arrange`` lays out the rewritten files."""
-        self.rewrite(stored.name, stored.files, arrange(stored.others.unionByName(rows)))
+        if stored.keep_layout:
+            self.rewrite(stored.name, stored.files, stored.others.unionByName(arrange(rows)))
+        else:
+            self.rewrite(stored.name, stored.files, arrange(stored.others.unionByName(rows)))
 
     def rewrite(
         self, name: str, stale: Sequence[str], rows: DataFrame, split_by: str | None = None

@@ -14,6 +14,7 @@ from paceline.ingest.pages import RECORD_ORDER, decode, once_each, records_of
 from paceline.jobs.parallel import side_by_side
 from paceline.jobs.table import catch_up, mark_current, merge_into
 from paceline.operators.joins import lookup
+from paceline.operators.layout import gathered_by
 from paceline.operators.merge import latest, written_rows
 from paceline.operators.totals import corrected, corrections, known_metres, totals
 from paceline.reports.calendar import Period, dated
@@ -116,4 +117,4 @@ def _accumulated(days: DataFrame) -> DataFrame:
 
 
 def _by_year(curves: DataFrame) -> DataFrame:
-    return curves.hint("rebalance", "year")
+    return gathered_by(curves, F.col("year"))

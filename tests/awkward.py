@@ -39,6 +39,7 @@ DURATIONS = (None, 0, -5, 1800, 1800, "1800.000000001", 3600, 200_000)
 TYPES = ("Run",) * 9 + ("run", "Run ", " RUN ", "\tRun", "Ride", "", "(none)", "ランニング", None)
 DATES = (None,) * 8 + ("", "2025-6-20", "2025-06-27", "2025-07-01", "1970-01-01", "2099-12-31")
 MALFORMED_DATES = ("2025-02-29", "2025-06-01\n", "0000-01-01", "２０２５-06-01")
+BAD_STATUSES = (None, 302, 401, 429, 599)
 BAD_BODIES = (None, "", "null", "[1]", "[{}, null]", '{"id": 1}', '[{"id": 1}', "[] []", "<html>")
 MISTYPED = ({"id": 1.5}, {"distance": "far"}, {"start_date": "2025-02-30T00:00:00Z"}, {"id": []})
 
@@ -120,7 +121,7 @@ class _Maker:
                     "athlete_id": 7 if self.chance(0.05) else request["athlete_id"],
                     "fetched_at": request["requested_at"] + delay,
                     "page": number,
-                    "http_status": self.pick((None, 302, 401, 429, 599)) if self.chance(0.05) else 200,
+                    "http_status": self.pick(BAD_STATUSES) if self.chance(0.05) else 200,
                     "body": self.pick(BAD_BODIES) if self.chance(0.05) else body,
                 }
             )

@@ -48,7 +48,8 @@ def activity(id, start_date="2025-06-01 12:00", distance=1000, **other) -> dict:
 
 
 def change(change_id, id, changed_at, **other) -> dict:
-    return {"change_id": change_id, "changed_at": changed_at, "is_deleted": False} | activity(id, **other)
+    row = {"change_id": change_id, "changed_at": changed_at, "is_deleted": False}
+    return row | activity(id, **other)
 
 
 def request(sync_id, start_date=None, end_date=None, **other) -> dict:

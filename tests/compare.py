@@ -60,6 +60,8 @@ def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
     """The frame holds exactly these rows, in any order. Floats are compared to nine places."""
 
     def comparable(rows: list[tuple]) -> Counter:
-        return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in rows)
+        return Counter(
+            tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in rows
+        )
 
     assert comparable(rows_of(frame)) == comparable(expected)

@@ -29,7 +29,7 @@ def test_a_query_is_written_whole(spark, run, small_dir, tmp_path):
     assert written.count() == read_table(spark, small_dir, "sync_requests").count()
 
 
-def test_from_an_existing_table_through_a_sync_to_the_dashboard(run, warehouse, small_dir, tmp_path):
+def test_from_a_table_through_a_sync_to_the_dashboard(run, warehouse, small_dir, tmp_path):
     table, pages, requests = (
         table_path(small_dir, name) for name in ("activities", "raw_pages", "sync_requests")
     )

@@ -42,7 +42,8 @@ def test_quantiles_are_distances_at_nearly_the_right_rank(spark, large_dir):
 
 def test_standings_are_within_one_percent_and_follow_the_totals(spark, large_dir):
     sql = f"""WITH {LOCAL_RUNS}
-        SELECT (athlete_id, year(day)), ({KM}, cume_dist() OVER (PARTITION BY year(day) ORDER BY {KM}))
+        SELECT (athlete_id, year(day)),
+            ({KM}, cume_dist() OVER (PARTITION BY year(day) ORDER BY {KM}))
         FROM history WHERE distance IS NOT NULL GROUP BY athlete_id, year(day)"""
     exact = dict(duck(large_dir).sql(sql).fetchall())
     estimates = rows_of(trends.approx_goal_standing(spark, large_dir).orderBy("year", "total_km"))
@@ -57,7 +58,8 @@ def test_standings_are_within_one_percent_and_follow_the_totals(spark, large_dir
 
 def test_distinct_ids_are_within_three_percent(spark, large_dir):
     sql = f"""WITH {RECORDS}
-        SELECT CAST(fetched_at AS DATE), list(id) FROM records WHERE id IS NOT NULL GROUP BY 1 ORDER BY 1"""
+        SELECT CAST(fetched_at AS DATE), list(id) FROM records
+        WHERE id IS NOT NULL GROUP BY 1 ORDER BY 1"""
     estimates = rows_of(audits.approx_resync_redundancy(spark, large_dir).orderBy("fetch_date"))
     so_far = []
     for (day, ids), row in zip(duck(large_dir).sql(sql).fetchall(), estimates, strict=True):

@@ -72,8 +72,9 @@ def test_a_sync_survives_a_stop_and_applies_no_run_twice(spark, warehouse, monke
         sync.failed_runs(warehouse).drop("athlete_id"),
         [(2, "merge_conflict"), (3, "mistyped"), (4, "bad_dates"), (6, "missing_page")],
     )
+    batch = staging.read_batch(warehouse, 5, sync.SYNC_STAGING)
     assert_rows(
-        staging.read_batch(warehouse, 5, sync.SYNC_STAGING).select("id", "batch_label", "expires_at"),
+        batch.select("id", "batch_label", "expires_at"),
         [(2, "20250701120502000000", at("2025-07-04 12:05:02"))],
     )
 
@@ -112,7 +113,8 @@ def test_recovery_logs_every_batch_and_merges_none_twice(spark, warehouse):
 
 def test_batches_that_clash_with_each_other_are_reported_with_the_id(spark, warehouse):
     stock(warehouse, [activity(1, distance=10)])
-    rows = [activity(id, athlete_id=n, created_at=NOON) for n, id in [(1, 1), (1, 2), (2, 1), (3, 3)]]
+    owned = [(1, 1), (1, 2), (2, 1), (3, 3)]
+    rows = [activity(id, athlete_id=athlete_id, created_at=NOON) for athlete_id, id in owned]
     recovery.merge_newest_batches(warehouse, frame(spark, STAGED_ACTIVITIES, rows))
     assert_rows(warehouse.read(recovery.MERGE_CONFLICTS), [(1, NOON, 1), (2, NOON, 1)])
     assert_rows(distances(warehouse), [(1, 10), (3, 1000)])
@@ -162,12 +164,14 @@ def test_an_archive_gives_back_its_pages_unchanged(spark, small_dir, tmp_path):
 
 def test_a_load_quarantines_what_it_cannot_use_and_can_be_repeated(spark, warehouse, tmp_path):
     # The cut-off body and the cut-off line are made up for the test.
-    landed = [page(1, 1, [record(1, 10), record(None), record(2, "far"), record(1, 11)]), page(2, 1, "[{")]
+    records = [record(1, 10), record(None), record(2, "far"), record(1, 11)]
+    landed = [page(1, 1, records), page(2, 1, "[{")]
     archive = tmp_path / "archive"
     write_archive(frame(spark, RAW_PAGES, landed * 2), str(archive))
     (archive / "torn.json").write_text('{"sync_id": 1, "page": 1, "http_st\n')
     for _ in range(2):
-        assert_rows(rebuild.load_archive(warehouse, str(archive)).select("id", "distance"), [(1, 11)])
+        rebuild.load_archive(warehouse, str(archive))
+        assert_rows(distances(warehouse), [(1, 11)])
     unusable = warehouse.read(rebuild.UNUSABLE_PAGES).select("reason")
     assert_rows(unusable, [("bad_body",), ("unreadable_line",)])
     set_aside = warehouse.read(rebuild.SET_ASIDE_RECORDS).select("position", "reason")
@@ -175,23 +179,34 @@ def test_a_load_quarantines_what_it_cannot_use_and_can_be_repeated(spark, wareho
 
 
 def test_cleaning_the_cleaned_table_removes_nothing(warehouse):
-    stock(warehouse, [activity(1), activity(1), activity(1, distance=2), activity(None), activity(None)])
+    stock(warehouse, [activity(1), activity(None)] * 2 + [activity(1, distance=2)])
     rebuild.remove_copies(warehouse)
     assert warehouse.read(TABLE).schema == ACTIVITIES
     again = rebuild.remove_copies(warehouse).select("id", "copies", "id_conflict")
     assert_rows(again, [(1, 1, True), (1, 1, True), (None, 1, False)])
 
 
+def test_compaction_folds_files_and_keeps_every_row(spark, warehouse):
+    with warehouse.update() as draft:
+        draft.append("numbers", spark.range(12, numPartitions=6))
+    rebuild.compact(warehouse, "numbers")
+    assert len(warehouse.snapshot().files("numbers")) == 1
+    assert_rows(warehouse.read("numbers"), [(n,) for n in range(12)])
+
+
 def test_a_move_between_years_empties_one_and_spares_the_others(spark, warehouse):
     rows = [activity(1, "2022-05-01"), activity(2, "2023-05-01"), activity(3, None)]
     yearly.split_by_year(warehouse, frame(spark, ACTIVITIES, rows))
     before = warehouse.snapshot().files(yearly.YEARLY_TABLE)
 
     report = yearly.merge_by_year(warehouse, frame(spark, ACTIVITIES, [activity(1, "2024-05-01")]))
-    assert_rows(
-        report,
-        [(0, 1, 1, 1000, False), (2022, 1, 0, None, True), (2023, 1, 1, 1000, False), (2024, 0, 1, 1000, True)],
-    )
+    expected = [
+        (0, 1, 1, 1000, False),
+        (2022, 1, 0, None, True),
+        (2023, 1, 1, 1000, False),
+        (2024, 0, 1, 1000, True),
+    ]
+    assert_rows(report, expected)
     spared = set(before) & set(warehouse.snapshot().files(yearly.YEARLY_TABLE))
     assert {Path(path).parent.name for path in spared} == {"start_year=0", "start_year=2023"}
 
@@ -201,7 +216,8 @@ def test_corrected_weeks_equal_a_full_recomputation(spark, warehouse, small_dir)
         draft.replace(TABLE, read_table(spark, small_dir, "activities"))
     changes = read_table(spark, small_dir, "upstream_changes")
     for since in (date(2025, 6, 1), date(2024, 1, 1)):
-        assert not weekly.merge_and_restate(warehouse, changed_since(changes, since), DASHBOARD).isEmpty()
+        restated = weekly.merge_and_restate(warehouse, changed_since(changes, since), DASHBOARD)
+        assert not restated.isEmpty()
         runs = dated(warehouse.read(TABLE), DASHBOARD.history).withColumn("week", DASHBOARD.week())
         assert_rows(warehouse.read(weekly.WEEKLY_TOTALS), rows_of(totals(runs, weekly.WEEK_KEY)))
         # Another job changes the table behind the weekly totals' back.

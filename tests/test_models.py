@@ -19,6 +19,7 @@ from tests.compare import assert_matches_sql, duck, rows_of
 
 NEW_YEAR = "TIMESTAMPTZ '2025-01-01 00:00:00Z'"
 HELD_OUT = Period(models.HELD_OUT_FROM, None)
+SECOND_HALF = Period(date(2024, 7, 1), None, PACIFIC)
 
 YEARS_SQL = f"""
 WITH {LOCAL_RUNS}
@@ -46,21 +47,25 @@ def test_the_probability_beats_the_training_share(spark, large_dir):
     assert_matches_sql(result.drop("probability"), f"{cases} WHERE year >= 2024", large_dir)
     share = duck(large_dir).sql(f"{cases} WHERE year <= 2023").df().reached.mean()
     rows = result.where("year = 2024").toPandas()
-    assert ((rows.probability - rows.reached) ** 2).mean() < 0.5 * ((share - rows.reached) ** 2).mean()
+    plain_error = ((share - rows.reached) ** 2).mean()
+    assert ((rows.probability - rows.reached) ** 2).mean() < 0.5 * plain_error
 
 
 def test_types_are_inferred_far_better_than_by_the_commonest_class(spark, large_dir):
     result = models.activity_type_inference(spark, large_dir)
     asked = f"""SELECT DISTINCT {ACTIVITY} FROM activities WHERE distance > 0 AND moving_time > 0
-        AND (activity_type IS NULL OR activity_type IN {ACTIVITY_CLASSES} AND start_date >= {NEW_YEAR})"""
+        AND (activity_type IS NULL
+            OR activity_type IN {ACTIVITY_CLASSES} AND start_date >= {NEW_YEAR})"""
     assert_matches_sql(result.select(*ACTIVITY_COLUMNS), asked, large_dir)
     rows = result.select("activity_type", "predicted_type").dropna().toPandas()
-    assert (rows.predicted_type != rows.activity_type).sum() < (rows.activity_type != "Run").sum() / 10
+    plain_errors = (rows.activity_type != "Run").sum()
+    assert (rows.predicted_type != rows.activity_type).sum() < plain_errors / 10
 
 
 def test_distances_are_estimated_better_than_by_one_speed_for_all(spark, large_dir):
     result = models.missing_distance_estimate(spark, large_dir)
-    runs = f"SELECT DISTINCT {ACTIVITY} FROM activities WHERE activity_type = 'Run' AND moving_time > 0"
+    runs = f"""SELECT DISTINCT {ACTIVITY} FROM activities
+        WHERE activity_type = 'Run' AND moving_time > 0"""
     asked = f"{runs} AND (distance IS NULL OR distance > 0 AND start_date >= {NEW_YEAR})"
     assert_matches_sql(result.select(*ACTIVITY_COLUMNS), asked, large_dir)
     training = duck(large_dir).sql(f"{runs} AND distance > 0 AND start_date < {NEW_YEAR}").df()
@@ -80,8 +85,8 @@ def repair(model):
 
 # Each model's answer, and the column and period that it must not depend on.
 MODELS = {
-    "forecast_km": (mid_year(forecast_year_end), "distance", Period(date(2024, 7, 1), None, PACIFIC)),
-    "probability": (mid_year(goal_probability), "distance", Period(date(2024, 7, 1), None, PACIFIC)),
+    "forecast_km": (mid_year(forecast_year_end), "distance", SECOND_HALF),
+    "probability": (mid_year(goal_probability), "distance", SECOND_HALF),
     "predicted_type": (repair(infer_activity_types), "activity_type", HELD_OUT),
     "estimated_distance": (repair(estimate_distances), "distance", HELD_OUT),
 }

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from paceline.operators.components import connected_components
 from paceline.operators.day_blocks import blocks_around, blocks_covering
 from paceline.operators.joins import lookup
-from paceline.operators.ordered import LARGE_GROUP_SETTING, OrderedGroups, exact_median
+from paceline.operators.ordered import OrderedGroups, exact_median
+from paceline.operators.skew import HOT_KEY_SETTING
 from paceline.operators.totals import corrected, corrections, known_metres, totals
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
@@ -18,14 +20,15 @@ from tests.compare import assert_rows, rows_of
 
 def skewed_values() -> list[tuple[int, int, int]]:
     picks = random.Random(1)
-    return [(picks.choice([0] * 8 + [1] * 4 + [2, 3, 4, 5, 6]), n, picks.randrange(99)) for n in range(900)]
+    keys = [0] * 8 + [1] * 4 + [2, 3, 4, 5, 6]
+    return [(picks.choice(keys), turn, picks.randrange(99)) for turn in range(900)]
 
 
-@pytest.mark.parametrize("large_group_rows", ["10", "100000"])
+@pytest.mark.parametrize("hot_key_rows", ["10", "100000"])
 @pytest.mark.parametrize("aggregate", [sum, min, max])
-def test_running_aggregates_do_not_depend_on_slicing(spark, settings, large_group_rows, aggregate):
+def test_running_aggregates_do_not_depend_on_slicing(spark, settings, hot_key_rows, aggregate):
     rows = [(key, turn, value if value % 30 == 0 else None) for key, turn, value in skewed_values()]
-    with settings({LARGE_GROUP_SETTING: large_group_rows}):
+    with settings({HOT_KEY_SETTING: hot_key_rows}):
         groups = OrderedGroups.of(frame(spark, "key int, turn int, v int", rows), ["key"], ["turn"])
     result = groups.with_earlier("earlier", aggregate.__name__, F.col("v")).rows
 
@@ -39,23 +42,26 @@ def test_running_aggregates_do_not_depend_on_slicing(spark, settings, large_grou
 def test_a_large_group_is_spread_over_several_tasks(spark, settings):
     rows = spark.range(4000).selectExpr("0 AS key", "id")
     unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings({LARGE_GROUP_SETTING: "100", "spark.sql.shuffle.partitions": "16", **unmerged}):
-        result = OrderedGroups.of(rows, ["key"], ["id"]).with_earlier("sum", "sum", F.col("id")).rows
+    with settings({HOT_KEY_SETTING: "100", "spark.sql.shuffle.partitions": "16", **unmerged}):
+        groups = OrderedGroups.of(rows, ["key"], ["id"])
+        result = groups.with_earlier("sum", "sum", F.col("id")).rows
         tasks = result.select(F.spark_partition_id().alias("task"), "sum").groupBy("task")
         assert max(rows for _, rows in rows_of(tasks.agg(F.count("sum")))) < 4000 / 3
 
 
-@pytest.mark.parametrize("large_group_rows", ["10", "100000"])
-def test_the_median_is_exact(spark, settings, large_group_rows):
+@pytest.mark.parametrize("hot_key_rows", ["10", "100000"])
+def test_the_median_is_exact(spark, settings, hot_key_rows):
     rows = [(key, value / 7) for key, _, value in skewed_values()]
     rows += [(7, 1.0), (8, 1.0), (8, 2.0), (9, -3.0), (9, -3.0), (9, 5.0), (9, 5.0)]
-    with settings({LARGE_GROUP_SETTING: large_group_rows}):
+    with settings({HOT_KEY_SETTING: hot_key_rows}):
         medians = exact_median(frame(spark, "key int, x double", rows), ["key"], "x", "median")
-    assert_rows(medians, [(n, statistics.median(x for key, x in rows if key == n)) for n in range(10)])
+    expected = [(n, statistics.median(x for key, x in rows if key == n)) for n in range(10)]
+    assert_rows(medians, expected)
 
 
 def test_a_range_shares_one_block_with_each_of_its_days_and_none_with_others(spark):
-    picks, cases = random.Random(1), [(date.min, date.max, date.min), (date.min, date.max, date.max)]
+    picks = random.Random(1)
+    cases = [(date.min, date.max, date.min), (date.min, date.max, date.max)]
     for _ in range(400):
         start = date(1900, 1, 1) + timedelta(picks.randrange(70_000))
         length = picks.randrange(-2, picks.choice([5, 70, 3000, 100_000]))
@@ -82,7 +88,8 @@ def test_corrected_totals_forget_emptied_groups_and_distances(spark):
         return frame(spark, "week int, distance decimal(38,9)", list(rows))
 
     stored = totals(runs((1, 5), (2, 5), (2, None), (3, 5), (4, None)), ["week"])
-    changes = corrections(runs((1, 5), (2, 5), (3, 5), (4, None)), runs((3, 5), (4, 0), (5, 1)), ["week"])
+    removed, added = runs((1, 5), (2, 5), (3, 5), (4, None)), runs((3, 5), (4, 0), (5, 1))
+    changes = corrections(removed, added, ["week"])
     assert_rows(changes.select("week"), [(1,), (2,), (4,), (5,)])
     assert_rows(
         corrected(stored, changes, ["week"]).select("week", "runs", known_metres()),
@@ -91,16 +98,12 @@ def test_corrected_totals_forget_emptied_groups_and_distances(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, settings, how):
-    small_sizes = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    }
-    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS x")
-    table = spark.range(0, 60_000, 3).groupBy((F.col("id") % 50_000).alias("key")).count()
-    with settings(small_sizes):
-        result = lookup(rows, table, "key", how).groupBy("key").max()
-        result.collect()
-        assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+def test_lookup_equals_a_join_and_spreads_copies_of_a_hot_or_null_key(spark, settings, how):
+    keys = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 2 THEN NULL ELSE id END AS key"
+    rows = spark.range(8000, numPartitions=8).selectExpr(keys)
+    table = spark.range(0, 8000, 3).groupBy((F.col("id") % 6000).alias("key")).count()
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "1000"}):
+        result = lookup(rows, table, "key", how)
+        assert_rows(result, rows_of(rows.join(table, "key", how)))
+        rows_of_a_key_in_a_task = Counter(rows_of(result.select("key", F.spark_partition_id())))
+    assert max(rows_of_a_key_in_a_task.values()) == 2000 / 8

@@ -87,7 +87,8 @@ def test_ad_hoc_day_counts_follow_today(spark, today, expected):
 
 @pytest.mark.parametrize(("today", "left"), [(date(2025, 12, 31), 0), (date(2024, 12, 31), -1)])
 def test_the_dashboard_has_no_need_once_no_days_are_left(spark, today, left):
-    row = pace.dashboard_pace(having_run(spark, 5000, today.year), Calendar.dashboard(today)).first()
+    runs = having_run(spark, 5000, today.year)
+    row = pace.dashboard_pace(runs, Calendar.dashboard(today)).first()
     assert (row.days_remaining, row.daily_needed_kms) == (left, None)
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from paceline.operators.ordered import LARGE_GROUP_SETTING
+from paceline.operators.skew import HOT_KEY_SETTING
 from paceline.plans import ingest
 from paceline.plans.catalog import all_queries, sql_of
 from paceline.sources.warehouse import SMALL_DATASET_SETTING
@@ -15,7 +15,7 @@ STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 # Sends small data down the paths meant for large data: sliced groups, searched files, and joins
 # that shuffle.
 AS_IF_LARGE = {
-    LARGE_GROUP_SETTING: "3",
+    HOT_KEY_SETTING: "3",
     SMALL_DATASET_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

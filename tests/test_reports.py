@@ -1,4 +1,4 @@
-"""The distance reports on rows that sit on the calendar's edges, with results worked out by hand."""
+"""The distance reports on rows at the calendar's edges, with results worked out by hand."""
 
 from datetime import date, datetime, timezone
 

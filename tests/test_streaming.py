@@ -1,4 +1,4 @@
-"""Each stream is stopped, made to replay its last batch, and resumed with late and repeated rows."""
+"""Each stream is stopped, made to replay its last batch, and given late and repeated rows."""
 
 from datetime import date, timedelta
 from pathlib import Path
@@ -66,11 +66,17 @@ def test_a_moved_run_restates_its_curve_and_empties_its_old_day(warehouse, pages
     added = page(1, 1, [record(3, 4000, "2025-01-05T00:00:00Z")])
     moved = page(2, 1, [record(1, None, "2025-01-01T00:00:00Z")])
 
-    run_and_crash(warehouse, activities.maintain_table_and_curves(warehouse, pages.after(added), YEAR))
-    assert_rows(activities.read_curves(warehouse), [(1, 2025, 2, 1), (1, 2025, 5, 5), (1, 2025, 9, 7)])
+    def start(*rows):
+        return activities.maintain_table_and_curves(warehouse, pages.after(*rows), YEAR)
 
-    activities.maintain_table_and_curves(warehouse, pages.after(moved, added), YEAR).awaitTermination()
-    assert_rows(activities.read_curves(warehouse), [(1, 2025, 1, None), (1, 2025, 5, 4), (1, 2025, 9, 6)])
+    def curve():
+        return activities.read_curves(warehouse)
+
+    run_and_crash(warehouse, start(added))
+    assert_rows(curve(), [(1, 2025, 2, 1), (1, 2025, 5, 5), (1, 2025, 9, 7)])
+
+    start(moved, added).awaitTermination()
+    assert_rows(curve(), [(1, 2025, 1, None), (1, 2025, 5, 4), (1, 2025, 9, 6)])
 
 
 def test_only_a_later_change_brings_a_deleted_activity_back(warehouse, change_log):

@@ -95,7 +95,7 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert os.path.isdir(shared) and not os.path.exists(scratch.path)
 
 
-@pytest.mark.parametrize("master", ["yarn", "k8s://https://example.invalid", "local-cluster[2,1,512]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://example.invalid", "local-cluster[2,1,512]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -83,7 +83,8 @@ def sync_from_api(warehouse: Warehouse, requests: DataFrame, transport: Transpor
         unfetched = requests.join(landed, "sync_id", "left_anti")
         calls = read_feeds(resolve_windows(unfetched), transport)
         draft.append(LANDED_PAGES, calls.where("fetched_at IS NOT NULL").select(*RAW_PAGES.names))
-    return sync_landed(warehouse, draft.read(LANDED_PAGES), requests)
+    files = draft.locate(LANDED_PAGES, requests.select("sync_id")).files
+    return sync_landed(warehouse, draft.read(LANDED_PAGES, files), requests)
 
 
 def sync_and_compare_pace(

@@ -10,26 +10,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from paceline.operators.sizes import broadcast_limit, input_bytes, is_broadcast
 from paceline.operators.skew import hot_keys, split_off
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def is_broadcast(table: DataFrame) -> bool:
-    """Whether Spark finds a table small enough to broadcast, by its own estimate and limit."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _broadcast_limit(table)
-
-
-def _reads_little(rows: DataFrame) -> bool:
-    """Whether all that the rows are computed from is small enough to give to any one task."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(index).computeStats().sizeInBytes() for index in range(inputs.size()))
-    return sum(sizes) <= _broadcast_limit(rows)
-
-
 class KeyedRows:
     """Rows to be joined on some keys, perhaps several times. Hot keys are sought at most once."""
 
@@ -39,7 +23,9 @@ class KeyedRows:
 
     @cached_property
     def _hot(self) -> DataFrame | None:
-        return None if _reads_little(self.rows) else hot_keys(self.rows, self.keys)
+        # What is small enough to be sent to every task cannot overload one of them.
+        is_small = input_bytes(self.rows) <= broadcast_limit(self.rows.sparkSession)
+        return None if is_small else hot_keys(self.rows, self.keys)
 
     def lookup(self, table: DataFrame, how: str = "left") -> DataFrame:
         """Join the rows to a table with at most one row per key.

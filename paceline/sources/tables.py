@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paceline.operators.sizes import input_bytes
 from paceline.schemas import TABLES
 
+_BYTES_PER_CORE = 16 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -17,9 +20,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed pages, ready to be decoded on every core.
 
-    JSON compresses so well that a table too small to give each core a file split still takes
+    JSON compresses so well that a table too small to give each core a row group still takes
     long to decode. Only such a table is dealt out first; a larger one is decoded where it lies.
     """
     pages = read_table(spark, data_dir, "raw_pages")
     cores = spark.sparkContext.defaultParallelism
-    return pages.repartition(cores) if pages.rdd.getNumPartitions() < cores else pages
+    return pages.repartition(cores) if input_bytes(pages) < cores * _BYTES_PER_CORE else pages

@@ -1,5 +1,8 @@
 """Every ready-made query against the SQL statement of its result."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
+
 import pytest
 
 from paceline.operators.skew import HOT_KEY_SETTING
@@ -31,20 +34,50 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+def run_together(request, check) -> dict[str, Future]:
+    """Run a check for every selected test that uses the calling fixture, several at a time.
+
+    On tables this small a query mostly waits for Spark to plan and schedule it.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, QUERIES[name]) for name in names}
+
+
+def check_against_sql(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+
+
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, small_dir):
+    return run_together(request, partial(check_against_sql, spark, small_dir))
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(request, spark, settings, awkward_dir):
+    with settings(AS_IF_LARGE):
+        return run_together(request, partial(check_against_sql, spark, awkward_dir))
+
+
+@pytest.fixture(scope="module")
+def empty_counts(request, spark, empty_dir):
+    return run_together(request, lambda query: query(spark, empty_dir).count())
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_matches_its_sql_on_the_sample_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), sql_of(QUERIES[name]), small_dir)
+def test_matches_its_sql_on_the_sample_tables(sample_checks, name):
+    sample_checks[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_matches_its_sql_on_awkward_rows_treated_as_large(spark, settings, awkward_dir, name):
-    with settings(AS_IF_LARGE):
-        assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_of(QUERIES[name]), awkward_dir)
+def test_matches_its_sql_on_awkward_rows_treated_as_large(awkward_checks, name):
+    awkward_checks[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).count() == (name == "period_total")
+def test_runs_on_empty_tables(empty_counts, name):
+    assert empty_counts[name].result() == (1 if name == "period_total" else 0)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])

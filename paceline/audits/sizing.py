@@ -6,11 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paceline.functions.dates import utc_date
+from paceline.functions.dates import Period, utc_date
 from paceline.functions.distance import sum_or_zero
 from paceline.ingest.windows import resolve_windows
 from paceline.operators.joins import lookup
-from paceline.reports.calendar import Period
 from paceline.sources.paging import MAX_PAGES, PAGE_SIZE
 
 # One page, and the largest feed that still has room for its closing empty page.

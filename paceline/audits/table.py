@@ -5,11 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.dates import MICROS_PER_SECOND
+from paceline.functions.dates import MICROS_PER_SECOND, Period
 from paceline.functions.distance import km, km_between
 from paceline.operators.joins import lookup
 from paceline.operators.ordered import OrderedGroups, exact_median
-from paceline.reports.calendar import RUN, Period
+from paceline.reports.calendar import RUN
 from paceline.schemas import ACTIVITY_COLUMNS
 from paceline.sources.scratch import hold
 

@@ -8,13 +8,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paceline.functions.dates import Period
 from paceline.ingest.changes import changed_since
 from paceline.ingest.windows import LOOKBACK_DAYS, checked_date, requests_for
 from paceline.jobs import backfill, dashboard, rebuild, recovery, staging, sync, weekly, yearly
 from paceline.jobs.table import TABLE, create_table
 from paceline.plans.catalog import all_queries
-from paceline.reports.calendar import Calendar, Period
-from paceline.reports.pace import GOAL_KM
+from paceline.reports import distance, pace
+from paceline.reports.calendar import HISTORY_START, PACIFIC, Calendar
 from paceline.schemas import ACCESS_TOKENS, TABLES
 from paceline.session import build_session
 from paceline.sources.feed import HttpTransport
@@ -25,6 +26,17 @@ from paceline.streaming import activities, changes, monitoring, release
 
 Options = argparse.Namespace
 
+DISTANCE_REPORTS = {
+    "weekly": distance.weekly_distance,
+    "daily": distance.daily_distance,
+    "cumulative": distance.cumulative_distance,
+    "total": distance.year_to_date_distance,
+}
+PACE_REPORTS = {
+    "pace": (pace.dashboard_pace, pace.ad_hoc_pace),
+    "status": (pace.dashboard_status, pace.ad_hoc_status),
+}
+
 
 def _instant(text: str) -> datetime:
     """An ISO 8601 time; UTC unless it has an offset."""
@@ -145,6 +157,16 @@ def refresh_dashboard(warehouse: Warehouse, options: Options) -> None:
     dashboard.refresh_dashboard(warehouse.read(TABLE), calendar, panels, options.goal_km)
 
 
+def report(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Report on the table as of a date, by the dashboard's calendar rules or the ad hoc ones."""
+    table, ad_hoc = warehouse.read(TABLE), options.ad_hoc
+    calendar = (Calendar.ad_hoc if ad_hoc else Calendar.dashboard)(options.today)
+    if options.report in DISTANCE_REPORTS:
+        return DISTANCE_REPORTS[options.report](table, calendar)
+    for_dashboard, for_ad_hoc = PACE_REPORTS[options.report]
+    return (for_ad_hoc if ad_hoc else for_dashboard)(table, calendar, goal_km=options.goal_km)
+
+
 def sql(warehouse: Warehouse, options: Options) -> DataFrame:
     """Run a Spark SQL statement over the warehouse's datasets."""
     warehouse.register_views()
@@ -171,8 +193,7 @@ def stream_table(warehouse: Warehouse, options: Options) -> None:
 def stream_curves(warehouse: Warehouse, options: Options) -> None:
     """Keep the table and the cumulative curves current from a folder of landing pages."""
     pages = _watch(warehouse, "raw_pages", options.pages, options)
-    history = Calendar.dashboard().history
-    period = Period(history.start, None, history.zone)
+    period = Period(HISTORY_START, None, PACIFIC)
     activities.maintain_table_and_curves(warehouse, pages, period, options.every).awaitTermination()
 
 
@@ -185,7 +206,7 @@ def stream_mirror(warehouse: Warehouse, options: Options) -> None:
 def stream_weekly(warehouse: Warehouse, options: Options) -> None:
     """Keep the weekly running distance since a date from a folder of landing changes."""
     log = _watch(warehouse, "upstream_changes", options.changes, options)
-    period = Period(options.since, None, Calendar.dashboard().zone)
+    period = Period(options.since, None, PACIFIC)
     changes.maintain_weekly_distance(warehouse, log, period, every=options.every).awaitTermination()
 
 
@@ -222,6 +243,7 @@ ARGUMENTS = {
     "run_times": {"type": _instant, "nargs": "+", "help": "times such as 2025-07-01T12:00"},
     "panels": {"help": "folder for the panels"},
     "dataset_name": {"help": "name of the dataset"},
+    "report": {"choices": [*DISTANCE_REPORTS, *PACE_REPORTS], "help": "which report"},
     "statement": {"help": "the SQL text"},
     "--from-parquet": {"help": "existing activities, which are neither copied nor changed"},
     "--requests": {"help": "path of the sync requests"},
@@ -230,7 +252,8 @@ ARGUMENTS = {
     "--end-date": {"help": "date after the last (default: tomorrow)"},
     "--now": {"type": _instant, "help": "the time to take as the present"},
     "--today": {"type": checked_date, "help": "the report date (default: the current one)"},
-    "--goal-km": {"type": float, "default": GOAL_KM, "help": "the yearly goal"},
+    "--ad-hoc": {"action": "store_true", "help": "use UTC, Sunday weeks and no cutoff"},
+    "--goal-km": {"type": float, "default": pace.GOAL_KM, "help": "the yearly goal"},
     "--lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "days that a run re-reads"},
     "--connections": {"type": int, "default": 64, "help": "most calls in flight at once"},
     "--dataset": {"default": staging.STAGING, "help": "name of the staging dataset"},
@@ -259,6 +282,7 @@ JOBS: dict[Callable[[Warehouse, Options], DataFrame | None], tuple[str, ...]] =
     merge_yearly: ("changes", "since"),
     deduplicate: (),
     refresh_dashboard: ("panels", "--today", "--goal-km"),
+    report: ("report", "--today", "--ad-hoc", "--goal-km"),
     sql: ("statement",),
     compact: ("dataset_name",),
     superseded: (),

@@ -4,6 +4,9 @@ Casting between a timestamp and a date or text goes through the session's zone,
 expressions go through seconds since 1970 instead.
 """
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,3 +70,25 @@ def time_label(instant: Column | str) -> Column:
         second % 60,
         F.pmod(F.unix_micros(instant), F.lit(MICROS_PER_SECOND)),
     )
+
+
+@dataclass(frozen=True)
+class Period:
+    """The dates ``[start, end)`` in a time zone. A bound of None is open."""
+
+    start: date | None
+    end: date | None
+    zone: str = UTC
+
+    def holds(self, instant: str = "start_date") -> Column:
+        """Whether an instant lies in the period.
+
+        The bounds are converted rather than the column, so the filter reaches the Parquet scan.
+        """
+        column = F.col(instant)
+        inside = column.isNotNull()
+        if self.start:
+            inside &= column >= midnight(F.lit(self.start), self.zone)
+        if self.end:
+            inside &= column < midnight(F.lit(self.end), self.zone)
+        return inside

@@ -6,10 +6,9 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.functions.dates import utc_date
+from paceline.functions.dates import Period, utc_date
 from paceline.operators.joins import lookup
 from paceline.operators.merge import latest
-from paceline.reports.calendar import Period
 from paceline.schemas import ACTIVITY_COLUMNS
 from paceline.sources.scratch import Scratch
 

@@ -18,25 +18,27 @@ def checked_date(text: str) -> date:
     return date(*map(int, text.split("-")))
 
 
-def with_dates(runs: DataFrame, start_date: str | None, end_date: str | None) -> DataFrame:
-    """Runs as sync requests that all ask for the same optional dates."""
-    return runs.select(
-        "sync_id",
-        "athlete_id",
-        "requested_at",
-        F.lit(start_date).cast("string").alias("start_date"),
-        F.lit(end_date).cast("string").alias("end_date"),
-    )
+def with_dates(rows: DataFrame, start_date: str | None, end_date: str | None) -> DataFrame:
+    """Rows that all ask for the same optional dates."""
+    dates = {"start_date": start_date, "end_date": end_date}
+    return rows.withColumns({name: F.lit(text).cast("string") for name, text in dates.items()})
+
+
+def as_requests(ranges: DataFrame, now: datetime) -> DataFrame:
+    """Sync requests for a plan's rows of ``athlete_id``, ``start_date`` and ``end_date``.
+
+    The same range and time give the same ``sync_id`` again, so a restarted job repeats no run.
+    """
+    dates = [F.coalesce(name, F.lit("")).alias(name) for name in ("start_date", "end_date")]
+    runs = ranges.select("athlete_id", F.lit(now).alias("requested_at"), *dates).distinct()
+    return runs.select(F.xxhash64(*runs.columns).alias("sync_id"), "*")
 
 
 def requests_for(
     athletes: DataFrame, now: datetime, start_date: str | None = None, end_date: str | None = None
 ) -> DataFrame:
-    """One request for each athlete. The same arguments give the same ``sync_id`` again."""
-    arguments = F.lit(f"{start_date or ''}/{end_date or ''}")
-    runs = athletes.select("athlete_id").distinct().withColumn("requested_at", F.lit(now))
-    runs = runs.withColumn("sync_id", F.xxhash64("athlete_id", "requested_at", arguments))
-    return with_dates(runs, start_date, end_date)
+    """One request for each athlete, all with the same optional dates."""
+    return as_requests(with_dates(athletes, start_date, end_date), now)
 
 
 def resolve_windows(

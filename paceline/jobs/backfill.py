@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.dates import utc_date
+from paceline.functions.dates import Period, utc_date
 from paceline.ingest.batches import labelled
 from paceline.ingest.changes import fetched_by_runs, starting_within
 from paceline.ingest.windows import LOOKBACK_DAYS, checked_date
@@ -15,7 +15,6 @@ from paceline.jobs.staging import stage
 from paceline.jobs.table import TABLE, merge_into
 from paceline.operators.joins import lookup
 from paceline.operators.merge import latest
-from paceline.reports.calendar import Period
 from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Warehouse
 

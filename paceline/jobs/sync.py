@@ -17,7 +17,7 @@ from paceline.ingest.windows import resolve_windows, with_dates
 from paceline.jobs.staging import stage
 from paceline.jobs.table import TABLE, merge_into
 from paceline.operators.joins import lookup
-from paceline.operators.merge import inserts, net_batch, refused_batches
+from paceline.operators.merge import net_batch, refused_batches
 from paceline.reports.calendar import Calendar
 from paceline.reports.distance import year_to_date_metres
 from paceline.reports.pace import pace_figures
@@ -59,16 +59,17 @@ def sync_landed(
             pages = lookup(pages, requests.select("sync_id"), "sync_id", "left_semi")
         decoded = scratch.hold(decoded_feeds(pages))
         runs = scratch.hold(_validated(requests, decoded))
-        staged, row_count = stage(draft, SYNC_STAGING, _loaded_rows(runs, decoded))
+        staged, _ = stage(draft, SYNC_STAGING, _loaded_rows(runs, decoded))
 
         refused = refused_batches(draft.read(TABLE), staged, RUN_ORDER, scratch)
         accepted = lookup(staged, refused, RUN_ORDER, "left_anti")
         net = scratch.hold(net_batch(accepted, RUN_ORDER, MERGED_COLUMNS))
 
         def log_runs(overwritten: DataFrame) -> DataFrame:
-            return _write_log(draft, _run_log(runs, refused, inserts(overwritten, net)))
+            inserted = lookup(net, overwritten.select("id").distinct(), "id", "left_anti")
+            return _write_log(draft, _run_log(runs, refused, inserted))
 
-        return merge_into(draft, net, log_runs) if row_count else log_runs(net)
+        return merge_into(draft, net, meanwhile=log_runs)
 
 
 def sync_from_api(warehouse: Warehouse, requests: DataFrame, transport: Transport) -> DataFrame:

@@ -44,7 +44,7 @@ def merge_and_restate(warehouse: Warehouse, source: DataFrame, calendar: Calenda
             draft.supersede(stored, revised, by_week)
             return draft.replace(RESTATED_WEEKS, _restatements(stored.matching, revised))
 
-        restated = merge_into(draft, source, restate)
+        restated = merge_into(draft, source, meanwhile=restate)
         mark_current(draft, WEEKLY_TOTALS, rules)
     return restated
 

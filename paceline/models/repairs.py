@@ -13,9 +13,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paceline.functions.dates import Period
 from paceline.functions.distance import km
 from paceline.operators.joins import lookup
-from paceline.reports.calendar import RUN, Period
+from paceline.reports.calendar import RUN
 from paceline.schemas import ACTIVITY_COLUMNS
 from paceline.sources.scratch import Scratch, hold
 

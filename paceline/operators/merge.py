@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paceline.operators.joins import lookup
+from paceline.operators.joins import KeyedRows, lookup
 from paceline.sources.scratch import Scratch
 
 
@@ -26,11 +26,6 @@ def stored_ids(target: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(target.select("id"), wanted.select("id"), "id", "left_semi").distinct()
 
 
-def inserts(stored: DataFrame, source: DataFrame) -> DataFrame:
-    """The source rows that are inserted, given the ``stored`` rows that the source matches."""
-    return lookup(source, stored.select("id").distinct(), "id", "left_anti")
-
-
 def ambiguous_ids(target: DataFrame, source: DataFrame) -> DataFrame:
     """The stored ids that the source holds more than once."""
     return stored_ids(target, source.groupBy("id").count().where("count > 1"))
@@ -65,9 +60,11 @@ def written_rows(stored: DataFrame, source: DataFrame) -> DataFrame:
     That is a source row for each of those, with the ``action`` 'updated', and every unmatched
     source row, as 'inserted'. The source must be free of ``ambiguous_ids``.
     """
-    updated = lookup(stored.select("id"), source, "id", "inner")
+    incoming, matches = KeyedRows(source, "id"), stored.select("id")
+    updated = lookup(matches, incoming.lookup(matches.distinct(), "left_semi"), "id", "inner")
+    inserted = incoming.lookup(matches.distinct(), "left_anti")
     return updated.withColumn("action", F.lit("updated")).unionByName(
-        inserts(stored, source).withColumn("action", F.lit("inserted"))
+        inserted.withColumn("action", F.lit("inserted"))
     )
 
 
@@ -93,7 +90,7 @@ def refused_batches(
     each pass judges every batch at once against the refusals of the pass before. Passes refuse
     too many and too few by turns and close in on the answer, so two equal counts mean it is
     reached. That takes as many passes as the longest chain of batches that decide each other,
-    usually two, and each reads only the ids that some batch repeats.
+    usually two or three, and each reads only the ids that some batch repeats.
     """
     keys = rows.where(F.col("id").isNotNull()).select(*order, "id")
     repeats = keys.groupBy(*order, "id").count().where("count > 1")

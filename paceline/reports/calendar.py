@@ -11,7 +11,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.dates import UTC, local_date, midnight, week_start
+from paceline.functions.dates import UTC, Period, local_date, week_start
 
 RUN = "Run"
 PACIFIC = "US/Pacific"
@@ -23,28 +23,6 @@ NOMINAL_YEAR_DAYS = 365
 PER_ATHLETE = ("athlete_id",)
 
 
-@dataclass(frozen=True)
-class Period:
-    """The dates ``[start, end)`` in a time zone. A bound of None is open."""
-
-    start: date | None
-    end: date | None
-    zone: str = UTC
-
-    def holds(self, instant: str = "start_date") -> Column:
-        """Whether an instant lies in the period.
-
-        The bounds are converted rather than the column, so the filter reaches the Parquet scan.
-        """
-        column = F.col(instant)
-        inside = column.isNotNull()
-        if self.start:
-            inside &= column >= midnight(F.lit(self.start), self.zone)
-        if self.end:
-            inside &= column < midnight(F.lit(self.end), self.zone)
-        return inside
-
-
 @dataclass(frozen=True)
 class Calendar:
     """A report's date and the rules by which it counts days.

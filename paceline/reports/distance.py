@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.functions.dates import SECONDS_PER_HOUR
+from paceline.functions.dates import SECONDS_PER_HOUR, Period
 from paceline.functions.distance import km, sum_or_zero
-from paceline.reports.calendar import PER_ATHLETE, RUN, Calendar, Period, dated
+from paceline.reports.calendar import PER_ATHLETE, RUN, Calendar, dated
 
 UNTYPED = "(none)"
 

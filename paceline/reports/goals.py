@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paceline.functions.dates import Period
 from paceline.functions.distance import METRES_PER_KM, km, sum_or_zero
 from paceline.operators.merge import latest
-from paceline.reports.calendar import NOMINAL_YEAR_DAYS, PER_ATHLETE, Calendar, Period, dated
+from paceline.reports.calendar import NOMINAL_YEAR_DAYS, PER_ATHLETE, Calendar, dated
 from paceline.reports.distance import daily_metres, through_the_year
 from paceline.reports.pace import GOAL_KM
 

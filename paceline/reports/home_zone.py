@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.functions.dates import local_date, week_start
+from paceline.functions.dates import Period, local_date, week_start
 from paceline.functions.distance import km
 from paceline.operators.joins import lookup
-from paceline.reports.calendar import RUN, Calendar, Period
+from paceline.reports.calendar import RUN, Calendar
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 

@@ -114,6 +114,8 @@ class Draft(Snapshot):
             raise ValueError(f"The warehouse already has a dataset named {name}.")
         self.create(name, schema)
         self._list(name, stale=[], added=self.spark.read.schema(schema).parquet(path))
+        if any(f"/{column}=" in file for file in self.files(name) for column in schema.names):
+            raise ValueError(f"{path} keeps a column in its folder names, so it must be copied in.")
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a dataset, and return them as written."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paceline.functions.dates import Period
 from paceline.functions.distance import km
 from paceline.ingest.pages import RECORD_ORDER, decode, once_each, records_of
 from paceline.jobs.parallel import side_by_side
@@ -17,7 +18,7 @@ from paceline.operators.joins import lookup
 from paceline.operators.layout import gathered_by
 from paceline.operators.merge import latest, written_rows
 from paceline.operators.totals import corrected, corrections, known_metres, totals
-from paceline.reports.calendar import Period, dated
+from paceline.reports.calendar import dated
 from paceline.reports.distance import through_the_year
 from paceline.schemas import ACTIVITY_COLUMNS, RAW_PAGES
 from paceline.sources.scratch import Scratch
@@ -73,7 +74,7 @@ def maintain_table_and_curves(
             revised = _accumulated(corrected(stored.matching, changes, _DAY_KEY))
             draft.supersede(stored, revised, _by_year)
 
-        merge_into(draft, source, restate)
+        merge_into(draft, source, meanwhile=restate)
         mark_current(draft, CURVES, str(period))
 
     with warehouse.update() as first_draft:

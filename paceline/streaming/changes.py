@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paceline.functions.dates import local_date, week_start
+from paceline.functions.dates import Period, local_date, week_start
 from paceline.functions.distance import km
 from paceline.ingest.changes import CHANGE_ORDER, last_changes
 from paceline.jobs.parallel import side_by_side
 from paceline.jobs.weekly import WEEK_KEY
 from paceline.operators.layout import by_day, by_week
 from paceline.operators.totals import corrected, corrections, known_metres, totals
-from paceline.reports.calendar import MONDAY, RUN, Period
+from paceline.reports.calendar import MONDAY, RUN
 from paceline.schemas import ACTIVITY_COLUMNS, UPSTREAM_CHANGES
 from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Draft, Warehouse

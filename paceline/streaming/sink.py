@@ -5,12 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from paceline.sources.files import Folder
 from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Draft, Warehouse
 
 ApplyBatch = Callable[[Draft, DataFrame, Scratch], None]
 
 
+def _last_batch(name: str) -> str:
+    return f"{name}.last_batch"
+
+
 def commit_batch(
     warehouse: Warehouse, name: str, apply: ApplyBatch, batch: DataFrame, batch_id: int
 ) -> None:
@@ -19,11 +24,10 @@ def commit_batch(
     Stateful operators save their state when a batch is computed. So ``apply`` must compute the
     batch of a stateful stream exactly once, and a replayed batch is computed and thrown away.
     """
-    last_batch = f"{name}.last_batch"
     with warehouse.update() as draft, Scratch(warehouse.spark) as scratch:
-        if batch_id > draft.progress.get(last_batch, -1):
+        if batch_id > draft.progress.get(_last_batch(name), -1):
             apply(draft, batch, scratch)
-            draft.progress[last_batch] = batch_id
+            draft.progress[_last_batch(name)] = batch_id
         else:
             batch.write.format("noop").mode("append").save()
 
@@ -41,10 +45,14 @@ def start_stream(
     With an interval such as ``every="1 minute"`` it runs until stopped. Without one it works off
     what has landed and ends.
     """
+    checkpoint = Folder(warehouse.spark, f"{warehouse.path}/_checkpoints/{name}")
+    if _last_batch(name) in warehouse.snapshot().progress and not checkpoint.has("offsets"):
+        # Spark would number its batches from 0 again, and they would pass for replays.
+        raise RuntimeError(f"The stream {name} has run before, but {checkpoint.path} is gone.")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.path}/_checkpoints/{name}")
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .foreachBatch(lambda batch, batch_id: commit_batch(warehouse, name, apply, batch, batch_id))
         .start()

@@ -1,11 +1,15 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from paceline import cli
 from paceline.jobs.table import TABLE
 from paceline.plans.streams import STREAM_API_HEALTH_SQL
 from paceline.plans.sync import SYNC_ACTIVITIES_SQL
+from paceline.schemas import TABLES
 from paceline.sources.landing import write_archive
 from paceline.sources.tables import read_table, table_path
+from paceline.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql
 
 
@@ -47,3 +51,36 @@ def test_a_stream_reads_json_files(spark, run, warehouse, small_dir, tmp_path):
     write_archive(read_table(spark, small_dir, "raw_pages"), landing)
     run("stream-health", warehouse.path, landing, "--format", "json")
     assert_matches_sql(warehouse.read("api_health"), STREAM_API_HEALTH_SQL, small_dir)
+
+
+# Commands that follow one another on a warehouse, and a dataset that must then hold rows.
+SESSIONS = {
+    "backfill_staging": ["sync-range {upstream_changes} 2023-1-1 2023-5-1", "compact activities"],
+    "lookback_runs": ["sync-lookback {upstream_changes} 2025-07-01T12:00", "superseded"],
+    "staged_activities": ["stage {raw_pages}", "expire --now 2025-07-01", "merge-newest"],
+    "recovered_batches": ["recover --staged {staged_activities} --now 2025-07-01"],
+    "rejected_values": ["rejects {raw_pages}", "report status --ad-hoc", "report weekly"],
+    "weekly_totals": ["merge-weekly {upstream_changes} 2025-06-01"],
+    "activities_by_year": ["deduplicate", "merge-yearly {upstream_changes} 2025-06-01"],
+    "cumulative_curves": ["stream-table {raw_pages}", "stream-curves {raw_pages}"],
+    "upstream_mirror": ["stream-mirror {upstream_changes}"],
+    "live_weekly_totals": ["stream-weekly {upstream_changes} 2025-01-01"],
+    "released_records": ["stream-release {raw_pages}"],
+    "run_status": ["stream-timeouts {sync_requests} {raw_pages}"],
+}
+
+
+def test_the_other_commands_fill_their_datasets(spark, small_dir, tmp_path):
+    folders = {name: tmp_path / name for name in TABLES}
+    for name, folder in folders.items():
+        read_table(spark, small_dir, name).write.parquet(str(folder))
+
+    def fills(dataset: str) -> bool:
+        path = str(tmp_path / "warehouses" / dataset)
+        for line in ["init --from-parquet {activities}", *SESSIONS[dataset]]:
+            command, *arguments = (word.format(**folders) for word in line.split())
+            cli.run(spark, cli.build_parser().parse_args([command, path, *arguments]))
+        return not Warehouse(spark, path).read(dataset).isEmpty()
+
+    with ThreadPoolExecutor(4) as pool:
+        assert dict(zip(SESSIONS, pool.map(fills, SESSIONS))) == dict.fromkeys(SESSIONS, True)

@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from paceline.functions.dates import Period
 from paceline.models.mid_year import forecast_year_end, goal_probability
 from paceline.models.repairs import ACTIVITY_CLASSES, estimate_distances, infer_activity_types
 from paceline.plans import models
 from paceline.plans.common import DASHBOARD, read_activities
 from paceline.plans.common_sql import ACTIVITY, LOCAL_RUNS
-from paceline.reports.calendar import PACIFIC, Period
+from paceline.reports.calendar import PACIFIC
 from paceline.schemas import ACTIVITIES, ACTIVITY_COLUMNS
 from tests.awkward import write_awkward_tables
 from tests.builders import activity, frame

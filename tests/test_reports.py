@@ -3,11 +3,13 @@
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from paceline.reports import distance, goals, population, trends
 from paceline.reports.calendar import Calendar
 from paceline.reports.home_zone import weekly_distance_at_home
 from paceline.schemas import ACTIVITIES, ATHLETE_SETTINGS
+from paceline.sources.tables import read_table
 from tests.builders import activity, frame
 from tests.compare import assert_rows, rows_of
 
@@ -77,6 +79,20 @@ def test_the_gap_between_the_two_totals_is_early_plus_late(edges):
     assert_rows(distance.calendar_gap(edges, DASHBOARD, AD_HOC), [(1, 49.125, 64.125, 6, 9)])
 
 
+def test_weeks_days_and_curves_all_add_up_to_the_years_total(spark, small_dir):
+    activities = read_table(spark, small_dir, "activities")
+    weeks = distance.weekly_distance(activities, DASHBOARD).groupBy("athlete_id")
+    days = distance.cumulative_distance(activities, DASHBOARD).where("year = 2025")
+    days = days.groupBy("athlete_id")
+    total = dict(rows_of(distance.year_to_date_distance(activities, DASHBOARD)))
+    for added_up in (
+        weeks.sum("weekly_distance"),
+        days.sum("total_distance"),
+        days.agg(F.max_by("cumulative_distance", "day_of_year")),
+    ):
+        assert dict(rows_of(added_up)) == pytest.approx(total)
+
+
 def test_another_activity_type_can_be_reported(edges):
     assert_rows(distance.year_to_date_distance(edges, DASHBOARD, activity_type="Ride"), [(1, 40)])
 

@@ -5,13 +5,13 @@ from pathlib import Path
 
 import pytest
 
+from paceline.functions.dates import Period
 from paceline.jobs.table import TABLE
-from paceline.reports.calendar import Period
 from paceline.schemas import RAW_PAGES, SYNC_REQUESTS, UPSTREAM_CHANGES
-from paceline.sources.landing import watch
+from paceline.sources.landing import replay, watch
 from paceline.streaming import activities, changes, monitoring, release
 from tests.builders import NOON, activity, at, change, frame, page, record, request, stock
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 YEAR = Period(date(2025, 1, 1), date(2026, 1, 1))
 
@@ -155,3 +155,20 @@ def test_pages_and_requests_meet_whichever_arrives_first(spark, warehouse, pages
         [(1, 1, None, "unfinished"), (2, 1, limit, "finished"), (3, 0, None, "silent")],
     )
     assert_rows(warehouse.read(monitoring.UNCLAIMED_PAGES).select("sync_id"), [(9,)])
+
+
+def test_a_stream_that_has_lost_its_checkpoint_refuses_to_start(warehouse, change_log, tmp_path):
+    changes.maintain_mirror(warehouse, change_log.after(change(1, 1, NOON))).awaitTermination()
+    Path(warehouse.path, "_checkpoints").rename(tmp_path / "mislaid")
+    with pytest.raises(RuntimeError, match="has run before"):
+        changes.maintain_mirror(warehouse, change_log.after(change(2, 2, NOON)))
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_brings_every_row_once_in_several_batches(spark, tmp_path, files):
+    table, rows, batches = str(tmp_path / "table"), spark.range(30, numPartitions=files), []
+    rows.write.parquet(table)
+    writer = replay(spark, table, rows.schema, batches=3).writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert len(batches) == 3 and sorted(sum(batches, [])) == rows_of(rows)

@@ -75,6 +75,13 @@ def test_adopted_files_are_left_as_they_are(spark, warehouse, tmp_path):
     assert spark.read.parquet(source).count() == 3
 
 
+def test_files_with_a_column_in_their_folder_names_are_not_adopted(spark, warehouse, tmp_path):
+    rows, source = spark.range(2).withColumn("kind", F.lit("a")), str(tmp_path / "source")
+    rows.write.parquet(source, partitionBy="kind")
+    with pytest.raises(ValueError, match="folder names"), warehouse.update() as draft:
+        draft.adopt("numbers", source, rows.schema)
+
+
 def test_only_replaced_files_of_its_own_are_superseded(spark, stocked, tmp_path):
     source = str(tmp_path / "source")
     spark.range(3).write.parquet(source)

@@ -35,16 +35,22 @@ def quality_audit(activities: DataFrame, today: date) -> DataFrame:
     )
 
 
-def count_copies(activities: DataFrame) -> DataFrame:
-    """The distinct rows, each with the number of ``copies`` it stands for."""
-    return activities.groupBy(*ACTIVITY_COLUMNS).agg(F.count("*").alias("copies"))
+def distinct_rows(activities: DataFrame) -> DataFrame:
+    """Each distinct row, with the ``copies`` it stands for and whether its id is in conflict.
 
-
-def flag_id_conflicts(distinct_rows: DataFrame) -> DataFrame:
-    """Add ``id_conflict``: whether another of these distinct rows has the same id."""
-    shared = distinct_rows.groupBy("id").agg((F.count("*") > 1).alias("id_conflict"))
-    conflicts = hold(shared.where("id_conflict"))
-    return lookup(distinct_rows, conflicts, "id").fillna({"id_conflict": False})
+    ``id_conflict`` means that another distinct row has the same id. Nearly every id is stored
+    once, which the id column alone shows, so only the remaining rows are compared in full.
+    """
+    repeated_ids = hold(activities.groupBy("id").count().where("count > 1"))
+    rows = lookup(activities.select(*ACTIVITY_COLUMNS), repeated_ids, "id")
+    is_alone = F.col("id").isNotNull() & F.col("count").isNull()
+    alone = rows.where(is_alone).selectExpr(*ACTIVITY_COLUMNS, "1L AS copies")
+
+    copies = F.count("*").alias("copies")
+    others = hold(rows.where(~is_alone).groupBy(*ACTIVITY_COLUMNS).agg(copies))
+    conflicts = others.groupBy("id").agg((F.count("*") > 1).alias("id_conflict"))
+    flagged = alone.unionByName(lookup(others, conflicts, "id"), allowMissingColumns=True)
+    return flagged.fillna({"id_conflict": False})
 
 
 def overlapping_runs(activities: DataFrame) -> DataFrame:

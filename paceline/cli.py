@@ -84,6 +84,12 @@ def sync_landed(warehouse: Warehouse, options: Options) -> DataFrame:
     return _tally(log)
 
 
+def sync_dry_run(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Log what a sync of landed pages would do to the table, without doing it."""
+    pages = _read(warehouse, "raw_pages", options.pages)
+    return sync.dry_run(warehouse, pages, _read(warehouse, "sync_requests", options.requests))
+
+
 def sync_live(warehouse: Warehouse, options: Options) -> DataFrame:
     """Sync straight from the web API: the given requests, or else every athlete with a token."""
     tokens = warehouse.spark.read.schema(ACCESS_TOKENS).parquet(options.tokens)
@@ -270,6 +276,7 @@ JOBS: dict[Callable[[Warehouse, Options], DataFrame | None], tuple[str, ...]] =
     init: ("--from-parquet",),
     load: ("archive",),
     sync_landed: ("pages", *_DATES),
+    sync_dry_run: ("pages", "requests"),
     sync_live: ("url", "tokens", *_DATES, "--now", "--connections"),
     sync_range: ("changes", "start", "end"),
     sync_lookback: ("changes", "run_times", "--lookback-days"),

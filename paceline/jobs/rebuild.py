@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.audits.table import count_copies, flag_id_conflicts
+from paceline.audits.table import distinct_rows
 from paceline.ingest.pages import PAGE_KEY, RECORD_ORDER, decode, records_of
+from paceline.jobs.parallel import side_by_side
 from paceline.jobs.table import TABLE
 from paceline.jobs.yearly import YEARLY_TABLE, split_by_year
 from paceline.operators.layout import by_day
 from paceline.operators.merge import latest
 from paceline.schemas import ACTIVITIES, ACTIVITY_COLUMNS, RAW_PAGES
 from paceline.sources.landing import UNREADABLE_LINE, read_archive
-from paceline.sources.scratch import Scratch, hold
+from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Warehouse
 
 UNUSABLE_PAGES = "unusable_pages"
@@ -39,12 +40,16 @@ def load_archive(warehouse: Warehouse, archive: str) -> DataFrame:
             "reason", F.when(F.col("has_mistyped"), "mistyped").when(F.col("id").isNull(), "no_id")
         )
         unusable = pages.where("reason IS NOT NULL").select(*RAW_PAGES.names, "reason")
-        draft.replace(UNUSABLE_PAGES, unusable)
-        draft.replace(SET_ASIDE_RECORDS, records.where("reason IS NOT NULL").drop("has_mistyped"))
-
+        set_aside = records.where("reason IS NOT NULL").drop("has_mistyped")
         usable = records.where("reason IS NULL").select(*ACTIVITY_COLUMNS, *RECORD_ORDER)
         newest = latest(usable, ["id"], RECORD_ORDER).select(*ACTIVITY_COLUMNS)
-        return draft.replace(TABLE, by_day(newest))
+        side_by_side(
+            warehouse.spark,
+            lambda: draft.replace(UNUSABLE_PAGES, unusable),
+            lambda: draft.replace(SET_ASIDE_RECORDS, set_aside),
+            lambda: draft.replace(TABLE, by_day(newest)),
+        )
+    return draft.read(TABLE)
 
 
 def remove_copies(warehouse: Warehouse) -> DataFrame:
@@ -53,9 +58,9 @@ def remove_copies(warehouse: Warehouse) -> DataFrame:
     Rows that share an id but differ all stay, since the table does not say which is newer.
     """
     with warehouse.update() as draft:
-        distinct = hold(count_copies(draft.read(TABLE)))
+        distinct = distinct_rows(draft.read(TABLE))
         draft.replace(TABLE, by_day(distinct.select(*ACTIVITY_COLUMNS)))
-    return flag_id_conflicts(distinct)
+    return distinct
 
 
 def compact(warehouse: Warehouse, name: str = TABLE) -> None:

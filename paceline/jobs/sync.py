@@ -17,7 +17,7 @@ from paceline.ingest.windows import resolve_windows, with_dates
 from paceline.jobs.staging import stage
 from paceline.jobs.table import TABLE, merge_into
 from paceline.operators.joins import lookup
-from paceline.operators.merge import net_batch, refused_batches
+from paceline.operators.merge import net_batch, refused_batches, stored_ids
 from paceline.reports.calendar import Calendar
 from paceline.reports.distance import year_to_date_metres
 from paceline.reports.pace import pace_figures
@@ -29,6 +29,7 @@ from paceline.sources.warehouse import Draft, Warehouse
 LANDED_PAGES = "raw_pages"
 SYNC_STAGING = "sync_staging"
 RUN_LOG = "sync_runs"
+DRY_RUN_LOG = "sync_dry_runs"
 
 RUN_ORDER = ("requested_at", "sync_id")
 
@@ -67,11 +68,27 @@ def sync_landed(
 
         def log_runs(overwritten: DataFrame) -> DataFrame:
             inserted = lookup(net, overwritten.select("id").distinct(), "id", "left_anti")
-            return _write_log(draft, _run_log(runs, refused, inserted))
+            return _write_log(draft, RUN_LOG, _run_log(runs, refused, inserted))
 
         return merge_into(draft, net, meanwhile=log_runs)
 
 
+def dry_run(warehouse: Warehouse, pages: DataFrame, requests: DataFrame) -> DataFrame:
+    """Write the log that a sync of these runs gives, without staging or merging anything.
+
+    Outcomes and counts follow from the ids alone, so only that column of the table is read.
+    """
+    with warehouse.update() as draft, Scratch(warehouse.spark) as scratch:
+        decoded, table = scratch.hold(decoded_feeds(pages)), draft.read(TABLE)
+        runs = scratch.hold(_validated(requests, decoded))
+        ids = scratch.hold(_loaded_rows(runs, decoded).select(*RUN_ORDER, "id"))
+        refused = refused_batches(table, ids, RUN_ORDER, scratch)
+        stored = scratch.hold(stored_ids(table, ids.select("id").distinct()))
+        new = lookup(lookup(ids, stored, "id", "left_anti"), refused, RUN_ORDER, "left_anti")
+        inserted = net_batch(new, RUN_ORDER, values=["sync_id"])
+        return _write_log(draft, DRY_RUN_LOG, _run_log(runs, refused, inserted))
+
+
 def sync_from_api(warehouse: Warehouse, requests: DataFrame, transport: Transport) -> DataFrame:
     """Fetch the requests' feeds in parallel, land them, and sync them into the table.
 
@@ -148,9 +165,9 @@ def _loaded_rows(runs: DataFrame, decoded: DataFrame) -> DataFrame:
     return labelled(records.select(*RUN_ORDER, *STAGED_ACTIVITIES.names))
 
 
-def _write_log(draft: Draft, log: DataFrame) -> DataFrame:
+def _write_log(draft: Draft, name: str, log: DataFrame) -> DataFrame:
     tally, failed = Observation(), F.count_if(F.col("outcome") != "ok").alias("failed")
-    written = draft.append(RUN_LOG, log.observe(tally, F.count("*").alias("runs"), failed))
+    written = draft.append(name, log.observe(tally, F.count("*").alias("runs"), failed))
     logger.info("%(failed)d of %(runs)d runs failed; the run log has their reasons.", tally.get)
     return written
 

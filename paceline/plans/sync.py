@@ -8,7 +8,7 @@ from paceline.ingest.changes import changed_since
 from paceline.jobs.backfill import backfill, run_lookback_syncs, table_with_sync_dates
 from paceline.jobs.rebuild import load_archive, remove_copies
 from paceline.jobs.recovery import merge_newest_batches, recover_batches
-from paceline.jobs.sync import sync_and_compare_pace, sync_from_api, sync_landed
+from paceline.jobs.sync import dry_run, sync_and_compare_pace, sync_from_api, sync_landed
 from paceline.jobs.table import TABLE, create_table
 from paceline.jobs.weekly import merge_and_restate
 from paceline.jobs.yearly import merge_by_year, split_by_year
@@ -77,7 +77,7 @@ SYNC_ACTIVITIES_SQL = f"WITH RECURSIVE {_SYNCED} SELECT {ACTIVITY} FROM merged"
 def sync_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of that sync: each run's outcome, and the records it matched and inserted."""
     requests = read_table(spark, data_dir, "sync_requests")
-    return sync_landed(stocked_warehouse(spark, data_dir), read_pages(spark, data_dir), requests)
+    return dry_run(stocked_warehouse(spark, data_dir), read_pages(spark, data_dir), requests)
 
 
 SYNC_RUN_LOG_SQL = f"""

@@ -5,7 +5,7 @@ import pytest
 from paceline import cli
 from paceline.jobs.table import TABLE
 from paceline.plans.streams import STREAM_API_HEALTH_SQL
-from paceline.plans.sync import SYNC_ACTIVITIES_SQL
+from paceline.plans.sync import SYNC_ACTIVITIES_SQL, SYNC_RUN_LOG_SQL
 from paceline.schemas import TABLES
 from paceline.sources.landing import write_archive
 from paceline.sources.tables import read_table, table_path
@@ -40,6 +40,7 @@ def test_from_a_table_through_a_sync_to_the_dashboard(run, warehouse, small_dir,
     run("init", warehouse.path, "--from-parquet", table)
     assert "|ok " in run("sync-landed", warehouse.path, pages, "--requests", requests)
     assert_matches_sql(warehouse.read(TABLE), SYNC_ACTIVITIES_SQL, small_dir)
+    assert_matches_sql(warehouse.read("sync_runs"), SYNC_RUN_LOG_SQL, small_dir)
 
     panels = str(tmp_path / "panels")
     run("refresh-dashboard", warehouse.path, panels, "--today", "2025-07-01", "--goal-km", "1234")
@@ -56,6 +57,7 @@ def test_a_stream_reads_json_files(spark, run, warehouse, small_dir, tmp_path):
 # Commands that follow one another on a warehouse, and a dataset that must then hold rows.
 SESSIONS = {
     "backfill_staging": ["sync-range {upstream_changes} 2023-1-1 2023-5-1", "compact activities"],
+    "sync_dry_runs": ["sync-dry-run {raw_pages} {sync_requests}"],
     "lookback_runs": ["sync-lookback {upstream_changes} 2025-07-01T12:00", "superseded"],
     "staged_activities": ["stage {raw_pages}", "expire --now 2025-07-01", "merge-newest"],
     "recovered_batches": ["recover --staged {staged_activities} --now 2025-07-01"],

@@ -8,7 +8,7 @@ import pytest
 
 from paceline.ingest.changes import changed_since
 from paceline.jobs import backfill, dashboard, rebuild, recovery, staging, sync, weekly, yearly
-from paceline.jobs.table import TABLE
+from paceline.jobs.table import TABLE, create_table
 from paceline.operators.totals import totals
 from paceline.reports.calendar import Calendar, dated
 from paceline.schemas import (
@@ -19,8 +19,9 @@ from paceline.schemas import (
     UPSTREAM_CHANGES,
 )
 from paceline.sources.landing import UNREADABLE_LINE, read_archive, write_archive
-from paceline.sources.tables import read_table
+from paceline.sources.tables import read_table, table_path
 from paceline.sources.warehouse import Draft
+from tests.awkward import write_awkward_tables
 from tests.builders import NOON, activity, at, change, feed, frame, page, record, request, stock
 from tests.compare import assert_rows, rows_of
 
@@ -79,6 +80,16 @@ def test_a_sync_survives_a_stop_and_applies_no_run_twice(spark, warehouse, monke
     )
 
 
+def test_a_dry_run_changes_nothing_and_foretells_the_log(spark, warehouse, tmp_path):
+    data_dir = write_awkward_tables(tmp_path, seed=1)
+    create_table(warehouse, table_path(data_dir, "activities"))
+    pages, requests = (read_table(spark, data_dir, name) for name in ("raw_pages", "sync_requests"))
+    before = warehouse.snapshot().files(TABLE)
+    foretold = rows_of(sync.dry_run(warehouse, pages, requests))
+    assert warehouse.snapshot().files(TABLE) == before
+    assert_rows(sync.sync_landed(warehouse, pages, requests), foretold)
+
+
 def test_a_sync_can_take_dates_instead_of_requests(spark, warehouse):
     stock(warehouse, [])
     pages = frame(spark, RAW_PAGES, feed(2, record(1, 12)) + feed(1, record(1, 11)))

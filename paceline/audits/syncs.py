@@ -157,7 +157,7 @@ def vanished_activities(activities: DataFrame, requests: DataFrame, pages: DataF
     )
     ranges = runs.withColumn("run", F.struct("requested_at", "sync_id"))
     expected = greatest_covering(in_reach, ranges, "athlete_id", "run")
-    expected = expected.select(*key, "run.sync_id", "run.requested_at")
+    expected = hold(expected.select(*key, "run.sync_id", "run.requested_at"))
     returned = feed_records(decoded, runs.select("sync_id", "stop_page")).select("sync_id", "id")
     return lookup(expected, returned.distinct(), ["sync_id", "id"], "left_anti").select(
         *key, "sync_id", "requested_at"

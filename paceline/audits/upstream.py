@@ -55,17 +55,18 @@ def distance_gap(activities: DataFrame, changes: DataFrame, calendar: Calendar)
     of problem add, rows without an id counting as unknown, and what repeated rows add.
     """
     year = calendar.this_year
-    sides = {"table": (activities, 1), "source": (starting_within(changes, year), -1)}
-    table, source = (
-        dated(rows, year).select("id", "athlete_id", "distance", F.lit(sign).alias("sign"))
-        for rows, sign in sides.values()
-    )
+
+    def runs(rows: DataFrame, side: str) -> DataFrame:
+        return dated(rows, year).select("id", "athlete_id", "distance", F.lit(side).alias("side"))
+
+    table, source = runs(activities, "table"), runs(starting_within(changes, year), "source")
     problems = _problems(activities, changes).select("id", "problem")
     cause = F.coalesce("problem", F.when(F.isnull("id"), "unknown_upstream").otherwise("repeated"))
-    distance = F.col("distance")
-    excess = F.when(F.col("sign") > 0, distance).otherwise(-distance)
+    distance, in_table = F.col("distance"), F.col("side") == "table"
+    excess = F.when(in_table, distance).otherwise(-distance)
     parts = {
-        **{side: F.when(F.col("sign") == sign, distance) for side, (_, sign) in sides.items()},
+        "table": F.when(in_table, distance),
+        "source": F.when(~in_table, distance),
         **{name: F.when(cause == name, excess) for name in (*PROBLEMS, "repeated")},
     }
     return (
@@ -162,6 +163,7 @@ def lookback_coverage(changes: DataFrame, longest: int = LONGEST_LOOKBACK_DAYS)
     firsts = distinct.groupBy("id").agg(F.min_by("needed", F.struct(*CHANGE_ORDER)).alias("needed"))
 
     # Edits are counted as all changes less the uploads, which spares ordering each id's changes.
+    # A full join pushes no filter into either side, so both reuse the shuffle of `distinct`.
     histogram = (
         distinct.groupBy("needed")
         .agg(F.count("needed").alias("total"))

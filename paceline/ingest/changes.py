@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import Period, utc_date
 from paceline.operators.joins import lookup
 from paceline.operators.merge import latest
 from paceline.schemas import ACTIVITY_COLUMNS
-from paceline.sources.scratch import Scratch
+from paceline.sources.scratch import hold
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -20,16 +20,21 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return latest(changes, ["id"], CHANGE_ORDER)
 
 
-def _served_within(period: Period) -> Column:
-    return ~F.col("is_deleted") & period.holds()
+def _histories_within(changes: DataFrame, period: Period) -> DataFrame:
+    """The changes of every id that was ever served with a start in the period.
+
+    Only such a version has its ``activity``. Any other matters just because it supersedes one, so
+    its values stay out of the shuffle.
+    """
+    is_served = ~F.col("is_deleted") & period.holds()
+    ids = hold(changes.where(is_served).select("id").distinct())
+    activity = F.when(is_served, F.struct(*ACTIVITY_COLUMNS)).alias("activity")
+    return lookup(changes.select("id", *CHANGE_ORDER, activity), ids, "id", "inner")
 
 
 def starting_within(changes: DataFrame, period: Period) -> DataFrame:
     """The activities that the source now holds with a start in the period."""
-    # A version from outside the period can still supersede one inside, but its values can stay
-    # out of the shuffle.
-    activity = F.when(_served_within(period), F.struct(*ACTIVITY_COLUMNS)).alias("activity")
-    last = last_changes(changes.select("id", *CHANGE_ORDER, activity))
+    last = last_changes(_histories_within(changes, period))
     return last.where(F.col("activity").isNotNull()).select("activity.*")
 
 
@@ -40,7 +45,7 @@ def changed_since(changes: DataFrame, since: date) -> DataFrame:
 
 
 def fetched_by_runs(
-    changes: DataFrame, run_times: Sequence[datetime], lookback_days: int, scratch: Scratch
+    changes: DataFrame, run_times: Sequence[datetime], lookback_days: int
 ) -> DataFrame:
     """What a default sync at each of the ascending ``run_times`` fetches, with its ``run_at``.
 
@@ -50,10 +55,9 @@ def fetched_by_runs(
     first_day, last_day = (run_times[end].astimezone(timezone.utc).date() for end in (0, -1))
     reach = Period(first_day - timedelta(lookback_days), last_day + timedelta(1))
     known = changes.where(F.col("changed_at") <= run_times[-1])
-    candidates = scratch.hold(known.where(_served_within(reach)).select("id").distinct())
 
     times = F.lit(list(run_times))
-    versions = lookup(known, candidates, "id", "left_semi").withColumn(
+    versions = _histories_within(known, reach).withColumn(
         "first_run", F.size(F.filter(times, lambda time: time < F.col("changed_at")))
     )
     # At most one version per id and run is left for the window.
@@ -61,10 +65,10 @@ def fetched_by_runs(
     superseded = F.lead("first_run", 1, len(run_times)).over(
         Window.partitionBy("id").orderBy("first_run")
     )
-    age = F.datediff(utc_date("run_at"), utc_date("start_date"))
+    age = F.datediff(utc_date("run_at"), utc_date("activity.start_date"))
     return (
         versions.withColumn("runs", superseded - F.col("first_run"))
         .withColumn("run_at", F.explode(F.slice(times, F.col("first_run") + 1, F.col("runs"))))
-        .where(~F.col("is_deleted") & age.between(0, lookback_days))
-        .select("run_at", *ACTIVITY_COLUMNS)
+        .where(age.between(0, lookback_days))
+        .select("run_at", "activity.*")
     )

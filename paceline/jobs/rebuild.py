@@ -8,7 +8,7 @@ from paceline.ingest.pages import PAGE_KEY, RECORD_ORDER, decode, records_of
 from paceline.jobs.parallel import side_by_side
 from paceline.jobs.table import TABLE
 from paceline.jobs.yearly import YEARLY_TABLE, split_by_year
-from paceline.operators.layout import by_day
+from paceline.operators.layout import by_time
 from paceline.operators.merge import latest
 from paceline.schemas import ACTIVITIES, ACTIVITY_COLUMNS, RAW_PAGES
 from paceline.sources.landing import UNREADABLE_LINE, read_archive
@@ -47,7 +47,7 @@ def load_archive(warehouse: Warehouse, archive: str) -> DataFrame:
             warehouse.spark,
             lambda: draft.replace(UNUSABLE_PAGES, unusable),
             lambda: draft.replace(SET_ASIDE_RECORDS, set_aside),
-            lambda: draft.replace(TABLE, by_day(newest)),
+            lambda: draft.replace(TABLE, by_time(newest)),
         )
     return draft.read(TABLE)
 
@@ -59,15 +59,15 @@ def remove_copies(warehouse: Warehouse) -> DataFrame:
     """
     with warehouse.update() as draft:
         distinct = distinct_rows(draft.read(TABLE))
-        draft.replace(TABLE, by_day(distinct.select(*ACTIVITY_COLUMNS)))
+        draft.replace(TABLE, by_time(distinct.select(*ACTIVITY_COLUMNS)))
     return distinct
 
 
 def compact(warehouse: Warehouse, name: str = TABLE) -> None:
-    """Write a dataset again, unchanged, in evenly sized files; the table also sorted into days."""
+    """Write a dataset again, unchanged, in evenly sized files; the table also arranged by time."""
     if name == YEARLY_TABLE:
         split_by_year(warehouse, warehouse.read(name))
         return
     with warehouse.update() as draft:
         rows = draft.read(name)
-        draft.replace(name, by_day(rows) if name == TABLE else rows.hint("rebalance"))
+        draft.replace(name, by_time(rows) if name == TABLE else rows.hint("rebalance"))

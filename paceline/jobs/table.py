@@ -6,7 +6,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 
 from paceline.jobs.parallel import side_by_side
-from paceline.operators.layout import by_day
+from paceline.operators.layout import by_time
 from paceline.operators.merge import written_rows
 from paceline.schemas import ACTIVITIES, ACTIVITY_COLUMNS
 from paceline.sources.warehouse import Draft, Warehouse
@@ -36,10 +36,10 @@ def merge_into(
     stored = draft.locate(TABLE, source.select("id"))
     rows = written_rows(stored.matching, source).select(*ACTIVITY_COLUMNS)
     if meanwhile is None:
-        return draft.supersede(stored, rows, by_day)
+        return draft.supersede(stored, rows, by_time)
     _, result = side_by_side(
         draft.spark,
-        lambda: draft.supersede(stored, rows, by_day),
+        lambda: draft.supersede(stored, rows, by_time),
         lambda: meanwhile(stored.matching),
     )
     return result

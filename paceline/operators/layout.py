@@ -15,9 +15,13 @@ def gathered_by(rows: DataFrame, value: Column) -> DataFrame:
     return rows.withColumns(lanes).hint("rebalance", *lanes).drop(*lanes)
 
 
-def by_day(rows: DataFrame, instant: str = "start_date") -> DataFrame:
-    """Rows gathered by UTC day and sorted. Syncs bring recent days; reports read ranges of days."""
-    return gathered_by(rows, utc_date(instant)).sortWithinPartitions(instant)
+def by_time(rows: DataFrame, instant: str = "start_date") -> DataFrame:
+    """Rows gathered by the week of an instant, and sorted by it.
+
+    Syncs bring recent days and reports read ranges of days, so both then touch few files.
+    """
+    week = F.trunc(utc_date(instant), "week")
+    return gathered_by(rows, week).sortWithinPartitions(instant)
 
 
 def by_week(weeks: DataFrame) -> DataFrame:

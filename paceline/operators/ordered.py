@@ -8,7 +8,7 @@ aggregate of the slices before it. Other groups take a plain window.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paceline.operators.skew import hot_keys, shuffle_tasks, split_off
@@ -77,7 +77,7 @@ class OrderedGroups:
         return replace(self, rows=rows.drop("_carried"))
 
 
-def _before(keys: Sequence[str], order: Sequence[str]):
+def _before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

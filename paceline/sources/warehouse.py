@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paceline.operators.joins import KeyedRows, is_broadcast, lookup
+from paceline.operators.joins import KeyedRows, lookup
+from paceline.operators.sizes import is_broadcast
 from paceline.sources.files import Folder, plain_path
 
 # A dataset of no more files than this is rewritten whole, which is cheaper than searching it
@@ -45,7 +46,10 @@ class Located(NamedTuple):
 
 
 class Snapshot:
-    """One state of a warehouse. It stays readable whatever is published later."""
+    """One state of a warehouse. It stays readable whatever is published later.
+
+    ``progress`` holds the small notes by which jobs know how far they have come.
+    """
 
     def __init__(self, spark: SparkSession, manifest: dict):
         self.spark = spark
@@ -156,6 +160,8 @@ class Draft(Snapshot):
 
     def _list(self, name: str, stale: Sequence[str], added: DataFrame) -> None:
         dataset = self._datasets[name]
+        if unknown := set(stale).difference(dataset["files"]):
+            raise ValueError(f"{name} has no file {min(unknown)} to replace.")
         kept = set(dataset["files"]).difference(stale)
         dataset["files"] = sorted(kept.union(map(plain_path, added.inputFiles())))
         dataset["revision"] += 1
@@ -168,11 +174,11 @@ class Warehouse:
         self.spark = spark
         self.path = path.rstrip("/")
         self._manifests = Folder(spark, f"{self.path}/_manifests")
-        self._number = max(self._numbers(), default=0)
+        self._newest_seen = max(self._numbers(), default=0)
 
     def snapshot(self) -> Snapshot:
         """The newest published state."""
-        return Snapshot(self.spark, self._newest_manifest())
+        return Snapshot(self.spark, self._manifest(self._newest_number()))
 
     def read(self, name: str) -> DataFrame:
         """A dataset as last published."""
@@ -194,29 +200,34 @@ class Warehouse:
             return {path for dataset in manifest["datasets"].values() for path in dataset["files"]}
 
         earlier = {path for number in self._numbers() for path in files_of(self._manifest(number))}
-        superseded = earlier - files_of(self._newest_manifest())
+        superseded = earlier - files_of(self._manifest(self._newest_number()))
         inside = f"{Folder(self.spark, self.path).full_path()}/"
         return sorted(path for path in superseded if path.startswith(inside))
 
     @contextmanager
     def update(self) -> Iterator[Draft]:
         """A draft that is published if the block changes it and ends without an error."""
-        manifest = self._newest_manifest()
-        successor, unchanged = _manifest_name(self._number + 1), json.dumps(manifest)
+        number = self._newest_number()
+        manifest = self._manifest(number)
+        unchanged = json.dumps(manifest)
         yield Draft(self.spark, manifest, self.path)
         if (text := json.dumps(manifest)) == unchanged:
             return
         pending = f"pending-{uuid4().hex}"
         self._manifests.write_text(pending, text)
-        if not self._manifests.rename(pending, successor):
+        if not self._manifests.rename(pending, _manifest_name(number + 1)):
             raise ConcurrentUpdateError(f"{self.path} was changed by another writer; run again.")
 
-    def _newest_manifest(self) -> dict:
-        while self._manifests.has(_manifest_name(self._number + 1)):
-            self._number += 1
-        return self._manifest(self._number) if self._number else {"datasets": {}, "progress": {}}
+    def _newest_number(self) -> int:
+        number = self._newest_seen
+        while self._manifests.has(_manifest_name(number + 1)):
+            number += 1
+        self._newest_seen = number
+        return number
 
     def _manifest(self, number: int) -> dict:
+        if not number:
+            return {"datasets": {}, "progress": {}}
         return json.loads(self._manifests.read_text(_manifest_name(number)))
 
     def _numbers(self) -> list[int]:

@@ -13,7 +13,7 @@ from paceline.functions.distance import km
 from paceline.ingest.changes import CHANGE_ORDER, last_changes
 from paceline.jobs.parallel import side_by_side
 from paceline.jobs.weekly import WEEK_KEY
-from paceline.operators.layout import by_day, by_week
+from paceline.operators.layout import by_time, by_week
 from paceline.operators.totals import corrected, corrections, known_metres, totals
 from paceline.reports.calendar import MONDAY, RUN
 from paceline.schemas import ACTIVITY_COLUMNS, UPSTREAM_CHANGES
@@ -94,4 +94,4 @@ def read_weekly_distance(warehouse: Warehouse) -> DataFrame:
 
 def _by_change(rows: DataFrame) -> DataFrame:
     """An activity is most likely to change again soon after it last did."""
-    return by_day(rows, "changed_at")
+    return by_time(rows, "changed_at")

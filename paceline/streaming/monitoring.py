@@ -16,7 +16,7 @@ from paceline.functions.dates import utc_hour
 from paceline.ingest.pages import PAGE_KEY, once_each
 from paceline.jobs.parallel import side_by_side
 from paceline.operators.joins import lookup
-from paceline.operators.layout import by_day
+from paceline.operators.layout import by_time
 from paceline.schemas import schema_of
 from paceline.sources.paging import HTTP_OK, HTTP_SERVER_ERRORS, HTTP_THROTTLED, HTTP_UNAUTHORIZED
 from paceline.sources.scratch import Scratch
@@ -115,8 +115,8 @@ def maintain_run_status(
         waiting = matched.where("requested_at IS NULL").select(*_ANSWERS.names)
         side_by_side(
             draft.spark,
-            lambda: draft.supersede(stored, revised, partial(by_day, instant="requested_at")),
-            lambda: draft.supersede(unclaimed, waiting, partial(by_day, instant="fetched_at")),
+            lambda: draft.supersede(stored, revised, partial(by_time, instant="requested_at")),
+            lambda: draft.supersede(unclaimed, waiting, partial(by_time, instant="fetched_at")),
         )
 
     with warehouse.update() as first_draft:

@@ -16,7 +16,7 @@ from paceline.ingest.feeds import (
 from paceline.ingest.pages import PAGE_KEY, decode, once_each
 from paceline.jobs.parallel import side_by_side
 from paceline.operators.joins import lookup
-from paceline.operators.layout import by_day
+from paceline.operators.layout import by_time
 from paceline.schemas import ACTIVITY_COLUMNS
 from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Draft, Warehouse
@@ -65,7 +65,7 @@ def _apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
     side_by_side(
         draft.spark,
         lambda: draft.append(RELEASED_RECORDS, _released(pages, settled)),
-        lambda: draft.supersede(held, waiting, partial(by_day, instant="fetched_at")),
+        lambda: draft.supersede(held, waiting, partial(by_time, instant="fetched_at")),
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from paceline.ingest.changes import changed_since
 from paceline.jobs import backfill, dashboard, rebuild, recovery, staging, sync, weekly, yearly
-from paceline.jobs.table import TABLE, create_table
+from paceline.jobs.table import TABLE, create_table, merge_into
 from paceline.operators.totals import totals
 from paceline.reports.calendar import Calendar, dated
 from paceline.schemas import (
@@ -44,6 +44,20 @@ def stop_at_write(monkeypatch, dataset, after=0):
     monkeypatch.setattr(Draft, "rewrite", stopping)
 
 
+def test_a_merge_of_recent_days_rewrites_few_of_many_files(spark, warehouse, settings):
+    rows = [activity(age, NOON - timedelta(days=age)) for age in range(1000)]
+    stock(warehouse, rows)
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings({"spark.sql.shuffle.partitions": "30", **unmerged}):
+        rebuild.compact(warehouse)
+    before = set(warehouse.snapshot().files(TABLE))
+
+    with warehouse.update() as draft:
+        merge_into(draft, frame(spark, ACTIVITIES, [row | {"distance": 7} for row in rows[:4]]))
+    assert len(before) > 25 and len(before - set(draft.files(TABLE))) <= 2
+    assert_rows(distances(warehouse), [(id, 7 if id < 4 else 1000) for id in range(1000)])
+
+
 def test_a_sync_survives_a_stop_and_applies_no_run_twice(spark, warehouse, monkeypatch, caplog):
     stock(warehouse, [activity(1, distance=10)])
     landed = [

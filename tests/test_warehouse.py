@@ -65,6 +65,13 @@ def test_only_the_files_that_hold_a_key_are_rewritten(spark, warehouse):
     assert_rows(warehouse.read("numbers"), [(n,) for n in range(40) if n != 7])
 
 
+def test_rows_located_before_another_rewrite_cannot_be_superseded(stocked):
+    with pytest.raises(ValueError, match="no file"), stocked.update() as draft:
+        outdated = draft.locate("numbers", numbers(stocked, 1))
+        draft.replace("numbers", draft.read("numbers"))
+        draft.supersede(outdated, numbers(stocked, 1), lambda rows: rows)
+
+
 def test_adopted_files_are_left_as_they_are(spark, warehouse, tmp_path):
     source = str(tmp_path / "source")
     spark.range(3).write.parquet(source)

@@ -1,4 +1,4 @@
-"""How well the requested syncs have kept the table current, judged from their landed pages."""
+"""How well the requested syncs have kept the table current, going by their landed pages."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paceline.functions.dates import Period
 from paceline.ingest.changes import changed_since
-from paceline.ingest.windows import LOOKBACK_DAYS, checked_date, requests_for
+from paceline.ingest.windows import LOOKBACK_DAYS, checked_date, requests_for, sliced
 from paceline.jobs import backfill, dashboard, rebuild, recovery, staging, sync, weekly, yearly
 from paceline.jobs.table import TABLE, create_table
 from paceline.plans.catalog import all_queries
@@ -97,6 +97,8 @@ def sync_live(warehouse: Warehouse, options: Options) -> DataFrame:
         requests = _read(warehouse, "sync_requests", options.requests)
     else:
         requests = requests_for(tokens, _now(options), options.start_date, options.end_date)
+    if options.slice_days:
+        requests = sliced(requests, options.slice_days, _now(options))
     transport = HttpTransport(HttpCaller(options.url), tokens, options.connections)
     return _tally(sync.sync_from_api(warehouse, requests, transport))
 
@@ -261,6 +263,7 @@ ARGUMENTS = {
     "--ad-hoc": {"action": "store_true", "help": "use UTC, Sunday weeks and no cutoff"},
     "--goal-km": {"type": float, "default": pace.GOAL_KM, "help": "the yearly goal"},
     "--lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "days that a run re-reads"},
+    "--slice-days": {"type": int, "help": "fetch long ranges in slices of so many days"},
     "--connections": {"type": int, "default": 64, "help": "most calls in flight at once"},
     "--dataset": {"default": staging.STAGING, "help": "name of the staging dataset"},
     "--every": {"help": "keep running, with a batch every interval such as '1 minute'"},
@@ -277,7 +280,7 @@ JOBS: dict[Callable[[Warehouse, Options], DataFrame | None], tuple[str, ...]] =
     load: ("archive",),
     sync_landed: ("pages", *_DATES),
     sync_dry_run: ("pages", "requests"),
-    sync_live: ("url", "tokens", *_DATES, "--now", "--connections"),
+    sync_live: ("url", "tokens", *_DATES, "--now", "--slice-days", "--connections"),
     sync_range: ("changes", "start", "end"),
     sync_lookback: ("changes", "run_times", "--lookback-days"),
     stage: ("pages",),

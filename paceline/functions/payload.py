@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from paceline.schemas import MEASURES, NUMBER
 
 # The spellings that the typed load accepts.
-JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+PLAIN_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?"
+JSON_NUMBER = rf"{PLAIN_NUMBER}(?:[eE][+-]?[0-9]++)?"
 WHOLE_NUMBER = r"-?[0-9]+"
 INSTANT = (
     r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -59,9 +60,10 @@ def _array_of_objects(body: Column, element_type: str) -> Column:
 def record_texts(body: Column, keys: Sequence[str] = LOADED_KEYS) -> Column:
     """A body's records as structs that hold the text of each of ``keys``; null for a bad body."""
     if not set(keys).isdisjoint(MEASURES):
-        # Quoting a bare number keeps its digits. In valid JSON a word character, a quote and a
-        # colon can only be the end of a key, so nothing inside a string is touched.
-        body = F.regexp_replace(body, rf'"(?<=\w")[ \t\r\n]*+:[ \t\r\n]*+({JSON_NUMBER})', '":"$1"')
+        # Quoting a bare number keeps its digits. In valid JSON a letter, a quote and a colon can
+        # only be the end of a key, so nothing inside a string is touched.
+        before_value = rf'"(?:{"|".join(keys)})"\s*+:\s*+'
+        body = F.regexp_replace(body, f"({before_value})({JSON_NUMBER})", '$1"$2"')
     fields = ",".join(f"{key}:string" for key in keys)
     return _array_of_objects(body, f"struct<{fields}>")
 
@@ -74,10 +76,11 @@ def typed_value(key: str, text: Column) -> Column:
         return F.when(_spelled(text, WHOLE_NUMBER), text.try_cast("long"))
     if key == "start_date":
         return F.when(_spelled(text, INSTANT), text.try_cast("timestamp"))
+    number = text.try_cast(NUMBER)
     # The decimal cast would expand an exponent such as 1e-99999999 digit by digit.
-    negligible = F.abs(text.try_cast("double")) < 1e-10
-    number = F.when(negligible, F.lit(0)).otherwise(text.try_cast(NUMBER))
-    return F.when(_spelled(text, JSON_NUMBER), number)
+    with_exponent = F.when(F.abs(text.try_cast("double")) < 1e-10, 0).otherwise(number)
+    plain = F.when(_spelled(text, PLAIN_NUMBER), number)
+    return plain.when(_spelled(text, JSON_NUMBER), with_exponent)
 
 
 def _spelled(text: Column, pattern: str) -> Column:

@@ -72,8 +72,8 @@ def feed_outcomes(decoded: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 
 def feed_completeness(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """How each landed feed ends, without typing any of its values."""
-    judged = decode(pages, keys=["type"]).withColumn("has_mistyped", F.lit(False))
-    return feed_outcomes(judged, max_pages).select("sync_id", "status", "stop_page", "records")
+    checked = decode(pages, keys=["type"]).withColumn("has_mistyped", F.lit(False))
+    return feed_outcomes(checked, max_pages).select("sync_id", "status", "stop_page", "records")
 
 
 def complete_runs(pages: DataFrame) -> DataFrame:

@@ -87,3 +87,20 @@ def resolve_windows(
 def open_windows(requests: DataFrame) -> DataFrame:
     """The resolved windows that hold at least one day."""
     return resolve_windows(requests).where(F.col("status") == "ok")
+
+
+def sliced(requests: DataFrame, days: int, now: datetime) -> DataFrame:
+    """The requests' windows as new requests of at most so many days each.
+
+    The slices of a long backfill are fetched in parallel, and each has the page limit to itself.
+    A request without a window is passed on whole, so that its run is logged.
+    """
+    windows = open_windows(requests)
+    offsets = F.sequence(F.lit(0), F.datediff("end_day", "first_day") - 1, F.lit(days))
+    start = F.date_add("first_day", F.col("offset"))
+    ranges = windows.withColumn("offset", F.explode(offsets)).select(
+        "athlete_id",
+        start.cast("string").alias("start_date"),
+        F.least(F.date_add(start, days), "end_day").cast("string").alias("end_date"),
+    )
+    return as_requests(ranges, now).unionByName(requests.join(windows, "sync_id", "left_anti"))

@@ -6,6 +6,8 @@ a run is in the log exactly if it has been dealt with, and a restart skips it.
 """
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from paceline.reports.pace import pace_figures
 from paceline.schemas import MERGED_COLUMNS, RAW_PAGES, STAGED_ACTIVITIES
 from paceline.sources.feed import Transport, read_feeds
 from paceline.sources.scratch import Scratch
-from paceline.sources.warehouse import Draft, Warehouse
+from paceline.sources.warehouse import Warehouse
 
 LANDED_PAGES = "raw_pages"
 SYNC_STAGING = "sync_staging"
@@ -68,7 +70,7 @@ def sync_landed(
 
         def log_runs(overwritten: DataFrame) -> DataFrame:
             inserted = lookup(net, overwritten.select("id").distinct(), "id", "left_anti")
-            return _write_log(draft, RUN_LOG, _run_log(runs, refused, inserted))
+            return _write_log(_run_log(runs, refused, inserted), partial(draft.append, RUN_LOG))
 
         return merge_into(draft, net, meanwhile=log_runs)
 
@@ -86,13 +88,13 @@ def dry_run(warehouse: Warehouse, pages: DataFrame, requests: DataFrame) -> Data
         stored = scratch.hold(stored_ids(table, ids.select("id").distinct()))
         new = lookup(lookup(ids, stored, "id", "left_anti"), refused, RUN_ORDER, "left_anti")
         inserted = net_batch(new, RUN_ORDER, values=["sync_id"])
-        return _write_log(draft, DRY_RUN_LOG, _run_log(runs, refused, inserted))
+        return _write_log(_run_log(runs, refused, inserted), partial(draft.replace, DRY_RUN_LOG))
 
 
 def sync_from_api(warehouse: Warehouse, requests: DataFrame, transport: Transport) -> DataFrame:
     """Fetch the requests' feeds in parallel, land them, and sync them into the table.
 
-    The pages are published before they are judged, so a restart calls the API only for the runs
+    The pages are published before they are checked, so a restart calls the API only for the runs
     that have not landed.
     """
     with warehouse.update() as draft:
@@ -165,9 +167,9 @@ def _loaded_rows(runs: DataFrame, decoded: DataFrame) -> DataFrame:
     return labelled(records.select(*RUN_ORDER, *STAGED_ACTIVITIES.names))
 
 
-def _write_log(draft: Draft, name: str, log: DataFrame) -> DataFrame:
+def _write_log(log: DataFrame, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
     tally, failed = Observation(), F.count_if(F.col("outcome") != "ok").alias("failed")
-    written = draft.append(name, log.observe(tally, F.count("*").alias("runs"), failed))
+    written = write(log.observe(tally, F.count("*").alias("runs"), failed))
     logger.info("%(failed)d of %(runs)d runs failed; the run log has their reasons.", tally.get)
     return written
 

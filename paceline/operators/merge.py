@@ -87,7 +87,7 @@ def refused_batches(
 
     The ``order`` columns identify a batch and give its turn. Whether a batch is refused depends
     on which earlier batches were, as only accepted ones store their ids. Instead of taking turns,
-    each pass judges every batch at once against the refusals of the pass before. Passes refuse
+    each pass checks every batch at once against the refusals of the pass before. Passes refuse
     too many and too few by turns and close in on the answer, so two equal counts mean it is
     reached. That takes as many passes as the longest chain of batches that decide each other,
     usually two or three, and each reads only the ids that some batch repeats.

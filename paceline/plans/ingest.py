@@ -123,7 +123,7 @@ def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MERGE_PREVIEW_SQL = f"""
 WITH stored AS (SELECT id, row(athlete_id, {VALUES}) AS content FROM activities),
-judged AS (
+checked AS (
     SELECT athlete_id, created_at, id,
         count(*) OVER (PARTITION BY athlete_id, created_at, id) AS copies,
         EXISTS (FROM stored WHERE stored.id = staged.id) AS matches,
@@ -136,5 +136,5 @@ SELECT athlete_id, created_at, count(*) AS staged_rows, count(*) FILTER (NOT mat
     count(*) FILTER (matches AND NOT differs) AS unchanged,
     count(DISTINCT id) FILTER (matches AND copies > 1) AS conflict_ids,
     conflict_ids > 0 AS would_fail
-FROM judged GROUP BY athlete_id, created_at
+FROM checked GROUP BY athlete_id, created_at
 """

@@ -44,7 +44,7 @@ RECENT_CHANGES_FROM = date(2025, 6, 1)
 LOOKBACK_RUN_TIMES = [REPORT_TIME + timedelta(days=day, hours=12) for day in range(-6, 1)]
 
 _SYNCED = f"""{WINDOWS}, {FEEDS},
-judged AS (
+checked AS (
     SELECT sync_id, athlete_id, records, row_number() OVER (ORDER BY requested_at, sync_id) AS turn,
         CASE WHEN sync_id NOT IN (SELECT sync_id FROM windows) THEN 'bad_dates'
             WHEN status IS NULL THEN 'missing_page' WHEN status <> 'complete' THEN status
@@ -52,8 +52,8 @@ judged AS (
     FROM sync_requests LEFT JOIN feeds USING (sync_id)
 ),
 batch_rows AS (
-    SELECT turn, id, judged.athlete_id, {VALUES}
-    FROM judged JOIN feed_records USING (sync_id) WHERE failure IS NULL
+    SELECT turn, id, checked.athlete_id, {VALUES}
+    FROM checked JOIN feed_records USING (sync_id) WHERE failure IS NULL
 ),{MERGED_IN_TURN}"""
 
 _RECENTLY_MERGED = f"""{LAST_CHANGES},
@@ -89,7 +89,7 @@ additions AS (
 log AS (
     SELECT sync_id, athlete_id, records AS total, coalesce(added, 0) AS added,
         coalesce(failure, IF(turn IN (FROM refused), 'merge_conflict', 'ok')) AS outcome
-    FROM judged LEFT JOIN additions USING (turn)
+    FROM checked LEFT JOIN additions USING (turn)
 )
 SELECT sync_id, athlete_id, outcome, IF(outcome = 'ok', total, NULL) AS records,
     IF(outcome = 'ok', total - added, NULL) AS matched, IF(outcome = 'ok', added, NULL) AS inserted

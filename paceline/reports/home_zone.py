@@ -15,6 +15,7 @@ WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
 # IANA names that Java's list of zones leaves out, each with the zone it stands for.
 UNLISTED_ZONES = {
     "EST": "America/Panama",
+    "Factory": "Etc/GMT",
     "GMT+0": "Etc/GMT",
     "GMT-0": "Etc/GMT",
     "HST": "Pacific/Honolulu",
@@ -47,7 +48,7 @@ def weekly_distance_at_home(
     """This year's weekly kilometres. The calendar's rules fill in for missing or bad settings."""
     year, margin = calendar.this_year, timedelta(days=1)
     # No zone is a whole day away from UTC. So the scan can drop what is further than that from the
-    # year, and only what is nearer to one of its ends must be dated to be judged.
+    # year, and only what is nearer to one of its ends must be dated to be checked.
     nearby = Period(year.start - margin, year.end and year.end + margin)
     well_inside = Period(year.start + margin, year.end and year.end - margin)
     in_year = (F.col("day") >= year.start) & (F.col("day") < (year.end or date.max))

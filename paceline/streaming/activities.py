@@ -1,6 +1,6 @@
 """The activities table, and the dashboard's curves, kept current from a stream of landed pages.
 
-Each page is judged alone, whatever becomes of its run. There is no watermark, because no page is
+Each page is checked alone, whatever becomes of its run. There is no watermark, because no page is
 too late: Spark remembers the key of every page, and the warehouse remembers which record last
 won each id, so neither a copy nor a late older page can change the table.
 """
@@ -43,7 +43,7 @@ def maintain_table(
     def apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
         merge_into(draft, _admit(draft, scratch.hold(batch)))
 
-    return start_stream(_judged(pages), warehouse, _STREAM, apply, every)
+    return start_stream(_checked(pages), warehouse, _STREAM, apply, every)
 
 
 def maintain_table_and_curves(
@@ -79,7 +79,7 @@ def maintain_table_and_curves(
 
     with warehouse.update() as first_draft:
         catch_up(first_draft, CURVES, str(period), all_curves)
-    return start_stream(_judged(pages), warehouse, _STREAM, apply, every)
+    return start_stream(_checked(pages), warehouse, _STREAM, apply, every)
 
 
 def read_curves(warehouse: Warehouse) -> DataFrame:
@@ -87,11 +87,11 @@ def read_curves(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(CURVES).select(*_DAY_KEY, "cumulative_distance")
 
 
-def _judged(pages: DataFrame) -> DataFrame:
+def _checked(pages: DataFrame) -> DataFrame:
     """New pages, decoded. A refused one has a ``reason`` and keeps its body."""
     reason = F.coalesce("fault", F.when(F.col("has_mistyped"), "mistyped"))
-    judged = decode(pages).withColumn("reason", reason)
-    return once_each(judged.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))))
+    checked = decode(pages).withColumn("reason", reason)
+    return once_each(checked.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))))
 
 
 def _admit(draft: Draft, pages: DataFrame) -> DataFrame:

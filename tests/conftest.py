@@ -13,7 +13,7 @@ pytest.register_assert_rewrite("tests.compare")
 def spark(tmp_path_factory):
     """A session far from UTC and with daylight saving, since no result may depend on its zone."""
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.sql.shuffle.partitions": "4",

@@ -3,11 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from paceline.ingest.feeds import feed_completeness
-from paceline.ingest.windows import checked_date, requests_for, resolve_windows
+from paceline.ingest.windows import checked_date, requests_for, resolve_windows, sliced
 from paceline.schemas import RAW_PAGES, SYNC_REQUESTS
 from paceline.sources.feed import RecordedTransport, read_feeds
+from paceline.sources.paging import Response
+from paceline.sources.scratch import hold
 from tests.builders import NOON, at, frame, page, request
 from tests.compare import assert_rows, rows_of
 
@@ -95,3 +98,25 @@ def test_requests_made_twice_from_the_same_arguments_are_the_same_runs(spark):
         for start in (None, None, "2025-01-01")
     )
     assert len(first) == 2 and first == again and not first & other
+
+
+def test_slices_cover_a_window_once_and_spare_requests_without_one(spark):
+    requests = frame(spark, SYNC_REQUESTS, [request(1, "2025-6-10"), request(2, "soon")])
+    expected = [
+        ("2025-06-10", "2025-06-20"),
+        ("2025-06-20", "2025-06-30"),
+        ("2025-06-30", "2025-07-02"),
+        ("soon", None),
+    ]
+    assert_rows(sliced(requests, 10, NOON).select("start_date", "end_date"), expected)
+
+
+def test_a_task_that_is_lost_in_mid_feed_adds_no_rows(spark):
+    def lost_once(call, _):
+        if call.page == 3 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of a task")
+        return Response(200, "[{}]" if call.page < 4 else "[]")
+
+    transport = RecordedTransport(frame(spark, RAW_PAGES, []), caller=lost_once)
+    calls = read_feeds(resolve_windows(frame(spark, SYNC_REQUESTS, [request(1)])), transport)
+    assert_rows(hold(calls).select("page"), [(1,), (2,), (3,), (4,)])

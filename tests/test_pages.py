@@ -107,7 +107,7 @@ def test_only_a_whole_json_array_of_objects_is_usable(spark, keys):
     assert dict(rows_of(decode(pages_of(spark, BODIES), keys), "body", "record_count")) == BODIES
 
 
-def test_the_paged_source_judges_bodies_as_the_decoder_does():
+def test_the_paged_source_checks_bodies_as_the_decoder_does():
     assert {body: count_records(Response(200, body)) for body in BODIES} == BODIES
 
 

@@ -96,6 +96,10 @@ class Snapshot:
     def _files_holding(self, name: str, keys: DataFrame) -> list[str]:
         """Reads only the key columns, and brings back no more names than the manifest lists."""
         stored = self.read(name).select(*keys.columns, F.col("_metadata.file_path"))
+        # Ids and weeks grow with time, so the range of recent keys rules out most row groups.
+        bounds = keys.agg(*(F.array(F.min(key), F.max(key)).alias(key) for key in keys.columns))
+        for key, (least, greatest) in bounds.toArrow().to_pylist()[0].items():
+            stored = stored.where(F.col(key).between(F.lit(least), F.lit(greatest)))
         hits = lookup(stored, keys, keys.columns, "left_semi").select("file_path").distinct()
         return [plain_path(hit.file_path) for hit in hits.collect()]
 

@@ -14,7 +14,6 @@ from paceline.functions.distance import km
 from paceline.ingest.pages import RECORD_ORDER, decode, once_each, records_of
 from paceline.jobs.parallel import side_by_side
 from paceline.jobs.table import catch_up, mark_current, merge_into
-from paceline.operators.joins import lookup
 from paceline.operators.layout import gathered_by
 from paceline.operators.merge import latest, written_rows
 from paceline.operators.totals import corrected, corrections, known_metres, totals
@@ -101,8 +100,8 @@ def _admit(draft: Draft, pages: DataFrame) -> DataFrame:
 
     contenders = records.where("id IS NOT NULL").withColumn("is_new", F.lit(True))
     if MERGED_RECORDS in draft.names:
-        merged = draft.read(MERGED_RECORDS).select("id", *RECORD_ORDER)
-        holders = lookup(merged, records.select("id").distinct(), "id", "left_semi")
+        merged = draft.locate(MERGED_RECORDS, records.select("id")).matching
+        holders = merged.select("id", *RECORD_ORDER)
         contenders = contenders.unionByName(holders, allowMissingColumns=True)
     winners = latest(contenders, ["id"], RECORD_ORDER).where("is_new").drop("is_new")
     _, admitted = side_by_side(

@@ -54,9 +54,8 @@ def read_released_runs(warehouse: Warehouse) -> DataFrame:
 
 def _apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
     batch = scratch.hold(batch)
-    runs = batch.select("sync_id").distinct()
-    held = draft.locate(HELD_PAGES, runs)
-    over = draft.read(SETTLED_RUNS).join(runs, "sync_id", "left_semi")
+    held = draft.locate(HELD_PAGES, batch.select("sync_id"))
+    over = draft.locate(SETTLED_RUNS, batch.select("sync_id")).matching.select("sync_id")
     pages = once_each(held.matching.unionByName(lookup(batch, over, "sync_id", "left_anti")))
     pages = scratch.hold(pages)
 

@@ -13,13 +13,16 @@ pytest.register_assert_rewrite("tests.compare")
 def spark(tmp_path_factory):
     """A session far from UTC and with daylight saving, since no result may depend on its zone."""
     session = build_session(
-        "local[4,2]",
+        "local[8,2]",
         {
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.default.parallelism": "2",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
     )

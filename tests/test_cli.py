@@ -84,5 +84,5 @@ def test_the_other_commands_fill_their_datasets(spark, small_dir, tmp_path):
             cli.run(spark, cli.build_parser().parse_args([command, path, *arguments]))
         return not Warehouse(spark, path).read(dataset).isEmpty()
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(8) as pool:
         assert dict(zip(SESSIONS, pool.map(fills, SESSIONS))) == dict.fromkeys(SESSIONS, True)

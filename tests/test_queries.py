@@ -37,12 +37,13 @@ def empty_dir(tmp_path_factory) -> str:
 def run_together(request, check) -> dict[str, Future]:
     """Run a check for every selected test that uses the calling fixture, several at a time.
 
-    On tables this small a query mostly waits for Spark to plan and schedule it.
+    On tables this small a query mostly waits for Spark to plan and schedule it. The slowest
+    ones are listed last, and so are started first.
     """
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     names = [test.callspec.params["name"] for test in tests]
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(check, QUERIES[name]) for name in names}
+    with ThreadPoolExecutor(8) as pool:
+        return {name: pool.submit(check, QUERIES[name]) for name in reversed(names)}
 
 
 def check_against_sql(spark, data_dir, query):

@@ -19,7 +19,9 @@ INSTANT = (
     r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
     r"(?:\.[0-9]{1,6})?(?:Z|[+-][0-9]{2}:[0-9]{2})"
 )
-JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+# What follows a string's opening quote. Matching a cut-off string too keeps the search linear.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"?'
 
 # Each record key that is loaded, and the column it fills.
 COLUMN_OF_KEY = {
@@ -93,7 +95,7 @@ def record_shapes(body: Column) -> Column:
     Of a repeated key the last value counts. The result is null for a bad body.
     """
     # Read as text, "12" and 12 look alike, so every string gets a leading marker first.
-    marked = F.regexp_replace(body, JSON_STRING, '"s$1"')
+    marked = F.regexp_replace(body, f'"({_STRING_REST})', '"s$1')
 
     def describe(entry: Column) -> Column:
         first = F.substring(entry["value"], 1, 1)

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from paceline.functions.distance import km
+from paceline.functions.distance import km, sum_or_zero
 from paceline.ingest.batches import labelled
 from paceline.ingest.feeds import COMPLETE, MISSING_PAGE, decoded_feeds, feed_outcomes, feed_records
 from paceline.ingest.windows import resolve_windows, with_dates
@@ -61,7 +61,7 @@ def sync_landed(
             requests = scratch.hold(requests.join(draft.read(RUN_LOG), "sync_id", "left_anti"))
             pages = lookup(pages, requests.select("sync_id"), "sync_id", "left_semi")
         decoded = scratch.hold(decoded_feeds(pages))
-        runs = scratch.hold(_validated(requests, decoded))
+        runs = _held_runs(requests, decoded, scratch)
         staged, _ = stage(draft, SYNC_STAGING, _loaded_rows(runs, decoded))
 
         refused = refused_batches(draft.read(TABLE), staged, RUN_ORDER, scratch)
@@ -82,7 +82,7 @@ def dry_run(warehouse: Warehouse, pages: DataFrame, requests: DataFrame) -> Data
     """
     with warehouse.update() as draft, Scratch(warehouse.spark) as scratch:
         decoded, table = scratch.hold(decoded_feeds(pages)), draft.read(TABLE)
-        runs = scratch.hold(_validated(requests, decoded))
+        runs = _held_runs(requests, decoded, scratch)
         ids = scratch.hold(_loaded_rows(runs, decoded).select(*RUN_ORDER, "id"))
         refused = refused_batches(table, ids, RUN_ORDER, scratch)
         stored = scratch.hold(stored_ids(table, ids.select("id").distinct()))
@@ -139,6 +139,17 @@ def _runs_of(pages: DataFrame) -> DataFrame:
     return pages.groupBy("sync_id").agg(first.alias("first")).select("sync_id", "first.*")
 
 
+def _held_runs(requests: DataFrame, decoded: DataFrame, scratch: Scratch) -> DataFrame:
+    loaded, is_valid = Observation(), F.col("failure").isNull()
+    counts = (
+        F.count_if(is_valid).alias("runs"),
+        sum_or_zero(F.when(is_valid, F.col("row_count"))).alias("records"),
+    )
+    runs = scratch.hold(_validated(requests, decoded).observe(loaded, *counts))
+    logger.info("%(runs)d valid runs have brought %(records)d records.", loaded.get)
+    return runs
+
+
 def _validated(requests: DataFrame, decoded: DataFrame) -> DataFrame:
     """Each run with its first ``failure`` short of the merge, or null."""
     feeds = feed_outcomes(decoded).withColumnsRenamed({"status": "feed", "records": "row_count"})

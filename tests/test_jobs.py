@@ -78,6 +78,7 @@ def test_a_sync_survives_a_stop_and_applies_no_run_twice(spark, warehouse, monke
 
     with caplog.at_level(logging.INFO, "paceline"):
         sync.sync_landed(warehouse, pages, first_four)
+    assert "2 valid runs have brought 6 records." in caplog.messages
     assert "Sent 6 rows to sync_staging and read 6 back." in caplog.messages
 
     log = sync.sync_landed(warehouse, pages, frame(spark, SYNC_REQUESTS, requests))

@@ -1,10 +1,13 @@
 """Decoding page bodies. The broken JSON and the odd values here are made up for the tests."""
 
+import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from paceline.audits.payloads import key_profile
+from paceline.functions.payload import record_shapes
 from paceline.ingest.pages import decode, read_records, rejected_values
 from paceline.schemas import RAW_PAGES
 from paceline.sources.paging import Response, count_records
@@ -111,6 +114,22 @@ def test_the_paged_source_checks_bodies_as_the_decoder_does():
     assert {body: count_records(Response(200, body)) for body in BODIES} == BODIES
 
 
+def test_randomly_damaged_bodies_are_usable_exactly_if_python_can_read_them(spark):
+    picks, bodies = random.Random(1), set()
+    sound = r'[{"id": 12, "type": "a\"b", "distance": -1.5e3, "x": [{"id": null}]}, {}]'
+    while len(bodies) < 8000:
+        body = sound
+        for _ in range(picks.randint(1, 2)):
+            cut = picks.randrange(len(body) + 1)
+            filler = picks.choice(["", *'[]{}",:\\ \n\x0b0.e-/'])
+            body = body[:cut] + filler + body[cut + picks.choice([0, 1, 1, 4, 99]) :]
+        bodies.add(body)
+    shapes = F.array_size(record_shapes(F.col("body")))
+    counts = decode(pages_of(spark, bodies)).select("body", "record_count", shapes)
+    for body, decoded, profiled in rows_of(counts):
+        assert decoded == profiled == count_records(Response(200, body)), body
+
+
 @pytest.mark.parametrize("key", VALUES)
 def test_values_are_typed_exactly_or_flagged(spark, key):
     records = read_records(pages_of(spark, [f'[{{"{key}" :\n{text}}}]' for text in VALUES[key]]))

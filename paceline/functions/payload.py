@@ -1,15 +1,18 @@
 """Strict reading of the API's page bodies with Spark's own JSON reader.
 
 ``from_json`` forgives a good deal: it ignores text after the first value, takes a lone object for
-an array, and passes numbers through floating point. The expressions here close those gaps.
+an array, and passes numbers through floating point. It also refuses very long numbers. The
+expressions here close those gaps, and still parse each body only once.
 """
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
-from paceline.schemas import MEASURES, NUMBER
+from paceline.schemas import MEASURES, NUMBER, schema_of
 
 # The spellings that the typed load accepts.
 PLAIN_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?"
@@ -38,19 +41,37 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+VALUE_KINDS = ("string", "boolean", "integer", "number", "timestamp")
+_KIND_OF_KEY = {"id": "integer", "start_date": "timestamp", **dict.fromkeys(MEASURES, "number")}
 
-def _array_of_objects(body: Column, element_type: str) -> Column:
-    """The elements of a body that is exactly one JSON array of objects, else null."""
-    # Inside an envelope, anything left over after the array is a syntax error or a second body.
+# Text that no body can know, so that none can forge the envelope or a quoted number.
+_SEAL = f"0{uuid4().hex[-15:]}"
+
+# Everything up to the next bare number that is not a short integer, and that number. Each match
+# starts where the last one ended and passes over strings whole, so it never looks inside one.
+_SHORT_INTEGER = r"(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE])"
+_NEXT_FRAGILE_NUMBER = (
+    rf'\G((?:"{_STRING_REST}+|[^"0-9-]++|{_SHORT_INTEGER})*+)({JSON_NUMBER})(?=\s*+[,\]}}])'
+)
+
+
+def _array_of_objects(body: Column, element: DataType) -> Column:
+    """The elements of a body that is exactly one JSON array of objects, else null.
+
+    Values are text. A number that the reader could alter is quoted first, behind the seal.
+    """
+    quoted = F.regexp_replace(body, _NEXT_FRAGILE_NUMBER, f'$1"{_SEAL}$2"')
+    # The body is the first of two arrays. One that is more or less than an array displaces the
+    # second, which holds the seal, or breaks the syntax.
     envelope = F.from_json(
-        F.concat(F.lit('{"bodies":['), body, F.lit('],"sealed":true}')),
-        f"bodies array<array<{element_type}>>, sealed boolean, corrupt string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), quoted, F.lit(f',[{{"{_SEAL}":""}}]]}}')),
+        schema_of(**{_SEAL: ArrayType(ArrayType(element))}, corrupt=StringType()),
         _STRICT,
     )
 
     def unwrap(parsed: Column) -> Column:
-        elements = F.get(parsed["bodies"], 0)
-        whole = parsed["corrupt"].isNull() & parsed["sealed"] & (F.size(parsed["bodies"]) == 1)
+        elements, seal = (F.get(parsed[_SEAL], index) for index in (0, 1))
+        whole = parsed["corrupt"].isNull() & F.get(seal, 0)[_SEAL].isNotNull()
         return F.when(whole & ~F.exists(elements, F.isnull), elements)
 
     # Passing the envelope to a lambda has it parsed once, however often its fields are used.
@@ -59,24 +80,68 @@ def _array_of_objects(body: Column, element_type: str) -> Column:
     return F.when(body == "[]", F.array()).otherwise(elements)
 
 
+def _records_with(body: Column, keys: Sequence[str]) -> Column:
+    return _array_of_objects(body, schema_of(**dict.fromkeys([*keys, _SEAL], StringType())))
+
+
+def _as_written(text: Column) -> Column:
+    """A value without the quoting of its numbers: itself, or those in an object or array."""
+    return (
+        F.when(text.startswith(_SEAL), F.substr(text, F.lit(len(_SEAL) + 1)))
+        .when(text.contains(_SEAL), F.regexp_replace(text, f'"{_SEAL}([^"]*)"', "$1"))
+        .otherwise(text)
+    )
+
+
+def _with_marked_strings(body: Column) -> Column:
+    """Read as text, "12" and 12 look alike, so every string and key gets a leading 's'."""
+    return F.regexp_replace(body, f'"({_STRING_REST})', '"s$1')
+
+
 def record_texts(body: Column, keys: Sequence[str] = LOADED_KEYS) -> Column:
-    """A body's records as structs that hold the text of each of ``keys``; null for a bad body."""
-    if not set(keys).isdisjoint(MEASURES):
-        # Quoting a bare number keeps its digits. In valid JSON a letter, a quote and a colon can
-        # only be the end of a key, so nothing inside a string is touched.
-        before_value = rf'"(?:{"|".join(keys)})"\s*+:\s*+'
-        body = F.regexp_replace(body, f"({before_value})({JSON_NUMBER})", '$1"$2"')
-    fields = ",".join(f"{key}:string" for key in keys)
-    return _array_of_objects(body, f"struct<{fields}>")
+    """A body's records as structs that hold the text of each of ``keys``; null for a bad body.
+
+    Numbers keep every digit. An object or array is given without the space between its parts.
+    """
+    return F.transform(
+        _records_with(body, keys),
+        lambda record: F.struct(*(_as_written(record[key]).alias(key) for key in keys)),
+    )
+
+
+def record_values(body: Column, wanted: Sequence[tuple[str, str]]) -> Column:
+    """A body's records with a field, named by its index, for each wanted key and kind of value.
+
+    A value of any other kind gives null, and a bad body no records.
+    """
+    if unknown := {kind for _, kind in wanted}.difference(VALUE_KINDS):
+        raise ValueError(f"{min(unknown)!r} is not one of {', '.join(VALUE_KINDS)}.")
+
+    def value(marked: Column, kind: str) -> Column:
+        string = F.when(marked.startswith("s"), F.substr(marked, F.lit(2)))
+        if kind == "string":
+            return string
+        if kind == "boolean":
+            return F.when(marked.isin("true", "false"), marked == "true")
+        return _typed(kind, F.coalesce(string, _as_written(marked)))
+
+    def values(record: Column) -> Column:
+        found = (value(record[f"s{key}"], kind) for key, kind in wanted)
+        return F.struct(*(each.alias(str(index)) for index, each in enumerate(found)))
+
+    keys = [f"s{key}" for key, _ in wanted]
+    return F.transform(_records_with(_with_marked_strings(body), keys), values)
 
 
 def typed_value(key: str, text: Column) -> Column:
     """The value of a loaded key in its column's type; null if the text does not fit that type."""
-    if key == "type":
-        return text
-    if key == "id":
+    return _typed(_KIND_OF_KEY[key], text) if key in _KIND_OF_KEY else text
+
+
+def _typed(kind: str, text: Column) -> Column:
+    if kind == "integer":
         return F.when(_spelled(text, WHOLE_NUMBER), text.try_cast("long"))
-    if key == "start_date":
+    if kind == "timestamp":
         return F.when(_spelled(text, INSTANT), text.try_cast("timestamp"))
     number = text.try_cast(NUMBER)
     # The decimal cast would expand an exponent such as 1e-99999999 digit by digit.
@@ -94,8 +159,6 @@ def record_shapes(body: Column) -> Column:
 
     Of a repeated key the last value counts. The result is null for a bad body.
     """
-    # Read as text, "12" and 12 look alike, so every string gets a leading marker first.
-    marked = F.regexp_replace(body, f'"({_STRING_REST})', '"s$1')
 
     def describe(entry: Column) -> Column:
         first = F.substring(entry["value"], 1, 1)
@@ -120,4 +183,5 @@ def record_shapes(body: Column) -> Column:
         repeats = F.size(F.array_distinct(keys)) < F.size(keys)
         return F.transform(F.when(repeats, last_of_each).otherwise(entries), describe)
 
-    return F.transform(_array_of_objects(marked, "map<string,string>"), shape)
+    records = _array_of_objects(_with_marked_strings(body), MapType(StringType(), StringType()))
+    return F.transform(records, shape)

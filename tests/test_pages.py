@@ -48,6 +48,11 @@ BODIES = {
     '[{"type": "a\\qb"}]': None,
     '[{"other": "a\nb"}]': None,
     "<html></html>": None,
+    '[{"id":1}]],"x":[1': None,
+    '[]],"sealed":true} <html>': None,
+    "[{}],[{}]]}": None,
+    "[{1.5: 2}]": None,
+    f'[{{"other": {"9" * 5000}, "more": [0.{"1" * 2000}]}}]': 1,
 }
 
 # For each key, JSON values and what they are typed as.
@@ -179,3 +184,10 @@ def test_the_profile_tells_values_from_texts_that_look_like_them(spark):
     ]
     expected = [("a", "string", 0.5), *((key, kind, 0.25) for key, kind in once)]
     assert_rows(profile.select("key_name", "value_kind", "record_share"), expected)
+
+
+def test_numbers_keep_their_digits_under_escaped_keys_and_inside_a_type(spark):
+    body = r'[{"d\u0069stance": 12345678901.123456789, "type": {"id":1.50,"a":["2.0",-0,1E2]}}]'
+    records = read_records(frame(spark, RAW_PAGES, [page(1, 1, body)]))
+    expected = (Decimal("12345678901.123456789"), '{"id":1.50,"a":["2.0",-0,1E2]}')
+    assert_rows(records.select("distance", "activity_type"), [expected])

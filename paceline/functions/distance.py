@@ -1,6 +1,8 @@
 """Distances are added and compared as exact decimal metres, and become kilometres last."""
 
+from decimal import Decimal
 from fractions import Fraction
+from math import floor
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,33 +21,35 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def with_headroom(number: Column) -> Column:
-    """A decimal(38,9) narrowed so that arithmetic on it keeps all nine places.
+def km_between(earlier: Column, later: Column) -> Column:
+    """``later - earlier`` metres in kilometres, subtracted exactly.
 
-    At precision 38 Spark makes room for a result by dropping fraction digits. Magnitudes from
-    1e21 up leave no room and give null.
+    At precision 38 Spark makes room for a result by dropping fraction digits, so the last three
+    digits are subtracted on their own.
     """
-    return number.try_cast("decimal(30,9)")
-
-
-def km_between(earlier: Column, later: Column) -> Column:
-    """``later - earlier`` metres in kilometres, subtracted exactly wherever there is headroom."""
-    return F.coalesce(km(with_headroom(later) - with_headroom(earlier)), km(later) - km(earlier))
+    coarse = F.floor(later, 6) - F.floor(earlier, 6)
+    micrometre = F.lit(Decimal("0.000001"))
+    return km(coarse) + km(F.pmod(later, micrometre) - F.pmod(earlier, micrometre))
 
 
-def rounded_km(metres: Column, factor: Fraction, half_even: bool) -> Column:
-    """``metres * factor`` in kilometres as a decimal, rounded once, to two places.
+def rounded_km(
+    metres: Column, factor: Fraction, half_even: bool, less: Decimal = Decimal(0)
+) -> Column:
+    """``(metres - less) * factor`` in kilometres as a decimal, rounded once, to two places.
 
-    Ties go to the even digit or away from zero. A plain division would round at its own scale
-    first and could turn a near-tie into a tie, so the whole even hundredths are split off and
-    only the small remainder is divided, at a scale that cannot.
+    Ties go to the even digit or away from zero. Whole metres and their fractions are multiplied
+    apart, so neither runs out of digits. A plain division could turn a near-tie into a tie, so the
+    whole even hundredths are split off and only the small remainder is divided.
     """
-    dividend = metres * factor.numerator
     hundredth = factor.denominator * METRES_PER_KM // 100
-    remainder = dividend % (2 * hundredth)
-    whole = ((dividend - remainder) / hundredth).cast("decimal(30,0)")
-    rest = (F.bround if half_even else F.round)(remainder.cast("decimal(30,20)") / hundredth)
-    return ((whole + rest) / 100).cast("decimal(32,2)")
+    whole = (F.floor(metres) - floor(less)) * factor.numerator
+    fraction = (F.pmod(metres, 1).cast("decimal(10,9)") - (less - floor(less))) * factor.numerator
+    remainder = F.pmod(whole, 2 * hundredth).cast("decimal(10,0)")
+    even = ((whole - remainder) / hundredth).cast("decimal(32,0)")
+    rest = (remainder + fraction).cast("decimal(30,20)") / hundredth
+    half = Decimal("0.5")
+    away = F.when(metres < less, F.ceil(rest - half)).otherwise(F.floor(rest + half))
+    return (even + (F.bround(rest) if half_even else away)) * Decimal("0.01")
 
 
 def without_trailing_zeros(number: Column) -> Column:

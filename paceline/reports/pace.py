@@ -13,13 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.distance import (
-    METRES_PER_KM,
-    km,
-    rounded_km,
-    with_headroom,
-    without_trailing_zeros,
-)
+from paceline.functions.distance import METRES_PER_KM, km, rounded_km, without_trailing_zeros
 from paceline.reports.calendar import PER_ATHLETE, Calendar
 from paceline.reports.distance import year_to_date_metres
 
@@ -46,10 +40,10 @@ class Figure(NamedTuple):
         """The figure in kilometres, as a decimal of two places."""
         if self.factor is None:
             return F.lit(None).cast("decimal")
-        base = with_headroom(F.col("metres"))
-        if self.goal_km is not None:
-            base = F.lit(Decimal(str(self.goal_km)) * METRES_PER_KM) - base
-        return rounded_km(base, self.factor, half_even)
+        if self.goal_km is None:
+            return rounded_km(F.col("metres"), self.factor, half_even)
+        goal = Decimal(str(self.goal_km)) * METRES_PER_KM
+        return 0 - rounded_km(F.col("metres"), self.factor, half_even, less=goal)
 
 
 def pace_figures(calendar: Calendar, goal_km: float = GOAL_KM) -> dict[str, Figure]:

@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from paceline.functions.distance import rounded_km, with_headroom
+from paceline.functions.distance import rounded_km
 from paceline.reports import pace
 from paceline.reports.calendar import Calendar
 from paceline.schemas import ACTIVITIES
@@ -95,13 +95,13 @@ def test_the_dashboard_has_no_need_once_no_days_are_left(spark, today, left):
 @pytest.mark.parametrize("factor", [Fraction(1), Fraction(365, 182), Fraction(7, 183 * 6)])
 def test_rounding_is_exact_on_and_beside_ties(spark, factor):
     picks = random.Random(1)
-    ties = [Fraction(2 * picks.randint(-(10**size), 10**size) + 1, 200) for size in range(1, 17)]
+    ties = [Fraction(2 * picks.randint(-(10**size), 10**size) + 1, 200) for size in range(1, 26)]
     metres = [
         Decimal(f"{round(tie * 1000 / factor * 10**9) + nudge}e-9")
         for tie in ties
         for nudge in (-1, 0, 1)
     ]
-    exact = with_headroom(F.col("metres"))
+    exact = F.col("metres")
     results = frame(spark, "metres decimal(38,9)", [(value,) for value in metres]).select(
         "metres", rounded_km(exact, factor, True), rounded_km(exact, factor, False)
     )

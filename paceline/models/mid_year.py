@@ -25,8 +25,9 @@ SECOND_HALF_DAYS = 184
 # Each of these is the second half's distance if the athlete keeps up the rate of so many days.
 RATE_SPANS = {"at_recent_rate": 42, "at_year_rate": 365, "at_two_year_rate": 730}
 
-# A rate counts no run as longer than this, so that one tracking fault cannot dominate it.
-LONGEST_CREDIBLE_KM = 100.0
+# Runs are averaged on a scale that is linear up to about this distance and logarithmic beyond, so
+# every run counts but one tracking fault cannot dominate a rate.
+LINEAR_RANGE_KM = 20.0
 
 # An athlete is taken to have joined this many days before their first run.
 LEAD_IN_DAYS = 7
@@ -35,6 +36,12 @@ REWEIGHTING_PASSES = 4
 SMALL_ERROR_KM = 10.0
 
 
+def _robust_km(counts: Column) -> Column:
+    """The number of measured runs times their robust mean distance."""
+    scaled = F.when(counts, F.signum("distance") * F.asinh(km(F.abs("distance")) / LINEAR_RANGE_KM))
+    return F.coalesce(F.count(scaled) * F.sinh(F.avg(scaled)) * LINEAR_RANGE_KM, F.lit(0.0))
+
+
 def mid_year_cases(activities: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per athlete and year with a run before July. ``actual_km`` needs a finished year.
 
@@ -43,7 +50,6 @@ def mid_year_cases(activities: DataFrame, calendar: Calendar) -> DataFrame:
     mid_year = F.make_date("year", F.lit(7), F.lit(1))
     days_before = F.datediff(mid_year, "day")
     first_half = days_before > 0
-    credible_km = F.least(F.greatest(km("distance"), F.lit(0.0)), F.lit(LONGEST_CREDIBLE_KM))
     recent = days_before.between(1, RATE_SPANS["at_recent_rate"])
     years = (
         dated(activities, calendar.since(None))
@@ -54,9 +60,9 @@ def mid_year_cases(activities: DataFrame, calendar: Calendar) -> DataFrame:
             F.min("day").alias("first_run"),
             km(sum_or_zero(F.when(first_half, F.col("distance")))).alias("first_half_km"),
             km(sum_or_zero("distance")).alias("year_km"),
-            sum_or_zero(F.when(recent, credible_km)).alias("recent"),
-            sum_or_zero(F.when(first_half, credible_km)).alias("early"),
-            sum_or_zero(F.when(~first_half, credible_km)).alias("late"),
+            _robust_km(recent).alias("recent"),
+            _robust_km(first_half).alias("early"),
+            _robust_km(~first_half).alias("late"),
         )
     )
     by_year = Window.partitionBy("athlete_id").orderBy("year")
@@ -147,8 +153,8 @@ def goal_probability(
     """
     training, cases = _split_cases(activities, calendar, last_training_year)
     to_go = F.greatest(goal_km - F.col("first_half_km"), F.lit(1.0))
-    # From 0 to 1, and one half for a rate that would just reach the goal.
-    margins = [F.col(name) / (F.col(name) + to_go) for name in RATE_SPANS]
+    # Between -1 and 1, and one half for a rate that would just reach the goal.
+    margins = [F.col(name) / (F.abs(name) + to_go) for name in RATE_SPANS]
     reached = F.col("actual_km") >= goal_km
 
     examples = training.select(

@@ -25,7 +25,7 @@ ACTIVITY_CLASSES = (RUN, "Ride", "Walk", "Hike", "Swim")
 # Metres per second, for a table without a single measured run.
 TYPICAL_RUNNING_SPEED = 3.0
 
-# Runs more than this many times faster or slower than the typical one are not learned from.
+# A run this many times faster or slower than the typical one weighs half, and odder ones far less.
 OUTLIER_SPEED_RATIO = 1.7
 
 # An athlete's own averages count as if they came with this many runs of the average athlete.
@@ -93,15 +93,23 @@ def estimate_distances(activities: DataFrame, held_out_from: date) -> DataFrame:
         .select("athlete_id", speed.alias("speed"), duration.alias("duration"))
     )
     typical = training.select(F.avg("speed")).scalar()
+    weight = 1 / (1 + F.pow((F.col("speed") - typical) / log(OUTLIER_SPEED_RATIO), 8))
+
+    def mean(value: str) -> Column:
+        return F.sum(F.col("weight") * F.expr(value)) / F.sum("weight")
+
+    def spread(x: str, y: str) -> Column:
+        return (mean(f"{x} * {y}") - mean(x) * mean(y)) * F.sum("weight")
+
     athletes = hold(
-        training.where(F.abs(F.col("speed") - typical) < log(OUTLIER_SPEED_RATIO))
+        training.withColumn("weight", weight)
         .groupBy("athlete_id")
         .agg(
-            F.count("*").alias("runs"),
-            F.avg("speed").alias("usual_speed"),
-            F.avg("duration").alias("usual_duration"),
-            F.regr_sxy("speed", "duration").alias("covariation"),
-            F.regr_sxx("speed", "duration").alias("variation"),
+            F.sum("weight").alias("runs"),
+            mean("speed").alias("usual_speed"),
+            mean("duration").alias("usual_duration"),
+            spread("speed", "duration").alias("covariation"),
+            spread("duration", "duration").alias("variation"),
         )
     )
     everyone = athletes.agg(

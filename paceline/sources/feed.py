@@ -45,7 +45,7 @@ class Transport(Protocol):
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """The live API. ``tokens`` holds an ``access_token`` per ``athlete_id``.
+    """The live API. ``tokens`` holds one ``access_token`` per ``athlete_id``.
 
     ``connections`` is the most calls in flight at once.
     """
@@ -55,7 +55,10 @@ class HttpTransport:
     connections: int = 64
 
     def attach(self, requests: DataFrame) -> DataFrame:
-        tokens = self.tokens.groupBy("athlete_id").agg(F.max("access_token").alias("attachment"))
+        tokens = self.tokens.selectExpr("athlete_id", "access_token AS attachment")
+        tokens = tokens.dropna().distinct()
+        if doubled := tokens.groupBy("athlete_id").count().where("count > 1").first():
+            raise ValueError(f"Athlete {doubled.athlete_id} has more than one access token.")
         return lookup(requests, tokens, "athlete_id").repartition(self.connections, "sync_id")
 
 

@@ -1,5 +1,6 @@
 """The API's paging rules, as followed for one request inside an executor's task."""
 
+import email.utils
 import http.client
 import json
 import time
@@ -58,7 +59,7 @@ def count_records(response: Response) -> int | None:
     if response.http_status != HTTP_OK or response.body is None:
         return None
     try:
-        records = json.loads(response.body, parse_constant=_refuse_constant)
+        records = json.loads(response.body, parse_int=str, parse_constant=_refuse_constant)
     except (ValueError, RecursionError):
         return None
     valid = isinstance(records, list) and all(isinstance(record, dict) for record in records)
@@ -100,6 +101,14 @@ def recorded_answer(call: PageCall, recordings: list[dict] | None) -> Response:
     return Response()
 
 
+def _asked_pause(retry_after: str, otherwise: float) -> float:
+    """The seconds that a Retry-After header asks for, as a number or as a date."""
+    if retry_after.strip().isdecimal():
+        return int(retry_after)
+    until = email.utils.parsedate_tz(retry_after)
+    return max(0, email.utils.mktime_tz(until) - time.time()) if until else otherwise
+
+
 @dataclass(frozen=True)
 class HttpCaller:
     """Calls the live API with a bearer token.
@@ -112,7 +121,6 @@ class HttpCaller:
     attempts: int = 4
     timeout_seconds: float = 30
     first_pause_seconds: float = 1
-    longest_pause_seconds: float = 60
     open_url: Callable = urllib.request.urlopen
     sleep: Callable[[float], None] = time.sleep
 
@@ -125,9 +133,7 @@ class HttpCaller:
         for retry in range(self.attempts - 1):
             if status not in (None, HTTP_THROTTLED) and status not in HTTP_SERVER_ERRORS:
                 break
-            backoff = self.first_pause_seconds * 2**retry
-            pause = int(retry_after) if retry_after.isdecimal() else backoff
-            self.sleep(min(pause, self.longest_pause_seconds))
+            self.sleep(_asked_pause(retry_after, otherwise=self.first_pause_seconds * 2**retry))
             status, body, retry_after = self._get(request)
         return Response(status, body, _micros_now())
 

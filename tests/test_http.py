@@ -62,10 +62,17 @@ def test_only_passing_trouble_is_tried_again(statuses, answer, pauses):
     assert network.pauses == pauses
 
 
-def test_the_pause_that_the_server_asks_for_is_kept():
-    network = Network(429, 200, headers={"Retry-After": "17"})
+@pytest.mark.parametrize("asked, pause", [("900", 900), ("Tue, 01 Jul 2025 12:00:00 GMT", 0)])
+def test_the_pause_that_the_server_asks_for_is_kept(asked, pause):
+    network = Network(429, 200, headers={"Retry-After": asked})
     network.caller(CALL, "made-up")
-    assert network.pauses == [17]
+    assert network.pauses == [pause]
+
+
+def test_two_tokens_for_one_athlete_are_refused(spark):
+    tokens = frame(spark, ACCESS_TOKENS, [(1, "made-up-1"), (1, "made-up-2")])
+    with pytest.raises(ValueError, match="more than one"):
+        HttpTransport(HttpCaller(URL), tokens).attach(requests_for(tokens, NOON))
 
 
 def test_athletes_are_synced_with_their_own_tokens_and_not_fetched_twice(spark, warehouse):

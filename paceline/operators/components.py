@@ -9,21 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.operators.joins import lookup
-from paceline.sources.scratch import Scratch
+from paceline.sources.scratch import Scratch, hold
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Every ``node`` linked to another one, with its ``component``: the least node it reaches."""
-    scratch = Scratch(edges.sparkSession)
-    links = scratch.hold(
-        edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-        .where("high > low")
-        .distinct()
-    )
-    while not _only_stars(links):
-        links = scratch.hold(_small_star(scratch.hold(_large_star(links))))
-    centres = links.selectExpr("low AS node", "low AS component").distinct()
-    return links.selectExpr("high AS node", "low AS component").unionByName(centres)
+    with Scratch(edges.sparkSession) as scratch:
+        links = scratch.hold(
+            edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
+            .where("high > low")
+            .distinct()
+        )
+        while not _only_stars(links):
+            links = scratch.hold(_small_star(scratch.hold(_large_star(links))))
+        members = links.selectExpr("explode(array(high, low)) AS node", "low AS component")
+        return hold(members.distinct())
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

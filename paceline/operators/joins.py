@@ -10,7 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from paceline.operators.sizes import broadcast_limit, input_bytes, is_broadcast
+from paceline.operators.sizes import has_small_input, is_small
 from paceline.operators.skew import hot_keys, split_off
 
 
@@ -24,8 +24,7 @@ class KeyedRows:
     @cached_property
     def _hot(self) -> DataFrame | None:
         # What is small enough to be sent to every task cannot overload one of them.
-        is_small = input_bytes(self.rows) <= broadcast_limit(self.rows.sparkSession)
-        return None if is_small else hot_keys(self.rows, self.keys)
+        return None if has_small_input(self.rows) else hot_keys(self.rows, self.keys)
 
     def lookup(self, table: DataFrame, how: str = "left") -> DataFrame:
         """Join the rows to a table with at most one row per key.
@@ -33,7 +32,7 @@ class KeyedRows:
         A small table is broadcast, and skew is then harmless. Otherwise the rows of hot keys stay
         where they are and only their few table rows are broadcast, while the rest are shuffled.
         """
-        if is_broadcast(table) or self._hot is None:
+        if is_small(table) or self._hot is None:
             return self.rows.join(table, self.keys, how)
         hot_rows, other_rows = split_off(self.rows, self._hot)
         hot_table, _ = split_off(table, self._hot)

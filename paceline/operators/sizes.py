@@ -1,20 +1,37 @@
-"""Spark's own size estimates, which cost no pass over the data."""
+"""The sizes that ``EXPLAIN COST`` reports, which cost no pass over the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
 
+from pyspark.sql import DataFrame
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session broadcasts of its own accord; negative if it never does."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+_SIZE = re.compile(r"(?i)(-?[\d.]+(?:e\+\d+)?) ?([kmgtpe]?)")
+_STEP = re.compile(r"^[ :+-]*(\w+).*Statistics\(sizeInBytes=([^,)]+)", re.MULTILINE)
 
 
-def is_broadcast(table: DataFrame) -> bool:
-    """Whether Spark finds a table small enough to broadcast in a join."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= broadcast_limit(table.sparkSession)
+def _bytes(text: str) -> float:
+    number, prefix = _SIZE.match(text).groups()
+    return float(number) * 1024 ** " kmgtpe".index(prefix.lower() or " ")
 
 
-def input_bytes(rows: DataFrame) -> int:
+def _steps(rows: DataFrame) -> list[tuple[str, float]]:
+    """Each step of the optimised plan with the size of its result, the last step first."""
+    (plan,) = rows.sparkSession.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).collect()[0]
+    return [(step, _bytes(size)) for step, size in _STEP.findall(plan)]
+
+
+def _small_bytes(rows: DataFrame) -> float:
+    return _bytes(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows are within the size that the session sends to every task."""
+    return _steps(rows)[0][1] <= _small_bytes(rows)
+
+
+def input_bytes(rows: DataFrame) -> float:
     """The stored size of everything that the rows are computed from."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(index).computeStats().sizeInBytes() for index in range(inputs.size()))
+    return sum(size for step, size in _steps(rows) if re.search("Relation|Range|RDD", step))
+
+
+def has_small_input(rows: DataFrame) -> bool:
+    return input_bytes(rows) <= _small_bytes(rows)

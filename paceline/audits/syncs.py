@@ -12,7 +12,7 @@ from paceline.ingest.feeds import (
     feed_records,
 )
 from paceline.ingest.pages import read_records
-from paceline.ingest.windows import LOOKBACK_DAYS, open_windows, resolve_windows
+from paceline.ingest.windows import LOOKBACK_DAYS, in_slices, open_windows, resolve_windows
 from paceline.operators.day_blocks import greatest_covering
 from paceline.operators.joins import lookup
 from paceline.sources.scratch import hold
@@ -47,18 +47,25 @@ def coverage_gaps(requests: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def retry_requests(requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """The date ranges to ask for again, because the last run that asked for them failed.
+def retry_requests(log: DataFrame) -> DataFrame:
+    """The date ranges to ask for again, because the last run that asked for them is not 'ok'.
 
-    Which run was the last can only change on a day where some window starts or ends, so only
-    those days are looked up. ``start_date`` and the exclusive ``end_date`` are a sync's arguments.
+    ``log`` is a sync's run log. ``start_date`` and the exclusive ``end_date`` are a sync's
+    arguments. A range that overflowed the page limit comes in slices half as long as the window
+    that did, so each retry gets closer. Which run was the last can only change on a day where some
+    window starts or ends, so only those days are looked up.
     """
-    complete = complete_runs(pages).withColumn("complete", F.lit(True))
-    run = F.struct("requested_at", "sync_id", F.isnull("complete").alias("failed"))
+    half_window = F.ceil(F.datediff("end_day", "first_day") / 2).cast("int")
+    run = F.struct(
+        "requested_at",
+        "sync_id",
+        (F.col("outcome") != "ok").alias("failed"),
+        F.when(F.col("outcome") == "overflow", half_window).alias("slice_days"),
+    )
     runs = hold(
-        open_windows(requests)
-        .join(complete, "sync_id", "left")
-        .select("athlete_id", "first_day", "end_day", run.alias("run"))
+        log.withColumn("run", run)
+        .where("first_day < end_day")
+        .select("athlete_id", "first_day", "end_day", "run")
     )
     edges = runs.selectExpr("athlete_id", "explode(array(first_day, end_day)) AS day").distinct()
     by_day = Window.partitionBy("athlete_id").orderBy("day")
@@ -70,11 +77,13 @@ def retry_requests(requests: DataFrame, pages: DataFrame) -> DataFrame:
         .where(failed)
         .groupBy("athlete_id", "range")
         .agg(
-            F.min("day").cast("string").alias("start_date"),
-            F.max("until").cast("string").alias("end_date"),
+            F.min("day").alias("first_day"),
+            F.max("until").alias("end_day"),
+            F.min("run.slice_days").alias("slice_days"),
             F.max("run.requested_at").alias("last_failed_at"),
         )
-        .drop("range")
+        .transform(in_slices, F.coalesce("slice_days", F.datediff("end_day", "first_day")))
+        .select("athlete_id", "start_date", "end_date", "last_failed_at")
     )
 
 

@@ -1,20 +1,23 @@
 """Stored rows that the reports silently drop, double or distort."""
 
 from datetime import date, timedelta
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import MICROS_PER_SECOND, Period
 from paceline.functions.distance import km, km_between
 from paceline.operators.joins import lookup
-from paceline.operators.ordered import OrderedGroups, exact_median
+from paceline.operators.ordered import OrderedGroups, middle_values
 from paceline.reports.calendar import RUN
-from paceline.schemas import ACTIVITY_COLUMNS
 from paceline.sources.scratch import hold
 
 IMPLAUSIBLE_SPEED_RATIO = 1.5
 
+# Far more than the relative error of a speed in floating point.
+_NEAR_TIE = 1e-12
+
 # Longer than the whole calendar, yet short enough to be counted in microseconds.
 _ENDLESS_SECONDS = 10**12
 
@@ -42,12 +45,12 @@ def distinct_rows(activities: DataFrame) -> DataFrame:
     once, which the id column alone shows, so only the remaining rows are compared in full.
     """
     repeated_ids = hold(activities.groupBy("id").count().where("count > 1"))
-    rows = lookup(activities.select(*ACTIVITY_COLUMNS), repeated_ids, "id")
+    rows = lookup(activities, repeated_ids, "id")
     is_alone = F.col("id").isNotNull() & F.col("count").isNull()
-    alone = rows.where(is_alone).selectExpr(*ACTIVITY_COLUMNS, "1L AS copies")
+    alone = rows.where(is_alone).selectExpr(*activities.columns, "1L AS copies")
 
     copies = F.count("*").alias("copies")
-    others = hold(rows.where(~is_alone).groupBy(*ACTIVITY_COLUMNS).agg(copies))
+    others = hold(rows.where(~is_alone).groupBy(*activities.columns).agg(copies))
     conflicts = others.groupBy("id").agg((F.count("*") > 1).alias("id_conflict"))
     flagged = alone.unionByName(lookup(others, conflicts, "id"), allowMissingColumns=True)
     return flagged.fillna({"id_conflict": False})
@@ -96,13 +99,28 @@ def implausible_runs(activities: DataFrame, ratio: float = IMPLAUSIBLE_SPEED_RAT
     """Runs more than ``ratio`` times as fast as their athlete's median, in metres per second.
 
     These are mostly rides labelled as runs and tracking faults, and they inflate goal progress.
+    Floating point decides every run but those next to the limit, which are compared as fractions.
     """
+
+    @F.udf("boolean")
+    def is_above(*runs: Row) -> bool:
+        speed, low, high = (Fraction(run.distance) / Fraction(run.moving_time) for run in runs)
+        return speed > Fraction(str(ratio)) * (low + high) / 2
+
+    speed = F.col("distance").cast("double") / F.col("moving_time").cast("double")
     runs = activities.where(
         (F.col("activity_type") == RUN) & (F.col("distance") > 0) & (F.col("moving_time") > 0)
-    ).withColumn("speed", F.col("distance").cast("double") / F.col("moving_time").cast("double"))
-    medians = exact_median(runs, ["athlete_id"], "speed", "median_speed")
+    ).withColumn("run", F.struct(speed.alias("speed"), "distance", "moving_time"))
+    excess = F.col("run.speed") / F.col("median_speed") / ratio - 1
+    fast = hold(
+        lookup(runs, middle_values(runs, ["athlete_id"], "run"), "athlete_id", "inner")
+        .select("athlete_id", "id", "start_date", "run", "low", "high")
+        .withColumn("median_speed", (F.col("low.speed") + F.col("high.speed")) / 2)
+        .where(excess >= -_NEAR_TIE)
+    )
+    near = fast.where(excess <= _NEAR_TIE).where(is_above("run", "low", "high"))
     return (
-        lookup(runs, medians, "athlete_id", "inner")
-        .where(F.col("speed") > ratio * F.col("median_speed"))
-        .select("athlete_id", "id", "start_date", "distance", "speed", "median_speed")
+        fast.where(excess > _NEAR_TIE)
+        .union(near)
+        .select("athlete_id", "id", "start_date", "run.distance", "run.speed", "median_speed")
     )

@@ -5,13 +5,27 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paceline.audits.syncs import retry_requests
 from paceline.functions.dates import Period
+from paceline.functions.payload import VALUE_KINDS
 from paceline.ingest.changes import changed_since
-from paceline.ingest.windows import LOOKBACK_DAYS, checked_date, requests_for, sliced
-from paceline.jobs import backfill, dashboard, rebuild, recovery, staging, sync, weekly, yearly
+from paceline.ingest.windows import LOOKBACK_DAYS, as_requests, checked_date, requests_for, sliced
+from paceline.jobs import (
+    backfill,
+    dashboard,
+    rebuild,
+    recovery,
+    repair,
+    staging,
+    sync,
+    weekly,
+    widen,
+    yearly,
+)
 from paceline.jobs.table import TABLE, create_table
 from paceline.plans.catalog import all_queries
 from paceline.reports import distance, pace
@@ -44,6 +58,10 @@ def _instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
 
 
+def _new_column(text: str) -> widen.NewColumn:
+    return widen.NewColumn(*text.split(":"))
+
+
 def _now(options: Options) -> datetime:
     return options.now or datetime.now(timezone.utc)
 
@@ -68,7 +86,8 @@ def _tally(log: DataFrame, column: str = "outcome") -> DataFrame:
 
 def init(warehouse: Warehouse, options: Options) -> None:
     """Create the activities table, empty or from existing Parquet files."""
-    create_table(warehouse, options.from_parquet)
+    rows = _read(warehouse, "activities", options.from_parquet) if options.from_parquet else None
+    create_table(warehouse, rows)
 
 
 def load(warehouse: Warehouse, options: Options) -> None:
@@ -103,6 +122,20 @@ def sync_live(warehouse: Warehouse, options: Options) -> DataFrame:
     return _tally(sync.sync_from_api(warehouse, requests, transport))
 
 
+def sync_repair(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Sync landed pages, then fetch the dates of failed runs from the source's change log."""
+    pages = _read(warehouse, "raw_pages", options.pages)
+    requests = _read(warehouse, "sync_requests", options.requests)
+    log = _read(warehouse, "upstream_changes", options.changes)
+    return _tally(repair.sync_and_repair(warehouse, pages, requests, log), "action")
+
+
+def retry_plan(warehouse: Warehouse, options: Options) -> DataFrame:
+    """List the sync requests that would fetch what the logged failures left unloaded."""
+    ranges = retry_requests(repair.log_after_repairs(warehouse.snapshot()))
+    return as_requests(ranges, _now(options))
+
+
 def sync_range(warehouse: Warehouse, options: Options) -> None:
     """Backfill a range of dates for all athletes from the source's change log."""
     log = _read(warehouse, "upstream_changes", options.changes)
@@ -135,9 +168,17 @@ def merge_newest(warehouse: Warehouse, options: Options) -> DataFrame:
     return _tally(recovery.merge_newest_batches(warehouse, _staged(warehouse, options)), "action")
 
 
-def expire(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Drop the expired batches of a staging dataset."""
-    return _tally(staging.apply_retention(warehouse, _now(options), options.dataset), "is_live")
+def expire(warehouse: Warehouse, options: Options) -> DataFrame | None:
+    """Drop the expired batches of every staging dataset, without waiting for the next sync."""
+    names = [options.dataset] if options.dataset else staging.STAGING_DATASETS
+    batches = staging.apply_retention(warehouse, _now(options), names).values()
+    states = [listed.select("is_live") for listed in batches]
+    return _tally(reduce(DataFrame.union, states), "is_live") if states else None
+
+
+def add_columns(warehouse: Warehouse, options: Options) -> None:
+    """Add columns to the table, filled from the last landed record of each activity."""
+    widen.add_columns(warehouse, _read(warehouse, "raw_pages", options.pages), options.columns)
 
 
 def merge_weekly(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -162,13 +203,15 @@ def deduplicate(warehouse: Warehouse, _: Options) -> DataFrame:
 def refresh_dashboard(warehouse: Warehouse, options: Options) -> None:
     """Publish the dashboard's panels in a folder."""
     panels, calendar = Warehouse(warehouse.spark, options.panels), Calendar.dashboard(options.today)
-    dashboard.refresh_dashboard(warehouse.read(TABLE), calendar, panels, options.goal_km)
+    table = warehouse.read(TABLE, calendar.history)
+    dashboard.refresh_dashboard(table, calendar, panels, options.goal_km)
 
 
 def report(warehouse: Warehouse, options: Options) -> DataFrame:
     """Report on the table as of a date, by the dashboard's calendar rules or the ad hoc ones."""
-    table, ad_hoc = warehouse.read(TABLE), options.ad_hoc
+    ad_hoc, needs_history = options.ad_hoc, options.report in ("daily", "cumulative")
     calendar = (Calendar.ad_hoc if ad_hoc else Calendar.dashboard)(options.today)
+    table = warehouse.read(TABLE, calendar.history if needs_history else calendar.this_year)
     if options.report in DISTANCE_REPORTS:
         return DISTANCE_REPORTS[options.report](table, calendar)
     for_dashboard, for_ad_hoc = PACE_REPORTS[options.report]
@@ -187,8 +230,8 @@ def compact(warehouse: Warehouse, options: Options) -> None:
 
 
 def superseded(warehouse: Warehouse, _: Options) -> None:
-    """Print the files that the newest state no longer needs. Nothing is removed."""
-    for path in warehouse.superseded_files():
+    """Print the folders that the newest state no longer needs. Nothing is removed."""
+    for path in warehouse.superseded_folders():
         print(path)
 
 
@@ -252,8 +295,9 @@ ARGUMENTS = {
     "panels": {"help": "folder for the panels"},
     "dataset_name": {"help": "name of the dataset"},
     "report": {"choices": [*DISTANCE_REPORTS, *PACE_REPORTS], "help": "which report"},
+    "columns": {"type": _new_column, "nargs": "+", "help": f"name:key:{'|'.join(VALUE_KINDS)}"},
     "statement": {"help": "the SQL text"},
-    "--from-parquet": {"help": "existing activities, which are neither copied nor changed"},
+    "--from-parquet": {"help": "existing activities, which are copied in"},
     "--requests": {"help": "path of the sync requests"},
     "--staged": {"help": "path of staged activities (default: those staged in the warehouse)"},
     "--start-date": {"help": f"first date (default: {LOOKBACK_DAYS} days ago)"},
@@ -265,7 +309,7 @@ ARGUMENTS = {
     "--lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "days that a run re-reads"},
     "--slice-days": {"type": int, "help": "fetch long ranges in slices of so many days"},
     "--connections": {"type": int, "default": 64, "help": "most calls in flight at once"},
-    "--dataset": {"default": staging.STAGING, "help": "name of the staging dataset"},
+    "--dataset": {"choices": staging.STAGING_DATASETS, "help": "only this staging dataset"},
     "--every": {"help": "keep running, with a batch every interval such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
     "--format": {"choices": ["parquet", "json"], "default": "parquet", "help": "of landing files"},
@@ -281,6 +325,8 @@ JOBS: dict[Callable[[Warehouse, Options], DataFrame | None], tuple[str, ...]] =
     sync_landed: ("pages", *_DATES),
     sync_dry_run: ("pages", "requests"),
     sync_live: ("url", "tokens", *_DATES, "--now", "--slice-days", "--connections"),
+    sync_repair: ("pages", "requests", "changes"),
+    retry_plan: ("--now",),
     sync_range: ("changes", "start", "end"),
     sync_lookback: ("changes", "run_times", "--lookback-days"),
     stage: ("pages",),
@@ -288,6 +334,7 @@ JOBS: dict[Callable[[Warehouse, Options], DataFrame | None], tuple[str, ...]] =
     recover: ("--staged", "--now"),
     merge_newest: ("--staged",),
     expire: ("--dataset", "--now"),
+    add_columns: ("pages", "columns"),
     merge_weekly: ("changes", "since", "--today"),
     merge_yearly: ("changes", "since"),
     deduplicate: (),
@@ -305,6 +352,9 @@ JOBS: dict[Callable[[Warehouse, Options], DataFrame | None], tuple[str, ...]] =
     stream_timeouts: ("requests", "pages", *_STREAM),
 }
 
+# The jobs that tally outcomes, and those that are no failure. Any other makes the command fail.
+_SUCCESSES = {sync_landed: ["ok"], sync_live: ["ok"], recover: ["merged", "expired"]}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="paceline", description="Sync and report on activities.")
@@ -327,26 +377,28 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, options: Options) -> None:
-    """Run a parsed command, and write its result or show the first rows of it."""
+def run(spark: SparkSession, options: Options) -> int:
+    """Run a parsed command, write its result or show the first rows, and give the exit status."""
     if options.command == "query":
         result = all_queries()[options.name](spark, options.data_dir)
     else:
         result = options.job(Warehouse(spark, options.warehouse), options)
     if result is None:
-        return
+        return 0
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
+    successes = _SUCCESSES.get(getattr(options, "job", None))
+    return int(bool(successes) and not result.where(~result["outcome"].isin(successes)).isEmpty())
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     if options.command == "list":
         for name, query in all_queries().items():
             print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
-        return
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("paceline").setLevel(logging.INFO)
-    run(build_session(), options)
+    return run(build_session(), options)

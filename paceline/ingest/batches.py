@@ -14,6 +14,11 @@ BATCH_KEY = ("athlete_id", "created_at")
 BATCH_LIFETIME = timedelta(hours=72)
 
 
+def batch_key(staged: DataFrame) -> list[str]:
+    """The columns that identify a batch. Where staging names the runs, each is its own batch."""
+    return [*BATCH_KEY, "sync_id"] if "sync_id" in staged.columns else [*BATCH_KEY]
+
+
 def expires_at() -> Column:
     """When a batch expires. Adding an interval would follow the session zone's clock changes."""
     lifetime = BATCH_LIFETIME // timedelta(microseconds=1)
@@ -32,7 +37,7 @@ def labelled(rows: DataFrame) -> DataFrame:
 
 def batch_lifetimes(staged: DataFrame, now: datetime) -> DataFrame:
     """One row per batch: its expiry, whether it is live, and its size."""
-    return staged.groupBy(*BATCH_KEY).agg(
+    return staged.groupBy(*batch_key(staged)).agg(
         expires_at().alias("expires_at"),
         is_live(now).alias("is_live"),
         F.count("*").alias("row_count"),
@@ -41,8 +46,9 @@ def batch_lifetimes(staged: DataFrame, now: datetime) -> DataFrame:
 
 def newest_batches(staged: DataFrame) -> DataFrame:
     """The rows of each athlete's most recent batch."""
-    newest = staged.groupBy("athlete_id").agg(F.max("created_at").alias("created_at"))
-    return lookup(staged, newest, BATCH_KEY, "left_semi")
+    athlete, *turn = batch_key(staged)
+    newest = staged.groupBy(athlete).agg(F.max(F.struct(*turn)).alias("turn"))
+    return lookup(staged, newest.select(athlete, "turn.*"), batch_key(staged), "left_semi")
 
 
 def preview_merges(staged: DataFrame, activities: DataFrame) -> DataFrame:

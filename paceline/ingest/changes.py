@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import Period, utc_date
@@ -20,22 +20,38 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return latest(changes, ["id"], CHANGE_ORDER)
 
 
-def _histories_within(changes: DataFrame, period: Period) -> DataFrame:
-    """The changes of every id that was ever served with a start in the period.
+def _histories(changes: DataFrame, is_asked: Column) -> DataFrame:
+    """The changes of every id that was ever served in a version that is asked for.
 
     Only such a version has its ``activity``. Any other matters just because it supersedes one, so
     its values stay out of the shuffle.
     """
-    is_served = ~F.col("is_deleted") & period.holds()
+    is_served = ~F.col("is_deleted") & is_asked
     ids = hold(changes.where(is_served).select("id").distinct())
     activity = F.when(is_served, F.struct(*ACTIVITY_COLUMNS)).alias("activity")
     return lookup(changes.select("id", *CHANGE_ORDER, activity), ids, "id", "inner")
 
 
+def _still_served(histories: DataFrame) -> DataFrame:
+    return last_changes(histories).where(F.col("activity").isNotNull()).select("activity.*")
+
+
 def starting_within(changes: DataFrame, period: Period) -> DataFrame:
     """The activities that the source now holds with a start in the period."""
-    last = last_changes(_histories_within(changes, period))
-    return last.where(F.col("activity").isNotNull()).select("activity.*")
+    return _still_served(_histories(changes, period.holds()))
+
+
+def starting_in_ranges(changes: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The activities that the source now holds with a UTC start date in a range of their athlete.
+
+    The ranges ``[start_date, end_date)`` of an athlete must not overlap, so the calendar bounds
+    their number.
+    """
+    days = F.array(F.col("start_date").cast("date"), F.col("end_date").cast("date"))
+    by_athlete = hold(ranges.groupBy("athlete_id").agg(F.collect_list(days).alias("ranges")))
+    day = utc_date("start_date")
+    is_asked = F.exists("ranges", lambda days: (day >= days[0]) & (day < days[1]))
+    return _still_served(_histories(lookup(changes, by_athlete, "athlete_id"), is_asked))
 
 
 def changed_since(changes: DataFrame, since: date) -> DataFrame:
@@ -57,7 +73,7 @@ def fetched_by_runs(
     known = changes.where(F.col("changed_at") <= run_times[-1])
 
     times = F.lit(list(run_times))
-    versions = _histories_within(known, reach).withColumn(
+    versions = _histories(known, reach.holds()).withColumn(
         "first_run", F.size(F.filter(times, lambda time: time < F.col("changed_at")))
     )
     # At most one version per id and run is left for the window.

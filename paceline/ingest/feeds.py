@@ -29,10 +29,12 @@ def feed_outcomes(decoded: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     ``status`` says what stopped the reading, at ``stop_page``: 'missing_page', 'http_error',
     'bad_body', or an empty page, which makes it 'complete'. A short page does not. If nothing did
     within the limit, it is 'overflow'. ``records`` and ``has_mistyped`` describe the pages before
-    the stop, ``closed_by`` and ``closed_at`` are the athlete and time of the stopping page, and
-    ``completed_at`` is the latest time of all pages read.
+    the stop. ``closed_by``, ``closed_at`` and ``stop_status`` are the athlete, time and HTTP status
+    of the stopping page, and ``completed_at`` is the latest time of all pages read.
     """
-    summary = F.struct("page", "fault", "record_count", "has_mistyped", "athlete_id", "fetched_at")
+    summary = F.struct(
+        "page", "http_status", "fault", "record_count", "has_mistyped", "athlete_id", "fetched_at"
+    )
     # A feed keeps at most `max_pages` small summaries, however many rows carry its sync_id.
     summaries = F.collect_set(F.when(F.col("page").between(1, max_pages), summary))
     feeds = decoded.groupBy("sync_id").agg(F.sort_array(summaries).alias("pages"))
@@ -63,6 +65,7 @@ def feed_outcomes(decoded: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
             F.when(~overflow, stop_page).alias("stop_page"),
             F.expr("aggregate(read.record_count, 0L, (sum, count) -> sum + count) AS records"),
             F.array_contains("read.has_mistyped", True).alias("has_mistyped"),
+            F.col("stop.http_status").alias("stop_status"),
             F.col("stop.athlete_id").alias("closed_by"),
             F.col("stop.fetched_at").alias("closed_at"),
             F.greatest(F.array_max("read.fetched_at"), "stop.fetched_at").alias("completed_at"),

@@ -89,6 +89,15 @@ def open_windows(requests: DataFrame) -> DataFrame:
     return resolve_windows(requests).where(F.col("status") == "ok")
 
 
+def in_slices(windows: DataFrame, days: Column) -> DataFrame:
+    """A row for every so many days of each window, with its ``start_date`` and ``end_date``."""
+    offsets = F.sequence(F.lit(0), F.datediff("end_day", "first_day") - 1, days)
+    start = F.date_add("first_day", F.col("offset"))
+    dates = {"start_date": start, "end_date": F.least(F.date_add(start, days), "end_day")}
+    slices = windows.withColumn("offset", F.explode(offsets))
+    return slices.withColumns({name: day.cast("string") for name, day in dates.items()})
+
+
 def sliced(requests: DataFrame, days: int, now: datetime) -> DataFrame:
     """The requests' windows as new requests of at most so many days each.
 
@@ -96,11 +105,5 @@ def sliced(requests: DataFrame, days: int, now: datetime) -> DataFrame:
     A request without a window is passed on whole, so that its run is logged.
     """
     windows = open_windows(requests)
-    offsets = F.sequence(F.lit(0), F.datediff("end_day", "first_day") - 1, F.lit(days))
-    start = F.date_add("first_day", F.col("offset"))
-    ranges = windows.withColumn("offset", F.explode(offsets)).select(
-        "athlete_id",
-        start.cast("string").alias("start_date"),
-        F.least(F.date_add(start, days), "end_day").cast("string").alias("end_date"),
-    )
+    ranges = in_slices(windows, F.lit(days))
     return as_requests(ranges, now).unionByName(requests.join(windows, "sync_id", "left_anti"))

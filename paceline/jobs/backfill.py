@@ -11,18 +11,19 @@ from paceline.functions.dates import Period, utc_date
 from paceline.ingest.batches import labelled
 from paceline.ingest.changes import fetched_by_runs, starting_within
 from paceline.ingest.windows import LOOKBACK_DAYS, checked_date
-from paceline.jobs.staging import stage
+from paceline.jobs.staging import BACKFILL_STAGING, expire_staging, stage
 from paceline.jobs.table import TABLE, merge_into
 from paceline.operators.joins import lookup
 from paceline.operators.merge import latest
+from paceline.sources.partitioning import MONTH, Partitioning
 from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Warehouse
 
-BACKFILL_STAGING = "backfill_staging"
 LOOKBACK_WRITES = "lookback_writes"
 LOOKBACK_RUNS = "lookback_runs"
 
 _LAST_RUN = "lookback.last_run"
+_BY_RUN_MONTH = Partitioning("run_month", "run_at", MONTH)
 
 logger = logging.getLogger(__name__)
 
@@ -36,9 +37,9 @@ def backfill(warehouse: Warehouse, changes: DataFrame, start_date: str, end_date
     fetched = starting_within(changes, Period(checked_date(start_date), checked_date(end_date)))
     batch = labelled(fetched.withColumn("created_at", F.current_timestamp()))
     with warehouse.update() as draft:
+        expire_staging(draft, datetime.now(timezone.utc), [BACKFILL_STAGING])
         staged, row_count = stage(draft, BACKFILL_STAGING, batch)
-        if row_count:
-            merge_into(draft, staged)
+        merge_into(draft, staged)
     return row_count
 
 
@@ -52,14 +53,19 @@ def run_lookback_syncs(
     """Run the default sync at each time, so that overlapping windows pick up late changes.
 
     Up to ``runs_per_merge`` consecutive runs share a pass over the source and a merge, and are
-    recorded with it. Runs no later than the last recorded one are skipped, so a restart goes on
-    at the first unfinished run.
+    recorded with it. A run recorded with at least this look-back is skipped, so a restart goes on
+    at the first unfinished run. Any other run before the last recorded one raises ``ValueError``,
+    since it would put older values over newer ones; use ``backfill`` for its dates.
     """
     if any(time.tzinfo is None for time in run_times):
         raise ValueError("Run times need a time zone.")
     pending = sorted({time.astimezone(timezone.utc) for time in run_times})
     if last_run := warehouse.snapshot().progress.get(_LAST_RUN):
-        pending = [time for time in pending if time > datetime.fromisoformat(last_run)]
+        is_done = F.col("run_at").isin(pending) & (F.col("lookback_days") >= lookback_days)
+        done = warehouse.read(LOOKBACK_RUNS).where(is_done).toArrow()["run_at"].to_pylist()
+        pending = sorted(set(pending).difference(done))
+        if pending and pending[0] < datetime.fromisoformat(last_run):
+            raise ValueError(f"The run of {pending[0]} is not recorded, but that of {last_run} is.")
     for first in range(0, len(pending), runs_per_merge):
         _merge_runs(warehouse, changes, pending[first : first + runs_per_merge], lookback_days)
 
@@ -70,11 +76,13 @@ def _merge_runs(
     spark = warehouse.spark
     with warehouse.update() as draft, Scratch(spark) as scratch:
         fetched = scratch.hold(fetched_by_runs(changes, run_times, lookback_days))
-        merge_into(draft, draft.append(LOOKBACK_WRITES, latest(fetched, ["id"], ["run_at"])))
+        writes = latest(fetched, ["id"], ["run_at"])
+        merge_into(draft, draft.append(LOOKBACK_WRITES, writes, _BY_RUN_MONTH))
         # A row without an id for each run gives a run that fetched nothing its count of 0.
         runs = spark.range(1).select(F.explode(F.lit(run_times)).alias("run_at"))
         rows = fetched.unionByName(runs, allowMissingColumns=True)
-        draft.append(LOOKBACK_RUNS, rows.groupBy("run_at").agg(F.count("id").alias("row_count")))
+        figures = F.count("id").alias("row_count"), F.lit(lookback_days).alias("lookback_days")
+        draft.append(LOOKBACK_RUNS, rows.groupBy("run_at").agg(*figures), _BY_RUN_MONTH)
         draft.progress[_LAST_RUN] = run_times[-1].isoformat()
     logger.info("Finished %d runs, up to %s.", len(run_times), run_times[-1])
 

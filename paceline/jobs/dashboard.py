@@ -11,7 +11,7 @@ from paceline.reports.calendar import RUN, Calendar
 from paceline.reports.distance import (
     cumulative_distance,
     daily_metres,
-    weekly_distance,
+    distance_by_week,
     year_to_date_metres,
 )
 from paceline.reports.goals import with_goal_line
@@ -41,7 +41,7 @@ def refresh_dashboard(
             )
         )
         panels = {
-            WEEKLY_PANEL: weekly_distance(days, calendar),
+            WEEKLY_PANEL: distance_by_week(days, calendar),
             CUMULATIVE_PANEL: with_goal_line(cumulative_distance(days, calendar), goal_km=goal_km),
             PACE_PANEL: _pace_panel(days, calendar, goal_km),
         }

@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from paceline.audits.table import distinct_rows
 from paceline.ingest.pages import PAGE_KEY, RECORD_ORDER, decode, records_of
 from paceline.jobs.parallel import side_by_side
-from paceline.jobs.table import TABLE
-from paceline.jobs.yearly import YEARLY_TABLE, split_by_year
-from paceline.operators.layout import by_time
+from paceline.jobs.table import BY_START_MONTH, TABLE
 from paceline.operators.merge import latest
-from paceline.schemas import ACTIVITIES, ACTIVITY_COLUMNS, RAW_PAGES
+from paceline.schemas import ACTIVITY_COLUMNS, RAW_PAGES
 from paceline.sources.landing import UNREADABLE_LINE, read_archive
 from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Warehouse
@@ -34,7 +32,6 @@ def load_archive(warehouse: Warehouse, archive: str) -> DataFrame:
         .dropDuplicates([*PAGE_KEY, UNREADABLE_LINE])
     )
     with warehouse.update() as draft, Scratch(warehouse.spark) as scratch:
-        draft.create(TABLE, ACTIVITIES)
         pages = scratch.hold(pages)
         records = records_of(pages.where("reason IS NULL")).withColumn(
             "reason", F.when(F.col("has_mistyped"), "mistyped").when(F.col("id").isNull(), "no_id")
@@ -47,7 +44,7 @@ def load_archive(warehouse: Warehouse, archive: str) -> DataFrame:
             warehouse.spark,
             lambda: draft.replace(UNUSABLE_PAGES, unusable),
             lambda: draft.replace(SET_ASIDE_RECORDS, set_aside),
-            lambda: draft.replace(TABLE, by_time(newest)),
+            lambda: draft.replace(TABLE, newest, BY_START_MONTH),
         )
     return draft.read(TABLE)
 
@@ -59,15 +56,10 @@ def remove_copies(warehouse: Warehouse) -> DataFrame:
     """
     with warehouse.update() as draft:
         distinct = distinct_rows(draft.read(TABLE))
-        draft.replace(TABLE, by_time(distinct.select(*ACTIVITY_COLUMNS)))
-    return distinct
+        return draft.rewrite(TABLE, draft.folders(TABLE), distinct, notes=["copies", "id_conflict"])
 
 
 def compact(warehouse: Warehouse, name: str = TABLE) -> None:
-    """Write a dataset again, unchanged, in evenly sized files; the table also arranged by time."""
-    if name == YEARLY_TABLE:
-        split_by_year(warehouse, warehouse.read(name))
-        return
+    """Write a dataset again, unchanged, with one folder of evenly sized files per partition."""
     with warehouse.update() as draft:
-        rows = draft.read(name)
-        draft.replace(name, by_time(rows) if name == TABLE else rows.hint("rebalance"))
+        draft.compact(name, draft.folders(name))

@@ -5,58 +5,60 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.ingest.batches import BATCH_KEY, batch_lifetimes, is_live, newest_batches
+from paceline.ingest.batches import batch_key, batch_lifetimes, is_live, newest_batches
 from paceline.jobs.table import TABLE, merge_into
 from paceline.operators.joins import lookup
-from paceline.operators.merge import ambiguous_ids, net_batch, refused_batches, upsert
+from paceline.operators.merge import ambiguous_ids, merge_conflicts, net_batch
 from paceline.schemas import MERGED_COLUMNS
-from paceline.sources.scratch import Scratch, hold
+from paceline.sources.partitioning import MONTH, Partitioning
+from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Warehouse
 
 BATCH_LOG = "recovered_batches"
 MERGE_CONFLICTS = "merge_conflicts"
 
-BATCH_ORDER = ("created_at", "athlete_id")
+BATCH_ORDER = ("created_at", "athlete_id", "sync_id")
+
+_BY_CREATION_MONTH = Partitioning("creation_month", "created_at", MONTH)
 
 
 def recover_batches(warehouse: Warehouse, staged: DataFrame, now: datetime) -> DataFrame:
     """Merge the live batches as if one by one, oldest first, and return their log.
 
-    Every batch is logged as 'merged', 'failed' or 'expired'. The log is published with the table,
-    and a batch that is already in it is skipped.
+    Every batch is logged as 'merged', 'failed' or 'expired', with ``sync_id`` 0 if staging names
+    no runs. The log is published with the table, and a batch that is already in it is skipped.
     """
+    if "sync_id" not in staged.columns:
+        staged = staged.withColumn("sync_id", F.lit(0).cast("long"))
     with warehouse.update() as draft, Scratch(warehouse.spark) as scratch:
         if BATCH_LOG in draft.names:
-            done = draft.read(BATCH_LOG).select(*BATCH_KEY)
-            staged = scratch.hold(lookup(staged, done, BATCH_KEY, "left_anti"))
+            done = draft.read(BATCH_LOG).select(*BATCH_ORDER)
+            staged = scratch.hold(lookup(staged, done, BATCH_ORDER, "left_anti"))
         live = staged.where(is_live(now))
-        refused = refused_batches(draft.read(TABLE), live, BATCH_ORDER, scratch)
-        accepted = lookup(live, refused, BATCH_KEY, "left_anti")
-        net, row_count = scratch.hold_counted(net_batch(accepted, BATCH_ORDER, MERGED_COLUMNS))
-        if row_count:
-            merge_into(draft, net)
+        conflicts = merge_conflicts(draft.read(TABLE), live, BATCH_ORDER, scratch)
+        refused = conflicts.select(*BATCH_ORDER).distinct()
+        accepted = lookup(live, refused, BATCH_ORDER, "left_anti")
+        merge_into(draft, scratch.hold(net_batch(accepted, BATCH_ORDER, MERGED_COLUMNS)))
 
         outcome = F.when(~F.col("is_live"), "expired").when(F.col("refused"), "failed")
         log = (
             batch_lifetimes(staged, now)
-            .join(refused.withColumn("refused", F.lit(True)), list(BATCH_KEY), "left")
-            .select(*BATCH_KEY, "row_count", outcome.otherwise("merged").alias("outcome"))
+            .join(refused.withColumn("refused", F.lit(True)), list(BATCH_ORDER), "left")
+            .select(*batch_key(staged), "row_count", outcome.otherwise("merged").alias("outcome"))
         )
-        return draft.append(BATCH_LOG, log)
+        return draft.append(BATCH_LOG, log, _BY_CREATION_MONTH)
 
 
 def merge_newest_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Merge every athlete's newest batch in one step; return each row with the ``action`` taken.
+    """Merge every athlete's newest batch in one step; return the written table with its actions.
 
     A batch is refused whole if it holds a stored id that the batches together hold twice. The
     ``merge_conflicts`` dataset then has a row for the batch and each such id.
     """
-    with warehouse.update() as draft:
-        before = draft.read(TABLE)
-        source = hold(newest_batches(staged))
-        clashes = lookup(source, ambiguous_ids(before, source), "id", "left_semi")
-        conflicts = draft.replace(MERGE_CONFLICTS, clashes.select(*BATCH_KEY, "id").distinct())
-        refused = conflicts.select(*BATCH_KEY).distinct()
-        accepted = hold(lookup(source, refused, BATCH_KEY, "left_anti"))
-        merge_into(draft, accepted)
-    return upsert(before, accepted)
+    key = batch_key(staged)
+    with warehouse.update() as draft, Scratch(warehouse.spark) as scratch:
+        source = scratch.hold(newest_batches(staged))
+        clashes = lookup(source, ambiguous_ids(draft.read(TABLE), source), "id", "left_semi")
+        conflicts = draft.replace(MERGE_CONFLICTS, clashes.select(*key, "id").distinct())
+        accepted = lookup(source, conflicts.select(*key).distinct(), key, "left_anti")
+        return merge_into(draft, scratch.hold(accepted)).table()

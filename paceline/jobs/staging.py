@@ -1,22 +1,30 @@
 """Writing fetched runs to staging, expiring them, and explaining what could not be staged."""
 
 import logging
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.ingest.batches import batch_lifetimes, is_live, labelled
+from paceline.ingest.batches import BATCH_LIFETIME, batch_lifetimes, is_live, labelled
 from paceline.ingest.feeds import COMPLETE, decoded_feeds, feed_outcomes, feed_records
 from paceline.ingest.pages import read_records, rejected_values
+from paceline.jobs.parallel import side_by_side
 from paceline.operators.joins import lookup
 from paceline.schemas import STAGED_ACTIVITIES
+from paceline.sources.partitioning import DAY, Partitioning
 from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Draft, Warehouse
 
 STAGING = "staged_activities"
+SYNC_STAGING = "sync_staging"
+BACKFILL_STAGING = "backfill_staging"
+STAGING_DATASETS = (STAGING, SYNC_STAGING, BACKFILL_STAGING)
 REJECTED_VALUES = "rejected_values"
 
+BY_CREATION_DAY = Partitioning("created_on", "created_at", DAY)
+
 logger = logging.getLogger(__name__)
 
 
@@ -26,9 +34,10 @@ class StagingError(RuntimeError):
 
 def stage(draft: Draft, name: str, rows: DataFrame) -> tuple[DataFrame, int]:
     """Add rows to a staging dataset, and return them as read back, with their checked count."""
-    sent = Observation()
-    staged = draft.append(name, rows.observe(sent, F.count("*").alias("rows")))
-    before, after = sent.get["rows"], staged.count()
+    before, staged = side_by_side(
+        draft.spark, rows.count, lambda: draft.append(name, rows, BY_CREATION_DAY)
+    )
+    after = staged.count()
     logger.info("Sent %d rows to %s and read %d back.", before, name, after)
     if before != after:
         raise StagingError(f"{before} rows were sent to {name}, but it holds {after} of them.")
@@ -38,9 +47,8 @@ def stage(draft: Draft, name: str, rows: DataFrame) -> tuple[DataFrame, int]:
 def stage_runs(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """Stage every complete, well-typed run that is not staged yet, and list all staged runs.
 
-    A batch takes its athlete and its time from the page that closed the feed. Batches share
-    files, since a folder for each would mean millions of tiny files; rows are sorted by run so
-    that ``read_batch`` can skip most of them.
+    A batch takes its athlete and its time from the page that closed the feed. The batches of a
+    day share a folder, since one for each would mean millions of tiny files.
     """
     with warehouse.update() as draft, Scratch(warehouse.spark) as scratch:
         if STAGING in draft.names:
@@ -54,7 +62,7 @@ def stage_runs(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
             .select("sync_id", "stop_page", "athlete_id", "created_at")
         )
         rows = feed_records(decoded, runs).select("sync_id", *STAGED_ACTIVITIES.names)
-        stage(draft, STAGING, labelled(rows).sortWithinPartitions("sync_id"))
+        stage(draft, STAGING, labelled(rows))
     return (
         draft.read(STAGING)
         .groupBy("sync_id", "athlete_id", "batch_label", "expires_at")
@@ -62,17 +70,32 @@ def stage_runs(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     )
 
 
-def read_batch(warehouse: Warehouse, sync_id: int, name: str = STAGING) -> DataFrame:
-    """The staged rows of one run."""
-    return warehouse.read(name).where(F.col("sync_id") == sync_id)
+def read_batch(
+    warehouse: Warehouse, sync_id: int, name: str = STAGING, batch_label: str | None = None
+) -> DataFrame:
+    """The staged rows of one run. Given its label, only the folder of that day is read."""
+    days = [int(batch_label[:8])] if batch_label else None
+    return warehouse.snapshot().read(name, days).where(F.col("sync_id") == sync_id)
+
+
+def expire_staging(draft: Draft, now: datetime, names: Sequence[str] = STAGING_DATASETS) -> None:
+    """Drop the expired batches. Whole days go unread, and at most one per dataset is rewritten."""
+    last_day = BY_CREATION_DAY.label_of(now.astimezone(timezone.utc) - BATCH_LIFETIME)
+    for name in set(names).intersection(draft.names):
+        draft.drop(name, [day for day in draft.folders(name) if day < last_day])
+        expiring = draft.read(name, [last_day])
+        if not expiring.where(~is_live(now)).isEmpty():
+            draft.rewrite(name, [last_day], expiring.where(is_live(now)))
 
 
-def apply_retention(warehouse: Warehouse, now: datetime, name: str = STAGING) -> DataFrame:
-    """Keep only the live batches of a staging dataset, and list all batches it held."""
+def apply_retention(
+    warehouse: Warehouse, now: datetime, names: Sequence[str] = STAGING_DATASETS
+) -> dict[str, DataFrame]:
+    """Keep only the live batches of the staging datasets, and list the batches that each held."""
     with warehouse.update() as draft:
-        staged = draft.read(name)
-        draft.replace(name, staged.where(is_live(now)))
-    return batch_lifetimes(staged, now)
+        held = {name: draft.read(name) for name in names if name in draft.names}
+        expire_staging(draft, now, names)
+    return {name: batch_lifetimes(staged, now) for name, staged in held.items()}
 
 
 def quarantine_rejects(warehouse: Warehouse, pages: DataFrame) -> DataFrame:

@@ -7,33 +7,44 @@ a run is in the log exactly if it has been dealt with, and a restart skips it.
 
 import logging
 from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paceline.functions.distance import km, sum_or_zero
-from paceline.ingest.batches import labelled
-from paceline.ingest.feeds import COMPLETE, MISSING_PAGE, decoded_feeds, feed_outcomes, feed_records
+from paceline.ingest.feeds import decoded_feeds
+from paceline.ingest.runs import (
+    OUTCOME_COLUMNS,
+    RUN_ORDER,
+    loaded_rows,
+    run_errors,
+    run_log,
+    validated_runs,
+)
 from paceline.ingest.windows import resolve_windows, with_dates
-from paceline.jobs.staging import stage
+from paceline.jobs.parallel import side_by_side
+from paceline.jobs.staging import SYNC_STAGING, expire_staging, stage
 from paceline.jobs.table import TABLE, merge_into
 from paceline.operators.joins import lookup
-from paceline.operators.merge import net_batch, refused_batches, stored_ids
+from paceline.operators.merge import merge_conflicts, net_batch, stored_ids
+from paceline.operators.ordered import OrderedGroups
 from paceline.reports.calendar import Calendar
 from paceline.reports.distance import year_to_date_metres
 from paceline.reports.pace import pace_figures
-from paceline.schemas import MERGED_COLUMNS, RAW_PAGES, STAGED_ACTIVITIES
+from paceline.schemas import MERGED_COLUMNS, RAW_PAGES
 from paceline.sources.feed import Transport, read_feeds
+from paceline.sources.partitioning import BY_FETCH_DAY, BY_REQUEST_MONTH
 from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Warehouse
 
 LANDED_PAGES = "raw_pages"
-SYNC_STAGING = "sync_staging"
 RUN_LOG = "sync_runs"
+RUN_ERRORS = "sync_errors"
 DRY_RUN_LOG = "sync_dry_runs"
 
-RUN_ORDER = ("requested_at", "sync_id")
+_EPOCH = datetime.fromtimestamp(0, timezone.utc)
 
 logger = logging.getLogger(__name__)
 
@@ -50,6 +61,9 @@ def sync_landed(
     Without a table of ``requests``, every landed feed is a run with the given optional dates,
     requested when its first page was fetched. A run's ``outcome`` is 'ok' or the reason it failed.
     Outcomes are final: a run merged out of its turn could overwrite newer values.
+
+    ``sync_errors`` gets what was wrong with each failed run. Staged batches that have expired by
+    the time of the last run are dropped, whichever job left them.
     """
     if requests is None:
         requests = with_dates(_runs_of(pages), start_date, end_date)
@@ -61,18 +75,24 @@ def sync_landed(
             requests = scratch.hold(requests.join(draft.read(RUN_LOG), "sync_id", "left_anti"))
             pages = lookup(pages, requests.select("sync_id"), "sync_id", "left_semi")
         decoded = scratch.hold(decoded_feeds(pages))
-        runs = _held_runs(requests, decoded, scratch)
-        staged, _ = stage(draft, SYNC_STAGING, _loaded_rows(runs, decoded))
+        runs, now = _held_runs(requests, decoded, scratch)
+        staged, _ = stage(draft, SYNC_STAGING, loaded_rows(runs, decoded))
+        conflicts = merge_conflicts(draft.read(TABLE), staged, RUN_ORDER, scratch)
+        refused = conflicts.select(*RUN_ORDER).distinct()
 
-        refused = refused_batches(draft.read(TABLE), staged, RUN_ORDER, scratch)
-        accepted = lookup(staged, refused, RUN_ORDER, "left_anti")
-        net = scratch.hold(net_batch(accepted, RUN_ORDER, MERGED_COLUMNS))
+        def merge_and_log() -> DataFrame:
+            accepted = lookup(staged, refused, RUN_ORDER, "left_anti")
+            net = scratch.hold(net_batch(accepted, RUN_ORDER, MERGED_COLUMNS))
+            known = merge_into(draft, net).written.where("action = 'updated'").select("id")
+            log = run_log(runs, refused, lookup(net, known.distinct(), "id", "left_anti"))
+            return _write_log(log, partial(draft.append, RUN_LOG, by=BY_REQUEST_MONTH))
 
-        def log_runs(overwritten: DataFrame) -> DataFrame:
-            inserted = lookup(net, overwritten.select("id").distinct(), "id", "left_anti")
-            return _write_log(_run_log(runs, refused, inserted), partial(draft.append, RUN_LOG))
+        def report_and_expire() -> None:
+            errors = run_errors(requests, runs, decoded, conflicts)
+            draft.append(RUN_ERRORS, errors, BY_REQUEST_MONTH)
+            expire_staging(draft, now)
 
-        return merge_into(draft, net, meanwhile=log_runs)
+        return side_by_side(warehouse.spark, merge_and_log, report_and_expire)[0]
 
 
 def dry_run(warehouse: Warehouse, pages: DataFrame, requests: DataFrame) -> DataFrame:
@@ -82,13 +102,13 @@ def dry_run(warehouse: Warehouse, pages: DataFrame, requests: DataFrame) -> Data
     """
     with warehouse.update() as draft, Scratch(warehouse.spark) as scratch:
         decoded, table = scratch.hold(decoded_feeds(pages)), draft.read(TABLE)
-        runs = _held_runs(requests, decoded, scratch)
-        ids = scratch.hold(_loaded_rows(runs, decoded).select(*RUN_ORDER, "id"))
-        refused = refused_batches(table, ids, RUN_ORDER, scratch)
+        runs, _ = _held_runs(requests, decoded, scratch)
+        ids = scratch.hold(loaded_rows(runs, decoded).select(*RUN_ORDER, "id"))
+        refused = merge_conflicts(table, ids, RUN_ORDER, scratch).select(*RUN_ORDER).distinct()
         stored = scratch.hold(stored_ids(table, ids.select("id").distinct()))
         new = lookup(lookup(ids, stored, "id", "left_anti"), refused, RUN_ORDER, "left_anti")
         inserted = net_batch(new, RUN_ORDER, values=["sync_id"])
-        return _write_log(_run_log(runs, refused, inserted), partial(draft.replace, DRY_RUN_LOG))
+        return _write_log(run_log(runs, refused, inserted), partial(draft.replace, DRY_RUN_LOG))
 
 
 def sync_from_api(warehouse: Warehouse, requests: DataFrame, transport: Transport) -> DataFrame:
@@ -98,22 +118,21 @@ def sync_from_api(warehouse: Warehouse, requests: DataFrame, transport: Transpor
     that have not landed.
     """
     with warehouse.update() as draft:
-        draft.create(LANDED_PAGES, RAW_PAGES)
+        draft.create(LANDED_PAGES, RAW_PAGES, BY_FETCH_DAY)
         landed = draft.read(LANDED_PAGES).select("sync_id").distinct()
         unfetched = requests.join(landed, "sync_id", "left_anti")
         calls = read_feeds(resolve_windows(unfetched), transport)
         draft.append(LANDED_PAGES, calls.where("fetched_at IS NOT NULL").select(*RAW_PAGES.names))
-    files = draft.locate(LANDED_PAGES, requests.select("sync_id")).files
-    return sync_landed(warehouse, draft.read(LANDED_PAGES, files), requests)
+    return sync_landed(warehouse, draft.locate(LANDED_PAGES, requests, "sync_id").rows, requests)
 
 
 def sync_and_compare_pace(
     warehouse: Warehouse, pages: DataFrame, requests: DataFrame, calendar: Calendar
 ) -> DataFrame:
     """Sync, then report from the published table how each athlete's total and pace moved."""
-    before = year_to_date_metres(warehouse.read(TABLE), calendar)
+    before = year_to_date_metres(warehouse.read(TABLE, calendar.this_year), calendar)
     sync_landed(warehouse, pages, requests)
-    after = year_to_date_metres(warehouse.read(TABLE), calendar)
+    after = year_to_date_metres(warehouse.read(TABLE, calendar.this_year), calendar)
     figures = pace_figures(calendar)
     return (
         before.select("athlete_id", km("metres").alias("km_before"))
@@ -134,70 +153,64 @@ def failed_runs(warehouse: Warehouse) -> DataFrame:
     return failed.select("sync_id", "athlete_id", F.col("outcome").alias("reason"))
 
 
+def staged_run_lifetimes(warehouse: Warehouse) -> DataFrame:
+    """Every run that was ever staged, with the ``rows_left`` of it and when they were dropped.
+
+    That is the time of the first run, from its own on, that was requested after it expired.
+    """
+    state = warehouse.snapshot()
+    log = state.read(RUN_LOG)
+    due = F.greatest("expires_at", "requested_at")
+    batches = log.where("staged_rows > 0").withColumn("time", due)
+    times = (
+        log.selectExpr("requested_at AS time", "requested_at AS run_at")
+        .unionByName(batches.select("time"), allowMissingColumns=True)
+        .groupBy("time")
+        .agg(F.min("run_at").alias("run_at"))
+        .withColumns({"all": F.lit(0), "latest_first": -F.unix_micros("time")})
+    )
+    next_runs = (
+        OrderedGroups.of(times, ["all"], ["latest_first"])
+        .with_earlier("later_run_at", "min", F.col("run_at"))
+        .rows.selectExpr("time", "coalesce(run_at, later_run_at) AS dropped_at")
+    )
+    return (
+        lookup(batches, next_runs, "time")
+        .join(state.read(SYNC_STAGING).groupBy("sync_id").count(), "sync_id", "left")
+        .selectExpr(
+            "sync_id",
+            "athlete_id",
+            "outcome = 'ok' AS merged",
+            "staged_rows AS row_count",
+            "expires_at",
+            "dropped_at",
+            "coalesce(count, 0) AS rows_left",
+        )
+    )
+
+
 def _runs_of(pages: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("fetched_at").alias("requested_at"), "athlete_id"))
     return pages.groupBy("sync_id").agg(first.alias("first")).select("sync_id", "first.*")
 
 
-def _held_runs(requests: DataFrame, decoded: DataFrame, scratch: Scratch) -> DataFrame:
+def _held_runs(
+    requests: DataFrame, decoded: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, datetime]:
+    """The validated runs, and the time of the last one."""
     loaded, is_valid = Observation(), F.col("failure").isNull()
-    counts = (
+    figures = (
         F.count_if(is_valid).alias("runs"),
         sum_or_zero(F.when(is_valid, F.col("row_count"))).alias("records"),
+        F.max(F.unix_micros("requested_at")).alias("last"),
     )
-    runs = scratch.hold(_validated(requests, decoded).observe(loaded, *counts))
+    runs = scratch.hold(validated_runs(requests, decoded).observe(loaded, *figures))
     logger.info("%(runs)d valid runs have brought %(records)d records.", loaded.get)
-    return runs
-
-
-def _validated(requests: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Each run with its first ``failure`` short of the merge, or null."""
-    feeds = feed_outcomes(decoded).withColumnsRenamed({"status": "feed", "records": "row_count"})
-    feed = F.coalesce("feed", F.lit(MISSING_PAGE))
-    failure = (
-        F.when(F.col("status") == "malformed", "bad_dates")
-        .when(feed != COMPLETE, feed)
-        .when(F.col("has_mistyped"), "mistyped")
-    )
-    return (
-        resolve_windows(requests)
-        .join(feeds, "sync_id", "left")
-        .select(
-            *RUN_ORDER,
-            "athlete_id",
-            "stop_page",
-            "row_count",
-            F.col("closed_at").alias("created_at"),
-            failure.alias("failure"),
-        )
-    )
-
-
-def _loaded_rows(runs: DataFrame, decoded: DataFrame) -> DataFrame:
-    records = feed_records(decoded, runs.where(F.col("failure").isNull()))
-    return labelled(records.select(*RUN_ORDER, *STAGED_ACTIVITIES.names))
+    return runs, _EPOCH + timedelta(microseconds=loaded.get["last"] or 0)
 
 
 def _write_log(log: DataFrame, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    tally, failed = Observation(), F.count_if(F.col("outcome") != "ok").alias("failed")
-    written = write(log.observe(tally, F.count("*").alias("runs"), failed))
-    logger.info("%(failed)d of %(runs)d runs failed; the run log has their reasons.", tally.get)
-    return written
-
-
-def _run_log(runs: DataFrame, refused: DataFrame, inserted: DataFrame) -> DataFrame:
-    conflicts = refused.select("sync_id", F.lit("merge_conflict").alias("conflict"))
-    insert_counts = inserted.groupBy(F.col("first_turn.sync_id").alias("sync_id")).count()
-    outcome = F.coalesce("failure", "conflict", F.lit("ok"))
-    new = F.coalesce("count", F.lit(0))
-    counts = {"records": F.col("row_count"), "matched": F.col("row_count") - new, "inserted": new}
-    return (
-        runs.join(conflicts, "sync_id", "left")
-        .join(insert_counts, "sync_id", "left")
-        .select(
-            "sync_id",
-            "athlete_id",
-            outcome.alias("outcome"),
-            *(F.when(outcome == "ok", count).alias(name) for name, count in counts.items()),
-        )
-    )
+    written = write(log)
+    tally = written.agg(F.count_if(F.col("outcome") != "ok"), F.count("*")).first()
+    logger.info("%d of %d runs failed; the run log has their reasons.", *tally)
+    return written.select(*OUTCOME_COLUMNS)

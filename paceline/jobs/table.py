@@ -1,52 +1,72 @@
 """The activities table of a warehouse, which all sync jobs share."""
 
 from collections.abc import Callable
-from typing import TypeVar
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from paceline.jobs.parallel import side_by_side
-from paceline.operators.layout import by_time
-from paceline.operators.merge import written_rows
+from paceline.operators.merge import upsert
 from paceline.schemas import ACTIVITIES, ACTIVITY_COLUMNS
-from paceline.sources.warehouse import Draft, Warehouse
+from paceline.sources.partitioning import MONTH, Partitioning
+from paceline.sources.warehouse import Draft, Located, Warehouse
 
 TABLE = "activities"
+BY_START_MONTH = Partitioning("start_month", "start_date", MONTH)
 
-Result = TypeVar("Result")
 
-
-def create_table(warehouse: Warehouse, from_parquet: str | None = None) -> None:
-    """Create the typed table: empty, or holding existing files, which are left where they are."""
+def create_table(warehouse: Warehouse, activities: DataFrame | None = None) -> None:
+    """Create the typed table, with a folder per UTC start month: empty, or with these rows."""
     with warehouse.update() as draft:
-        if from_parquet:
-            draft.adopt(TABLE, from_parquet, ACTIVITIES)
+        if activities is None:
+            draft.create(TABLE, ACTIVITIES, BY_START_MONTH)
+        elif TABLE in draft.names:
+            raise ValueError(f"The warehouse already has a dataset named {TABLE}.")
         else:
-            draft.create(TABLE, ACTIVITIES)
+            draft.append(TABLE, activities.to(ACTIVITIES), BY_START_MONTH)
+
+
+@dataclass(frozen=True)
+class Merge:
+    """A merge that has been written: its partitions as ``stored`` before, and as ``written``."""
+
+    draft: Draft
+    stored: Located
+    written: DataFrame
+
+    def overwritten_rows(self) -> DataFrame:
+        return self.stored.matching
+
+    def merged_rows(self) -> DataFrame:
+        return self.written.where("action != 'kept'")
+
+    def table(self) -> DataFrame:
+        """The whole table as written, with each row's ``action``: kept, updated or inserted."""
+        spared = self.draft.folders(self.stored.name).keys() - self.stored.partitions
+        kept = self.draft.read(self.stored.name, spared).withColumn("action", F.lit("kept"))
+        return kept.unionByName(self.written)
 
 
-def merge_into(
-    draft: Draft, source: DataFrame, meanwhile: Callable[[DataFrame], Result] | None = None
-) -> Result | None:
-    """Merge written rows into the table, rewriting only the files that hold their ids.
+def merge_into(draft: Draft, source: DataFrame, name: str = TABLE) -> Merge:
+    """Merge written rows into the table.
 
-    While that runs, ``meanwhile`` is given the stored rows that are being overwritten, so that it
-    can correct what depends on them. Its result is returned.
+    An edit can move an activity, so the partitions rewritten are those of the source rows and
+    those of the stored rows they match. All others stay as they are.
     """
-    stored = draft.locate(TABLE, source.select("id"))
-    rows = written_rows(stored.matching, source).select(*ACTIVITY_COLUMNS)
-    if meanwhile is None:
-        return draft.supersede(stored, rows, by_time)
-    _, result = side_by_side(
-        draft.spark,
-        lambda: draft.supersede(stored, rows, by_time),
-        lambda: meanwhile(stored.matching),
-    )
-    return result
+    source = source.select(*ACTIVITY_COLUMNS)
+    stored = draft.locate(name, source, "id")
+    if not stored.partitions:
+        return Merge(draft, stored, stored.rows.withColumn("action", F.lit("kept")))
+    merged = upsert(stored.rows, source)
+    return Merge(draft, stored, draft.rewrite(name, stored.partitions, merged, notes=["action"]))
 
 
 def catch_up(
-    draft: Draft, report: str, rules: str, build: Callable[[DataFrame], DataFrame]
+    draft: Draft,
+    report: str,
+    by: Partitioning,
+    rules: str,
+    build: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Build a stored report from the whole table, unless it is current.
 
@@ -54,7 +74,7 @@ def catch_up(
     when its ``rules``, such as its dates, change.
     """
     if draft.progress.get(report) != _basis(draft, rules):
-        draft.replace(report, build(draft.read(TABLE)))
+        draft.replace(report, build(draft.read(TABLE)), by)
         mark_current(draft, report, rules)
 
 

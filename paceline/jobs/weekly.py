@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from paceline.functions.distance import km
 from paceline.jobs.table import catch_up, mark_current, merge_into
-from paceline.operators.layout import by_week
-from paceline.operators.merge import written_rows
 from paceline.operators.totals import corrected, corrections, known_metres, totals
 from paceline.reports.calendar import Calendar, dated
+from paceline.sources.partitioning import BY_WEEK_MONTH
 from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Warehouse
 
@@ -28,25 +27,22 @@ def merge_and_restate(warehouse: Warehouse, source: DataFrame, calendar: Calenda
     def runs(activities: DataFrame) -> DataFrame:
         return dated(activities, calendar.history).withColumn("week", calendar.week())
 
+    def all_weeks(activities: DataFrame) -> DataFrame:
+        return totals(runs(activities), WEEK_KEY)
+
     rules = f"{calendar.history}, {calendar.first_weekday}"
     with warehouse.update() as draft:
-        catch_up(draft, WEEKLY_TOTALS, rules, lambda table: by_week(totals(runs(table), WEEK_KEY)))
+        catch_up(draft, WEEKLY_TOTALS, BY_WEEK_MONTH, rules, all_weeks)
 
     with warehouse.update() as draft, Scratch(warehouse.spark) as scratch:
-        source = scratch.hold(source)
-
-        def restate(overwritten: DataFrame) -> DataFrame:
-            removed = scratch.hold(overwritten)
-            added = written_rows(removed, source)
-            changes = scratch.hold(corrections(runs(removed), runs(added), WEEK_KEY))
-            stored = draft.locate(WEEKLY_TOTALS, changes.select(*WEEK_KEY))
-            revised = scratch.hold(corrected(stored.matching, changes, WEEK_KEY))
-            draft.supersede(stored, revised, by_week)
-            return draft.replace(RESTATED_WEEKS, _restatements(stored.matching, revised))
-
-        restated = merge_into(draft, source, meanwhile=restate)
+        merge = merge_into(draft, scratch.hold(source))
+        removed, added = runs(merge.overwritten_rows()), runs(merge.merged_rows())
+        changes = scratch.hold(corrections(removed, added, WEEK_KEY))
+        stored = draft.locate(WEEKLY_TOTALS, changes, *WEEK_KEY)
+        revised = scratch.hold(corrected(stored.matching, changes, WEEK_KEY))
+        draft.supersede(stored, revised)
         mark_current(draft, WEEKLY_TOTALS, rules)
-    return restated
+        return draft.replace(RESTATED_WEEKS, _restatements(stored.matching, revised))
 
 
 def _restatements(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,63 +1,38 @@
 """A copy of the table with a folder per UTC start year, merged into year by year."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.dates import utc_date
-from paceline.operators.joins import lookup
-from paceline.operators.layout import gathered_by
-from paceline.operators.merge import upsert
-from paceline.schemas import ACTIVITY_COLUMNS
+from paceline.jobs.table import merge_into
+from paceline.sources.partitioning import YEAR, Partitioning
 from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Warehouse
 
 YEARLY_TABLE = "activities_by_year"
-START_YEAR = "start_year"
-
-
-def _start_year() -> Column:
-    """The year under which a row is filed; 0 if it has no start."""
-    return F.coalesce(F.year(utc_date("start_date")), F.lit(0)).alias(START_YEAR)
-
-
-def _filed(rows: DataFrame) -> DataFrame:
-    """Rows with their year, gathered by quarter so that each task writes to few folders."""
-    quarter = F.trunc(utc_date("start_date"), "quarter")
-    quarters = gathered_by(rows.select(*ACTIVITY_COLUMNS), quarter)
-    return quarters.select("*", _start_year()).sortWithinPartitions(START_YEAR, "start_date")
+BY_START_YEAR = Partitioning("start_year", "start_date", YEAR)
 
 
 def split_by_year(warehouse: Warehouse, activities: DataFrame) -> None:
-    """Write activities as the yearly table."""
+    """Write activities as the yearly table. Those without a start are filed under year 0."""
     with warehouse.update() as draft:
-        draft.replace(YEARLY_TABLE, _filed(activities), split_by=START_YEAR)
+        draft.replace(YEARLY_TABLE, activities, BY_START_YEAR)
 
 
 def merge_by_year(warehouse: Warehouse, source: DataFrame) -> DataFrame:
-    """Merge activities with unique ids, and return each year's figures before and after.
-
-    An edit can move an activity to another year, so the years rewritten are those of the source
-    rows and those of the stored rows they match. The files of all other years stay as they are.
-    """
+    """Merge activities with unique ids, and return each year's figures before and after."""
     with warehouse.update() as draft, Scratch(warehouse.spark) as scratch:
-        before, source = draft.read(YEARLY_TABLE), scratch.hold(source)
-        matched = lookup(before, source.select("id"), "id", "left_semi")
-        years = matched.select(_start_year()).union(source.select(_start_year())).distinct()
-        touched = [row[START_YEAR] for row in years.collect()]
-
-        folders = {f"{START_YEAR}={year}" for year in touched}
-        stale = [path for path in draft.files(YEARLY_TABLE) if path.split("/")[-2] in folders]
-        merged = upsert(draft.read(YEARLY_TABLE, stale), source)
-        draft.rewrite(YEARLY_TABLE, stale, _filed(merged), split_by=START_YEAR)
+        before = draft.read(YEARLY_TABLE)
+        touched = merge_into(draft, scratch.hold(source), YEARLY_TABLE).stored.partitions
 
-    counts = before.groupBy(_start_year()).agg(F.count("*").alias("rows_before"))
+    year = BY_START_YEAR.label(before)
+    counts = before.groupBy(year).agg(F.count("*").alias("rows_before"))
     figures = (
         draft.read(YEARLY_TABLE)
-        .groupBy(_start_year())
+        .groupBy(year)
         .agg(F.count("*").alias("rows_after"), F.sum("distance").alias("distance_after"))
     )
     return (
-        counts.join(figures, START_YEAR, "full")
+        counts.join(figures, BY_START_YEAR.name, "full")
         .fillna(0, ["rows_before", "rows_after"])
-        .withColumn("touched", F.col(START_YEAR).isin(touched))
+        .withColumn("touched", F.col(BY_START_YEAR.name).isin(touched))
     )

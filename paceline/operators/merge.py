@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paceline.operators.joins import KeyedRows, lookup
+from paceline.operators.joins import lookup
 from paceline.sources.scratch import Scratch
 
 
@@ -54,36 +54,28 @@ def differs_from_stored(values: Sequence[str]) -> Column:
     return (row != F.col("least")) | (row != F.col("greatest"))
 
 
-def written_rows(stored: DataFrame, source: DataFrame) -> DataFrame:
-    """What a merge writes, given the ``stored`` rows that the source matches.
-
-    That is a source row for each of those, with the ``action`` 'updated', and every unmatched
-    source row, as 'inserted'. The source must be free of ``ambiguous_ids``.
-    """
-    incoming, matches = KeyedRows(source, "id"), stored.select("id")
-    updated = lookup(matches, incoming.lookup(matches.distinct(), "left_semi"), "id", "inner")
-    inserted = incoming.lookup(matches.distinct(), "left_anti")
-    return updated.withColumn("action", F.lit("updated")).unionByName(
-        inserted.withColumn("action", F.lit("inserted"))
-    )
-
-
 def upsert(target: DataFrame, source: DataFrame) -> DataFrame:
     """The target after the merge, with each row's ``action``: kept, updated or inserted.
 
-    The target only ever meets the source's ids, which may be broadcast long after its rows have
-    grown too large for that.
+    One left join updates, and one anti-join on the ids inserts. The source must be free of
+    ``ambiguous_ids``. A column that it lacks keeps its stored value, and is null in a new row.
     """
-    ids = source.select("id").distinct()
-    kept = lookup(target, ids, "id", "left_anti").withColumn("action", F.lit("kept"))
-    matched = lookup(target, ids, "id", "left_semi")
-    return kept.unionByName(written_rows(matched, source.select(*target.columns)))
-
-
-def refused_batches(
+    values = [name for name in target.columns if name in source.columns and name != "id"]
+    updates = source.where("id IS NOT NULL").groupBy("id")
+    updates = updates.agg(F.any_value(F.struct(*values)).alias("_new"))
+    new, is_updated = F.col("_new"), F.isnotnull("_new")
+    changes = {name: F.when(is_updated, new[name]).otherwise(F.col(name)) for name in values}
+    changes["action"] = F.when(is_updated, "updated").otherwise("kept")
+    stored = lookup(target, updates, "id").withColumns(changes).drop("_new")
+    candidates = source.select("id", *values, F.lit("inserted").alias("action"))
+    inserted = lookup(candidates, target.select("id").distinct(), "id", "left_anti")
+    return stored.unionByName(inserted, allowMissingColumns=True)
+
+
+def merge_conflicts(
     target: DataFrame, rows: DataFrame, order: Sequence[str], scratch: Scratch
 ) -> DataFrame:
-    """The batches that would be refused if all were merged one after another.
+    """The batches that would be refused if all were merged in turn, each with the ids to blame.
 
     The ``order`` columns identify a batch and give its turn. Whether a batch is refused depends
     on which earlier batches were, as only accepted ones store their ids. Instead of taking turns,
@@ -96,7 +88,7 @@ def refused_batches(
     repeats = keys.groupBy(*order, "id").count().where("count > 1")
     contested, contested_count = scratch.hold_counted(repeats.select("id").distinct())
     if not contested_count:
-        return keys.select(*order).limit(0)
+        return keys.limit(0)
 
     stored = stored_ids(target, contested).withColumn("stored", F.lit(True))
     claims = scratch.hold(
@@ -108,14 +100,14 @@ def refused_batches(
     standing, previous_count = claims, 0
     while True:
         first_turns = standing.groupBy("id").agg(F.min(turn).alias("first_turn"))
-        refused, count = scratch.hold_counted(
+        conflicts, count = scratch.hold_counted(
             lookup(claims.where("repeated"), first_turns, "id")
             .where(F.col("stored") | (F.col("first_turn") < turn))
-            .select(*order)
-            .distinct()
+            .select(*order, "id")
         )
         if count == previous_count:
-            return refused
+            return conflicts
+        refused = conflicts.select(*order).distinct()
         standing, previous_count = lookup(claims, refused, order, "left_anti"), count
 
 

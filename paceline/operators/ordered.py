@@ -81,8 +81,8 @@ def _before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """Each group's median of a non-null column, without holding any group in memory.
+def middle_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Each group's ``low`` and ``high`` median of a non-null column, with no group in memory.
 
     Every row weighs +2 at its value and -1 at a null that sorts first. The running weight thus
     starts at minus the group's size, and reaches or leaves zero exactly at the middle values.
@@ -101,5 +101,5 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -
         groups.with_earlier("balance", "sum", F.col("weight"))
         .rows.where("balance <= 0 AND balance + weight >= 0")
         .groupBy(*keys)
-        .agg(F.avg("value").alias(name))
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
     )

@@ -5,8 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.audits import payloads, sizing, syncs, table, upstream
-from paceline.plans.common import DASHBOARD, REPORT_DATE, read_activities
+from paceline.jobs.sync import DRY_RUN_LOG, dry_run
+from paceline.plans.common import DASHBOARD, REPORT_DATE, read_activities, stocked_warehouse
 from paceline.plans.common_sql import (
+    FAILED_DAYS,
     FEEDS,
     KM,
     LAST_CHANGES,
@@ -292,26 +294,26 @@ GROUP BY c.athlete_id, span_start
 def sync_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ranges to request again, because the last run that asked for them failed."""
     requests = read_table(spark, data_dir, "sync_requests")
-    return syncs.retry_requests(requests, read_pages(spark, data_dir))
+    warehouse = stocked_warehouse(spark, data_dir)
+    dry_run(warehouse, read_pages(spark, data_dir), requests)
+    return syncs.retry_requests(warehouse.read(DRY_RUN_LOG))
 
 
 SYNC_RETRY_PLAN_SQL = f"""
-WITH {WINDOWS}, {FEEDS},
-last_runs AS (
-    SELECT * FROM (
-        SELECT *, first_day + CAST(unnest(range(end_day - first_day)) AS INTEGER) AS day
-        FROM windows
-    )
-    QUALIFY row_number() OVER (PARTITION BY athlete_id, day
-        ORDER BY requested_at DESC, sync_id DESC) = 1
-),
-failed_days AS (
+WITH RECURSIVE {FAILED_DAYS},
+ranges AS (
     SELECT *, day - CAST(rank() OVER (PARTITION BY athlete_id ORDER BY day) AS INTEGER) AS anchor
-    FROM last_runs ANTI JOIN complete_feeds USING (sync_id)
+    FROM failed_days
+),
+slices AS (
+    SELECT athlete_id, anchor, day, max(requested_at) OVER w AS last_failed_at,
+        (day - min(day) OVER w)
+            // min(IF(failure = 'overflow', (end_day - first_day + 1) // 2, NULL)) OVER w AS slice
+    FROM ranges WINDOW w AS (PARTITION BY athlete_id, anchor)
 )
 SELECT athlete_id, CAST(min(day) AS VARCHAR) AS start_date,
-    CAST(max(day) + 1 AS VARCHAR) AS end_date, max(requested_at) AS last_failed_at
-FROM failed_days GROUP BY athlete_id, anchor
+    CAST(max(day) + 1 AS VARCHAR) AS end_date, last_failed_at
+FROM slices GROUP BY athlete_id, anchor, slice, last_failed_at
 """
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paceline.jobs.table import create_table
 from paceline.reports.calendar import Calendar
 from paceline.sources.scratch import Scratch
-from paceline.sources.tables import read_table, table_path
+from paceline.sources.tables import read_table
 from paceline.sources.warehouse import Warehouse
 
 REPORT_DATE = date(2025, 7, 1)
@@ -29,5 +29,5 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 def stocked_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose table starts as the data folder's activities."""
     warehouse = empty_warehouse(spark)
-    create_table(warehouse, from_parquet=table_path(data_dir, "activities"))
+    create_table(warehouse, read_activities(spark, data_dir))
     return warehouse

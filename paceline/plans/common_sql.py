@@ -84,11 +84,21 @@ _TYPED_KEYS = {
     "moving_time": (_NUMBER, "DECIMAL(38, 9)"),
     "total_elevation_gain": (_NUMBER, "DECIMAL(38, 9)"),
 }
-_TYPED_VALUES = ",\n".join(
-    f"CASE WHEN regexp_full_match(element ->> '{key}', '{pattern}') "
-    f"THEN TRY_CAST(element ->> '{key}' AS {kind}) END AS {key}"
-    for key, (pattern, kind) in _TYPED_KEYS.items()
-)
+
+
+def _typed(key: str, pattern: str, kind: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(element ->> '{key}', '{pattern}') "
+        f"THEN TRY_CAST(element ->> '{key}' AS {kind}) END AS {key}"
+    )
+
+
+def typed_number(key: str) -> str:
+    """The value under a key of ``element``, typed like a distance."""
+    return _typed(key, *_TYPED_KEYS["distance"])
+
+
+_TYPED_VALUES = ",\n".join(_typed(key, *rule) for key, rule in _TYPED_KEYS.items())
 _REJECTED_KEYS = ", ".join(
     f"CASE WHEN {key} IS NULL AND (element ->> '{key}') IS NOT NULL THEN '{key}' END"
     for key in _TYPED_KEYS
@@ -164,3 +174,28 @@ source AS (
     SELECT {ACTIVITY} FROM accepted JOIN (SELECT id FROM accepted WHERE is_first) USING (id)
     WHERE is_last AND NOT is_first
 ),{MERGED}"""
+
+# The requested runs with their failures, and the activities after merging the others.
+SYNCED = f"""{WINDOWS}, {FEEDS},
+checked AS (
+    SELECT sync_id, athlete_id, records, row_number() OVER (ORDER BY requested_at, sync_id) AS turn,
+        CASE WHEN sync_id NOT IN (SELECT sync_id FROM windows) THEN 'bad_dates'
+            WHEN status IS NULL THEN 'missing_page' WHEN status <> 'complete' THEN status
+            WHEN has_mistyped THEN 'mistyped' END AS failure
+    FROM sync_requests LEFT JOIN feeds USING (sync_id)
+),
+batch_rows AS (
+    SELECT turn, id, checked.athlete_id, {VALUES}
+    FROM checked JOIN feed_records USING (sync_id) WHERE failure IS NULL
+),{MERGED_IN_TURN}"""
+
+# The days on which the last run that asked for them was not merged.
+FAILED_DAYS = f"""{SYNCED},
+failed_days AS (
+    SELECT * FROM (
+        SELECT *, first_day + CAST(unnest(range(end_day - first_day)) AS INTEGER) AS day
+        FROM windows JOIN checked USING (sync_id, athlete_id)
+    )
+    QUALIFY turn = max(turn) OVER (PARTITION BY athlete_id, day)
+        AND (failure IS NOT NULL OR turn IN (FROM refused))
+)"""

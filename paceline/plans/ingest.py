@@ -6,12 +6,18 @@ from paceline.ingest.batches import preview_merges
 from paceline.ingest.feeds import feed_completeness
 from paceline.ingest.pages import PAGE_KEY, read_records
 from paceline.ingest.windows import resolve_windows
-from paceline.jobs.staging import STAGING, apply_retention, quarantine_rejects, stage_runs
+from paceline.jobs.staging import (
+    BY_CREATION_DAY,
+    STAGING,
+    apply_retention,
+    quarantine_rejects,
+    stage_runs,
+)
 from paceline.plans.common import REPORT_TIME, empty_warehouse, read_activities
 from paceline.plans.common_sql import ACTIVITY, FEEDS, RECORDS, VALUES, WINDOWS
-from paceline.schemas import ACTIVITY_COLUMNS, STAGED_ACTIVITIES
+from paceline.schemas import ACTIVITY_COLUMNS
 from paceline.sources.feed import RecordedTransport, read_feeds
-from paceline.sources.tables import read_pages, read_table, table_path
+from paceline.sources.tables import read_pages, read_table
 
 
 def sync_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +110,8 @@ def staging_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the staged batches that are three days old, and list all batches with their expiry."""
     warehouse = empty_warehouse(spark)
     with warehouse.update() as draft:
-        draft.adopt(STAGING, table_path(data_dir, "staged_activities"), STAGED_ACTIVITIES)
-    return apply_retention(warehouse, REPORT_TIME)
+        draft.append(STAGING, read_table(spark, data_dir, "staged_activities"), BY_CREATION_DAY)
+    return apply_retention(warehouse, REPORT_TIME)[STAGING]
 
 
 STAGING_RETENTION_SQL = """

@@ -8,9 +8,18 @@ from paceline.ingest.changes import changed_since
 from paceline.jobs.backfill import backfill, run_lookback_syncs, table_with_sync_dates
 from paceline.jobs.rebuild import load_archive, remove_copies
 from paceline.jobs.recovery import merge_newest_batches, recover_batches
-from paceline.jobs.sync import dry_run, sync_and_compare_pace, sync_from_api, sync_landed
+from paceline.jobs.repair import sync_and_repair
+from paceline.jobs.sync import (
+    RUN_ERRORS,
+    dry_run,
+    staged_run_lifetimes,
+    sync_and_compare_pace,
+    sync_from_api,
+    sync_landed,
+)
 from paceline.jobs.table import TABLE, create_table
 from paceline.jobs.weekly import merge_and_restate
+from paceline.jobs.widen import NewColumn, add_columns
 from paceline.jobs.yearly import merge_by_year, split_by_year
 from paceline.plans.common import (
     DASHBOARD,
@@ -21,41 +30,36 @@ from paceline.plans.common import (
 )
 from paceline.plans.common_sql import (
     ACTIVITY,
-    FEEDS,
+    FAILED_DAYS,
     KM,
     LAST_CHANGES,
     LOCAL_RUNS,
     MERGED,
     MERGED_IN_TURN,
     RECORDS,
-    VALUES,
-    WINDOWS,
+    SYNCED,
     local_runs,
+    typed_number,
 )
 from paceline.sources.feed import RecordedTransport, Transport
 from paceline.sources.landing import write_archive
 from paceline.sources.scratch import Scratch
 from paceline.sources.tables import read_pages, read_table
+from paceline.sources.warehouse import Warehouse
 
 BACKFILL_DATES = ("2023-01-01", "2023-05-01")
 RECENT_CHANGES_FROM = date(2025, 6, 1)
 
+ADDED_COLUMNS = (
+    NewColumn("activity_name", "name", "string"),
+    NewColumn("is_private", "private", "boolean"),
+    NewColumn("mean_pulse", "mean_pulse", "number"),
+    NewColumn("effort", "effort", "number"),
+)
+
 # Noon on each day of the week that ends with the report date.
 LOOKBACK_RUN_TIMES = [REPORT_TIME + timedelta(days=day, hours=12) for day in range(-6, 1)]
 
-_SYNCED = f"""{WINDOWS}, {FEEDS},
-checked AS (
-    SELECT sync_id, athlete_id, records, row_number() OVER (ORDER BY requested_at, sync_id) AS turn,
-        CASE WHEN sync_id NOT IN (SELECT sync_id FROM windows) THEN 'bad_dates'
-            WHEN status IS NULL THEN 'missing_page' WHEN status <> 'complete' THEN status
-            WHEN has_mistyped THEN 'mistyped' END AS failure
-    FROM sync_requests LEFT JOIN feeds USING (sync_id)
-),
-batch_rows AS (
-    SELECT turn, id, checked.athlete_id, {VALUES}
-    FROM checked JOIN feed_records USING (sync_id) WHERE failure IS NULL
-),{MERGED_IN_TURN}"""
-
 _RECENTLY_MERGED = f"""{LAST_CHANGES},
 source AS (
     SELECT * FROM last_changes
@@ -63,15 +67,19 @@ source AS (
 ),{MERGED}"""
 
 
-def sync_activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after syncing every requested run from its landed pages."""
+def _synced_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = stocked_warehouse(spark, data_dir)
     requests = read_table(spark, data_dir, "sync_requests")
     sync_landed(warehouse, read_pages(spark, data_dir), requests)
-    return warehouse.read(TABLE)
+    return warehouse
+
+
+def sync_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table after syncing every requested run from its landed pages."""
+    return _synced_warehouse(spark, data_dir).read(TABLE)
 
 
-SYNC_ACTIVITIES_SQL = f"WITH RECURSIVE {_SYNCED} SELECT {ACTIVITY} FROM merged"
+SYNC_ACTIVITIES_SQL = f"WITH RECURSIVE {SYNCED} SELECT {ACTIVITY} FROM merged"
 
 
 def sync_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +89,7 @@ def sync_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SYNC_RUN_LOG_SQL = f"""
-WITH RECURSIVE {_SYNCED},
+WITH RECURSIVE {SYNCED},
 additions AS (
     SELECT turn, count(*) AS added FROM accepted ANTI JOIN activities USING (id)
     WHERE is_first GROUP BY turn
@@ -97,6 +105,75 @@ FROM log
 """
 
 
+def sync_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync, and list the argument, page, value or id behind each run that failed."""
+    return _synced_warehouse(spark, data_dir).read(RUN_ERRORS).drop("requested_at")
+
+
+# The report without the spelling of its raw values, which SQL cannot reproduce.
+FAILURE_CAUSES_SQL = f"""
+WITH RECURSIVE {SYNCED},
+failed AS (SELECT sync_id, athlete_id, failure AS reason FROM checked),
+stopped AS (
+    SELECT failed.*, CAST(IF(reason = 'overflow', NULL, coalesce(stop_page, 1)) AS INTEGER) AS page
+    FROM failed LEFT JOIN stops USING (sync_id) WHERE reason NOT IN ('bad_dates', 'mistyped')
+)
+SELECT stopped.*, http_status FROM stopped LEFT JOIN landed USING (sync_id, page)
+UNION ALL BY NAME
+SELECT failed.*, page, position, unnest(rejected_keys) AS field
+FROM failed JOIN feed_records USING (sync_id) WHERE reason = 'mistyped'
+UNION ALL BY NAME
+SELECT sync_id, athlete_id, 'bad_dates' AS reason, field
+FROM sync_requests UNPIVOT (text FOR field IN (start_date, end_date))
+WHERE text <> '' AND (TRY_CAST(text AS DATE) IS NULL OR text LIKE '0000%'
+    OR NOT regexp_full_match(text, '[0-9]{{4}}-[0-9][0-9]?-[0-9][0-9]?'))
+UNION ALL BY NAME
+SELECT sync_id, checked.athlete_id, 'merge_conflict' AS reason, id AS conflict_id
+FROM checked JOIN batch_rows USING (turn)
+WHERE id IN (SELECT id FROM activities UNION SELECT id FROM accepted a WHERE a.turn < checked.turn)
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+
+def sync_staging_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync, and show for each staged run when later runs dropped its batch and what is left."""
+    return staged_run_lifetimes(_synced_warehouse(spark, data_dir))
+
+
+SYNC_STAGING_EXPIRY_SQL = f"""
+WITH RECURSIVE {SYNCED},
+batches AS (
+    SELECT sync_id, checked.athlete_id, turn NOT IN (FROM refused) AS merged, records AS row_count,
+        fetched_at + INTERVAL 72 HOURS AS expires_at, greatest(expires_at, requested_at) AS due
+    FROM checked JOIN sync_requests USING (sync_id) JOIN stops USING (sync_id)
+    JOIN landed USING (sync_id) WHERE failure IS NULL AND records > 0 AND page = stop_page
+)
+SELECT batches.* EXCLUDE (due), requested_at AS dropped_at,
+    IF(requested_at IS NULL, row_count, 0) AS rows_left
+FROM batches ASOF LEFT JOIN sync_requests ON due <= requested_at
+"""
+
+
+def failed_sync_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table after a sync and a second fetch of the dates that its failed runs left unloaded."""
+    requests = read_table(spark, data_dir, "sync_requests")
+    changes = read_table(spark, data_dir, "upstream_changes")
+    warehouse = stocked_warehouse(spark, data_dir)
+    return sync_and_repair(warehouse, read_pages(spark, data_dir), requests, changes)
+
+
+FAILED_SYNC_REPAIR_SQL = f"""
+WITH RECURSIVE {FAILED_DAYS}, {LAST_CHANGES},
+fetched AS (
+    SELECT * FROM (SELECT *, CAST(timezone('UTC', start_date) AS DATE) AS day FROM last_changes)
+    SEMI JOIN failed_days USING (athlete_id, day) WHERE NOT is_deleted
+)
+SELECT {ACTIVITY}, 'kept' AS action FROM merged ANTI JOIN fetched USING (id)
+UNION ALL SELECT {ACTIVITY}, 'updated' FROM fetched JOIN (SELECT id FROM merged) USING (id)
+UNION ALL SELECT {ACTIVITY}, 'inserted' FROM fetched ANTI JOIN merged USING (id)
+"""
+
+
 def live_api_sync(
     spark: SparkSession, data_dir: str, transport: Transport | None = None
 ) -> DataFrame:
@@ -122,7 +199,7 @@ def sync_then_goal_pace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SYNC_THEN_GOAL_PACE_SQL = f"""
-WITH RECURSIVE {_SYNCED}, {LOCAL_RUNS}, {local_runs("merged", "new_")}
+WITH RECURSIVE {SYNCED}, {LOCAL_RUNS}, {local_runs("merged", "new_")}
 SELECT *, km_after * 365 / 182 AS eoy_pace_km, (2000 - km_after) / 183 AS daily_needed_kms
 FROM (SELECT athlete_id, {KM} AS km_before FROM this_year GROUP BY ALL)
 FULL JOIN (SELECT athlete_id, {KM} AS km_after FROM new_this_year GROUP BY ALL) USING (athlete_id)
@@ -272,6 +349,27 @@ FROM earlier FULL JOIN later USING (athlete_id, week) WHERE change IS NOT NULL
 """
 
 
+def table_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table with each activity's name, privacy, pulse and effort from the landed pages."""
+    warehouse = stocked_warehouse(spark, data_dir)
+    return add_columns(warehouse, read_pages(spark, data_dir), ADDED_COLUMNS)
+
+
+TABLE_ADD_COLUMNS_SQL = f"""
+WITH {RECORDS},
+last_records AS (
+    SELECT id, arg_max(element, (fetched_at, sync_id, page, position)) AS element
+    FROM records GROUP BY id
+)
+SELECT activities.*,
+    IF(json_type(element, 'name') = 'VARCHAR', element ->> 'name', NULL) AS activity_name,
+    IF(json_type(element, 'private') = 'BOOLEAN', (element ->> 'private') = 'true', NULL)
+        AS is_private,
+    {typed_number("mean_pulse")}, {typed_number("effort")}
+FROM activities LEFT JOIN last_records USING (id)
+"""
+
+
 def table_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the table's exact copies, and flag the ids still stored with different values."""
     return remove_copies(stocked_warehouse(spark, data_dir))

@@ -72,6 +72,31 @@ FROM streaks GROUP BY ALL
 """
 
 
+def personal_bests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each athlete's history of longest runs and best days, weeks, months and years."""
+    return trends.personal_bests(read_activities(spark, data_dir), DASHBOARD)
+
+
+PERSONAL_BESTS_SQL = f"""
+WITH {LOCAL_RUNS},
+periods AS (
+    SELECT athlete_id, category,
+        CAST(date_trunc(IF(category = 'run', 'day', category), day) AS DATE) AS period_start,
+        IF(category = 'run', max(distance), sum(distance)) AS metres
+    FROM (SELECT *, unnest(['run', 'day', 'week', 'month', 'year']) AS category FROM history)
+    WHERE distance IS NOT NULL GROUP BY 1, 2, 3
+),
+bests AS (
+    SELECT *, CAST(metres AS DOUBLE) / 1000 AS km FROM periods p
+    ANTI JOIN periods e ON e.athlete_id = p.athlete_id AND e.category = p.category
+        AND e.period_start < p.period_start AND e.metres >= p.metres
+)
+SELECT athlete_id, category, period_start, km, lag(km) OVER w AS previous_km,
+    lead(period_start) OVER w AS beaten_in
+FROM bests WINDOW w AS (PARTITION BY athlete_id, category ORDER BY period_start)
+"""
+
+
 def weekly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The athletes in the first ten places of each week's running distance."""
     return population.weekly_leaderboard(read_activities(spark, data_dir), DASHBOARD)

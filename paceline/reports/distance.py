@@ -64,13 +64,13 @@ def year_to_date_distance(
     return totals.select(*by, km("metres").alias("current_year_distance"))
 
 
-def weekly_distance(
+def distance_by_week(
     activities: DataFrame,
     calendar: Calendar,
     by: Sequence[str] = PER_ATHLETE,
     activity_type: str = RUN,
 ) -> DataFrame:
-    """The kilometres of each week of the current year, sorted.
+    """The kilometres of each week of the current year.
 
     A week that straddles the new year is named by its first date but holds only this year's runs.
     """
@@ -78,10 +78,19 @@ def weekly_distance(
         dated(activities, calendar.this_year, activity_type)
         .groupBy(*by, calendar.week())
         .agg(km(F.sum("distance")).alias("weekly_distance"))
-        .orderBy(*by, "week")
     )
 
 
+def weekly_distance(
+    activities: DataFrame,
+    calendar: Calendar,
+    by: Sequence[str] = PER_ATHLETE,
+    activity_type: str = RUN,
+) -> DataFrame:
+    """The ``distance_by_week``, sorted for reading."""
+    return distance_by_week(activities, calendar, by, activity_type).orderBy(*by, "week")
+
+
 def daily_distance(
     activities: DataFrame,
     calendar: Calendar,
@@ -100,7 +109,9 @@ def cumulative_distance(
     activity_type: str = RUN,
 ) -> DataFrame:
     """Each day's kilometres and those of its year so far, which make one curve per year."""
-    return daily_metres(activities, calendar.history, by, activity_type).select(
+    days = daily_metres(activities, calendar.history, by, activity_type)
+    # With all of an owner's years in one task, a goal line can be added without another shuffle.
+    return (days.repartition(*by) if by else days).select(
         *by,
         "year",
         "day_of_year",

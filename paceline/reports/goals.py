@@ -27,14 +27,21 @@ def with_goal_line(
 ) -> DataFrame:
     """Cumulative curves, with ``year`` as text, plus the two ends of the straight goal line."""
     ends = [
-        F.struct(F.lit(day).alias("day_of_year"), F.lit(distance).alias("cumulative_distance"))
+        F.struct(
+            F.lit(GOAL_LINE_LABEL).alias("year"),
+            F.lit(day).alias("day_of_year"),
+            F.lit(distance).alias("cumulative_distance"),
+        )
         for day, distance in ((0, 0.0), (NOMINAL_YEAR_DAYS, float(goal_km)))
     ]
-    owners = curves.select(*by).distinct() if by else curves.sparkSession.range(1)
-    line = owners.select(*by, F.lit(GOAL_LINE_LABEL).alias("year"), F.inline(F.array(*ends)))
-    return curves.select(
-        *by, F.col("year").cast("string"), "day_of_year", "cumulative_distance"
-    ).unionByName(line)
+    point = F.expr("struct(string(year) AS year, day_of_year, cumulative_distance)")
+    if not by:
+        line = curves.sparkSession.range(1).select(F.inline(F.array(*ends)))
+        return curves.select(F.inline(F.array(point))).unionByName(line)
+    # Each owner's first point brings the line with it, so the curves are computed only once.
+    is_first = F.row_number().over(Window.partitionBy(*by).orderBy("year", "day_of_year")) == 1
+    points = F.when(is_first, F.array(point, *ends)).otherwise(F.array(point))
+    return curves.withColumn("points", points).select(*by, F.inline_outer("points"))
 
 
 def pace_history(

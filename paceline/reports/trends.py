@@ -59,6 +59,47 @@ def rolling_distance(
     )
 
 
+def personal_bests(activities: DataFrame, calendar: Calendar) -> DataFrame:
+    """Every longest run and best day, week, month and year that beat all of an athlete's earlier.
+
+    Equalling a best does not count. ``beaten_in`` is null for the one that stands.
+    """
+    categories = {
+        "run": (F.col("day"), "longest"),
+        "day": (F.col("day"), "total"),
+        "week": (calendar.week(), "total"),
+        "month": (F.trunc("day", "month"), "total"),
+        "year": (F.trunc("day", "year"), "total"),
+    }
+    periods = (
+        F.struct(
+            F.lit(name).alias("category"), start.alias("period_start"), F.col(of).alias("metres")
+        )
+        for name, (start, of) in categories.items()
+    )
+    in_order = Window.partitionBy("athlete_id", "category").orderBy("period_start")
+    best_before = F.max("metres").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        dated(activities.where("distance IS NOT NULL"), calendar.history)
+        .groupBy("athlete_id", "day")
+        .agg(F.max("distance").alias("longest"), F.sum("distance").alias("total"))
+        .repartition("athlete_id")
+        .select("athlete_id", F.inline(F.array(*periods)))
+        .groupBy("athlete_id", "category", "period_start")
+        .agg(F.sum("metres").alias("metres"))
+        .withColumn("best_before", best_before)
+        .where("best_before IS NULL OR metres > best_before")
+        .select(
+            "athlete_id",
+            "category",
+            "period_start",
+            km("metres").alias("km"),
+            km("best_before").alias("previous_km"),
+            F.lead("period_start").over(in_order).alias("beaten_in"),
+        )
+    )
+
+
 def run_streaks(activities: DataFrame, calendar: Calendar) -> DataFrame:
     """The longest streak of running days, the streak up to yesterday, and the longest break."""
     by_date = Window.partitionBy("athlete_id").orderBy("day")

@@ -23,11 +23,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no statistics, so date filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams remember every page key they have seen, which must not have to fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -39,8 +34,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_defaults(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings for which the session has not been given a value."""
     given = spark.conf.getAll
-    for name, value in DEFAULT_SETTINGS.items():
+    for name, value in settings.items():
         if name not in given:
             spark.conf.set(name, value)
-    return spark

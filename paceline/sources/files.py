@@ -1,15 +1,8 @@
 """The few file operations the library needs, on any file system that Hadoop can reach."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 
 
-def plain_path(uri: str) -> str:
-    """A file's URI, as Spark reports it, in the one spelling that Spark's readers take."""
-    return unquote(uri).replace(":///", ":/", 1)
-
-
 class Folder:
     """A folder on HDFS, an object store or the local disk."""
 
@@ -22,10 +15,6 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)
 
-    def full_path(self) -> str:
-        """The path with its file system, spelled like a ``plain_path``."""
-        return self._fs.makeQualified(self._location).toString()
-
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

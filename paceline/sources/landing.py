@@ -3,6 +3,7 @@
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paceline.schemas import RAW_PAGES
@@ -50,10 +51,12 @@ def replay(spark: SparkSession, table: str, schema: StructType, batches: int) ->
     its order, into smaller ones.
     """
     rows = spark.read.schema(schema).parquet(table)
-    if len(rows.inputFiles()) < batches:
-        batch_rows = max(ceil(rows.count() / batches), 1)
-        files = min(ceil(batch_rows / _REPLAY_FILE_ROWS), spark.sparkContext.defaultParallelism)
+    row_count, file_count = rows.agg(F.count("*"), F.count_distinct("_metadata.file_path")).first()
+    files_per_batch = ceil(file_count / batches)
+    if file_count < batches:
+        batch_rows = max(ceil(row_count / batches), 1)
+        cores = spark.sparkContext.defaultParallelism
+        files_per_batch = min(ceil(batch_rows / _REPLAY_FILE_ROWS), cores)
         table = Scratch(spark).new_path()
-        rows.write.option("maxRecordsPerFile", ceil(batch_rows / files)).parquet(table)
-        rows = spark.read.schema(schema).parquet(table)
-    return watch(spark, table, schema, ceil(len(rows.inputFiles()) / batches))
+        rows.write.option("maxRecordsPerFile", ceil(batch_rows / files_per_batch)).parquet(table)
+    return watch(spark, table, schema, files_per_batch)

@@ -1,48 +1,61 @@
 """A folder of Parquet datasets that jobs change all at once or not at all.
 
-Plain Parquet has no transactions, and overwriting a folder in place destroys it if the job stops
-halfway. So data is only ever written to new folders, and a job ends by publishing a small,
-numbered manifest that lists the files of every dataset. Readers follow the newest manifest. A
-change lists the files it did not touch again instead of copying them, and nothing is deleted.
+Overwriting a folder in place destroys it if the job stops halfway. So Spark only ever writes new
+partition folders, and a job ends by switching to them: it publishes a small, numbered pointer that
+names the current folders of every partition. Nothing is deleted, and only Spark lists files.
 
 A warehouse takes one writer at a time. A writer that has been overtaken fails to publish.
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from dataclasses import asdict, dataclass
+from functools import cached_property, reduce
+from operator import or_
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paceline.functions.dates import Period
 from paceline.operators.joins import KeyedRows, lookup
-from paceline.operators.sizes import is_broadcast
-from paceline.sources.files import Folder, plain_path
+from paceline.sources.files import Folder
+from paceline.sources.partitioning import Partitioning
 
-# A dataset of no more files than this is rewritten whole, which is cheaper than searching it
-# first and folds its small files together.
-SMALL_DATASET_SETTING = "spark.paceline.smallDatasetFiles"
-SMALL_DATASET_FILES = 16
+# Each append adds a folder to its partitions. One that has more than these is written as one again.
+_FOLDERS_PER_PARTITION = 32
+
+# A search for keys tells the Parquet reader at most so many ranges that hold them all.
+_KEY_RANGES = 8
 
 
 class ConcurrentUpdateError(RuntimeError):
     """Another writer published while this one was working."""
 
 
-class Located(NamedTuple):
-    """A dataset's files that hold some keys, and their rows with and without such a key.
-
-    ``keep_layout`` says that the others can be written again as they are read.
-    """
+@dataclass(frozen=True)
+class Located:
+    """The ``partitions`` of a dataset that a change to some ``keys`` touches, and their rows."""
 
     name: str
-    files: list[str]
-    matching: DataFrame
-    others: DataFrame
-    keep_layout: bool
+    revision: int
+    partitions: list[int]
+    rows: DataFrame
+    keys: DataFrame
+
+    @cached_property
+    def _keyed(self) -> KeyedRows:
+        return KeyedRows(self.rows, self.keys.columns)
+
+    @cached_property
+    def matching(self) -> DataFrame:
+        return self._keyed.lookup(self.keys, "left_semi")
+
+    @cached_property
+    def others(self) -> DataFrame:
+        return self._keyed.lookup(self.keys, "left_anti")
 
 
 class Snapshot:
@@ -51,10 +64,11 @@ class Snapshot:
     ``progress`` holds the small notes by which jobs know how far they have come.
     """
 
-    def __init__(self, spark: SparkSession, manifest: dict):
+    def __init__(self, spark: SparkSession, path: str, pointer: dict):
         self.spark = spark
-        self.progress: dict = manifest["progress"]
-        self._datasets: dict = manifest["datasets"]
+        self.progress: dict = pointer["progress"]
+        self._path = path
+        self._datasets: dict = pointer["datasets"]
 
     @property
     def names(self) -> list[str]:
@@ -63,112 +77,123 @@ class Snapshot:
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._datasets[name]["schema"])
 
-    def files(self, name: str) -> list[str]:
-        return list(self._datasets[name]["files"])
+    def partitioning(self, name: str) -> Partitioning | None:
+        declared = self._datasets[name]["partitioning"]
+        return declared and Partitioning(**declared)
+
+    def folders(self, name: str) -> dict[int, list[str]]:
+        """A dataset's folders by partition label. One that is not partitioned has the label 0."""
+        return {int(label): [*paths] for label, paths in self._datasets[name]["folders"].items()}
 
     def revision(self, name: str) -> int:
         """How often a dataset has been changed."""
         return self._datasets[name]["revision"]
 
-    def read(self, name: str, files: Sequence[str] | None = None) -> DataFrame:
-        """A dataset, or only the given files of it."""
-        files = self.files(name) if files is None else files
-        if not files:
-            return self.spark.createDataFrame([], self.schema(name)).limit(0)
-        return self.spark.read.schema(self.schema(name)).parquet(*files)
-
-    def locate(self, name: str, keys: DataFrame) -> Located:
-        """The stored rows with these keys, and the rows that share their files."""
-        files, wanted = self.files(name), keys.distinct()
-        few_files = int(self.spark.conf.get(SMALL_DATASET_SETTING, str(SMALL_DATASET_FILES)))
-        is_large = len(files) > few_files
-        if is_large:
-            files = self._files_holding(name, wanted)
-        rows = KeyedRows(self.read(name, files), keys.columns)
-        return Located(
-            name,
-            files,
-            matching=rows.lookup(wanted, "left_semi"),
-            others=rows.lookup(wanted, "left_anti"),
-            keep_layout=is_large and is_broadcast(wanted),
-        )
-
-    def _files_holding(self, name: str, keys: DataFrame) -> list[str]:
-        """Reads only the key columns, and brings back no more names than the manifest lists."""
-        stored = self.read(name).select(*keys.columns, F.col("_metadata.file_path"))
-        # Ids and weeks grow with time, so the range of recent keys rules out most row groups.
-        bounds = keys.agg(*(F.array(F.min(key), F.max(key)).alias(key) for key in keys.columns))
-        for key, (least, greatest) in bounds.toArrow().to_pylist()[0].items():
-            stored = stored.where(F.col(key).between(F.lit(least), F.lit(greatest)))
-        hits = lookup(stored, keys, keys.columns, "left_semi").select("file_path").distinct()
-        return [plain_path(hit.file_path) for hit in hits.collect()]
+    def read(self, name: str, partitions: Collection[int] | Period | None = None) -> DataFrame:
+        """A dataset, or only some partitions: the given ones, or those that overlap a period."""
+        folders = self.folders(name)
+        if isinstance(partitions, Period):
+            partitions = [p for p in folders if self.partitioning(name).overlaps(p, partitions)]
+        labels = folders if partitions is None else partitions
+        paths = [f"{self._path}/{path}" for label in labels for path in folders.get(label, [])]
+        if not paths:
+            columns = (F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema(name))
+            return self.spark.range(0).select(*columns).limit(0)
+        return self.spark.read.schema(self.schema(name)).parquet(*paths)
+
+    def locate(self, name: str, change: DataFrame, *keys: str) -> Located:
+        """The partitions that hold the keys of ``change``, or in which its own rows belong.
+
+        Only the key columns and the partitioning one are searched. Keys grow with time, so the
+        ranges that they span in each partition of the change rule out most row groups.
+        """
+        by, wanted = self.partitioning(name), change.select(*keys).distinct()
+        own = by.label(change) if by.column in change.columns else F.lit(None).alias(by.name)
+        spans = change.groupBy(own).agg(F.min(keys[0]), F.max(keys[0])).collect()
+        partitions = {label for label, _, _ in spans if label is not None}
+        ranges = [(least, greatest) for _, least, greatest in spans if least is not None]
+        elsewhere = self.folders(name).keys() - partitions
+        if ranges and elsewhere and by.column not in keys:
+            stored = self.read(name, elsewhere).where(_within(F.col(keys[0]), ranges))
+            hits = lookup(stored.select(*keys, by.label(stored)), wanted, keys, "left_semi")
+            partitions.update(hit[0] for hit in hits.select(by.name).distinct().collect())
+        rows = self.read(name, partitions)
+        return Located(name, self.revision(name), sorted(partitions), rows, wanted)
+
+
+def _within(key: Column, ranges: list[tuple]) -> Column:
+    """A short condition that holds in all the ranges: only the widest gaps are ruled out."""
+    starts, ends = (sorted(bounds) for bounds in zip(*ranges, strict=True))
+    gaps = [(end, start) for end, start in zip(ends, starts[1:]) if end < start]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _KEY_RANGES - 1]
+    bounds = sorted([starts[0], *(bound for gap in widest for bound in gap), ends[-1]])
+    return reduce(or_, map(key.between, bounds[::2], bounds[1::2]))
 
 
 class Draft(Snapshot):
     """The next state of a warehouse. It sees its own writes; nobody else does until published."""
 
-    def __init__(self, spark: SparkSession, manifest: dict, path: str):
-        super().__init__(spark, manifest)
-        self._path = path
-
-    def create(self, name: str, schema: StructType) -> None:
+    def create(self, name: str, schema: StructType, by: Partitioning | None = None) -> None:
         """Declare an empty dataset, unless it exists."""
-        empty = {"schema": schema.toNullable().jsonValue(), "files": [], "revision": 0}
-        self._datasets.setdefault(name, empty)
-
-    def adopt(self, name: str, path: str, schema: StructType) -> None:
-        """Start a dataset from existing Parquet files, which are neither copied nor changed."""
-        if name in self._datasets:
-            raise ValueError(f"The warehouse already has a dataset named {name}.")
-        self.create(name, schema)
-        self._list(name, stale=[], added=self.spark.read.schema(schema).parquet(path))
-        if any(f"/{column}=" in file for file in self.files(name) for column in schema.names):
-            raise ValueError(f"{path} keeps a column in its folder names, so it must be copied in.")
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a dataset, and return them as written."""
+        declared = {"schema": schema.toNullable().jsonValue(), "partitioning": by and asdict(by)}
+        self._datasets.setdefault(name, {**declared, "folders": {}, "revision": 0})
+
+    def append(self, name: str, rows: DataFrame, by: Partitioning | None = None) -> DataFrame:
+        """Add rows to a dataset, which is created if need be, and return them as written."""
+        self.create(name, rows.schema, by)
         return self.rewrite(name, [], rows)
 
-    def replace(self, name: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
-        """Make rows the whole content of a dataset, and return them as written."""
-        stale = self.files(name) if name in self._datasets else []
-        return self.rewrite(name, stale, rows, split_by)
-
-    def supersede(
-        self, stored: Located, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Put rows in the place of the located ones. ``arrange`` lays out the rewritten files."""
-        if stored.keep_layout:
-            self.rewrite(stored.name, stored.files, stored.others.unionByName(arrange(rows)))
-        else:
-            self.rewrite(stored.name, stored.files, arrange(stored.others.unionByName(rows)))
+    def replace(self, name: str, rows: DataFrame, by: Partitioning | None = None) -> DataFrame:
+        """Make rows, whatever their columns, a dataset's whole content; return them as written."""
+        self.create(name, rows.schema, by)
+        self._datasets[name]["schema"] = rows.schema.toNullable().jsonValue()
+        return self.rewrite(name, self.folders(name), rows)
+
+    def supersede(self, stored: Located, rows: DataFrame) -> None:
+        """Put rows in the place of the located ones that match."""
+        if stored.revision != self.revision(stored.name):
+            raise ValueError(f"{stored.name} has changed since its rows were located.")
+        self.rewrite(stored.name, stored.partitions, stored.others.unionByName(rows))
 
     def rewrite(
-        self, name: str, stale: Sequence[str], rows: DataFrame, split_by: str | None = None
+        self, name: str, partitions: Collection[int], rows: DataFrame, notes: Sequence[str] = ()
     ) -> DataFrame:
-        """Put rows in the place of some of a dataset's files, and return them as written.
+        """Put rows in the place of some partitions, and return them as written.
 
-        ``split_by`` is an extra column of ``rows`` that only names the subfolders.
+        ``notes`` are further columns that are written and returned, but no part of the dataset.
         """
-        folders = [split_by] if split_by else []
-        given = StructType([field for field in rows.schema if field.name not in folders])
-        self.create(name, given)
-        schema = self.schema(name)
+        schema, by = self.schema(name), self.partitioning(name)
+        given = StructType([field for field in rows.schema if field.name not in notes])
         if {field.simpleString() for field in given} != {field.simpleString() for field in schema}:
             raise ValueError(f"{name} holds {schema.simpleString()}, not {given.simpleString()}.")
-        path = f"{self._path}/{name}/{uuid4().hex}"
-        rows.write.parquet(path, partitionBy=folders or None)
-        written = self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
-        self._list(name, stale, written)
-        return written
-
-    def _list(self, name: str, stale: Sequence[str], added: DataFrame) -> None:
+        write = f"{name}/{uuid4().hex}"
+        folder = Folder(self.spark, f"{self._path}/{write}")
+        if by:
+            by.arranged(rows).write.parquet(folder.path, partitionBy=by.name)
+            parts = (part for part in folder.names() if "=" in part)
+            added = {part.split("=")[1]: f"{write}/{part}" for part in parts}
+        else:
+            rows.write.parquet(folder.path)
+            added = {"0": write}
+
+        self.drop(name, partitions)
+        for label, path in sorted(added.items()):
+            self._datasets[name]["folders"].setdefault(label, []).append(path)
+        self._datasets[name]["revision"] += bool(added)
+        counts = {label: len(paths) for label, paths in self.folders(name).items()}
+        if crowded := [label for label, count in counts.items() if count > _FOLDERS_PER_PARTITION]:
+            self.compact(name, crowded)
+        return self.spark.read.schema(rows.schema).parquet(folder.path, recursiveFileLookup=True)
+
+    def compact(self, name: str, partitions: Collection[int]) -> None:
+        """Write partitions again, unchanged, each as one folder of evenly sized files."""
+        self.rewrite(name, partitions, self.read(name, partitions).hint("rebalance"))
+
+    def drop(self, name: str, partitions: Collection[int]) -> None:
+        """Take partitions out of a dataset, which reads and writes no row."""
         dataset = self._datasets[name]
-        if unknown := set(stale).difference(dataset["files"]):
-            raise ValueError(f"{name} has no file {min(unknown)} to replace.")
-        kept = set(dataset["files"]).difference(stale)
-        dataset["files"] = sorted(kept.union(map(plain_path, added.inputFiles())))
-        dataset["revision"] += 1
+        dropped = [dataset["folders"].pop(str(label), None) for label in partitions]
+        dataset["revision"] += any(dropped)
 
 
 class Warehouse:
@@ -177,16 +202,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._manifests = Folder(spark, f"{self.path}/_manifests")
-        self._newest_seen = max(self._numbers(), default=0)
+        self._pointers = Folder(spark, f"{self.path}/_pointers")
+        stems = (name.removesuffix(".json") for name in self._pointers.names())
+        self._newest_seen = max((int(stem) for stem in stems if stem.isdigit()), default=0)
 
     def snapshot(self) -> Snapshot:
         """The newest published state."""
-        return Snapshot(self.spark, self._manifest(self._newest_number()))
+        return Snapshot(self.spark, self.path, self._pointer(self._newest_number()))
 
-    def read(self, name: str) -> DataFrame:
-        """A dataset as last published."""
-        return self.snapshot().read(name)
+    def read(self, name: str, period: Period | None = None) -> DataFrame:
+        """A dataset as last published, or only its partitions that overlap a period."""
+        return self.snapshot().read(name, period)
 
     def register_views(self) -> None:
         """Make every dataset of the newest state a temporary view, for ``spark.sql``."""
@@ -194,50 +220,46 @@ class Warehouse:
         for name in state.names:
             state.read(name).createOrReplaceTempView(name)
 
-    def superseded_files(self) -> list[str]:
-        """The files under the warehouse's path that only earlier states list.
+    def superseded_folders(self) -> Iterator[str]:
+        """The datasets' folders that the newest state does not use, failed writes included.
 
-        They can be removed once no reader holds such a state.
+        They can be removed while no job is running and no reader holds an earlier state.
         """
-
-        def files_of(manifest: dict) -> set[str]:
-            return {path for dataset in manifest["datasets"].values() for path in dataset["files"]}
-
-        earlier = {path for number in self._numbers() for path in files_of(self._manifest(number))}
-        superseded = earlier - files_of(self._manifest(self._newest_number()))
-        inside = f"{Folder(self.spark, self.path).full_path()}/"
-        return sorted(path for path in superseded if path.startswith(inside))
+        state = self.snapshot()
+        for name in state.names:
+            current = {path for paths in state.folders(name).values() for path in paths}
+            partly_current = {path.rpartition("/")[0] for path in current} | {name}
+            for parent in sorted(partly_current):
+                entries = Folder(self.spark, f"{self.path}/{parent}").names()
+                paths = {f"{parent}/{entry}" for entry in entries if entry != "_SUCCESS"}
+                yield from (f"{self.path}/{p}" for p in sorted(paths - current - partly_current))
 
     @contextmanager
     def update(self) -> Iterator[Draft]:
         """A draft that is published if the block changes it and ends without an error."""
         number = self._newest_number()
-        manifest = self._manifest(number)
-        unchanged = json.dumps(manifest)
-        yield Draft(self.spark, manifest, self.path)
-        if (text := json.dumps(manifest)) == unchanged:
+        pointer = self._pointer(number)
+        unchanged = json.dumps(pointer)
+        yield Draft(self.spark, self.path, pointer)
+        if (text := json.dumps(pointer)) == unchanged:
             return
         pending = f"pending-{uuid4().hex}"
-        self._manifests.write_text(pending, text)
-        if not self._manifests.rename(pending, _manifest_name(number + 1)):
+        self._pointers.write_text(pending, text)
+        if not self._pointers.rename(pending, _pointer_name(number + 1)):
             raise ConcurrentUpdateError(f"{self.path} was changed by another writer; run again.")
 
     def _newest_number(self) -> int:
         number = self._newest_seen
-        while self._manifests.has(_manifest_name(number + 1)):
+        while self._pointers.has(_pointer_name(number + 1)):
             number += 1
         self._newest_seen = number
         return number
 
-    def _manifest(self, number: int) -> dict:
+    def _pointer(self, number: int) -> dict:
         if not number:
             return {"datasets": {}, "progress": {}}
-        return json.loads(self._manifests.read_text(_manifest_name(number)))
-
-    def _numbers(self) -> list[int]:
-        stems = (name.removesuffix(".json") for name in self._manifests.names())
-        return [int(stem) for stem in stems if stem.isdigit()]
+        return json.loads(self._pointers.read_text(_pointer_name(number)))
 
 
-def _manifest_name(number: int) -> str:
+def _pointer_name(number: int) -> str:
     return f"{number:012d}.json"

@@ -13,13 +13,13 @@ from paceline.functions.dates import Period
 from paceline.functions.distance import km
 from paceline.ingest.pages import RECORD_ORDER, decode, once_each, records_of
 from paceline.jobs.parallel import side_by_side
-from paceline.jobs.table import catch_up, mark_current, merge_into
-from paceline.operators.layout import gathered_by
-from paceline.operators.merge import latest, written_rows
+from paceline.jobs.table import Merge, catch_up, mark_current, merge_into
+from paceline.operators.merge import latest
 from paceline.operators.totals import corrected, corrections, known_metres, totals
 from paceline.reports.calendar import dated
 from paceline.reports.distance import through_the_year
 from paceline.schemas import ACTIVITY_COLUMNS, RAW_PAGES
+from paceline.sources.partitioning import BY_FETCH_DAY, BY_FETCH_MONTH, YEAR, Partitioning
 from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Draft, Warehouse
 from paceline.streaming.sink import start_stream
@@ -32,17 +32,14 @@ CURVES = "cumulative_curves"
 _STREAM = "activities"
 _CURVE_KEY = ("athlete_id", "year")
 _DAY_KEY = (*_CURVE_KEY, "day_of_year")
+_BY_YEAR = Partitioning("curve_year", "year", YEAR)
 
 
 def maintain_table(
     warehouse: Warehouse, pages: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Merge each micro-batch of pages into the table, and quarantine the pages it refuses."""
-
-    def apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
-        merge_into(draft, _admit(draft, scratch.hold(batch)))
-
-    return start_stream(_checked(pages), warehouse, _STREAM, apply, every)
+    return start_stream(_checked(pages), warehouse, _STREAM, _merge_pages, every)
 
 
 def maintain_table_and_curves(
@@ -59,25 +56,19 @@ def maintain_table_and_curves(
         return dated(activities, period).withColumns(dates)
 
     def all_curves(table: DataFrame) -> DataFrame:
-        return _by_year(_accumulated(totals(runs(table), _DAY_KEY)))
+        return _accumulated(totals(runs(table), _DAY_KEY))
 
     def apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
-        catch_up(draft, CURVES, str(period), all_curves)
-        source = _admit(draft, scratch.hold(batch))
-
-        def restate(overwritten: DataFrame) -> None:
-            removed = scratch.hold(overwritten)
-            added = written_rows(removed, source)
-            changes = scratch.hold(corrections(runs(removed), runs(added), _DAY_KEY))
-            stored = draft.locate(CURVES, changes.select(*_CURVE_KEY))
-            revised = _accumulated(corrected(stored.matching, changes, _DAY_KEY))
-            draft.supersede(stored, revised, _by_year)
-
-        merge_into(draft, source, meanwhile=restate)
+        catch_up(draft, CURVES, _BY_YEAR, str(period), all_curves)
+        merge = _merge_pages(draft, batch, scratch)
+        removed, added = runs(merge.overwritten_rows()), runs(merge.merged_rows())
+        changes = scratch.hold(corrections(removed, added, _DAY_KEY))
+        stored = draft.locate(CURVES, changes, *_CURVE_KEY)
+        draft.supersede(stored, _accumulated(corrected(stored.matching, changes, _DAY_KEY)))
         mark_current(draft, CURVES, str(period))
 
     with warehouse.update() as first_draft:
-        catch_up(first_draft, CURVES, str(period), all_curves)
+        catch_up(first_draft, CURVES, _BY_YEAR, str(period), all_curves)
     return start_stream(_checked(pages), warehouse, _STREAM, apply, every)
 
 
@@ -93,28 +84,26 @@ def _checked(pages: DataFrame) -> DataFrame:
     return once_each(checked.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))))
 
 
-def _admit(draft: Draft, pages: DataFrame) -> DataFrame:
-    """Record a batch's refused pages and its records that are to be merged; return the latter."""
+def _merge_pages(draft: Draft, batch: DataFrame, scratch: Scratch) -> Merge:
+    """Merge the records that outrank the last winner of their id, and note the new winners."""
+    pages = scratch.hold(batch)
     refused = pages.where("reason IS NOT NULL").select(*RAW_PAGES.names, "reason")
     records = records_of(pages.where("reason IS NULL")).select(*ACTIVITY_COLUMNS, *RECORD_ORDER)
-
     contenders = records.where("id IS NOT NULL").withColumn("is_new", F.lit(True))
-    if MERGED_RECORDS in draft.names:
-        merged = draft.locate(MERGED_RECORDS, records.select("id")).matching
-        holders = merged.select("id", *RECORD_ORDER)
-        contenders = contenders.unionByName(holders, allowMissingColumns=True)
-    winners = latest(contenders, ["id"], RECORD_ORDER).where("is_new").drop("is_new")
-    _, admitted = side_by_side(
+
+    rank = ["id", *RECORD_ORDER]
+    draft.create(MERGED_RECORDS, records.select(*rank).schema, BY_FETCH_DAY)
+    holders = draft.locate(MERGED_RECORDS, contenders, "id")
+    contenders = contenders.unionByName(holders.matching, allowMissingColumns=True)
+    without_id = records.where("id IS NULL").withColumn("is_new", F.lit(True))
+    winners = scratch.hold(latest(contenders, ["id"], RECORD_ORDER).unionByName(without_id))
+    return side_by_side(
         draft.spark,
-        lambda: draft.append(REFUSED_PAGES, refused),
-        lambda: draft.append(MERGED_RECORDS, winners.unionByName(records.where("id IS NULL"))),
-    )
-    return admitted
+        lambda: merge_into(draft, winners.where("is_new")),
+        lambda: draft.supersede(holders, winners.where("id IS NOT NULL").select(*rank)),
+        lambda: draft.append(REFUSED_PAGES, refused, BY_FETCH_MONTH),
+    )[0]
 
 
 def _accumulated(days: DataFrame) -> DataFrame:
     return days.withColumn("cumulative_distance", km(through_the_year(known_metres())))
-
-
-def _by_year(curves: DataFrame) -> DataFrame:
-    return gathered_by(curves, F.col("year"))

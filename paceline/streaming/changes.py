@@ -13,10 +13,10 @@ from paceline.functions.distance import km
 from paceline.ingest.changes import CHANGE_ORDER, last_changes
 from paceline.jobs.parallel import side_by_side
 from paceline.jobs.weekly import WEEK_KEY
-from paceline.operators.layout import by_time, by_week
 from paceline.operators.totals import corrected, corrections, known_metres, totals
 from paceline.reports.calendar import MONDAY, RUN
 from paceline.schemas import ACTIVITY_COLUMNS, UPSTREAM_CHANGES
+from paceline.sources.partitioning import BY_WEEK_MONTH, MONTH, Partitioning
 from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Draft, Warehouse
 from paceline.streaming.sink import start_stream
@@ -25,6 +25,9 @@ MIRROR = "upstream_mirror"
 COUNTED_RUNS = "counted_runs"
 LIVE_WEEKS = "live_weekly_totals"
 
+# An activity is most likely to change again soon after it last did.
+_BY_CHANGE_MONTH = Partitioning("change_month", "changed_at", MONTH)
+
 
 def maintain_mirror(
     warehouse: Warehouse, changes: DataFrame, every: str | None = None
@@ -32,11 +35,11 @@ def maintain_mirror(
     """Keep a true copy of the source, with the late edits and deletions that syncs miss."""
 
     def apply(draft: Draft, batch: DataFrame, _: Scratch) -> None:
-        stored = draft.locate(MIRROR, batch.select("id"))
-        draft.supersede(stored, last_changes(stored.matching.unionByName(batch)), _by_change)
+        stored = draft.locate(MIRROR, batch, "id")
+        draft.supersede(stored, last_changes(stored.matching.unionByName(batch)))
 
     with warehouse.update() as first_draft:
-        first_draft.create(MIRROR, UPSTREAM_CHANGES)
+        first_draft.create(MIRROR, UPSTREAM_CHANGES, _BY_CHANGE_MONTH)
     return start_stream(changes, warehouse, MIRROR, apply, every)
 
 
@@ -66,23 +69,23 @@ def maintain_weekly_distance(
     counted = F.col("week").isNotNull()
 
     def apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
-        stored = draft.locate(COUNTED_RUNS, batch.select("id"))
+        stored = draft.locate(COUNTED_RUNS, batch, "id")
         current = scratch.hold(last_changes(stored.matching.unionByName(batch)))
 
         def restate() -> None:
             removed, added = stored.matching.where(counted), current.where(counted)
             moved = scratch.hold(corrections(removed, added, WEEK_KEY))
-            weeks = draft.locate(LIVE_WEEKS, moved.select(*WEEK_KEY))
-            draft.supersede(weeks, corrected(weeks.matching, moved, WEEK_KEY), by_week)
+            weeks = draft.locate(LIVE_WEEKS, moved, *WEEK_KEY)
+            draft.supersede(weeks, corrected(weeks.matching, moved, WEEK_KEY))
 
-        side_by_side(draft.spark, restate, lambda: draft.supersede(stored, current, _by_change))
+        side_by_side(draft.spark, restate, lambda: draft.supersede(stored, current))
 
     rules = f"{period}, {first_weekday}"
     with warehouse.update() as first_draft:
         if (kept_for := first_draft.progress.setdefault(LIVE_WEEKS, rules)) != rules:
             raise ValueError(f"The stored weeks were counted for {kept_for}, not for {rules}.")
-        first_draft.create(COUNTED_RUNS, versions.schema)
-        first_draft.create(LIVE_WEEKS, totals(versions, WEEK_KEY).schema)
+        first_draft.create(COUNTED_RUNS, versions.schema, _BY_CHANGE_MONTH)
+        first_draft.create(LIVE_WEEKS, totals(versions, WEEK_KEY).schema, BY_WEEK_MONTH)
     return start_stream(versions, warehouse, LIVE_WEEKS, apply, every)
 
 
@@ -90,8 +93,3 @@ def read_weekly_distance(warehouse: Warehouse) -> DataFrame:
     """The maintained weeks, with their runs and kilometres."""
     weekly_distance = km(known_metres()).alias("weekly_distance")
     return warehouse.read(LIVE_WEEKS).select(*WEEK_KEY, "runs", weekly_distance)
-
-
-def _by_change(rows: DataFrame) -> DataFrame:
-    """An activity is most likely to change again soon after it last did."""
-    return by_time(rows, "changed_at")

@@ -5,7 +5,6 @@ is one small key per page.
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +15,9 @@ from paceline.functions.dates import utc_hour
 from paceline.ingest.pages import PAGE_KEY, once_each
 from paceline.jobs.parallel import side_by_side
 from paceline.operators.joins import lookup
-from paceline.operators.layout import by_time
 from paceline.schemas import schema_of
 from paceline.sources.paging import HTTP_OK, HTTP_SERVER_ERRORS, HTTP_THROTTLED, HTTP_UNAUTHORIZED
+from paceline.sources.partitioning import BY_FETCH_MONTH, DAY, Partitioning
 from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Draft, Warehouse
 from paceline.streaming.sink import start_stream
@@ -100,8 +99,8 @@ def maintain_run_status(
 
     def apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
         batch = scratch.hold(batch)
-        stored = draft.locate(RUN_STATUS, batch.select("sync_id"))
-        unclaimed = draft.locate(UNCLAIMED_PAGES, batch.select("sync_id"))
+        stored = draft.locate(RUN_STATUS, batch, "sync_id")
+        unclaimed = draft.locate(UNCLAIMED_PAGES, batch, "sync_id")
         new_runs = batch.where("requested_at IS NOT NULL").drop("fetched_at", "ends_feed")
         runs = stored.matching.unionByName(new_runs, allowMissingColumns=True)
         clocks = runs.groupBy("sync_id").agg(F.min("requested_at").alias("requested_at"))
@@ -115,13 +114,13 @@ def maintain_run_status(
         waiting = matched.where("requested_at IS NULL").select(*_ANSWERS.names)
         side_by_side(
             draft.spark,
-            lambda: draft.supersede(stored, revised, partial(by_time, instant="requested_at")),
-            lambda: draft.supersede(unclaimed, waiting, partial(by_time, instant="fetched_at")),
+            lambda: draft.supersede(stored, revised),
+            lambda: draft.supersede(unclaimed, waiting),
         )
 
     with warehouse.update() as first_draft:
-        first_draft.create(RUN_STATUS, _RUNS)
-        first_draft.create(UNCLAIMED_PAGES, _ANSWERS)
+        first_draft.create(RUN_STATUS, _RUNS, Partitioning("requested_on", "requested_at", DAY))
+        first_draft.create(UNCLAIMED_PAGES, _ANSWERS, BY_FETCH_MONTH)
     return start_stream(events, warehouse, RUN_STATUS, apply, every)
 
 

@@ -1,7 +1,5 @@
 """Holding streamed pages back until their feed is whole, as the all-or-nothing sync demands."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,8 +14,8 @@ from paceline.ingest.feeds import (
 from paceline.ingest.pages import PAGE_KEY, decode, once_each
 from paceline.jobs.parallel import side_by_side
 from paceline.operators.joins import lookup
-from paceline.operators.layout import by_time
 from paceline.schemas import ACTIVITY_COLUMNS
+from paceline.sources.partitioning import BY_FETCH_MONTH, DAY, Partitioning
 from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Draft, Warehouse
 from paceline.streaming.sink import start_stream
@@ -28,6 +26,8 @@ RELEASED_RECORDS = "released_records"
 
 RELEASED = "released"
 
+_BY_COMPLETION_DAY = Partitioning("completed_on", "completed_at", DAY)
+
 
 def release_whole_feeds(
     warehouse: Warehouse, pages: DataFrame, every: str | None = None
@@ -39,10 +39,11 @@ def release_whole_feeds(
     """
     decoded = decode(within_page_limit(pages)).drop("body")
     with warehouse.update() as draft:
-        draft.create(HELD_PAGES, decoded.schema)
+        draft.create(HELD_PAGES, decoded.schema, BY_FETCH_MONTH)
         settled = _settled(draft.read(HELD_PAGES))
-        draft.create(SETTLED_RUNS, settled.schema)
-        draft.create(RELEASED_RECORDS, _released(draft.read(HELD_PAGES), settled).schema)
+        draft.create(SETTLED_RUNS, settled.schema, _BY_COMPLETION_DAY)
+        released = _released(draft.read(HELD_PAGES), settled)
+        draft.create(RELEASED_RECORDS, released.schema, _BY_COMPLETION_DAY)
     return start_stream(decoded, warehouse, RELEASED_RECORDS, _apply, every)
 
 
@@ -54,8 +55,8 @@ def read_released_runs(warehouse: Warehouse) -> DataFrame:
 
 def _apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
     batch = scratch.hold(batch)
-    held = draft.locate(HELD_PAGES, batch.select("sync_id"))
-    over = draft.locate(SETTLED_RUNS, batch.select("sync_id")).matching.select("sync_id")
+    held = draft.locate(HELD_PAGES, batch, "sync_id")
+    over = draft.locate(SETTLED_RUNS, batch, "sync_id").matching.select("sync_id")
     pages = once_each(held.matching.unionByName(lookup(batch, over, "sync_id", "left_anti")))
     pages = scratch.hold(pages)
 
@@ -64,7 +65,7 @@ def _apply(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
     side_by_side(
         draft.spark,
         lambda: draft.append(RELEASED_RECORDS, _released(pages, settled)),
-        lambda: draft.supersede(held, waiting, partial(by_time, instant="fetched_at")),
+        lambda: draft.supersede(held, waiting),
     )
 
 
@@ -86,5 +87,6 @@ def _settled(pages: DataFrame) -> DataFrame:
 
 
 def _released(pages: DataFrame, settled: DataFrame) -> DataFrame:
-    runs = settled.where(F.col("outcome") == RELEASED).select("sync_id", "athlete_id", "stop_page")
-    return feed_records(pages, runs).select(*PAGE_KEY, "position", *ACTIVITY_COLUMNS)
+    runs = settled.where(F.col("outcome") == RELEASED).drop("outcome", "records")
+    records = feed_records(pages, runs)
+    return records.select(*PAGE_KEY, "position", *ACTIVITY_COLUMNS, "completed_at")

@@ -5,11 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from paceline.session import set_defaults
 from paceline.sources.files import Folder
 from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Draft, Warehouse
 
-ApplyBatch = Callable[[Draft, DataFrame, Scratch], None]
+ApplyBatch = Callable[[Draft, DataFrame, Scratch], object]
+
+# Streams remember every page key they have seen, which must not have to fit on the heap.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _last_batch(name: str) -> str:
@@ -43,12 +51,13 @@ def start_stream(
     """Start a stream, or resume it from its checkpoint in the warehouse.
 
     With an interval such as ``every="1 minute"`` it runs until stopped. Without one it works off
-    what has landed and ends.
+    what has landed and ends. The session is given RocksDB as its state store unless it names one.
     """
     checkpoint = Folder(warehouse.spark, f"{warehouse.path}/_checkpoints/{name}")
     if _last_batch(name) in warehouse.snapshot().progress and not checkpoint.has("offsets"):
         # Spark would number its batches from 0 again, and they would pass for replays.
         raise RuntimeError(f"The stream {name} has run before, but {checkpoint.path} is gone.")
+    set_defaults(stream.sparkSession, _STATE_ON_DISK)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType, TimestampType
 
-from paceline.jobs.table import TABLE
+from paceline.jobs.table import create_table
 from paceline.schemas import ACTIVITIES
 from paceline.sources.warehouse import Warehouse
 
@@ -82,5 +82,4 @@ def feed(sync_id, *records, **other) -> list[dict]:
 
 def stock(warehouse: Warehouse, rows: list[dict]) -> None:
     """Give a warehouse an activities table with these rows."""
-    with warehouse.update() as draft:
-        draft.replace(TABLE, frame(warehouse.spark, ACTIVITIES, rows))
+    create_table(warehouse, frame(warehouse.spark, ACTIVITIES, rows))

@@ -3,6 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from paceline import cli
+from paceline.ingest.runs import OUTCOME_COLUMNS
 from paceline.jobs.table import TABLE
 from paceline.plans.streams import STREAM_API_HEALTH_SQL
 from paceline.plans.sync import SYNC_ACTIVITIES_SQL, SYNC_RUN_LOG_SQL
@@ -40,7 +41,8 @@ def test_from_a_table_through_a_sync_to_the_dashboard(run, warehouse, small_dir,
     run("init", warehouse.path, "--from-parquet", table)
     assert "|ok " in run("sync-landed", warehouse.path, pages, "--requests", requests)
     assert_matches_sql(warehouse.read(TABLE), SYNC_ACTIVITIES_SQL, small_dir)
-    assert_matches_sql(warehouse.read("sync_runs"), SYNC_RUN_LOG_SQL, small_dir)
+    log = warehouse.read("sync_runs").select(*OUTCOME_COLUMNS)
+    assert_matches_sql(log, SYNC_RUN_LOG_SQL, small_dir)
 
     panels = str(tmp_path / "panels")
     run("refresh-dashboard", warehouse.path, panels, "--today", "2025-07-01", "--goal-km", "1234")
@@ -58,6 +60,8 @@ def test_a_stream_reads_json_files(spark, run, warehouse, small_dir, tmp_path):
 SESSIONS = {
     "backfill_staging": ["sync-range {upstream_changes} 2023-1-1 2023-5-1", "compact activities"],
     "sync_dry_runs": ["sync-dry-run {raw_pages} {sync_requests}"],
+    "repaired_runs": ["sync-repair {raw_pages} {sync_requests} {upstream_changes}", "expire"],
+    "activities": ["add-columns {raw_pages} pulse:mean_pulse:number", "expire"],
     "lookback_runs": ["sync-lookback {upstream_changes} 2025-07-01T12:00", "superseded"],
     "staged_activities": ["stage {raw_pages}", "expire --now 2025-07-01", "merge-newest"],
     "recovered_batches": ["recover --staged {staged_activities} --now 2025-07-01"],

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -9,8 +10,10 @@ import pytest
 from paceline.ingest.changes import changed_since
 from paceline.jobs import backfill, dashboard, rebuild, recovery, staging, sync, weekly, yearly
 from paceline.jobs.table import TABLE, create_table, merge_into
+from paceline.jobs.widen import NewColumn, add_columns
 from paceline.operators.totals import totals
 from paceline.reports.calendar import Calendar, dated
+from paceline.reports.distance import year_to_date_distance
 from paceline.schemas import (
     ACTIVITIES,
     RAW_PAGES,
@@ -19,7 +22,7 @@ from paceline.schemas import (
     UPSTREAM_CHANGES,
 )
 from paceline.sources.landing import UNREADABLE_LINE, read_archive, write_archive
-from paceline.sources.tables import read_table, table_path
+from paceline.sources.tables import read_table
 from paceline.sources.warehouse import Draft
 from tests.awkward import write_awkward_tables
 from tests.builders import NOON, activity, at, change, feed, frame, page, record, request, stock
@@ -44,20 +47,29 @@ def stop_at_write(monkeypatch, dataset, after=0):
     monkeypatch.setattr(Draft, "rewrite", stopping)
 
 
-def test_a_merge_of_recent_days_rewrites_few_of_many_files(spark, warehouse, settings):
+def test_a_merge_rewrites_only_the_months_it_touches(spark, warehouse):
     rows = [activity(age, NOON - timedelta(days=age)) for age in range(1000)]
     stock(warehouse, rows)
-    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings({"spark.sql.shuffle.partitions": "30", **unmerged}):
-        rebuild.compact(warehouse)
-    before = set(warehouse.snapshot().files(TABLE))
+    before = warehouse.snapshot().folders(TABLE)
 
     with warehouse.update() as draft:
+        merge_into(draft, frame(spark, ACTIVITIES, []))
+        assert draft.folders(TABLE) == before
         merge_into(draft, frame(spark, ACTIVITIES, [row | {"distance": 7} for row in rows[:4]]))
-    assert len(before) > 25 and len(before - set(draft.files(TABLE))) <= 2
+    after = draft.folders(TABLE)
+    assert [month for month in before if before[month] != after[month]] == [202506, 202507]
     assert_rows(distances(warehouse), [(id, 7 if id < 4 else 1000) for id in range(1000)])
 
 
+def test_a_report_on_this_year_reads_no_older_partition(warehouse):
+    starts = [None, "2024-12-31 23:59", "2025-01-01 08:00", "2025-07-01 06:59", "2025-08-01"]
+    stock(warehouse, [activity(id, start) for id, start in enumerate(starts)])
+    report = year_to_date_distance(warehouse.read(TABLE, DASHBOARD.this_year), DASHBOARD)
+    read = {Path(path).parent.name for path in report.inputFiles()}
+    assert read == {"start_month=202501", "start_month=202507"}
+    assert_rows(report, [(1, 2.0)])
+
+
 def test_a_sync_survives_a_stop_and_applies_no_run_twice(spark, warehouse, monkeypatch, caplog):
     stock(warehouse, [activity(1, distance=10)])
     landed = [
@@ -88,7 +100,7 @@ def test_a_sync_survives_a_stop_and_applies_no_run_twice(spark, warehouse, monke
         sync.failed_runs(warehouse).drop("athlete_id"),
         [(2, "merge_conflict"), (3, "mistyped"), (4, "bad_dates"), (6, "missing_page")],
     )
-    batch = staging.read_batch(warehouse, 5, sync.SYNC_STAGING)
+    batch = staging.read_batch(warehouse, 5, staging.SYNC_STAGING, "20250701120502000000")
     assert_rows(
         batch.select("id", "batch_label", "expires_at"),
         [(2, "20250701120502000000", at("2025-07-04 12:05:02"))],
@@ -97,11 +109,11 @@ def test_a_sync_survives_a_stop_and_applies_no_run_twice(spark, warehouse, monke
 
 def test_a_dry_run_changes_nothing_and_foretells_the_log(spark, warehouse, tmp_path):
     data_dir = write_awkward_tables(tmp_path, seed=1)
-    create_table(warehouse, table_path(data_dir, "activities"))
+    create_table(warehouse, read_table(spark, data_dir, "activities"))
     pages, requests = (read_table(spark, data_dir, name) for name in ("raw_pages", "sync_requests"))
-    before = warehouse.snapshot().files(TABLE)
+    before = warehouse.snapshot().folders(TABLE)
     foretold = rows_of(sync.dry_run(warehouse, pages, requests))
-    assert warehouse.snapshot().files(TABLE) == before
+    assert warehouse.snapshot().folders(TABLE) == before
     assert_rows(sync.sync_landed(warehouse, pages, requests), foretold)
 
 
@@ -120,11 +132,63 @@ def test_staged_runs_are_not_staged_again_and_expire_after_72_hours(spark, wareh
     batches = staging.stage_runs(warehouse, frame(spark, RAW_PAGES, first + feed(2, record(2))))
     assert_rows(batches.select("sync_id", "row_count"), [(1, 2), (2, 1)])
 
-    listed = staging.apply_retention(warehouse, now=at("2025-07-04 12:01:02"))
+    listed = staging.apply_retention(warehouse, now=at("2025-07-04 12:01:02"))[staging.STAGING]
     assert_rows(listed.select("is_live", "row_count"), [(False, 2), (True, 1)])
     assert_rows(distances(warehouse, staging.STAGING), [(2, 1000)])
 
 
+def test_a_sync_drops_the_expired_batches_of_every_job(spark, warehouse):
+    stock(warehouse, [])
+    pages = frame(spark, RAW_PAGES, feed(1, record(1)) + feed(2, record(2), record(2)))
+    staging.stage_runs(warehouse, pages)
+    with warehouse.update() as draft:
+        old = frame(spark, STAGED_ACTIVITIES, [activity(9, created_at="2025-06-30")])
+        staging.stage(draft, staging.BACKFILL_STAGING, old)
+    sync.sync_landed(warehouse, pages, frame(spark, SYNC_REQUESTS, [request(1), request(2)]))
+    assert [warehouse.read(name).count() for name in staging.STAGING_DATASETS] == [3, 3, 1]
+
+    expiry = at("2025-07-04 12:01:02")
+    later = frame(spark, SYNC_REQUESTS, [request(3, requested_at=expiry)])
+    sync.sync_landed(warehouse, pages, later)
+    assert [warehouse.read(name).count() for name in staging.STAGING_DATASETS] == [2, 2, 0]
+    assert_rows(
+        sync.staged_run_lifetimes(warehouse),
+        [(1, 1, True, 1, expiry, expiry, 0), (2, 1, True, 2, at("2025-07-04 12:02:02"), None, 2)],
+    )
+    assert warehouse.read(TABLE).count() == 3
+
+
+def test_staged_runs_with_equal_labels_are_recovered_apart(spark, warehouse):
+    stock(warehouse, [activity(1, distance=10)])
+    landed = feed(2, record(1, 12), fetched_at=NOON) + feed(1, record(1, 11), fetched_at=NOON)
+    staging.stage_runs(warehouse, frame(spark, RAW_PAGES, landed))
+    log = recovery.recover_batches(warehouse, warehouse.read(staging.STAGING), NOON)
+    assert_rows(log.select("sync_id", "outcome"), [(1, "merged"), (2, "merged")])
+    assert_rows(distances(warehouse), [(1, 12)])
+
+
+def test_added_columns_come_from_the_last_record_and_outlive_a_merge(spark, warehouse):
+    stock(warehouse, [activity(1), activity(1), activity(2), activity(3), activity(None)])
+    first = [record(1, name="old", effort=1), record(2, name="old", private=True), record(9)]
+    last = [
+        record("1", "far", name='s"é', private=False, effort="2.5"),
+        record(2, name=12, private="true", effort=1e-3),
+        record(None, name="nobody"),
+    ]
+    pages = frame(spark, RAW_PAGES, [page(1, 1, first), page(2, 7, last), page(2, 7, last)])
+    kinds = {"name": "string", "private": "boolean", "effort": "number"}
+    expected = [(1, 's"é', False, 2.5)] * 2 + [(2, None, None, Decimal("0.001"))]
+    expected += [(id, None, None, None) for id in (3, None)]
+    for _ in range(2):
+        table = add_columns(warehouse, pages, [NewColumn(key, key, kinds[key]) for key in kinds])
+        assert_rows(table.select("id", *kinds), expected)
+    with warehouse.update() as draft:
+        merge_into(draft, frame(spark, ACTIVITIES, [activity(1, "2020-01-01"), activity(4)]))
+    assert_rows(warehouse.read(TABLE).select("id", *kinds), [*expected, (4, None, None, None)])
+    with pytest.raises(ValueError, match="in use"):
+        add_columns(warehouse, pages, [NewColumn("Distance", "effort", "number")])
+
+
 def test_recovery_logs_every_batch_and_merges_none_twice(spark, warehouse):
     stock(warehouse, [activity(1, distance=10)])
     ages = {72: [activity(7)], 5: [activity(1), activity(1)], 4: [activity(None, distance=5)]}
@@ -172,14 +236,17 @@ def test_lookback_syncs_resume_at_the_first_unfinished_run(spark, warehouse, mon
     stop_at_write(monkeypatch, backfill.LOOKBACK_RUNS, after=1)
     with pytest.raises(InterruptedError):
         backfill.run_lookback_syncs(warehouse, changes, times, runs_per_merge=1)
-    assert_rows(warehouse.read(backfill.LOOKBACK_RUNS), [(times[0], 1)])
+    assert_rows(warehouse.read(backfill.LOOKBACK_RUNS), [(times[0], 1, 3)])
 
     backfill.run_lookback_syncs(warehouse, changes, times)
-    assert_rows(warehouse.read(backfill.LOOKBACK_RUNS), list(zip(times, (1, 1, 0))))
+    assert_rows(warehouse.read(backfill.LOOKBACK_RUNS), list(zip(times, (1, 1, 0), [3] * 3)))
     assert_rows(
         backfill.table_with_sync_dates(warehouse).select("id", "last_synced_on"),
         [(1, date(2025, 6, 30)), (2, date(2025, 7, 1))],
     )
+    for earlier, lookback_days in [([NOON - timedelta(hours=1)], 3), (times, 4)]:
+        with pytest.raises(ValueError, match="not recorded"):
+            backfill.run_lookback_syncs(warehouse, changes, earlier, lookback_days)
 
 
 def test_an_archive_gives_back_its_pages_unchanged(spark, small_dir, tmp_path):
@@ -216,14 +283,14 @@ def test_compaction_folds_files_and_keeps_every_row(spark, warehouse):
     with warehouse.update() as draft:
         draft.append("numbers", spark.range(12, numPartitions=6))
     rebuild.compact(warehouse, "numbers")
-    assert len(warehouse.snapshot().files("numbers")) == 1
+    assert len(warehouse.read("numbers").inputFiles()) == 1
     assert_rows(warehouse.read("numbers"), [(n,) for n in range(12)])
 
 
 def test_a_move_between_years_empties_one_and_spares_the_others(spark, warehouse):
     rows = [activity(1, "2022-05-01"), activity(2, "2023-05-01"), activity(3, None)]
     yearly.split_by_year(warehouse, frame(spark, ACTIVITIES, rows))
-    before = warehouse.snapshot().files(yearly.YEARLY_TABLE)
+    before = warehouse.read(yearly.YEARLY_TABLE).inputFiles()
 
     report = yearly.merge_by_year(warehouse, frame(spark, ACTIVITIES, [activity(1, "2024-05-01")]))
     expected = [
@@ -233,13 +300,12 @@ def test_a_move_between_years_empties_one_and_spares_the_others(spark, warehouse
         (2024, 0, 1, 1000, True),
     ]
     assert_rows(report, expected)
-    spared = set(before) & set(warehouse.snapshot().files(yearly.YEARLY_TABLE))
+    spared = set(before) & set(warehouse.read(yearly.YEARLY_TABLE).inputFiles())
     assert {Path(path).parent.name for path in spared} == {"start_year=0", "start_year=2023"}
 
 
 def test_corrected_weeks_equal_a_full_recomputation(spark, warehouse, small_dir):
-    with warehouse.update() as draft:
-        draft.replace(TABLE, read_table(spark, small_dir, "activities"))
+    create_table(warehouse, read_table(spark, small_dir, "activities"))
     changes = read_table(spark, small_dir, "upstream_changes")
     for since in (date(2025, 6, 1), date(2024, 1, 1)):
         restated = weekly.merge_and_restate(warehouse, changed_since(changes, since), DASHBOARD)

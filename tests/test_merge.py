@@ -1,12 +1,15 @@
 import random
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from paceline.operators.merge import ambiguous_ids, net_batch, refused_batches, upsert
+from paceline.operators.merge import ambiguous_ids, merge_conflicts, net_batch, upsert
+from paceline.operators.skew import HOT_KEY_SETTING
 from paceline.sources.scratch import Scratch
 from tests.builders import frame
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 ROW = "id long, value int"
 
@@ -27,6 +30,25 @@ def test_a_merge_overwrites_inserts_and_never_deletes(spark):
     assert_rows(upsert(target, source), expected)
 
 
+def test_a_large_merge_takes_two_shuffle_joins_and_splits_hot_ids(spark, settings, capsys):
+    target = spark.range(9000, numPartitions=8)
+    target = target.selectExpr("IF(id % 3 = 0, 0, id) AS id", "1 AS value")
+    source = spark.range(0, 10_000, 5).selectExpr("id", "2 AS value")
+    as_if_large = {
+        HOT_KEY_SETTING: "100",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(as_if_large):
+        merged = upsert(target, source)
+        merged.explain()
+        tasks = rows_of(merged.select(F.spark_partition_id(), "action"))
+    assert len(re.findall("SortMergeJoin|ShuffledHashJoin", capsys.readouterr().out)) == 2
+    assert max(Counter(task for task, _ in tasks).values()) < 2000
+    actions = Counter(action for _, action in tasks)
+    assert actions == {"kept": 4800, "updated": 4200, "inserted": 799}
+
+
 def test_only_a_stored_id_held_twice_is_ambiguous(spark):
     target = frame(spark, ROW, [(5, 1), (6, 1), (6, 1), (None, 1)])
     source = frame(spark, ROW, [(5, 2), (5, 2), (6, 2), (7, 2), (7, 3), (None, 2), (None, 3)])
@@ -52,7 +74,7 @@ def assert_merges_as_one_by_one(spark, table, batches):
     rows = frame(spark, f"turn int, {ROW}", rows)
     expected_table, expected_refused = merge_one_by_one(table, batches)
     with Scratch(spark) as scratch:
-        refused = refused_batches(target, rows, ["turn"], scratch)
+        refused = merge_conflicts(target, rows, ["turn"], scratch).select("turn").distinct()
         net = net_batch(rows.join(refused, "turn", "left_anti"), ["turn"], ["value"])
         assert_rows(refused, expected_refused)
         assert_rows(upsert(target, net).drop("action"), expected_table)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paceline.operators.components import connected_components
 from paceline.operators.day_blocks import blocks_around, blocks_covering
 from paceline.operators.joins import lookup
-from paceline.operators.ordered import OrderedGroups, exact_median
+from paceline.operators.ordered import OrderedGroups, middle_values
 from paceline.operators.skew import HOT_KEY_SETTING
 from paceline.operators.totals import corrected, corrections, known_metres, totals
 from tests.builders import frame
@@ -54,9 +54,9 @@ def test_the_median_is_exact(spark, settings, hot_key_rows):
     rows = [(key, value / 7) for key, _, value in skewed_values()]
     rows += [(7, 1.0), (8, 1.0), (8, 2.0), (9, -3.0), (9, -3.0), (9, 5.0), (9, 5.0)]
     with settings({HOT_KEY_SETTING: hot_key_rows}):
-        medians = exact_median(frame(spark, "key int, x double", rows), ["key"], "x", "median")
+        medians = middle_values(frame(spark, "key int, x double", rows), ["key"], "x")
     expected = [(n, statistics.median(x for key, x in rows if key == n)) for n in range(10)]
-    assert_rows(medians, expected)
+    assert_rows(medians.selectExpr("key", "(low + high) / 2"), expected)
 
 
 def test_a_range_shares_one_block_with_each_of_its_days_and_none_with_others(spark):

@@ -6,20 +6,17 @@ from functools import partial
 import pytest
 
 from paceline.operators.skew import HOT_KEY_SETTING
-from paceline.plans import ingest
+from paceline.plans import ingest, sync
 from paceline.plans.catalog import all_queries, sql_of
-from paceline.sources.warehouse import SMALL_DATASET_SETTING
 from tests.awkward import write_awkward_tables, write_tables
 from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 
-# Sends small data down the paths meant for large data: sliced groups, searched files, and joins
-# that shuffle.
+# Sends small data down the paths meant for large data: sliced groups, and joins that shuffle.
 AS_IF_LARGE = {
     HOT_KEY_SETTING: "3",
-    SMALL_DATASET_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -87,3 +84,11 @@ def test_rejects_name_the_fields_that_sql_finds_and_show_their_values(spark, req
     rejects = ingest.load_rejects(spark, data_dir)
     assert_matches_sql(rejects.drop("raw_value"), ingest.REJECTED_FIELDS_SQL, data_dir)
     assert rejects.where("raw_value IS NULL").isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+def test_the_failure_report_names_the_causes_that_sql_finds(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    errors = sync.sync_failure_report(spark, data_dir)
+    assert_matches_sql(errors.drop("raw_value"), sync.FAILURE_CAUSES_SQL, data_dir)
+    assert errors.where("isnull(raw_value) != isnull(field)").isEmpty()

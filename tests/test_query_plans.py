@@ -40,3 +40,9 @@ def test_a_body_is_parsed_once(plan_of, name):
 
 def test_the_leaderboard_is_cut_down_before_it_is_shuffled_by_week(plan_of):
     assert re.search(r"rank\(.*\), 10, Partial", plan_of("weekly_leaderboard"))
+
+
+@pytest.mark.parametrize("name", ["cumulative_with_goal", "personal_bests"])
+def test_reports_on_daily_totals_scan_once_and_shuffle_twice(plan_of, name):
+    steps = re.findall(r"^\(\d+\) (Scan|Exchange)", plan_of(name), re.MULTILINE)
+    assert steps == ["Scan", "Exchange", "Exchange"]

@@ -61,6 +61,21 @@ def test_neither_a_late_older_page_nor_a_copy_changes_the_table(warehouse, pages
     assert_rows(quarantine, [(refused["body"], "mistyped")])
 
 
+def test_a_batch_of_recent_days_rewrites_no_old_partition(warehouse, pages):
+    stock(warehouse, [activity(1, "2021-03-04"), activity(2)])
+    first = page(1, 1, [record(2), record(3)], fetched_at="2025-06-02")
+    activities.maintain_table(warehouse, pages.after(first)).awaitTermination()
+    before = warehouse.snapshot().folders(TABLE)
+
+    query = activities.maintain_table(warehouse, pages.after(page(2, 1, [record(2), record(None)])))
+    query.awaitTermination()
+    after = warehouse.snapshot().folders(TABLE)
+    assert after[202103] == before[202103] and after[202506] != before[202506]
+    winners = [(2, at("2025-07-01 12:02:01"), 2, 1, 1), (3, at("2025-06-02"), 1, 1, 2)]
+    assert_rows(warehouse.read(activities.MERGED_RECORDS), winners)
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
 def test_a_moved_run_restates_its_curve_and_empties_its_old_day(warehouse, pages):
     stock(warehouse, [activity(1, "2025-01-02", 1000), activity(2, "2025-01-09", 2000)])
     added = page(1, 1, [record(3, 4000, "2025-01-05T00:00:00Z")])

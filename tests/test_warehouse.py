@@ -1,9 +1,11 @@
 import os
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from paceline.sources.partitioning import MONTH, Partitioning
 from paceline.sources.scratch import SHARED_FOLDER_SETTING, Scratch, shared_folder
 from paceline.sources.warehouse import ConcurrentUpdateError, Warehouse
 from tests.compare import assert_rows
@@ -53,52 +55,58 @@ def test_rows_of_another_type_are_refused(stocked):
         draft.append("numbers", numbers(stocked, 1).selectExpr("string(id) AS id"))
 
 
-def test_only_the_files_that_hold_a_key_are_rewritten(spark, warehouse):
-    with warehouse.update() as draft:
-        draft.replace("numbers", spark.range(40, numPartitions=20))
-        before = draft.files("numbers")
-        found = draft.locate("numbers", numbers(warehouse, 7, 8))
-        assert_rows(found.matching, [(7,)])
-        assert_rows(found.others, [(6,)])
-        draft.rewrite("numbers", found.files, found.others)
-    assert len(set(before) & set(warehouse.snapshot().files("numbers"))) == 19
-    assert_rows(warehouse.read("numbers"), [(n,) for n in range(40) if n != 7])
-
-
-def test_rows_located_before_another_rewrite_cannot_be_superseded(stocked):
-    with pytest.raises(ValueError, match="no file"), stocked.update() as draft:
-        outdated = draft.locate("numbers", numbers(stocked, 1))
-        draft.replace("numbers", draft.read("numbers"))
-        draft.supersede(outdated, numbers(stocked, 1), lambda rows: rows)
-
-
-def test_adopted_files_are_left_as_they_are(spark, warehouse, tmp_path):
-    source = str(tmp_path / "source")
-    spark.range(3).write.parquet(source)
+@pytest.fixture
+def monthly(warehouse):
+    """Ids 0 to 11, two in each month from January to June."""
+    rows = numbers(warehouse, 12).selectExpr("id", "make_date(2025, id DIV 2 + 1, 9) AS day")
     with warehouse.update() as draft:
-        draft.adopt("numbers", source, spark.range(1).schema)
-        draft.replace("numbers", draft.read("numbers").where("id > 1"))
-    assert_rows(warehouse.read("numbers"), [(2,)])
-    assert spark.read.parquet(source).count() == 3
+        draft.append("rows", rows, Partitioning("month", "day", MONTH))
+    return warehouse
 
 
-def test_files_with_a_column_in_their_folder_names_are_not_adopted(spark, warehouse, tmp_path):
-    rows, source = spark.range(2).withColumn("kind", F.lit("a")), str(tmp_path / "source")
-    rows.write.parquet(source, partitionBy="kind")
-    with pytest.raises(ValueError, match="folder names"), warehouse.update() as draft:
-        draft.adopt("numbers", source, rows.schema)
+def test_only_the_partitions_that_a_change_touches_are_rewritten(monthly):
+    moved = numbers(monthly, 2, 3).withColumn("day", F.lit(date(2025, 5, 1)))
+    before = monthly.snapshot().folders("rows")
+    with monthly.update() as draft:
+        found = draft.locate("rows", moved, "id")
+        assert_rows(found.matching, [(2, date(2025, 2, 9))])
+        draft.supersede(found, moved)
+    after = monthly.snapshot().folders("rows")
+    assert [month for month in before if after[month] != before[month]] == [202502, 202505]
+    assert_rows(draft.read("rows", [202505]).select("id"), [(2,), (8,), (9,)])
+    assert_rows(monthly.read("rows").select("id"), [(n,) for n in range(12)])
 
 
-def test_only_replaced_files_of_its_own_are_superseded(spark, stocked, tmp_path):
-    source = str(tmp_path / "source")
-    spark.range(3).write.parquet(source)
-    with stocked.update() as draft:
-        draft.adopt("adopted", source, spark.range(1).schema)
-        replaced = draft.files("numbers")
+def test_keys_in_many_scattered_ranges_are_all_found(monthly):
+    change = numbers(monthly, 12).selectExpr("id", "make_date(1990 + id, 1, 1) AS day")
+    assert monthly.snapshot().locate("rows", change, "id").matching.count() == 12
+
+
+def test_rows_located_before_another_rewrite_cannot_be_superseded(monthly):
+    with pytest.raises(ValueError, match="has changed"), monthly.update() as draft:
+        outdated = draft.locate("rows", numbers(monthly, 1), "id")
+        draft.replace("rows", draft.read("rows"))
+        draft.supersede(outdated, outdated.matching)
+
+
+def test_appends_never_make_the_pointer_grow_without_bound(stocked):
     with stocked.update() as draft:
-        for name in draft.names:
-            draft.replace(name, numbers(stocked, 1))
-    assert stocked.superseded_files() == replaced
+        for number in range(2, 36):
+            draft.append("numbers", numbers(stocked, number, number + 1))
+    assert len(draft.folders("numbers")[0]) == 3
+    assert_rows(stocked.read("numbers"), [(n,) for n in range(36)])
+
+
+def test_replaced_partitions_and_unpublished_writes_are_superseded(monthly):
+    with pytest.raises(InterruptedError), monthly.update() as stopped:
+        stopped.replace("rows", stopped.read("rows"))
+        raise InterruptedError
+    with monthly.update() as draft:
+        (january,) = draft.folders("rows")[202501]
+        draft.drop("rows", [202501])
+    unpublished = os.path.dirname(stopped.folders("rows")[202501][0])
+    expected = {f"{monthly.path}/{folder}" for folder in (january, unpublished)}
+    assert set(monthly.superseded_folders()) == expected
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):

@@ -3,8 +3,10 @@ from contextlib import contextmanager
 
 import pytest
 
+from paceline.plans.catalog import all_queries
 from paceline.session import build_session
 from paceline.sources.warehouse import Warehouse
+from tests.awkward import write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -33,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -52,6 +56,16 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "the warehouse"))
 
 
+@pytest.fixture
+def ask(spark, tmp_path_factory):
+    """Run a ready-made query on the given rows. Tables that are not given are empty."""
+
+    def result(query: str, **tables: list[dict]):
+        return all_queries()[query](spark, write_tables(tmp_path_factory.mktemp("tables"), tables))
+
+    return result
+
+
 @pytest.fixture(scope="session")
 def settings(spark):
     """Change session settings for the length of a ``with`` block."""

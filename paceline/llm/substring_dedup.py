@@ -11,10 +11,10 @@
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -32,7 +32,8 @@ _SAMPLES_PER_BUCKET = 64
 _LEAST_SAMPLES_PER_BUCKET = 8
 
 # Suffixes travel in compressed parcels, one per bucket for every so many bytes of them.
-_PARCELS = pa.schema({"bucket": pa.int32(), "n_bytes": pa.int64(), "suffixes": pa.binary()})
+_PARCELS = pa.schema({"bucket": pa.int32(), "numbers": pa.binary(), "text": pa.binary()})
+_COMPRESSION_LEVEL = 5
 _BYTES_PER_DISPATCH = 24 * 2**20
 
 
@@ -76,16 +77,15 @@ def repeated_spans(
 
     def dispatch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in _gathered(part for batch in batches for part in layout.suffixes(batch)):
-            yield _parcels(suffixes, _buckets(layout.leads(suffixes), suffixes, splitters.value))
+            buckets = _buckets(layout.leads(suffixes), suffixes, splitters.value)
+            yield _parcels(layout, suffixes, buckets)
 
     def sort_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data = bytearray()
-        for batch in batches:
-            for size, parcel in zip(batch["n_bytes"].to_pylist(), batch["suffixes"], strict=True):
-                data += pa.decompress(parcel.as_buffer(), size, "zstd", asbytes=True)
-        if data:
+        parcels = (row for batch in batches for row in batch.drop_columns("bucket").to_pylist())
+        parts = (layout.unpacked(*map(zstandard.decompress, row.values())) for row in parcels)
+        if len(suffixes := np.concatenate([np.empty(0, layout.record), *parts])):
             leads, counts = np.unique(splitters.value, return_counts=True)
-            yield from layout.findings(np.frombuffer(data, layout.record), leads[counts > 1])
+            yield from layout.findings(suffixes, leads[counts > 1])
 
     findings = hold(
         texts.mapInArrow(dispatch, from_arrow_schema(_PARCELS))
@@ -135,15 +135,15 @@ def _buckets(leads: np.ndarray, suffixes: np.ndarray, splitters: np.ndarray) ->
     return high - draws(suffixes) % np.maximum(high - low, 1)
 
 
-def _parcels(suffixes: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+def _parcels(layout: SuffixLayout, suffixes: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(buckets, kind="stable")
     names, firsts = np.unique(buckets[order], return_index=True)
-    sizes, parcels = [], []
-    for start, end in pairwise([*firsts, len(order)]):
-        data = suffixes.take(order[start:end]).view(np.uint8)
-        sizes.append(len(data))
-        parcels.append(pa.compress(data, "zstd", asbytes=True))
-    return pa.record_batch([names.astype(np.int32), sizes, parcels], schema=_PARCELS)
+    compress = zstandard.ZstdCompressor(_COMPRESSION_LEVEL).compress
+    parcels = [
+        [*map(compress, layout.packed(suffixes.take(members)))]
+        for members in np.split(order, firsts[1:])
+    ]
+    return pa.record_batch([names.astype(np.int32), *zip(*parcels, strict=True)], schema=_PARCELS)
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -68,7 +68,6 @@ class SuffixLayout:
         data, bounds = utf8_bytes(documents["text"])
         ids = documents["doc_id"].to_numpy()
         edges = np.union1d(bounds, bounds - self.window + 1)
-        ones_before = np.tri(self.width + 1, self.width, -1, np.uint8) * np.uint8(0xFF)
         for origin in range(0, len(data) - self.window + 1, _WINDOWS_AT_ONCE):
             piece = data[origin : origin + _WINDOWS_AT_ONCE + self.window - 1]
             anchors = self._anchors(piece)
@@ -85,12 +84,26 @@ class SuffixLayout:
             found["doc_id"], found["anchor"] = ids[owner], origin + anchor - bounds[owner]
             found["n_before"], found["n_after"] = anchor - first, last + self.window - anchor
             padded = np.pad(piece, (self.centre, self.width))
-            found["context"] = sliding_window_view(padded, self.width)[anchor] & (
-                ones_before[self.centre + found["n_after"]]
-                ^ ones_before[self.centre - found["n_before"]]
-            )
+            found["context"] = sliding_window_view(padded, self.width)[anchor] * self._is_text(found)
             yield found
 
+    def _is_text(self, suffixes: np.ndarray) -> np.ndarray:
+        """Which bytes of each context are not padding."""
+        up_to = np.tri(self.width + 1, self.width, -1, bool)
+        return up_to[self.centre + suffixes["n_after"]] ^ up_to[self.centre - suffixes["n_before"]]
+
+    def packed(self, suffixes: np.ndarray) -> tuple[bytes, bytes]:
+        """Records in two parts that compress well: the numbers byte by byte, and the bare text."""
+        numbers = suffixes.view(np.uint8).reshape(len(suffixes), -1)[:, self.width :]
+        return numbers.T.tobytes(), suffixes["context"][self._is_text(suffixes)].tobytes()
+
+    def unpacked(self, numbers: bytes, text: bytes) -> np.ndarray:
+        columns = np.frombuffer(numbers, np.uint8).reshape(self.record.itemsize - self.width, -1)
+        suffixes = np.zeros(columns.shape[1], self.record)
+        suffixes.view(np.uint8).reshape(len(suffixes), -1)[:, self.width :] = columns.T
+        suffixes["context"][self._is_text(suffixes)] = np.frombuffer(text, np.uint8)
+        return suffixes
+
     def _anchors(self, data: np.ndarray) -> np.ndarray:
         """The anchor of each window. The low half of a key is its position, which breaks ties."""
         tokens = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()

@@ -11,13 +11,13 @@ from itertools import combinations, islice, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.llm.arrays import text_function
 from paceline.operators.components import connected_components
 from paceline.operators.joins import lookup
-from paceline.operators.skew import shuffle_tasks
+from paceline.operators.skew import hot_keys, shuffle_tasks, split_off
 from paceline.sources.scratch import Scratch, hold
 
 SHINGLE_WORDS = 3
@@ -103,11 +103,9 @@ def _links(nodes: DataFrame, max_distance: int, crowded_above: int, scratch: Scr
         .select("*", F.posexplode(_longs(masks)).alias("wildcard", "mask"))
         .selectExpr("node", "fingerprint", "wildcard", "fingerprint & mask AS known_bits")
     )
-    shared = scratch.hold(variants.groupBy(*_VARIANT).count().where("count > 1"))
-    members = scratch.hold(lookup(variants, shared, _VARIANT, "inner"))
-    is_crowded = F.col("count") > crowded_above
+    members = scratch.hold(_sharing_a_variant(variants, crowded_above))
 
-    few = members.where(~is_crowded)
+    few = members.where("NOT is_crowded")
     others = few.selectExpr(*_VARIANT, "node AS other", "fingerprint AS other_fingerprint")
     difference = F.col("fingerprint").bitwiseXOR(F.col("other_fingerprint"))
     # An equal segment shares all of its variants, of which only the first yields the pair.
@@ -117,10 +115,26 @@ def _links(nodes: DataFrame, max_distance: int, crowded_above: int, scratch: Scr
         & is_first_meeting
         & (F.bit_count(difference) <= max_distance)
     )
-    crowd = members.where(is_crowded).select("node", "fingerprint").distinct()
+    crowd = members.where("is_crowded").select("node", "fingerprint").distinct()
     return pairs.select("node", "other").unionByName(_links_by_midpoints(crowd, max_distance))
 
 
+def _sharing_a_variant(variants: DataFrame, crowded_above: int) -> DataFrame:
+    """The entries that are not alone in their variant, and whether that ``is_crowded``.
+
+    A variant too hot for one task is known to be crowded, so its entries are not even shuffled.
+    """
+    hot = hot_keys(variants, _VARIANT)
+    flood, rest = (variants.limit(0), variants) if hot is None else split_off(variants, hot)
+    return (
+        rest.withColumn("size", F.count("*").over(Window.partitionBy(*_VARIANT)))
+        .where("size > 1")
+        .withColumn("is_crowded", F.col("size") > crowded_above)
+        .drop("size")
+        .unionByName(flood.withColumn("is_crowded", F.lit(True)))
+    )
+
+
 def _links_by_midpoints(nodes: DataFrame, max_distance: int) -> DataFrame:
     """Connect close fingerprints with a fixed amount of work for each, however dense they lie.
 

@@ -7,6 +7,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from paceline.llm.simhash import drop_near_duplicates, fingerprint, simhash_classes
+from paceline.operators.skew import HOT_KEY_SETTING
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sentence, with_extra_columns
 
@@ -40,7 +41,7 @@ def test_a_single_shingle_has_sparks_own_hash(spark):
 
 
 @pytest.mark.parametrize("max_distance, crowded_above", [(2, 1000), (2, 2), (3, 6), (5, 1000)])
-def test_components_match_brute_force(spark, max_distance, crowded_above):
+def test_components_match_brute_force(spark, settings, max_distance, crowded_above):
     random = Random(max_distance)
     texts = [sentence(random, 150) for _ in range(4)]
     for _ in range(120):
@@ -48,7 +49,8 @@ def test_components_match_brute_force(spark, max_distance, crowded_above):
     texts += ODD_TEXTS
     random.shuffle(texts)
     expected = components_by_brute_force([*map(plain_fingerprint, texts)], max_distance)
-    classes = simhash_classes(documents(spark, texts), 3, max_distance, crowded_above)
+    with settings({HOT_KEY_SETTING: str(4 * crowded_above)}):
+        classes = simhash_classes(documents(spark, texts), 3, max_distance, crowded_above)
     assert by_id(classes, "component_id") == expected
     assert 5 < len(set(expected)) < 100
 

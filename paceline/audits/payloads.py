@@ -1,6 +1,6 @@
 """What the landed records say beyond their newest values: edits, repeats and schema drift."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import utc_date
@@ -48,20 +48,38 @@ def version_history(pages: DataFrame) -> DataFrame:
     )
 
 
+def _tallied(entries: Column) -> Column:
+    """Each distinct ``entry`` of an array with its ``count``, which is far less to shuffle."""
+
+    def counted(in_order: Column) -> Column:
+        def end_of_run(entry: Column, index: Column) -> Column:
+            is_last = index + 1 == F.size(in_order)
+            return F.when(is_last | ~entry.eqNullSafe(F.get(in_order, index + 1)), index + 1)
+
+        def run(start: Column, end: Column) -> Column:
+            tally = F.struct(F.get(in_order, start).alias("entry"), (end - start).alias("count"))
+            return F.when(end.isNotNull(), tally)
+
+        ends = F.array_compact(F.transform(in_order, end_of_run))
+        return F.array_compact(F.zip_with(F.array_prepend(ends, 0), ends, run))
+
+    return F.transform(F.array(F.sort_array(entries)), counted)[0]
+
+
 def key_profile(pages: DataFrame) -> DataFrame:
     """Which top-level keys records carry, with which kinds of value, how often and since when."""
-    shapes = once_each(
-        pages.where(F.col("http_status") == HTTP_OK).select(
-            *PAGE_KEY, "fetched_at", record_shapes(F.col("body")).alias("shapes")
-        )
-    )
     # Each record also counts once under a null key, which gives the number of all records.
+    shapes = F.transform(
+        record_shapes(F.col("body")), lambda shape: F.concat(shape, F.array(F.lit(None)))
+    )
+    answered = pages.where(F.col("http_status") == HTTP_OK)
+    tallies = answered.select(*PAGE_KEY, "fetched_at", _tallied(F.flatten(shapes)).alias("tally"))
     profile = hold(
-        shapes.select("fetched_at", F.explode("shapes").alias("shape"))
-        .select("fetched_at", F.inline(F.concat("shape", F.array(F.lit(None)))))
-        .groupBy("key_name", "value_kind")
+        once_each(tallies)
+        .select("fetched_at", F.inline("tally"))
+        .groupBy("entry.key_name", "entry.value_kind")
         .agg(
-            F.count("*").alias("records"),
+            F.sum("count").alias("records"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )

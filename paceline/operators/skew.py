@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paceline.sources.scratch import Scratch
+
 # A key with more rows than this is hot.
 HOT_KEY_SETTING = "spark.paceline.hotKeyRows"
 HOT_KEY_ROWS = 50_000
@@ -28,8 +30,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     share = min(1.0, _SAMPLED_ROWS / limit)
     sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
     largest = sizes.where(F.col("count") > limit * share).orderBy(F.desc("count"))
-    found = largest.limit(shuffle_tasks(rows)).select(*keys).toArrow()
-    return spark.createDataFrame(found) if found.num_rows else None
+    found, count = Scratch(spark).hold_counted(largest.limit(shuffle_tasks(rows)).select(*keys))
+    return found if count else None
 
 
 def split_off(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -34,7 +34,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    set_defaults(spark, DEFAULT_SETTINGS)
+    # Spark would start a task for each folder that it lists, however few cores there are.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    set_defaults(spark, DEFAULT_SETTINGS | listing)
     return spark
 
 

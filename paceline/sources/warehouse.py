@@ -91,9 +91,9 @@ class Snapshot:
 
     def read(self, name: str, partitions: Collection[int] | Period | None = None) -> DataFrame:
         """A dataset, or only some partitions: the given ones, or those that overlap a period."""
-        folders = self.folders(name)
+        folders, by = self.folders(name), self.partitioning(name)
         if isinstance(partitions, Period):
-            partitions = [p for p in folders if self.partitioning(name).overlaps(p, partitions)]
+            partitions = [label for label in folders if not by or by.overlaps(label, partitions)]
         labels = folders if partitions is None else partitions
         paths = [f"{self._path}/{path}" for label in labels for path in folders.get(label, [])]
         if not paths:

@@ -31,7 +31,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows an edited text. Texts that were null or blank to begin with stay.
     """
-    others = F.struct(*docs.drop("text")).alias("doc")
+    others = F.struct(docs.drop("text")["*"]).alias("doc")
     edited = delete_repeated_lines(docs.select("doc_id", "text", others))
     is_unchanged = F.col("n_runs") == 0
     changed = {

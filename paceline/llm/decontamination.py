@@ -71,7 +71,8 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
         F.count("*").alias("n_items"), F.min("distance").alias("min_distance")
     )
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
-    return rows.join(by_text, _same_text(rows["doc_id"], rows["text_hash"], by_text), "left").select(
+    same_text = _same_text(rows["doc_id"], rows["text_hash"], by_text)
+    return rows.join(by_text, same_text, "left").select(
         rows["doc_id"],
         F.isnotnull("n_items").alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
@@ -81,7 +82,8 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows in which ``find_leaks`` found no item."""
-    return docs.join(leaks, _same_text(docs["doc_id"], F.xxhash64(docs["text"]), leaks), "left_anti")
+    same_text = _same_text(docs["doc_id"], F.xxhash64(docs["text"]), leaks)
+    return docs.join(leaks, same_text, "left_anti")
 
 
 def _same_text(doc_id: Column, text_hash: Column, leaks: DataFrame) -> Column:

@@ -1,4 +1,4 @@
-"""Making up values and prose from templates, to train the taggers without any real person's data."""
+"""Making up values and prose from templates, to train the taggers without anybody's real data."""
 
 import re
 import string

@@ -40,7 +40,8 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     ranked = OrderedGroups.of(sources, ["all"], ["is_null", "source"])
     turn = F.coalesce("place", F.lit(0)) % len(cycle)
     weight = F.array(*(F.lit(float(weight)) for weight in cycle))[turn.cast("int")]
-    return ranked.with_earlier("place", "sum", F.lit(1)).rows.select("source", weight.alias("weight"))
+    placed = ranked.with_earlier("place", "sum", F.lit(1)).rows
+    return placed.select("source", weight.alias("weight"))
 
 
 def plan_mix(

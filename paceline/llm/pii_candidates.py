@@ -75,7 +75,8 @@ def certain_spans(text: Column) -> Column:
         return F.filter(found, lambda span: _is_valid(kind, span["value"]))
 
     numbers = F.concat(valid("ip"), valid("card"), valid("phone"))
-    return F.concat(_only_if(text.contains("@"), valid("email")), _only_if(_has_digit(text), numbers))
+    emails = _only_if(text.contains("@"), valid("email"))
+    return F.concat(emails, _only_if(_has_digit(text), numbers))
 
 
 def candidate_spans(text: Column) -> Column:

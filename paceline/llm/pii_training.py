@@ -129,7 +129,7 @@ def fit_pii(annotated: DataFrame, max_candidates: int = MAX_CANDIDATES) -> PiiMo
         return kind & start & end
 
     sample = (
-        annotated.select("spans", F.explode_outer(candidate_spans(F.col("text"))).alias("candidate"))
+        annotated.withColumn("candidate", F.explode_outer(candidate_spans(F.col("text"))))
         .where("candidate IS NOT NULL")
         .withColumn("is_right", F.coalesce(F.exists("spans", is_same), F.lit(False)))
         .orderBy(F.xxhash64("candidate"), "is_right")

@@ -84,7 +84,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being toxic, and its numbers of insulting and threatening clauses."""
+    """Each document's chance of being toxic, and how many of its clauses insult or threaten."""
     docs = read_documents(spark, data_dir)
     verdict = toxicity_model(spark, docs, data_dir).verdict("text")
     return docs.withColumn("verdict", verdict).select(
@@ -125,7 +125,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         revisits = hold(records("revisit", "refers_to").withColumnRenamed("refers_to", "record_id"))
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
-    pages = responses.unionByName(lookup(revisits, originals, "record_id"), allowMissingColumns=True)
+    resolved = lookup(revisits, originals, "record_id")
+    pages = responses.unionByName(resolved, allowMissingColumns=True)
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -157,4 +157,5 @@ def _line_measures(texts: pa.Array, words: Tokens, chars_before: np.ndarray) ->
         "n_dup_lines": is_later & (chars > 0),
         "dup_line_chars": is_later * chars,
     }
-    return {name: np.bincount(owners, v, len(texts)).astype(np.int64) for name, v in counted.items()}
+    totals = {name: np.bincount(owners, each, len(texts)) for name, each in counted.items()}
+    return {name: total.astype(np.int64) for name, total in totals.items()}

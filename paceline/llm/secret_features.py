@@ -68,7 +68,8 @@ def token_features(texts: pa.Array, tokens: Tokens) -> np.ndarray:
     touches_previous = neighbour(np.roll(tokens.byte_starts, -1) == tokens.byte_ends, -1)
     touches_next = neighbour(touches_previous, 1)
     assigns = (sort == _sort_of_mark("=")) | (sort == _sort_of_mark(":"))
-    ends_search = (sort < _FIRST_MARK) | (sort == _sort_of_mark("\n")) | (neighbour(sort, -1) == _EDGE)
+    opens_line = (sort == _sort_of_mark("\n")) | (neighbour(sort, -1) == _EDGE)
+    ends_search = (sort < _FIRST_MARK) | opens_line
     last_word, last_assignment = (
         np.maximum.accumulate(np.arange(len(sort), dtype=np.int32) * found)
         for found in (ends_search, assigns)
@@ -127,7 +128,8 @@ def _spelling(words: pa.Array) -> tuple[np.ndarray, ...]:
 
     sort = np.where(classes & _DIGIT, _MIXED, _PLAIN)
     sort[classes == _DIGIT] = _NUMBER
-    is_scrambled = (sizes >= 8) & (switches >= 3) & ((classes & _DIGIT > 0) | (switches > sizes / 3))
+    is_restless = (switches >= 3) & ((classes & _DIGIT > 0) | (switches > sizes / 3))
+    is_scrambled = (sizes >= 8) & is_restless
     sort[is_scrambled] = np.where(sizes[is_scrambled] < 20, _SCRAMBLED, _LONG_SCRAMBLED)
     for number, cue in enumerate(_CUES, _FIRST_CUE):
         sort[pc.match_substring_regex(words, cue).to_numpy(zero_copy_only=False)] = number

@@ -64,7 +64,8 @@ def tag_texts(texts: pa.Array, tagger: Crf) -> list[list[tuple[int, int]]]:
     tags = tagger.decode(tagger.emissions(token_features(texts, tokens)), tokens.owners)
     first, last = tagged_runs(tags, tokens.owners)
     runs = [[] for _ in range(len(texts))]
-    for owner, start, end in np.stack([tokens.owners[first], *tokens.spans(first, last)]).T.tolist():
+    places = np.stack([tokens.owners[first], *tokens.spans(first, last)], axis=1)
+    for owner, start, end in places.tolist():
         runs[owner].append((start, end))
     return runs
 

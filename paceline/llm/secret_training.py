@@ -53,7 +53,16 @@ _SECRET_NAME = (
     "<|db_|API_|client_|access-|auth><password|PASSWORD|pwd|pass|secret|SECRET|token|Token|key|KEY>"
 )
 _OTHER_NAME = "<|request_|build-><id|ID|sha256|md5|commit|checksum|etag|version|name|user>"
-_ASSIGNMENTS = ("{}=\0", "export {}=\0", "{}: \0", '{} = "\0"', "{} = '\0';", '"{}": "\0",', "--{} \0")
+# A null character marks the place of the value.
+_ASSIGNMENTS = (
+    "{}=\0",
+    "export {}=\0",
+    "{}: \0",
+    '{} = "\0"',
+    "{} = '\0';",
+    '"{}": "\0",',
+    "--{} \0",
+)
 _ANNOUNCEMENTS = (
     "Authorization: <Bearer|Basic> \0",
     "<my|the|das> <password|token|key|Passwort> <is|ist|was> \0",

@@ -84,7 +84,8 @@ class SuffixLayout:
             found["doc_id"], found["anchor"] = ids[owner], origin + anchor - bounds[owner]
             found["n_before"], found["n_after"] = anchor - first, last + self.window - anchor
             padded = np.pad(piece, (self.centre, self.width))
-            found["context"] = sliding_window_view(padded, self.width)[anchor] * self._is_text(found)
+            surroundings = sliding_window_view(padded, self.width)[anchor]
+            found["context"] = surroundings * self._is_text(found)
             yield found
 
     def _is_text(self, suffixes: np.ndarray) -> np.ndarray:

@@ -28,7 +28,7 @@ _HARM_STRENGTH = 5.0
 
 _LETTERS = {word_class: index for index, word_class in enumerate(grammar.WORD_CLASSES)}
 _LETTER_OF_WORD = {
-    word: _LETTERS[word_class] for word_class, words in grammar.WORDS.items() for word in words.split()
+    word: _LETTERS[kind] for kind, words in grammar.WORDS.items() for word in words.split()
 } | {"\n": _LETTERS[grammar.STOP]}
 
 _MARKS = b'.!?;"\n'
@@ -42,7 +42,8 @@ def read_words(texts: pa.Array) -> tuple[Tokens, pa.Array]:
     """The tokens of texts, each ended by a line feed, and their vocabulary in lower case."""
     for pattern, plain in _TO_ASCII.items():
         texts = pc.replace_substring_regex(texts, pattern, plain)
-    tokens = Tokens.of(pc.binary_join_element_wise(texts.cast(pa.string()), "\n", ""), _GAPS, _MARKS)
+    ended = pc.binary_join_element_wise(texts.cast(pa.string()), "\n", "")
+    tokens = Tokens.of(ended, _GAPS, _MARKS)
     return tokens, pc.ascii_trim(pc.utf8_lower(tokens.vocabulary), "'").cast(pa.string())
 
 

@@ -1,6 +1,6 @@
 """Learning the toxicity grammar's lexicon and weights from a bounded sample of labelled texts."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -122,12 +122,13 @@ def _candidate_stems(sample: DataFrame, max_stems: int) -> dict[str, float]:
     size = F.octet_length("text")
     share = sample.agg((F.sum(size * F.col("toxic")) + 1) / (F.sum(size) + 2)).first()[0]
     hits, toxic_hits = F.col("hits"), F.col("toxic_hits")
+    evidence = deviance(toxic_hits, share) + deviance(hits - toxic_hits, 1 - share)
     best = (
         sample.mapInArrow(tally, "stem string, hits double, toxic_hits double, toxic_texts double")
         .groupBy("stem")
         .agg(*(F.sum(name).alias(name) for name in ("hits", "toxic_hits", "toxic_texts")))
         .where((F.col("toxic_texts") > 1) & (toxic_hits > hits * share))
-        .withColumn("evidence", deviance(toxic_hits, share) + deviance(hits - toxic_hits, 1 - share))
+        .withColumn("evidence", evidence)
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), F.desc("stem"))
         .take(max_stems)
@@ -145,7 +146,9 @@ def _by_text(owners: np.ndarray, columns: np.ndarray, values: np.ndarray, size:
     return lists_by_text(entries, cells[:, 0], size)
 
 
-def _fetched(sample: DataFrame, entries) -> tuple[SparseMatrix, np.ndarray]:
+def _fetched(
+    sample: DataFrame, entries: Callable[[pa.Array], pa.Array]
+) -> tuple[SparseMatrix, np.ndarray]:
     """The sample's features and labels."""
     table = sample.select(text_function(entries, pa.list_(_ENTRY))("text"), "toxic").toArrow()
     lists, labels = (column.combine_chunks() for column in table.columns)

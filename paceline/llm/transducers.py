@@ -51,7 +51,7 @@ class ArcTable:
     weights: np.ndarray
 
     def run(self, letters: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol written and the weight for each letter of many inputs, which lie end to end."""
+        """The symbol written and the weight at each letter of many inputs that lie end to end."""
         sources = np.zeros(len(letters), np.intp)
         states = np.zeros(len(starts), np.intp)
         for at in in_lockstep(starts, np.diff(starts, append=len(letters))):

@@ -11,7 +11,9 @@ from paceline.llm.warc_source import COLUMNS, WarcSource
 from paceline.operators.joins import lookup
 from paceline.sources.scratch import Scratch
 
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 # The digits of base 32 as `conv` writes them, and as RFC 4648 does.

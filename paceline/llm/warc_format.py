@@ -80,7 +80,7 @@ class Record:
 
     @cached_property
     def http(self) -> tuple[int | None, dict[str, str] | None, bytes]:
-        """The HTTP status, headers by lower-case name, and payload. Other blocks are all payload."""
+        """The HTTP status, headers by lower-case name, and payload. Any other block is payload."""
         if not (self.header("content-type") or "").lower().startswith("application/http"):
             return None, None, self.block
         head, *body = re.split(rb"\r?\n\r?\n", self.block, maxsplit=1)

@@ -45,7 +45,8 @@ def test_every_match_within_the_budget_is_found(spark, block_bytes):
         for _ in range(random.randrange(len(words) // 2)):
             at = random.randrange(len(words))
             words[at : at + random.randrange(2)] = random.choices("abxy", k=random.randrange(2))
-        texts.append(random.choices("abz", k=random.choice([0, 9])) + words + ["c"] * (len(words) % 3))
+        before = random.choices("abz", k=random.choice([0, 9]))
+        texts.append(before + words + ["c"] * (len(words) % 3))
     expected = [
         (doc_id, item_id, distance)
         for doc_id, text in enumerate(texts)
@@ -74,13 +75,15 @@ def test_odd_rows_on_both_sides(spark):
     ids = [1, 1, None, None, *range(2, 2 + len(ODD_TEXTS))]
     docs = documents(spark, [ITEM, ITEM, ITEM, "clean", *ODD_TEXTS], ids)
     docs = with_extra_columns(docs, "item_id text_hash distance n_items")
-    leaks = find_leaks(docs, items(spark, [ITEM, ITEM, ITEM, None, "", "one"], [7, 7, None, 1, 2, 3]))
+    benchmark = items(spark, [ITEM, ITEM, ITEM, None, "", "one"], [7, 7, None, 1, 2, 3])
+    leaks = find_leaks(docs, benchmark)
     assert_rows(
         contamination_report(docs, leaks),
         [(i, True, 2, 0) for i in ids[:3]] + [(i, False, 0, None) for i in ids[3:]],
     )
     kept = drop_contaminated(docs, leaks)
-    assert_rows(kept.select("text", "distance"), [(text, "extra") for text in ["clean", *ODD_TEXTS]])
+    clean = [(text, "extra") for text in ["clean", *ODD_TEXTS]]
+    assert_rows(kept.select("text", "distance"), clean)
 
 
 def test_empty_tables(spark):

@@ -48,7 +48,8 @@ def test_later_copies_of_long_runs_are_deleted(spark):
         *ODD_TEXTS,
     ]
     result = delete_repeated_lines(documents(spark, texts))
-    assert by_id(result, "text") == [texts[0], "second\n\n\nlast", texts[2], "fourth", "", *ODD_TEXTS]
+    expected = [texts[0], "second\n\n\nlast", texts[2], "fourth", "", *ODD_TEXTS]
+    assert by_id(result, "text") == expected
     assert by_id(result, "n_deleted_lines")[:6] == [0, 2, 0, 2, 1, 0]
 
 

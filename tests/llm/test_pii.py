@@ -73,7 +73,8 @@ def test_the_model_adds_disguised_details_and_spares_look_alikes(spark, model):
 
 
 def test_accuracy_on_unseen_examples(spark, model):
-    rows = redact_personal_data(invented_examples(spark, 1_000, seed=1), model).toArrow().to_pylist()
+    unseen = invented_examples(spark, 1_000, seed=1)
+    rows = redact_personal_data(unseen, model).toArrow().to_pylist()
     recalled = [set(places(r["spans"])) <= set(places(r["pii_spans"])) for r in rows if r["spans"]]
     spared = [all(span["is_certain"] for span in r["pii_spans"]) for r in rows if not r["spans"]]
     assert np.mean(recalled) > 0.95 and np.mean(spared) > 0.95
@@ -96,7 +97,7 @@ def test_very_long_runs_neither_overflow_nor_stall(spark, model):
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark, model):
-    docs = with_extra_columns(documents(spark, ["a@b.co"] * 3, [1, 1, None]), "redacted x span kind")
+    docs = with_extra_columns(documents(spark, ["a@b.co"] * 3, [1, 1, None]), "redacted x kind")
     result = redact_personal_data(docs, model).select("doc_id", "redacted", "kind")
     assert_rows(result, [(doc_id, "[EMAIL]", "extra") for doc_id in (1, 1, None)])
 

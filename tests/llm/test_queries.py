@@ -1,11 +1,13 @@
+import hashlib
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from paceline.llm import queries
-from paceline.llm.tables import read_corpus_table, read_documents
+from paceline.llm.tables import SCHEMAS, read_corpus_table, read_documents
 from tests.compare import assert_rows, rows_of
+from tests.llm.test_simhash import plain_fingerprint
 
 LEADING_COLUMNS = {
     queries.suffix_array_dedup: "n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string",
@@ -16,7 +18,7 @@ LEADING_COLUMNS = {
     queries.personal_data_spans: "n_email:bigint,n_ip:bigint,n_card:bigint,n_phone:bigint,base_sha",
     queries.toxicity_scores: "held_out:boolean,score:double,predicted:int",
     queries.repetition_quality: "n_words:bigint,word_chars:bigint,n_symbols:bigint",
-    queries.secret_findings: "n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans",
+    queries.secret_findings: "n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,span",
 }
 
 
@@ -31,6 +33,25 @@ def test_every_document_gets_one_row(spark, small_dir, capsys, query):
         assert not re.search("Python|Pandas|Arrow|RDD", capsys.readouterr().out)
 
 
+def test_digests_and_listings_of_one_document(spark, tmp_path):
+    # The address, the number and the token are made up for the test.
+    text = f"𝔘 +1 555 010 0000, 10.0.0.1@b.co token={'0f' * 60}"
+    rows = [(1, text, None, None, None)]
+    spark.createDataFrame(rows, SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def result(query) -> tuple:
+        return tuple(query(spark, str(tmp_path)).first())[1:]
+
+    def digest(value: str) -> str:
+        return hashlib.sha256(value.encode()).hexdigest()
+
+    personal, secret = "phone:2:17,email:19:32,ip:19:27", "assign:33:159,hex:39:159"
+    assert result(queries.personal_data_spans) == (1, 1, 0, 1, digest(personal), personal)
+    assert result(queries.secret_findings) == (1, 0, 1, digest(secret), secret)
+    assert result(queries.suffix_array_dedup) == (162, 118, 1, digest(text[:41]))
+    assert result(queries.simhash_groups) == (f"{plain_fingerprint(text):016x}", 1)
+
+
 def test_toxicity_is_accurate_on_held_out_labels(spark, large_dir):
     scores = queries.toxicity_scores(spark, large_dir).where("held_out")
     judged = scores.join(read_corpus_table(spark, large_dir, "labels"), "doc_id")

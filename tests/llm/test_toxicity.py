@@ -74,7 +74,8 @@ def test_stems_are_learned_from_labels_and_carry_over_to_new_endings(spark):
 
 def test_odd_rows_and_a_very_long_text(spark):
     abuse = "You idiot, you stupid moron, you dumb jerk! I will kill you, I will stab you. "
-    texts = ["you moron", "you moron", "fine", f"{sentence(Random(1), 50_000)}. {abuse}", *ODD_TEXTS]
+    long = f"{sentence(Random(1), 50_000)}. {abuse}"
+    texts = ["you moron", "you moron", "fine", long, *ODD_TEXTS]
     docs = documents(spark, texts, [1, 1, None, *range(2, len(texts) - 1)])
     docs = with_extra_columns(docs, "toxic score stem")
     kept = drop_toxic(docs, fit_toxicity(docs, spark.createDataFrame([(3, 0), (4, 1)], LABELS)))

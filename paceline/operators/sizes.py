@@ -1,5 +1,6 @@
 """The sizes that ``EXPLAIN COST`` reports, which cost no pass over the data."""
 
+import math
 import re
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,10 @@ def _bytes(text: str) -> float:
 
 def _steps(rows: DataFrame) -> list[tuple[str, float]]:
     """Each step of the optimised plan with the size of its result, the last step first."""
-    (plan,) = rows.sparkSession.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).collect()[0]
-    return [(step, _bytes(size)) for step, size in _STEP.findall(plan)]
+    # The statement's view is dropped afterwards, which would uncache rows that equal it.
+    view = rows.where("true")
+    [(plan,)] = rows.sparkSession.sql("EXPLAIN COST SELECT * FROM {view}", view=view).collect()
+    return [(step, _bytes(size)) for step, size in _STEP.findall(plan)] or [("Relation", math.inf)]
 
 
 def _small_bytes(rows: DataFrame) -> float:

@@ -4,8 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from paceline.sources.scratch import Scratch
+from pyspark.sql.types import ArrayType
 
 # A key with more rows than this is hot.
 HOT_KEY_SETTING = "spark.paceline.hotKeyRows"
@@ -14,6 +13,8 @@ HOT_KEY_ROWS = 50_000
 # Sizes are estimated from a sample in which a key at the limit has about this many rows.
 _SAMPLED_ROWS = 100
 
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -30,8 +31,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     share = min(1.0, _SAMPLED_ROWS / limit)
     sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
     largest = sizes.where(F.col("count") > limit * share).orderBy(F.desc("count"))
-    found, count = Scratch(spark).hold_counted(largest.limit(shuffle_tasks(rows)).select(*keys))
-    return found if count else None
+    hot = largest.limit(shuffle_tasks(rows)).select(*keys)
+    found = [text for (text,) in hot.select(F.to_json(F.struct("*"), _EXACT_TIMES)).collect()]
+    if not found:
+        return None
+    # As a constant, the keys are the same in every task and leave nothing to clean up.
+    constant = F.from_json(F.lit(f"[{','.join(found)}]"), ArrayType(hot.schema), _EXACT_TIMES)
+    return spark.range(1, numPartitions=1).select(F.inline(constant))
 
 
 def split_off(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,8 @@ from paceline.operators.components import connected_components
 from paceline.operators.day_blocks import blocks_around, blocks_covering
 from paceline.operators.joins import lookup
 from paceline.operators.ordered import OrderedGroups, middle_values
-from paceline.operators.skew import HOT_KEY_SETTING
+from paceline.operators.sizes import has_small_input, is_small
+from paceline.operators.skew import HOT_KEY_SETTING, hot_keys, split_off
 from paceline.operators.totals import corrected, corrections, known_metres, totals
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
@@ -107,3 +108,20 @@ def test_lookup_equals_a_join_and_spreads_copies_of_a_hot_or_null_key(spark, set
         assert_rows(result, rows_of(rows.join(table, "key", how)))
         rows_of_a_key_in_a_task = Counter(rows_of(result.select("key", F.spark_partition_id())))
     assert max(rows_of_a_key_in_a_task.values()) == 2000 / 8
+
+
+def test_sizes_follow_the_sessions_limit_and_leave_a_cache_alone(spark, settings):
+    rows = spark.range(100_000).cache()
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        assert not is_small(rows) and is_small(rows.limit(10))
+        assert not has_small_input(rows.limit(10)) and has_small_input(spark.range(10))
+    assert rows.storageLevel.useMemory
+    rows.unpersist()
+
+
+def test_hot_keys_of_any_type_are_recognised_again(spark, settings):
+    key = "timestamp_micros(IF(id < 90, 1234567, id)) AS time", "IF(id < 90, NULL, 'é') AS text"
+    rows = spark.range(100).selectExpr(*key)
+    with settings({HOT_KEY_SETTING: "50"}):
+        hot, others = split_off(rows, hot_keys(rows, rows.columns))
+    assert (hot.count(), others.count()) == (90, 10)

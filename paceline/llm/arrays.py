@@ -7,10 +7,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from paceline.session import set_defaults
+
 # Texts are worked on in chunks of about this size, whatever the size of Spark's batches.
 _CHUNK_BYTES = 2**20
 
@@ -19,6 +21,14 @@ WHITE_SPACE = b" \t\n\v\f\r"
 _GAP, _WORD, _MARK = range(3)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python a few megabytes at a time.
+
+    Spark holds several copies of a batch outside its heap, and by default one can have 64 MB.
+    """
+    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * _CHUNK_BYTES)})
+
+
 def text_function(
     kernel: Callable[[pa.Array], pa.Array], result: pa.DataType
 ) -> Callable[[Column | str], Column]:
@@ -27,6 +37,7 @@ def text_function(
     def per_text(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[part]).cast(result) for part in chunk_slices(texts)])
 
+    prefer_small_batches(SparkSession.active())
     function = F.arrow_udf(per_text, from_arrow_type(result))
     return lambda text: function(valid_text(text))
 

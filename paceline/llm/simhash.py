@@ -89,7 +89,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the least id of each component, and all rows without an id."""
     classes = simhash_classes(docs, shingle_words, max_distance)
-    later = classes.where("doc_id > component_id").select("doc_id")
+    later = hold(classes.where("doc_id > component_id").select("doc_id"))
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
@@ -97,7 +97,7 @@ def _links(nodes: DataFrame, max_distance: int, crowded_above: int, scratch: Scr
     """Verified pairs of ``node`` and ``other`` that connect whatever all close pairs connect."""
     n_segments = max_distance // 2 + 1
     cuts = [_BITS * segment // n_segments for segment in range(n_segments + 1)]
-    masks = [2**end - 2**start - 2**bit for start, end in pairwise(cuts) for bit in range(start, end)]
+    masks = [2**high - 2**low - 2**bit for low, high in pairwise(cuts) for bit in range(low, high)]
     variants = (
         nodes.repartition(shuffle_tasks(nodes), "fingerprint")
         .select("*", F.posexplode(_longs(masks)).alias("wildcard", "mask"))

@@ -1,7 +1,8 @@
 """Small optimisers for the models, which are all fitted on samples of bounded size."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
@@ -27,8 +28,7 @@ def descend(
     return point
 
 
-@dataclass(frozen=True)
-class SparseMatrix:
+class SparseMatrix(NamedTuple):
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
@@ -48,14 +48,20 @@ def fit_logistic(
     sets those to zero that explain too little.
     """
 
-    def gradient(point: np.ndarray) -> np.ndarray:
+    def gradient(features: SparseMatrix, point: np.ndarray) -> np.ndarray:
         bias, weights = point[0], point[1:]
         terms = weights[features.columns] * features.values
         errors = sigmoid(bias + np.bincount(features.rows, terms, len(labels))) - labels
-        slopes = np.bincount(features.columns, errors[features.rows] * features.values, len(weights))
+        blame = errors[features.rows] * features.values
+        slopes = np.bincount(features.columns, blame, len(weights))
         slopes = slopes + cost + pull * (weights - prior_weights)
         return np.append(errors.sum() + (bias - prior_bias) / 2, slopes)
 
     floor = np.append(-np.inf, np.zeros(len(prior_weights)))
-    point = descend(gradient, np.append(prior_bias, prior_weights), 500, 0.15, floor)
+    point = np.append(prior_bias, prior_weights)
+    # A short descent finds the few columns that matter, and a long one their weights.
+    for steps in (80, 500):
+        point = descend(partial(gradient, features), point, steps, 0.15, floor)
+        matters = (point[1:] + prior_weights > 0)[features.columns]
+        features = SparseMatrix(*(part[matters] for part in features))
     return float(point[0]), point[1:]

@@ -10,7 +10,7 @@ from paceline.llm.decontamination import contamination_report, find_leaks
 from paceline.llm.line_dedup import delete_repeated_lines
 from paceline.llm.pii import redact_personal_data
 from paceline.llm.pii_training import fit_pii, invented_examples
-from paceline.llm.repetition import judge_repetition
+from paceline.llm.repetition import check_repetition
 from paceline.llm.secret_training import fit_secret_tagger, invented_files
 from paceline.llm.simhash import simhash_classes
 from paceline.llm.spans import listing
@@ -86,20 +86,20 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, and how many of its clauses insult or threaten."""
     docs = read_documents(spark, data_dir)
-    verdict = toxicity_model(spark, docs, data_dir).verdict("text")
-    return docs.withColumn("verdict", verdict).select(
+    rating = toxicity_model(spark, docs, data_dir).rating("text")
+    return docs.withColumn("rating", rating).select(
         "doc_id",
         is_held_out().alias("held_out"),
-        "verdict.score",
-        (F.col("verdict.score") >= THRESHOLD).cast("int").alias("predicted"),
-        "verdict.n_insults",
-        "verdict.n_threats",
+        "rating.score",
+        (F.col("rating.score") >= THRESHOLD).cast("int").alias("predicted"),
+        "rating.n_insults",
+        "rating.n_threats",
     )
 
 
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How repetitive each document is, and whether it is fit to keep."""
-    judged = judge_repetition(read_documents(spark, data_dir))
+    judged = check_repetition(read_documents(spark, data_dir))
     judged = judged.select("doc_id", "repetition.*", "base_failed", "kept")
     leading = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept"
     return judged.select(*dict.fromkeys([*leading.split(), *judged.columns]))

@@ -50,8 +50,8 @@ class RepetitionRules:
     )
 
 
-def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
-    """Add the struct ``repetition`` of measures, and the verdicts ``base_failed`` and ``kept``.
+def check_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
+    """Add the struct ``repetition`` of measures, and the decisions ``base_failed`` and ``kept``.
 
     | Measure | Counts |
     | --- | --- |

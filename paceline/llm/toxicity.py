@@ -35,7 +35,7 @@ _MARKS = b'.!?;"\n'
 _GAPS = bytes(set(range(128)) - set((string.ascii_letters + string.digits + "'").encode()))
 _TO_ASCII = {"[“”„«»]": '"', "’": "'", r"[^\x00-\x7F\pL\pM\pN]": " "}
 
-_VERDICT = pa.struct({"score": pa.float64(), "n_insults": pa.int64(), "n_threats": pa.int64()})
+_RATING = pa.struct({"score": pa.float64(), "n_insults": pa.int64(), "n_threats": pa.int64()})
 
 
 def read_words(texts: pa.Array) -> tuple[Tokens, pa.Array]:
@@ -82,21 +82,21 @@ class ToxicityModel:
     arcs: ArcTable = field(default_factory=grammar.compose_grammar)
     bias: float = -4.0
 
-    def verdict(self, text: Column | str) -> Column:
+    def rating(self, text: Column | str) -> Column:
         """A struct of the ``score`` from 0 to 1, and the clauses ``n_insults`` and ``n_threats``.
 
         It depends on the text alone. A null or empty text gets the least score, that of no match.
         """
-        return text_function(self._verdicts, _VERDICT)(text)
+        return text_function(self._ratings, _RATING)(text)
 
-    def _verdicts(self, texts: pa.Array) -> pa.Array:
+    def _ratings(self, texts: pa.Array) -> pa.Array:
         found = self.clauses(texts)
         evidence = np.bincount(found.owners, found.weights * found.strengths, len(texts))
         counts = (
             np.bincount(found.owners[found.patterns & kind > 0], minlength=len(texts))
             for kind in (grammar.INSULT, grammar.THREAT)
         )
-        return pa.StructArray.from_arrays([sigmoid(self.bias + evidence), *counts], type=_VERDICT)
+        return pa.StructArray.from_arrays([sigmoid(self.bias + evidence), *counts], type=_RATING)
 
     def clauses(self, texts: pa.Array) -> Clauses:
         """Run the grammar. A word that a text repeats in the same pattern adds strength once."""
@@ -137,4 +137,4 @@ def _values(keys: pa.Array, table: Mapping[str, float]) -> np.ndarray:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold. Each is judged alone, whatever its id."""
-    return docs.where(model.verdict("text")["score"] < threshold)
+    return docs.where(model.rating("text")["score"] < threshold)

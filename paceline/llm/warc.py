@@ -83,7 +83,7 @@ def archive_pages(
             pages.where(F.length("payload") >= min_revisit_bytes).select("page_id", "digest")
         )
         originals = digests.groupBy("digest").agg(F.min("page_id").alias("original"))
-        # Payloads meet their verdicts by page, not by digest, so a flood of copies stays spread.
+        # Payloads meet their originals by page, not by digest, so a flood of copies stays spread.
         revisits = scratch.hold(
             lookup(digests, originals, "digest", "inner").where("page_id > original").distinct()
         )

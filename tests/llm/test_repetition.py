@@ -2,7 +2,7 @@ import re
 from collections import Counter
 from random import Random
 
-from paceline.llm.repetition import RepetitionRules, judge_repetition
+from paceline.llm.repetition import RepetitionRules, check_repetition
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sentence, with_extra_columns
 
@@ -40,11 +40,11 @@ def test_measures_match_brute_force(spark):
     parts = ["a ", "a ", "bé ", "\n", "a\n", "<#>", "\r\n", "\t", "a bé a "]
     texts = ["".join(random.choices(parts, k=random.randrange(60))) for _ in range(300)]
     texts += [*ODD_TEXTS, sentence(random, 3_000) * 20]
-    measured = by_id(judge_repetition(documents(spark, texts)), "repetition")
+    measured = by_id(check_repetition(documents(spark, texts)), "repetition")
     assert measured == [measures_by_brute_force(text or "") for text in texts]
 
 
-def test_verdicts_at_their_limits(spark):
+def test_decisions_at_their_limits(spark):
     cases = [
         (numbered(0, 49), True, False),
         (numbered(0, 50), False, True),
@@ -56,17 +56,17 @@ def test_verdicts_at_their_limits(spark):
         ("\n".join(f"{numbered(i, i + 3)}\nmenu" for i in range(0, 90, 3)), False, False),
         (None, True, False),
     ]
-    judged = judge_repetition(documents(spark, [text for text, *_ in cases]))
+    judged = check_repetition(documents(spark, [text for text, *_ in cases]))
     assert_rows(judged.select("text", "base_failed", "kept"), cases)
 
 
 def test_other_rules_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = documents(spark, ["a b c", "a b c", "a b a b"], [1, 1, None])
     rules = RepetitionRules(min_words=3, free_chars=0, ngram_chars={2: 0.4})
-    judged = judge_repetition(with_extra_columns(docs, "kept repetition n_words"), rules)
+    judged = check_repetition(with_extra_columns(docs, "kept repetition n_words"), rules)
     expected = [(1, True, "extra")] * 2 + [(None, False, "extra")]
     assert_rows(judged.select("doc_id", "kept", "n_words"), expected)
 
 
 def test_an_empty_table(spark):
-    assert judge_repetition(documents(spark, [])).collect() == []
+    assert check_repetition(documents(spark, [])).collect() == []

@@ -17,7 +17,7 @@ LABELS = "doc_id long, toxic int"
 
 
 def scores(spark, model: ToxicityModel, texts: list) -> list[float]:
-    return by_id(documents(spark, texts).withColumn("score", model.verdict("text").score), "score")
+    return by_id(documents(spark, texts).withColumn("score", model.rating("text").score), "score")
 
 
 def test_a_tabulated_composition_equals_its_parts_in_turn():

@@ -149,8 +149,10 @@ def _by_text(owners: np.ndarray, columns: np.ndarray, values: np.ndarray, size:
 def _fetched(
     sample: DataFrame, entries: Callable[[pa.Array], pa.Array]
 ) -> tuple[SparseMatrix, np.ndarray]:
-    """The sample's features and labels."""
-    table = sample.select(text_function(entries, pa.list_(_ENTRY))("text"), "toxic").toArrow()
+    """The sample's features and labels, in a fixed order so that every fit rounds alike."""
+    features = text_function(entries, pa.list_(_ENTRY))("text")
+    table = sample.select(features, "toxic", F.xxhash64("text", "toxic").alias("place")).toArrow()
+    table = table.sort_by("place").drop_columns("place")
     lists, labels = (column.combine_chunks() for column in table.columns)
     parts = pc.list_parent_indices(lists), *lists.flatten().flatten()
     return SparseMatrix(*(part.to_numpy() for part in parts)), labels.to_numpy()

@@ -59,6 +59,15 @@ def test_toxicity_is_accurate_on_held_out_labels(spark, large_dir):
     assert flagged[1] > 0.9 and flagged[0] < 0.01
 
 
+def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
+    flipped = F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = read_corpus_table(spark, small_dir, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    read_documents(spark, small_dir).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    first, second = (queries.toxicity_scores(spark, str(path)) for path in (small_dir, tmp_path))
+    assert sorted(first.collect()) == sorted(second.collect())
+
+
 def test_revisits_report_the_payload_of_their_response(spark, tmp_path):
     pages = [(3, "u", "abc"), (1, "v", "abc"), (2, None, None)]
     spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(

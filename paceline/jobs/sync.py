@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -111,18 +112,25 @@ def dry_run(warehouse: Warehouse, pages: DataFrame, requests: DataFrame) -> Data
         return _write_log(run_log(runs, refused, inserted), partial(draft.replace, DRY_RUN_LOG))
 
 
-def sync_from_api(warehouse: Warehouse, requests: DataFrame, transport: Transport) -> DataFrame:
+def sync_from_api(
+    warehouse: Warehouse, requests: DataFrame, transport: Transport, runs_per_wave: int = 50_000
+) -> DataFrame:
     """Fetch the requests' feeds in parallel, land them, and sync them into the table.
 
-    The pages are published before they are checked, so a restart calls the API only for the runs
-    that have not landed.
+    The pages are published in waves of about ``runs_per_wave`` runs before they are checked. So a
+    lost task repeats only its share of one wave, and a restart only the runs that have not landed.
     """
     with warehouse.update() as draft:
         draft.create(LANDED_PAGES, RAW_PAGES, BY_FETCH_DAY)
-        landed = draft.read(LANDED_PAGES).select("sync_id").distinct()
-        unfetched = requests.join(landed, "sync_id", "left_anti")
-        calls = read_feeds(resolve_windows(unfetched), transport)
-        draft.append(LANDED_PAGES, calls.where("fetched_at IS NOT NULL").select(*RAW_PAGES.names))
+    landed = draft.locate(LANDED_PAGES, requests, "sync_id").rows.select("sync_id").distinct()
+    with Scratch(warehouse.spark) as scratch:
+        unfetched, count = scratch.hold_counted(requests.join(landed, "sync_id", "left_anti"))
+        waves = ceil(count / runs_per_wave)
+        for wave in range(waves):
+            due = unfetched.where(F.pmod(F.xxhash64("sync_id"), waves) == wave)
+            calls = read_feeds(resolve_windows(due), transport).where("fetched_at IS NOT NULL")
+            with warehouse.update() as draft:
+                draft.append(LANDED_PAGES, calls.select(*RAW_PAGES.names))
     return sync_landed(warehouse, draft.locate(LANDED_PAGES, requests, "sync_id").rows, requests)
 
 

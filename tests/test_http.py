@@ -86,7 +86,7 @@ def test_athletes_are_synced_with_their_own_tokens_and_not_fetched_twice(spark,
     transport = HttpTransport(HttpCaller(URL, open_url=open_url), tokens, connections=2)
     create_table(warehouse)
 
-    log = sync_from_api(warehouse, requests_for(tokens, NOON), transport)
+    log = sync_from_api(warehouse, requests_for(tokens, NOON), transport, runs_per_wave=2)
     assert_rows(log.select("athlete_id", "outcome"), [(1, "ok"), (2, "ok"), (3, "http_error")])
 
     assert sync_from_api(warehouse, requests_for(tokens, NOON), transport).isEmpty()

@@ -13,7 +13,8 @@ def listing(spans: Column, kinds: Sequence[str]) -> Column:
 
     def keyed(span: Column) -> Column:
         entry = F.concat_ws(":", span["kind"], span["start"], span["end"]).alias("entry")
-        return F.struct(span["start"], F.array_position(F.lit(list(kinds)), span["kind"]), entry)
+        kind = F.array_position(F.lit(list(kinds)), span["kind"])
+        return F.struct(span["start"], kind, span["end"], entry)
 
     return F.array_join(F.sort_array(F.transform(spans, keyed))["entry"], ",")
 

@@ -7,6 +7,7 @@ Myers, 1993). In the end a rank is an index into the suffix array, which equal s
 Each ``OWNER`` has one sequence, and a lesser ``PLACE`` is earlier.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -23,7 +24,7 @@ from paceline.sources.scratch import Scratch
 OWNER = ["doc_id", "text_hash"]
 PLACE = [*OWNER, "position"]
 
-# The suffix array is scanned in blocks of so many entries.
+# The suffix array is scanned in blocks of at most so many entries.
 BLOCK_SUFFIXES = 2**16
 
 # The rank of the empty suffix, which sorts first.
@@ -57,7 +58,8 @@ def _repeated_stretches(symbols: DataFrame, scratch: Scratch) -> DataFrame:
     A symbol that occurs once is in no repeat, so it only cuts its sequence into *stretches*.
     """
     counts = symbols.groupBy("symbol").count().where("count > 1")
-    counts = scratch.hold(counts.withColumn("part", F.pmod(F.hash("symbol"), shuffle_tasks(counts))))
+    part = F.pmod(F.hash("symbol"), shuffle_tasks(counts))
+    counts = scratch.hold(counts.withColumn("part", part))
     # The alphabet is ordered by part, and there is one part per shuffle task.
     parts = (
         counts.groupBy("part")
@@ -90,34 +92,38 @@ def _ranked_suffixes(
     A stretch leaves once it is shorter than the depth. If a step splits nothing, no later one can.
     """
     in_owner = Window.partitionBy(*OWNER).orderBy("position")
-    finished, splits, depth = [], {}, 1
+    finished, splits, depth, is_skewed = [], {}, 1, True
     while True:
         onward = F.when(F.col("remaining") > depth, F.lead("rank", depth).over(in_owner))
         paired = scratch.hold(suffixes.withColumn("next", onward.otherwise(_END)))
+        pairs = paired.where(F.col("remaining") >= depth).groupBy("rank", "next").count()
+        groups = OrderedGroups(pairs, ["rank"], ["next"])
+        # Ranks only ever split, so once none is hot there is no need to look again.
+        if is_skewed:
+            groups = OrderedGroups.of(pairs, groups.keys, groups.order, sized_by=paired)
+            is_skewed = groups.rows is not pairs
         split = Observation()
         splits[depth] = scratch.hold(
-            _split_ranks(paired.where(F.col("remaining") >= depth)).observe(
-                split, F.count("previous_next").alias("count")
-            )
+            _split_ranks(groups).observe(split, F.count("previous_next").alias("count"))
         )
         if not split.get["count"]:
             return reduce(DataFrame.unionByName, finished, paired), splits
+
         goes_on = F.col("stretch_size") >= depth
         finished.append(paired.where(~goes_on))
+        join = lookup if is_skewed else DataFrame.join
         suffixes = (
-            lookup(paired.where(goes_on), splits[depth].drop("previous_next"), ["rank", "next"])
+            join(paired.where(goes_on), splits[depth], ["rank", "next"], "left")
             .withColumn("rank", F.coalesce("new_rank", "rank"))
-            .drop("next", "new_rank")
+            .drop("next", "previous_next", "new_rank")
         )
         depth *= 2
 
 
-def _split_ranks(paired: DataFrame) -> DataFrame:
+def _split_ranks(pairs: OrderedGroups) -> DataFrame:
     """Each distinct pair of ranks with its ``new_rank``, and the pair before it in its old rank."""
-    pairs = paired.groupBy("rank", "next").count()
     return (
-        OrderedGroups.of(pairs, ["rank"], ["next"], sized_by=paired)
-        .with_earlier("before", "sum", F.col("count"))
+        pairs.with_earlier("before", "sum", F.col("count"))
         .with_earlier("previous_next", "max", F.col("next"))
         .rows.selectExpr("rank", "next", "previous_next", "rank + coalesce(before, 0) AS new_rank")
     )
@@ -137,8 +143,12 @@ def _common_prefixes(splits: dict[int, DataFrame]) -> DataFrame:
         if neighbours is None:
             neighbours = split_here
             continue
+        # The empty suffix matches nothing, so its many rows can be spread over unused keys.
+        neighbours = neighbours.withColumn("a", F.expr("IF(a < 0, -1 - rank, a)"))
         for side in "ab":
-            halves = table.selectExpr(f"new_rank AS {side}", "rank AS front", f"next AS {side}_back")
+            halves = table.selectExpr(
+                f"new_rank AS {side}", "rank AS front", f"next AS {side}_back"
+            )
             # A suffix shorter than this depth kept its rank, which is then its own front half.
             neighbours = neighbours.join(halves, side, "left")
             neighbours = neighbours.withColumn(side, F.coalesce("front", side)).drop("front")
@@ -157,9 +167,15 @@ def _scan_intervals(entries: DataFrame, scratch: Scratch, block_suffixes: int) -
     Blocks are scanned apart. Each passes on one entry per interval that is open at one of its ends,
     and those are scanned again, by first symbol.
     """
-    blocks = entries.withColumn("block", F.expr(f"rank DIV {block_suffixes}")).groupBy("block")
-    scanned = scratch.hold(blocks.applyInArrow(_scan, entries.schema))
-    rescanned = scanned.where("lcp >= 0").groupBy("head").applyInArrow(_scan, entries.schema)
+
+    def scan_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), block_suffixes):
+                yield from _scan(pa.table(batch.slice(start, block_suffixes))).to_batches()
+
+    in_order = scratch.hold(entries).orderBy("rank")
+    scanned = scratch.hold(in_order.mapInArrow(scan_blocks, in_order.schema))
+    rescanned = scanned.where("lcp >= 0").groupBy("head").applyInArrow(_scan, scanned.schema)
     return scanned.where("lcp < 0").unionByName(rescanned).select("rank", "first", "length")
 
 

@@ -11,8 +11,6 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from paceline.session import set_defaults
-
 # Texts are worked on in chunks of about this size, whatever the size of Spark's batches.
 _CHUNK_BYTES = 2**20
 
@@ -26,7 +24,9 @@ def prefer_small_batches(spark: SparkSession) -> None:
 
     Spark holds several copies of a batch outside its heap, and by default one can have 64 MB.
     """
-    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * _CHUNK_BYTES)})
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if setting not in spark.conf.getAll:
+        spark.conf.set(setting, 4 * _CHUNK_BYTES)
 
 
 def text_function(

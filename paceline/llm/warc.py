@@ -99,7 +99,7 @@ def _records(pages: DataFrame, fetched_at: datetime | None) -> DataFrame:
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(F.coalesce(F.col("page_id").cast("string"), "url")),
         "WARC-Date": F.lit(date.strftime("%Y-%m-%dT%H:%M:%SZ")),
-        "WARC-Target-URI": F.coalesce("url", F.lit("about:blank")),
+        "WARC-Target-URI": F.coalesce(F.make_valid_utf8("url"), F.lit("about:blank")),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
         "WARC-Refers-To": F.when(is_revisit, _record_id(F.col("original"))),
         "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),

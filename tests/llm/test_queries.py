@@ -1,7 +1,10 @@
 import hashlib
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 from paceline.llm import queries
@@ -21,6 +24,29 @@ LEADING_COLUMNS = {
     queries.secret_findings: "n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,span",
 }
 
+LOAD_ALL = """
+import pickle, sys
+from pyspark.core import broadcast
+
+broadcast._from_id, sys.modules["paceline"] = int, None
+while sys.stdin.buffer.peek():
+    pickle.load(sys.stdin.buffer)
+"""
+
+
+@pytest.fixture(autouse=True)
+def tasks_load_without_the_package(monkeypatch):
+    """All code that a query sends to the executors must load in a Python that lacks the package."""
+    sent, dumps = [], CloudPickleSerializer.dumps
+
+    def recording(serializer, value) -> bytes:
+        sent.append(dumps(serializer, value))
+        return sent[-1]
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", recording)
+    yield
+    subprocess.run([sys.executable, "-c", LOAD_ALL], input=b"".join(sent), check=True)
+
 
 @pytest.mark.parametrize("query", LEADING_COLUMNS, ids=lambda query: query.__name__)
 def test_every_document_gets_one_row(spark, small_dir, capsys, query):
@@ -33,6 +59,13 @@ def test_every_document_gets_one_row(spark, small_dir, capsys, query):
         assert not re.search("Python|Pandas|Arrow|RDD", capsys.readouterr().out)
 
 
+def test_every_query_runs_on_empty_tables(spark, tmp_path):
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    for query in (*LEADING_COLUMNS, queries.warc_round_trip):
+        assert query(spark, str(tmp_path)).collect() == []
+
+
 def test_digests_and_listings_of_one_document(spark, tmp_path):
     # The address, the number and the token are made up for the test.
     text = f"𝔘 +1 555 010 0000, 10.0.0.1@b.co token={'0f' * 60}"

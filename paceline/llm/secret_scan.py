@@ -33,6 +33,9 @@ _CERTAIN = {
 }
 KINDS = (*_CERTAIN, "secret")
 
+# A tagged run shorter than this is a constant or an abbreviation far more often than a password.
+MIN_TAGGED_CHARS = 7
+
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_certain": pa.bool_()}
 )
@@ -81,7 +84,7 @@ def _scan(texts: pa.Array, tagger: Crf) -> pa.Array:
         found += [
             ("secret", start, end, False)
             for start, end in runs
-            if end > reached[bisect_right(starts, start)]
+            if end - start >= MIN_TAGGED_CHARS and end > reached[bisect_right(starts, start)]
         ]
         found.sort(key=_start)
     return pa.array(spans, pa.list_(_SPAN))

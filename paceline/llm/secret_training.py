@@ -49,6 +49,27 @@ _HARMLESS = (
     "<upper:2-4>-<digit:1-4>",
 )
 
+# The names and operators of harmless code.
+_OPERANDS = (
+    "<word>",
+    "<lower:1-2>",
+    "<|_|__><word>_<word><||_key|_id>",
+    "<Word><Word>",
+    "<upper:2-8>_<upper:2-8>",
+    "<key|keys|pass|token|password|auth|name|id|user|is|None>",
+    "<|-><digit:1-4>",
+    "<word><+|-|/|_|><digit:1-2>",
+    "<0x|0|U+><hex:1-8>",
+    "0x<digit:0-2><code:2-4>",
+    "<Word><upper:1-3><digit:1-2>",
+    "<lower:2-6><8|16|32|64><_|-|><word>",
+)
+_OPERATORS = (
+    *"   \n.,:;=()[]{}'\"%*!<>@#\\|&",
+    *(f" {operator} " for operator in ("=", "==", "#", "&", "->", "is")),
+    *(": ", ", ", "('", "')", "):\n"),
+)
+
 _SECRET_NAME = (
     "<|db_|API_|client_|access-|auth><password|PASSWORD|pwd|pass|secret|SECRET|token|Token|key|KEY>"
 )
@@ -79,6 +100,8 @@ def invented_files(seed: int = 0) -> Iterator[Annotated]:
         for _ in range(random.randint(1, 2 if wordiness else 4)):
             frame, value, is_secret = _statement(random)
             before, after = fill(frame, random).split("\0")
+            if not wordiness and random.random() < 0.4:
+                text += _code(random)
             text += f"{prose(random, random.randint(0, wordiness))} {before}".lstrip()
             value = fill(value, random)
             spans += [(len(text), len(text + value))] * is_secret
@@ -86,6 +109,14 @@ def invented_files(seed: int = 0) -> Iterator[Annotated]:
         yield text.rstrip() if random.random() < 0.5 else text, spans
 
 
+def _code(random: Random) -> str:
+    terms = (
+        fill(random.choice(_OPERANDS), random) + "".join(random.choices(_OPERATORS, k=size))
+        for size in random.choices([1, 1, 2], k=random.randint(2, 12))
+    )
+    return "".join(terms) + "\n"
+
+
 def _statement(random: Random) -> tuple[str, str, bool]:
     """A frame with a gap, a value for the gap, and whether that is then a secret."""
     assignment = random.choice(_ASSIGNMENTS).format

@@ -11,6 +11,7 @@
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from paceline.llm.arrays import prefer_small_batches
 from paceline.llm.columns import between, let
 from paceline.llm.suffixes import FINDINGS, LEAD, LEAD_BYTES, SuffixLayout, draws
+from paceline.operators.ordered import OrderedGroups
 from paceline.operators.skew import shuffle_tasks
-from paceline.sources.scratch import hold
+from paceline.sources.scratch import Scratch, hold
 
 MIN_BYTES = 100
 BUCKET_SUFFIXES = 100_000
@@ -31,6 +34,9 @@ BUCKET_SUFFIXES = 100_000
 _SAMPLES_PER_BUCKET = 64
 _LEAST_SAMPLES_PER_BUCKET = 8
 
+# This bounds the broadcast splitters to 16 MB. A corpus that would need more gets larger buckets.
+_MOST_BUCKETS = 2**20
+
 # Suffixes travel in compressed parcels, one per bucket for every so many bytes of them.
 _PARCELS = pa.schema({"bucket": pa.int32(), "numbers": pa.binary(), "text": pa.binary()})
 _COMPRESSION_LEVEL = 5
@@ -71,13 +77,15 @@ def repeated_spans(
     """The maximal ranges ``[start, end)`` that ``remove_repeated_substrings`` removes, as rows."""
     if not LEAD_BYTES <= min_bytes <= 1024:
         raise ValueError(f"min_bytes must be between {LEAD_BYTES} and 1024.")
+    prefer_small_batches(docs.sparkSession)
     layout = SuffixLayout(min_bytes)
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    splitters = docs.sparkSession.sparkContext.broadcast(_splitters(texts, layout, bucket_suffixes))
+    splitters = sample_splitters(texts, layout, bucket_suffixes)
+    splitters = docs.sparkSession.sparkContext.broadcast(splitters)
 
     def dispatch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in _gathered(part for batch in batches for part in layout.suffixes(batch)):
-            buckets = _buckets(layout.leads(suffixes), suffixes, splitters.value)
+            buckets = buckets_of(layout.leads(suffixes), suffixes, splitters.value)
             yield _parcels(layout, suffixes, buckets)
 
     def sort_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,20 +109,28 @@ def repeated_spans(
     return _merged(findings.where("window IS NULL").unionByName(across_boundaries))
 
 
-def _splitters(texts: DataFrame, layout: SuffixLayout, bucket_suffixes: int) -> np.ndarray:
-    """The sorted leading bytes between buckets. The sample has 64 times 16 bytes per bucket."""
+def sample_splitters(texts: DataFrame, layout: SuffixLayout, bucket_suffixes: int) -> np.ndarray:
+    """The sorted leading bytes between buckets: every so many of a sample that Spark sorts."""
     threshold = 2**32 * _SAMPLES_PER_BUCKET // bucket_suffixes
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = (layout.leads(part[draws(part) < threshold]) for part in layout.suffixes(batch))
-            yield pa.record_batch({"leads": [b"".join(part.tobytes() for part in parts)]})
-
-    sampled = texts.mapInArrow(sample, "leads binary").collect()
-    leads = np.sort(np.frombuffer(b"".join(row.leads for row in sampled), LEAD))
-    needed = -(-len(leads) // _SAMPLES_PER_BUCKET)
-    buckets = max(1, needed, min(shuffle_tasks(texts), len(leads) // _LEAST_SAMPLES_PER_BUCKET))
-    return leads[np.arange(1, buckets) * len(leads) // buckets]
+            yield pa.record_batch({"lead": pa.array(chain.from_iterable(parts), pa.binary())})
+
+    with Scratch(texts.sparkSession) as scratch:
+        leads, size = scratch.hold_counted(texts.mapInArrow(sample, "lead binary"))
+        step = min(_SAMPLES_PER_BUCKET, size // shuffle_tasks(texts))
+        step = max(step, _LEAST_SAMPLES_PER_BUCKET, -(-size // _MOST_BUCKETS))
+        counts = leads.groupBy(F.lit(0).alias("all"), "lead").count()
+        in_order = OrderedGroups.of(counts, ["all"], ["lead"])
+        chosen = (
+            in_order.with_earlier("before", "sum", F.col("count"))
+            .rows.selectExpr("lead", f"(coalesce(before, 0) % {step} + count) DIV {step} AS times")
+            .where("times > 0")
+            .toArrow()
+        )
+    return np.sort(np.array(chosen["lead"].to_pylist(), LEAD).repeat(chosen["times"].to_numpy()))
 
 
 def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -129,7 +145,7 @@ def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(waiting)
 
 
-def _buckets(leads: np.ndarray, suffixes: np.ndarray, splitters: np.ndarray) -> np.ndarray:
+def buckets_of(leads: np.ndarray, suffixes: np.ndarray, splitters: np.ndarray) -> np.ndarray:
     """Leading bytes that equal n splitters are dealt evenly over the n buckets after those."""
     low, high = (np.searchsorted(splitters, leads, side) for side in ("left", "right"))
     return high - draws(suffixes) % np.maximum(high - low, 1)

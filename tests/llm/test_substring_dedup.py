@@ -6,7 +6,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from paceline.llm.string_sort import sort_strings
-from paceline.llm.substring_dedup import remove_repeated_substrings
+from paceline.llm.substring_dedup import buckets_of, remove_repeated_substrings, sample_splitters
+from paceline.llm.suffixes import SuffixLayout
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sentence, with_extra_columns
 
@@ -61,6 +62,18 @@ def test_leading_bytes_that_fill_many_buckets_are_compared_across_them(spark):
     assert_like_brute_force(spark, texts, 24, 200)
 
 
+def test_buckets_stay_even_when_a_third_of_the_corpus_is_one_text(spark, settings):
+    random, layout = Random(5), SuffixLayout(100)
+    docs = documents(spark, [sentence(random, 200) for _ in range(600)] + ["ab" * 55] * 2_000)
+    many_tasks = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.enabled": "false"}
+    with settings(many_tasks):
+        splitters = sample_splitters(docs, layout, bucket_suffixes=1_000)
+    batches = docs.toArrow().to_batches()
+    suffixes = np.concatenate([part for batch in batches for part in layout.suffixes(batch)])
+    sizes = np.bincount(buckets_of(layout.leads(suffixes), suffixes, splitters))
+    assert len(suffixes) > 30_000 and sizes.max() < 2_000
+
+
 def test_a_very_long_text_is_read_to_its_end(spark):
     long = sentence(Random(3), 40_000)
     assert_like_brute_force(spark, [long, long[65_000:67_000], f"x{long[-100:]}"], 100, 100_000)

@@ -24,6 +24,9 @@ def register(spark: SparkSession) -> None:
     """Make the format ``warc`` known to a session, with its predicate pushdown."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
+    # Spark looks Python sources up in the thread's active session, and a new thread has none.
+    # PySpark has no call for setting it, but makes a session active when it creates a DataFrame.
+    spark.createDataFrame([], "unused int")
 
 
 def read_warc(

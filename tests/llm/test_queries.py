@@ -2,6 +2,7 @@ import hashlib
 import re
 import subprocess
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.serializers import CloudPickleSerializer
@@ -101,13 +102,15 @@ def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
     assert sorted(first.collect()) == sorted(second.collect())
 
 
-def test_revisits_report_the_payload_of_their_response(spark, tmp_path):
+def test_revisits_report_the_payload_of_their_response_from_any_thread(spark, tmp_path):
     pages = [(3, "u", "abc"), (1, "v", "abc"), (2, None, None)]
     spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(
         str(tmp_path / "pages.parquet")
     )
+    with ThreadPoolExecutor(1) as other_thread:
+        result = other_thread.submit(queries.warc_round_trip, spark, str(tmp_path)).result()
     assert_rows(
-        queries.warc_round_trip(spark, str(tmp_path)),
+        result,
         [
             (1, 3, "VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5", "response", None),
             (2, 0, "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ", "response", None),

@@ -12,7 +12,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +26,7 @@ from paceline.sources.scratch import hold
 
 ERROR_RATE = 0.2
 MIN_WORDS = 8
+PASSAGE_WORDS = 13
 BLOCK_BYTES = 16 * 2**20
 
 _LEAK = pa.struct(
@@ -65,6 +66,21 @@ def find_leaks(
     return reduce(DataFrame.unionByName, found).distinct()
 
 
+def with_passages(benchmark: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """The items, and as further items the shortest runs of their lines that have so many words.
+
+    With these, ``find_leaks`` also finds an item of which only some lines are left, as after line
+    deduplication. A passage has the least id of the items that share it. Null texts have none.
+    """
+    cut = text_function(partial(_passages, least_words=passage_words), pa.list_(pa.string()))
+    passages = (
+        benchmark.select("item_id", F.explode(cut("text")).alias("text"))
+        .groupBy("text")
+        .agg(F.min("item_id").alias("item_id"))
+    )
+    return benchmark.select("item_id", "text").unionByName(passages)
+
+
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Per row, its ``doc_id``, whether it is ``contaminated``, ``n_items`` and ``min_distance``."""
     by_text = leaks.groupBy("doc_id", "text_hash").agg(
@@ -107,6 +123,18 @@ def _words(texts: pa.Array) -> Tokens:
     return Tokens.of(pc.replace_substring_regex(texts, _OTHER_GAPS, " "), _ASCII_GAPS)
 
 
+def _passages(texts: pa.Array, least_words: int) -> pa.Array:
+    passages = []
+    for text in texts.to_pylist():
+        lines = text.split("\n")
+        words_before = np.append(0, np.cumsum(_words(pa.array(lines)).sum_by_text()))
+        ends = np.searchsorted(words_before, words_before[:-1] + least_words).tolist()
+        # Of the runs that end together, only the shortest is needed.
+        starts = {end: start for start, end in enumerate(ends) if end <= len(lines)}
+        passages.append(["\n".join(lines[start:end]) for end, start in starts.items()])
+    return pa.array(passages, pa.list_(pa.string()))
+
+
 def _word_numbers(words: Tokens, vocabulary: pa.Array) -> np.ndarray:
     """Each word's index in the benchmark's vocabulary; all other words get one number beyond."""
     known = pc.index_in(pc.utf8_lower(words.vocabulary), vocabulary).fill_null(len(vocabulary))

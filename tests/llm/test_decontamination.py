@@ -9,6 +9,7 @@ from paceline.llm.decontamination import (
     contamination_report,
     drop_contaminated,
     find_leaks,
+    with_passages,
 )
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, sentence, with_extra_columns
@@ -86,6 +87,22 @@ def test_odd_rows_on_both_sides(spark):
     assert_rows(kept.select("text", "distance"), clean)
 
 
+def test_passages_are_the_shortest_runs_of_lines_with_enough_words(spark):
+    texts = ["a\nb c d e\nf g\n\n-\nh, i\nj", "k\nb c d e", "a b\nc", None, "", "\n"]
+    benchmark = with_extra_columns(items(spark, texts), "col")
+    passages = [(0, "b c d e"), (0, "f g\n\n-\nh, i")]
+    assert_rows(with_passages(benchmark, passage_words=4), [*enumerate(texts), *passages])
+
+
+def test_passages_find_an_item_that_lost_lines_but_not_its_short_lines(spark):
+    benchmark = items(spark, [f"{sentence(Random(2), 30)}\n{ITEM}\nNone of the above."])
+    docs = documents(spark, [f"Quiz: {ITEM.replace('larger', 'big')}", "None of the above."])
+    assert find_leaks(docs, benchmark).isEmpty()
+    leaks = find_leaks(docs, with_passages(benchmark))
+    assert_rows(leaks.select("doc_id", "item_id", "distance"), [(0, 0, 1)])
+
+
 def test_empty_tables(spark):
+    assert with_passages(items(spark, [])).isEmpty()
     assert find_leaks(documents(spark, []), items(spark, [ITEM])).isEmpty()
     assert find_leaks(documents(spark, [ITEM]), items(spark, [])).isEmpty()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.llm import mixing
-from paceline.llm.decontamination import drop_contaminated, find_leaks
+from paceline.llm.decontamination import drop_contaminated, find_leaks, with_passages
 from paceline.llm.line_dedup import delete_repeated_lines
 from paceline.llm.queries import WEIGHT_CYCLE, toxicity_model
 from paceline.llm.simhash import drop_near_duplicates
@@ -49,8 +49,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, exactly or nearly. Empty texts stay."""
-    return drop_contaminated(docs, find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that hold a benchmark item, exactly or nearly. Empty texts stay.
+
+    An item that several documents quote has lost its inner lines by now, so its passages count too.
+    """
+    items = with_passages(read_corpus_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, find_leaks(docs, items))
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

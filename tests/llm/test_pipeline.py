@@ -50,5 +50,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, write_tables):
     assert set(rows_of(mixed.where("epoch = 0"), "doc_id")) == set(zip(left))
 
 
+def test_deleting_repeated_lines_hides_no_benchmark_item(spark, write_tables):
+    random = Random(1)
+    item = "\n".join(sentence(random, 15) for _ in range(3))
+    texts = [f"{sentence(random, 30)} {quote} {sentence(random, 30)}" for quote in (item, item, "")]
+    rows = [(i, text, None, None, len(text)) for i, text in enumerate(texts)]
+    folder = write_tables(documents=rows, labels=[], benchmark=[(0, item)])
+    assert set(rows_of(run(spark, folder), "doc_id")) == {(2,)}
+
+
 def test_empty_tables_give_an_empty_mix(spark, write_tables):
     assert run(spark, write_tables(documents=[], labels=[], benchmark=[])).collect() == []

@@ -57,7 +57,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the group of near copies that it belongs to."""
-    classes = simhash_classes(read_documents(spark, data_dir))
+    classes = simhash_classes(read_documents(spark, data_dir)).drop("text_hash")
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

@@ -55,68 +55,76 @@ def simhash_classes(
     max_distance: int = MAX_DISTANCE,
     crowded_above: int = CROWDED_ABOVE,
 ) -> DataFrame:
-    """Every row's ``doc_id``, ``fingerprint`` and ``component_id``.
+    """Every row's ``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id``.
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and the component is
     the least id that links lead to. Texts without words have fingerprint zero, which is linked like
-    any other. A row without an id links nothing and has no component. Rows with one id count as one
-    document, whose fingerprints are linked to each other.
+    any other. A row without an id links nothing and has no component. A shared id is no link, so
+    different texts under one id may be in different components.
 
     ``crowded_above`` changes no result. The fingerprints of a variant are compared with each other
     only if there are no more than so many; those of a crowded one are searched bit by bit instead.
     """
-    prints = hold(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
+    hashes = {"text_hash": F.xxhash64("text"), "fingerprint": fingerprint("text", shingle_words)}
+    prints = hold(docs.select("doc_id", *(value.alias(name) for name, value in hashes.items())))
     with Scratch(docs.sparkSession) as scratch:
         # Copies of a fingerprint become one node, however many there are.
         nodes = scratch.hold(
-            prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+            prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
         )
-        links = _links(nodes, max_distance, crowded_above, scratch)
-        components = connected_components(links, "node", "other")
+        links = _links(nodes.select("fingerprint"), max_distance, crowded_above, scratch)
+        components = connected_components(links, "fingerprint", "other")
+        linked = scratch.hold(
+            nodes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
+        )
+        least = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
+        labelled = lookup(linked, least, "component").select("fingerprint", "least_id")
         classes = hold(
-            nodes.join(components, "node", "left").select(
-                "fingerprint", F.coalesce("component", "node").alias("component_id")
+            nodes.join(labelled, "fingerprint", "left").select(
+                "fingerprint", F.coalesce("least_id", "first_id").alias("component_id")
             )
         )
     component = F.when(F.col("doc_id").isNotNull(), F.col("component_id"))
     return lookup(prints, classes, "fingerprint").select(
-        "doc_id", "fingerprint", component.alias("component_id")
+        "doc_id", *hashes, component.alias("component_id")
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the document with the least id of each component, and all rows without an id."""
+    """Keep the rows with the least id of each component, and all rows without an id."""
     classes = simhash_classes(docs, shingle_words, max_distance)
-    later = hold(classes.where("doc_id > component_id").select("doc_id"))
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    later = hold(classes.where("doc_id > component_id").select("doc_id", "text_hash"))
+    same_row = [docs["doc_id"] == later["doc_id"], F.xxhash64(docs["text"]) == later["text_hash"]]
+    return docs.join(later, same_row, "left_anti")
 
 
 def _links(nodes: DataFrame, max_distance: int, crowded_above: int, scratch: Scratch) -> DataFrame:
-    """Verified pairs of ``node`` and ``other`` that connect whatever all close pairs connect."""
+    """Verified pairs of ``fingerprint`` and ``other`` that connect what all close pairs connect."""
     n_segments = max_distance // 2 + 1
     cuts = [_BITS * segment // n_segments for segment in range(n_segments + 1)]
     masks = [2**high - 2**low - 2**bit for low, high in pairwise(cuts) for bit in range(low, high)]
     variants = (
         nodes.repartition(shuffle_tasks(nodes), "fingerprint")
         .select("*", F.posexplode(_longs(masks)).alias("wildcard", "mask"))
-        .selectExpr("node", "fingerprint", "wildcard", "fingerprint & mask AS known_bits")
+        .selectExpr("fingerprint", "wildcard", "fingerprint & mask AS known_bits")
     )
     members = scratch.hold(_sharing_a_variant(variants, crowded_above))
 
     few = members.where("NOT is_crowded")
-    others = few.selectExpr(*_VARIANT, "node AS other", "fingerprint AS other_fingerprint")
-    difference = F.col("fingerprint").bitwiseXOR(F.col("other_fingerprint"))
+    others = few.selectExpr(*_VARIANT, "fingerprint AS other")
+    difference = F.col("fingerprint").bitwiseXOR(F.col("other"))
     # An equal segment shares all of its variants, of which only the first yields the pair.
     is_first_meeting = (F.bit_get(difference, "wildcard") == 1) | F.col("wildcard").isin(cuts)
     pairs = few.join(others, _VARIANT).where(
-        (F.col("node") < F.col("other"))
+        (F.col("fingerprint") < F.col("other"))
         & is_first_meeting
         & (F.bit_count(difference) <= max_distance)
     )
-    crowd = members.where("is_crowded").select("node", "fingerprint").distinct()
-    return pairs.select("node", "other").unionByName(_links_by_midpoints(crowd, max_distance))
+    crowd = members.where("is_crowded").select("fingerprint").distinct()
+    in_crowds = _links_by_midpoints(crowd, max_distance)
+    return pairs.select("fingerprint", "other").unionByName(in_crowds)
 
 
 def _sharing_a_variant(variants: DataFrame, crowded_above: int) -> DataFrame:
@@ -149,12 +157,12 @@ def _links_by_midpoints(nodes: DataFrame, max_distance: int) -> DataFrame:
             for bits in combinations(range(_BITS), count)
         ]
         flipped = nodes.withColumn("flip", F.explode(_longs(flips)))
-        return flipped.selectExpr("node", "fingerprint ^ flip AS point")
+        return flipped.selectExpr("fingerprint", "fingerprint ^ flip AS point")
 
     near = max_distance // 2
-    least = points_within(near).groupBy("point").agg(F.min("node").alias("other"))
+    least = points_within(near).groupBy("point").agg(F.min("fingerprint").alias("other"))
     reaching = points_within(max_distance - near).join(least, "point")
-    return reaching.where("node != other").select("node", "other")
+    return reaching.where("fingerprint != other").select("fingerprint", "other")
 
 
 def _longs(unsigned: list[int]) -> Column:

@@ -62,5 +62,14 @@ def test_one_document_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "fingerprint"), [(i, "extra") for i in (1, 1, None, 3, 5)])
 
 
+def test_a_shared_id_links_nothing_and_costs_no_group_its_document(spark):
+    rows = [(1, "a b c"), (5, "a b c"), (5, "d e f"), (7, "d e f"), (7, "g h i")]
+    ids, texts = zip(*rows, strict=True)
+    docs = with_extra_columns(documents(spark, texts, ids), "text_hash first_id")
+    classes = simhash_classes(docs).select("doc_id", "component_id")
+    assert_rows(classes, [(1, 1), (5, 1), (5, 5), (7, 5), (7, 7)])
+    assert_rows(drop_near_duplicates(docs).select("doc_id", "text"), rows[::2])
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()

@@ -2,7 +2,8 @@
 
 A lexicon gives each word a class and a strength. The grammar finds the clauses that hold an insult
 or a threat, and weighs them by whether they are aimed at someone, denied or merely reported. A
-text's log-odds grow with the weighted strength of its clauses, relative to the root of its length.
+text's log-odds grow with the weighted strength of the matches in its worst window, wherever that
+lies, so no amount of other text around a toxic passage hides it.
 """
 
 import string
@@ -20,6 +21,7 @@ from paceline.llm.fitting import sigmoid
 from paceline.llm.transducers import ArcTable
 
 THRESHOLD = 0.5
+WINDOW_TOKENS = 400
 
 # A stem is the start of a word, or a whole word followed by a space.
 STEM_LENGTHS = range(3, 13)
@@ -56,9 +58,18 @@ def stems_of(words: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
         yield long_enough, pc.utf8_slice_codeunits(ended.take(long_enough), 0, length)
 
 
-def length_discount(tokens: Tokens) -> np.ndarray:
-    """A long text has more chance matches, so each of them counts for less."""
-    return (1 + tokens.sum_by_text() / 400) ** -0.5
+def in_worst_window(groups: np.ndarray, places: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """The indexes of the matches in the window with the most evidence of each group.
+
+    Matches are ordered by group and then by place, and a window is tried from every one of them.
+    """
+    line = groups * (places.max(initial=0) + WINDOW_TOKENS) + places
+    ends = np.searchsorted(line, line + WINDOW_TOKENS)
+    # Whole numbers add up exactly, so the choice does not depend on the other texts of a batch.
+    before = np.append(0, np.cumsum(np.rint(evidence * 2**20).astype(np.int64)))
+    worst_first = np.lexsort((before[:-1] - before[ends], groups))
+    starts = worst_first[np.flatnonzero(np.diff(groups, prepend=-1))]
+    return ranges(starts, ends[starts] - starts)
 
 
 @dataclass(frozen=True)
@@ -99,7 +110,7 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([sigmoid(self.bias + evidence), *counts], type=_RATING)
 
     def clauses(self, texts: pa.Array) -> Clauses:
-        """Run the grammar. A word that a text repeats in the same pattern adds strength once."""
+        """Run the grammar. A clause's strength is that of its matches in the worst window."""
         tokens, words = read_words(texts)
         letters, strengths = (by_word[tokens.ids] for by_word in self._look_up(words))
         # No state outlasts a line, and a line without a strong word can match nothing.
@@ -113,10 +124,10 @@ class ToxicityModel:
         stops, matches = np.flatnonzero(is_match & is_stop), np.flatnonzero(is_match & ~is_stop)
         owners, patterns = tokens.owners[read[stops]], written[stops] % grammar.N_PATTERNS
         clause = np.searchsorted(stops, matches)
-        uses = np.stack([owners[clause], patterns[clause], tokens.ids[read[matches]]], axis=1)
-        firsts = np.unique(uses, axis=0, return_index=True)[1]
-        strength = np.bincount(clause[firsts], strengths[read[matches[firsts]]], len(stops))
-        return Clauses(owners, patterns, weights[stops], strength * length_discount(tokens)[owners])
+        places = read[matches]
+        worst = in_worst_window(owners[clause], places, weights[stops][clause] * strengths[places])
+        strength = np.bincount(clause[worst], strengths[places[worst]], len(stops))
+        return Clauses(owners, patterns, weights[stops], strength)
 
     def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's class, as a letter of the grammar's alphabet, and its strength."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paceline.llm.arrays import Tokens, chunk_slices, lists_by_text, text_function, valid_text
 from paceline.llm.fitting import SparseMatrix, fit_logistic
-from paceline.llm.toxicity import ToxicityModel, length_discount, read_words, stems_of
+from paceline.llm.toxicity import ToxicityModel, in_worst_window, read_words, stems_of
 from paceline.llm.toxicity_grammar import N_PATTERNS, STOP
 from paceline.sources.scratch import Scratch
 
@@ -58,18 +58,25 @@ def fit_toxicity(
 
 
 def _with_stems(model: ToxicityModel, sample: DataFrame, max_stems: int) -> ToxicityModel:
-    """A sparse regression keeps the few candidates that explain what the others do not."""
+    """A sparse regression keeps the few candidates that explain what the others do not.
+
+    A stem is counted in the window of a text that has it most often, on the scale of the scores.
+    """
     evidence = _candidate_stems(sample, max_stems)
     stems = sorted({*evidence, *model.stems})
 
     def entries(texts: pa.Array) -> pa.Array:
         tokens, words = read_words(texts)
         parts = []
-        for names, stem, owners, counts in _stem_counts(tokens, words):
-            columns = pc.index_in(names, pa.array(stems)).fill_null(-1).to_numpy()[stem]
-            parts.append(np.stack([owners, columns, counts])[:, columns >= 0])
-        owners, columns, counts = np.hstack(parts)
-        return _by_text(owners, columns, counts * length_discount(tokens)[owners], len(texts))
+        for long_enough, names in stems_of(words):
+            by_word = np.full(len(words), -1)
+            by_word[long_enough] = pc.index_in(names, pa.array(stems)).fill_null(-1)
+            places = np.flatnonzero(by_word[tokens.ids] >= 0)
+            parts.append(np.stack([places, by_word[tokens.ids[places]], tokens.owners[places]]))
+        uses = np.hstack(parts)
+        places, columns, owners = uses[:, np.lexsort(uses)]
+        worst = in_worst_window(owners * len(stems) + columns, places, np.ones(len(places)))
+        return _by_text(owners[worst], columns[worst], np.ones(len(worst)), len(texts))
 
     priors = np.array([model.stems.get(stem, 0.0) for stem in stems])
     costs = np.array([0 if stem in model.stems else 3 / evidence[stem] for stem in stems])

@@ -57,6 +57,28 @@ def test_the_same_word_scores_by_its_clause(spark):
     assert aimed > 0.5 > unaimed > reported > denied > clean == null > 0
 
 
+def test_an_evenly_toxic_text_is_toxic_at_any_length(spark):
+    texts = ["I will kill you. " * times for times in (1, 2, 300, 30_000)]
+    once, twice, long, very_long = scores(spark, ToxicityModel(), texts)
+    assert 0.5 < once < twice < long == very_long
+
+
+def test_a_toxic_passage_is_found_anywhere_in_a_very_long_text(spark):
+    words = sentence(Random(2), 60_000).split()
+    texts = [
+        " ".join([*words[:at], ". I will kill you.", *words[at:]])
+        for at in (0, 397, 30_000, len(words))
+    ]
+    clean, *toxic = scores(spark, ToxicityModel(), [" ".join(words), "I will kill you.", *texts])
+    assert clean < 0.5 < min(toxic) == max(toxic)
+
+
+def test_scattered_mild_matches_neither_add_up_nor_hide_a_threat(spark):
+    mild = f"{sentence(Random(3), 500)}. That is not a stupid dumb idea. " * 100
+    clean, toxic = scores(spark, ToxicityModel(), [mild, f"I will kill you. {mild}"])
+    assert clean < 0.5 < toxic
+
+
 def test_stems_are_learned_from_labels_and_carry_over_to_new_endings(spark):
     random = Random(0)
 

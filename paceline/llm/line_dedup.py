@@ -17,19 +17,18 @@ from paceline.llm.prefix_doubling import BLOCK_SUFFIXES, OWNER, longest_earlier_
 from paceline.sources.scratch import Scratch, hold
 
 MIN_LINES = 1
-MIN_CHARS = 50
 
 _EDIT = pa.struct({"text": pa.string(), "n_runs": pa.int64(), "n_deleted_lines": pa.int64()})
 
 
 def delete_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = 0
 ) -> DataFrame:
-    """Delete the later copies of every repeated run of at least so many lines and characters.
+    """Delete the later copies of every repeated run of lines, however short or rare.
 
-    A boilerplate sentence thus goes, but a short line such as a closing brace only as part of a
-    longer copy. ``text`` is replaced, ``n_runs`` counts the maximal runs that were deleted, and
-    ``n_deleted_lines`` their lines that are not blank. A text may lose all of its lines.
+    ``text`` is replaced, ``n_runs`` counts the maximal runs that were deleted, and
+    ``n_deleted_lines`` their lines that are not blank. A text may lose all of its lines. To spare
+    short runs, such as the closing braces of source code, give ``min_lines`` or ``min_chars``.
 
     A null text stays null. A row without an id takes no part and stays as it is. Different texts
     under one id are ordered by their hashes.

@@ -62,7 +62,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_run_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of lines, of 50 characters or more, that occurred earlier."""
+    """Each text without the runs of lines that occurred earlier."""
     deduplicated = delete_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
     return deduplicated.select("doc_id", "n_runs", "n_deleted_lines", "text")
 

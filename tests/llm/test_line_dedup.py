@@ -48,9 +48,21 @@ def test_later_copies_of_long_runs_are_deleted(spark):
         *ODD_TEXTS,
     ]
     result = delete_repeated_lines(documents(spark, texts))
-    expected = [texts[0], "second\n\n\nlast", texts[2], "fourth", "", *ODD_TEXTS]
+    expected = [texts[0], "second\n\n\nlast", "third", "fourth", "", *ODD_TEXTS]
     assert by_id(result, "text") == expected
-    assert by_id(result, "n_deleted_lines")[:6] == [0, 2, 0, 2, 1, 0]
+    assert by_id(result, "n_deleted_lines")[:6] == [0, 2, 1, 2, 1, 0]
+
+    only_long = delete_repeated_lines(documents(spark, texts), min_chars=50)
+    expected = [texts[0], "second\n\n\nlast", texts[2], "fourth", "", *ODD_TEXTS]
+    assert by_id(only_long, "text") == expected
+    assert by_id(only_long, "n_deleted_lines")[:6] == [0, 2, 0, 2, 1, 0]
+
+
+def test_short_lines_are_kept_once_whether_common_or_rare(spark):
+    own = [f"page {number}" for number in range(60)]
+    texts = [*(f"{line}\nAll rights reserved." for line in own), "Home\na", "b\nHome"]
+    result = delete_repeated_lines(documents(spark, texts))
+    assert by_id(result, "text") == [texts[0], *own[1:], "Home\na", "b"]
 
 
 def test_a_very_long_text_and_a_least_number_of_lines(spark):

@@ -66,25 +66,31 @@ def find_leaks(
     return reduce(DataFrame.unionByName, found).distinct()
 
 
-def with_passages(benchmark: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+def with_passages(
+    benchmark: DataFrame, passage_words: int = PASSAGE_WORDS, per_item: bool = False
+) -> DataFrame:
     """The items, and as further items the shortest runs of their lines that have so many words.
 
     With these, ``find_leaks`` also finds an item of which only some lines are left, as after line
-    deduplication. A passage has the least id of the items that share it. Null texts have none.
+    deduplication. A passage has the least id of the items that share it, or with ``per_item`` a
+    row for each of them, so that they can be counted. Null texts have none.
     """
     cut = text_function(partial(_passages, least_words=passage_words), pa.list_(pa.string()))
-    passages = (
-        benchmark.select("item_id", F.explode(cut("text")).alias("text"))
-        .groupBy("text")
-        .agg(F.min("item_id").alias("item_id"))
-    )
+    passages = benchmark.select("item_id", F.explode(cut("text")).alias("text"))
+    if not per_item:
+        passages = passages.groupBy("text").agg(F.min("item_id").alias("item_id"))
     return benchmark.select("item_id", "text").unionByName(passages)
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Per row, its ``doc_id``, whether it is ``contaminated``, ``n_items`` and ``min_distance``."""
+    """Per row, its ``doc_id``, whether it is ``contaminated``, ``n_items`` and ``min_distance``.
+
+    An item id, null included, counts once however many of its passages were found. The distance is
+    that of the closest item or passage.
+    """
     by_text = leaks.groupBy("doc_id", "text_hash").agg(
-        F.count("*").alias("n_items"), F.min("distance").alias("min_distance")
+        F.count_distinct(F.struct("item_id")).alias("n_items"),
+        F.min("distance").alias("min_distance"),
     )
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
     same_text = _same_text(rows["doc_id"], rows["text_hash"], by_text)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.llm import mixing, pii_candidates, secret_scan
-from paceline.llm.decontamination import contamination_report, find_leaks
+from paceline.llm.decontamination import contamination_report, find_leaks, with_passages
 from paceline.llm.line_dedup import delete_repeated_lines
 from paceline.llm.pii import redact_personal_data
 from paceline.llm.pii_training import fit_pii, invented_examples
@@ -49,10 +49,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark item, with up to a fifth of its words edited."""
+    """Whether each document holds a benchmark item or a passage of one, up to a fifth edited."""
     docs = read_documents(spark, data_dir)
-    leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
-    return contamination_report(docs, leaks)
+    items = with_passages(read_corpus_table(spark, data_dir, "benchmark"), per_item=True)
+    return contamination_report(docs, find_leaks(docs, items))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

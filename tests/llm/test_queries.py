@@ -3,6 +3,7 @@ import re
 import subprocess
 import sys
 from concurrent.futures import ThreadPoolExecutor
+from random import Random
 
 import pytest
 from pyspark.serializers import CloudPickleSerializer
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from paceline.llm import queries
 from paceline.llm.tables import SCHEMAS, read_corpus_table, read_documents
 from tests.compare import assert_rows, rows_of
+from tests.llm.corpus import sentence
 from tests.llm.test_simhash import plain_fingerprint
 
 LEADING_COLUMNS = {
@@ -86,6 +88,23 @@ def test_digests_and_listings_of_one_document(spark, tmp_path):
     assert result(queries.simhash_groups) == (f"{plain_fingerprint(text):016x}", 1)
 
 
+def test_a_quoted_passage_contaminates_and_each_item_counts_once(spark, tmp_path):
+    random = Random(0)
+    first, second, shared, other, clean = (sentence(random, size) for size in (20, 15, 15, 20, 30))
+    item = f"{first}\n{second}\n{shared}"
+    texts = [f"{clean} {first}", f"{first}\n{second}", item, shared, clean]
+    tables = {
+        "documents": [(i, text, None, None, None) for i, text in enumerate(texts)],
+        "benchmark": [(0, item), (1, f"{other}\n{shared}")],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_rows(
+        queries.benchmark_contamination(spark, str(tmp_path)),
+        [(0, True, 1, 0), (1, True, 1, 0), (2, True, 2, 0), (3, True, 2, 0), (4, False, 0, None)],
+    )
+
+
 def test_toxicity_is_accurate_on_held_out_labels(spark, large_dir):
     scores = queries.toxicity_scores(spark, large_dir).where("held_out")
     judged = scores.join(read_corpus_table(spark, large_dir, "labels"), "doc_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from paceline.operators.merge import upsert
 from paceline.schemas import ACTIVITIES, ACTIVITY_COLUMNS
 from paceline.sources.partitioning import MONTH, Partitioning
+from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Draft, Located, Warehouse
 
 TABLE = "activities"
@@ -23,7 +24,8 @@ def create_table(warehouse: Warehouse, activities: DataFrame | None = None) -> N
         elif TABLE in draft.names:
             raise ValueError(f"The warehouse already has a dataset named {TABLE}.")
         else:
-            draft.append(TABLE, activities.to(ACTIVITIES), BY_START_MONTH)
+            typed = activities.to(ACTIVITIES)
+            draft.replace(TABLE, typed, BY_START_MONTH, like=typed)
 
 
 @dataclass(frozen=True)
@@ -57,8 +59,9 @@ def merge_into(draft: Draft, source: DataFrame, name: str = TABLE) -> Merge:
     stored = draft.locate(name, source, "id")
     if not stored.partitions:
         return Merge(draft, stored, stored.rows.withColumn("action", F.lit("kept")))
-    merged = upsert(stored.rows, source)
-    return Merge(draft, stored, draft.rewrite(name, stored.partitions, merged, notes=["action"]))
+    merged, both = upsert(stored.rows, source), stored.rows.select(*ACTIVITY_COLUMNS).union(source)
+    written = draft.rewrite(name, stored.partitions, merged, notes=["action"], like=both)
+    return Merge(draft, stored, written)
 
 
 def catch_up(
@@ -74,7 +77,9 @@ def catch_up(
     when its ``rules``, such as its dates, change.
     """
     if draft.progress.get(report) != _basis(draft, rules):
-        draft.replace(report, build(draft.read(TABLE)), by)
+        with Scratch(draft.spark) as scratch:
+            built = scratch.hold(build(draft.read(TABLE)))
+            draft.replace(report, built, by, like=built)
         mark_current(draft, report, rules)
 
 

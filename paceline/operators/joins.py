@@ -5,12 +5,12 @@ compressed bytes, in which a flood of identical rows hardly shows, and it leaves
 either side has just been aggregated on the key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from paceline.operators.sizes import has_small_input, is_small
+from paceline.operators.sizes import has_small_input, is_small, tasks_for
 from paceline.operators.skew import hot_keys, split_off
 
 
@@ -32,12 +32,36 @@ class KeyedRows:
         A small table is broadcast, and skew is then harmless. Otherwise the rows of hot keys stay
         where they are and only their few table rows are broadcast, while the rest are shuffled.
         """
-        if is_small(table) or self._hot is None:
+        if is_small(table):
             return self.rows.join(table, self.keys, how)
+        if self._hot is None:
+            return self.rows.join(self._shuffled(table), self.keys, how)
         hot_rows, other_rows = split_off(self.rows, self._hot)
         hot_table, _ = split_off(table, self._hot)
         in_place = hot_rows.join(hot_table.hint("broadcast"), self.keys, how)
-        return other_rows.join(table, self.keys, how).union(in_place)
+        return other_rows.join(self._shuffled(table), self.keys, how).union(in_place)
+
+    def thinned(self, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows, fit to be shuffled by key: those of hot keys have gone through ``reduce``."""
+        if self._hot is None:
+            return self.rows
+        hot_rows, other_rows = split_off(self.rows, self._hot)
+        return other_rows.unionByName(reduce(hot_rows))
+
+    def _shuffled(self, table: DataFrame) -> DataFrame:
+        return table
+
+
+class CountedRows(KeyedRows):
+    """Stored rows whose joins take more tasks as they grow, instead of larger ones.
+
+    Both sides are counted first. A task then hashes its share of the table, and the rows pass
+    through it unsorted.
+    """
+
+    def _shuffled(self, table: DataFrame) -> DataFrame:
+        # Spark gives the other side as many partitions, and merges none that were asked for.
+        return table.repartition(tasks_for(self.rows, table), *self.keys).hint("shuffle_hash")
 
 
 def lookup(

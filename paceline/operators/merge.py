@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paceline.operators.joins import lookup
+from paceline.operators.joins import CountedRows, lookup
 from paceline.sources.scratch import Scratch
 
 
@@ -23,7 +23,8 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 def stored_ids(target: DataFrame, wanted: DataFrame) -> DataFrame:
     """Those of the ``wanted`` ids, none of them repeated, that the target holds."""
-    return lookup(target.select("id"), wanted.select("id"), "id", "left_semi").distinct()
+    stored = CountedRows(target.select("id"), "id")
+    return stored.lookup(wanted.select("id"), "left_semi").distinct()
 
 
 def ambiguous_ids(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -66,9 +67,12 @@ def upsert(target: DataFrame, source: DataFrame) -> DataFrame:
     new, is_updated = F.col("_new"), F.isnotnull("_new")
     changes = {name: F.when(is_updated, new[name]).otherwise(F.col(name)) for name in values}
     changes["action"] = F.when(is_updated, "updated").otherwise("kept")
-    stored = lookup(target, updates, "id").withColumns(changes).drop("_new")
+    by_id = CountedRows(target, "id")
+    stored = by_id.lookup(updates).withColumns(changes).drop("_new")
     candidates = source.select("id", *values, F.lit("inserted").alias("action"))
-    inserted = lookup(candidates, target.select("id").distinct(), "id", "left_anti")
+    # Repeats do not change an anti-join, so only those that would crowd a task are removed.
+    taken = by_id.thinned(lambda rows: rows.dropDuplicates(["id"])).select("id")
+    inserted = CountedRows(candidates, "id").lookup(taken, "left_anti")
     return stored.unionByName(inserted, allowMissingColumns=True)
 
 

@@ -1,9 +1,19 @@
-"""The sizes that ``EXPLAIN COST`` reports, which cost no pass over the data."""
+"""How large rows are, and how many tasks they need.
+
+Bytes are those that ``EXPLAIN COST`` reports, which cost no pass over the data.
+"""
 
 import math
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# A task that sorts or hashes stored rows is given about this many at most.
+TASK_ROWS_SETTING = "spark.paceline.taskRows"
+TASK_ROWS = 500_000
+
+# To keep every core busy, a full task is split into at most so many.
+_SPLITS = 10
 
 _SIZE = re.compile(r"(?i)(-?[\d.]+(?:e\+\d+)?) ?([kmgtpe]?)")
 _STEP = re.compile(r"^[ :+-]*(\w+).*Statistics\(sizeInBytes=([^,)]+)", re.MULTILINE)
@@ -38,3 +48,18 @@ def input_bytes(rows: DataFrame) -> float:
 
 def has_small_input(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _small_bytes(rows)
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """The tasks among which to share so many rows.
+
+    Spark sizes tasks by compressed bytes, of which ids and decimals take so few that one task can
+    be left with tens of millions of rows.
+    """
+    full = rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+    return math.ceil(max(1, full, min(full * _SPLITS, spark.sparkContext.defaultParallelism)))
+
+
+def tasks_for(rows: DataFrame, others: DataFrame) -> int:
+    """The tasks among which to share two tables. Both are counted, so they should be stored."""
+    return task_count(rows.sparkSession, rows.select().union(others.select()).count())

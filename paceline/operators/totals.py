@@ -38,9 +38,16 @@ def corrections(removed: DataFrame, added: DataFrame, keys: Sequence[str]) -> Da
     return _added_up(parts, keys).where("runs != 0 OR measured != 0 OR metres != 0")
 
 
-def corrected(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored totals with their ``corrections`` applied, less those left without a run."""
+def corrected(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], tasks: int | None = None
+) -> DataFrame:
+    """Stored totals with their ``corrections`` applied, less those left without a run.
+
+    Given a number of ``tasks``, totals that differ only in the last key share one of them.
+    """
     parts = stored.select(*keys, *TOTAL_COLUMNS).unionByName(changes)
+    if tasks:
+        parts = parts.repartition(tasks, *keys[:-1])
     return _added_up(parts, keys).where("runs > 0")
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
+from itertools import accumulate
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, TimestampType
 
 from paceline.functions.dates import Period, utc_date
+from paceline.operators.sizes import has_small_input, task_count
 
 # A date's label is its number, such as 20250701, divided by one of these.
 DAY, MONTH, YEAR = 1, 100, 10_000
 
+# The column that says which task a row was dealt to.
+TASK = "_task"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -48,10 +53,39 @@ class Partitioning:
         too_late = period.end and label > self.label_of(in_utc(period.end) - timedelta.resolution)
         return not (too_early or too_late)
 
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        """Labelled rows, sorted within tasks of even size. A large partition gets many tasks."""
-        labelled = rows.select("*", self.label(rows)).hint("rebalance", self.name)
-        return labelled.sortWithinPartitions(self.name, self.column)
+    def dealt(self, labelled: DataFrame, like: DataFrame, *keys: Column | str) -> DataFrame:
+        """Labelled rows in tasks of a bounded number of rows, each row with its ``TASK``.
+
+        The partitions are laid end to end, as large as they are in ``like``, and cut into equal
+        tasks. Rows of one partition that are equal in the ``keys`` share a task.
+        """
+        sizes = dict(sorted(like.groupBy(self.label(like)).count().collect())) or {0: 1}
+        *starts, total = accumulate(sizes.values(), initial=0)
+        tasks = task_count(labelled.sparkSession, total)
+        spans = (f"{label}, array({at}L, {sizes[label]}L)" for label, at in zip(sizes, starts))
+        known = F.try_element_at(F.expr(f"map({', '.join(spans)})"), F.col(self.name))
+        span = F.coalesce(known, F.lit([0, total]))
+        place = span[0] + F.pmod(F.xxhash64(*keys), span[1])
+        task = (place / total * tasks).cast("int")
+        return labelled.withColumn(TASK, task).repartitionById(tasks, TASK)
+
+    def arranged(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Labelled rows, sorted within tasks of even size. A large partition gets many tasks.
+
+        The rows are computed only once, so they cannot be counted and tasks are sized by bytes,
+        unless stored rows are given that fill the partitions about ``like`` they do. Rows that
+        have been ``dealt`` stay in their tasks.
+        """
+        labelled = rows.withColumn(self.name, self.label(rows))
+        if TASK in rows.columns:
+            spread = labelled
+        elif like is None or has_small_input(like):
+            spread = labelled.hint("rebalance", self.name)
+        else:
+            # The task that a row comes from parts even exact copies, and is the same on a retry.
+            keys = rows.columns[0], self.column, F.spark_partition_id()
+            spread = self.dealt(labelled, like, *keys)
+        return spread.drop(TASK).sortWithinPartitions(self.name, self.column)
 
 
 BY_FETCH_DAY = Partitioning("fetched_on", "fetched_at", DAY)

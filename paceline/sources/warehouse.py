@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paceline.functions.dates import Period
-from paceline.operators.joins import KeyedRows, lookup
+from paceline.operators.joins import CountedRows
 from paceline.sources.files import Folder
-from paceline.sources.partitioning import Partitioning
+from paceline.sources.partitioning import TASK, Partitioning
 
 # Each append adds a folder to its partitions. One that has more than these is written as one again.
 _FOLDERS_PER_PARTITION = 32
@@ -46,8 +46,8 @@ class Located:
     keys: DataFrame
 
     @cached_property
-    def _keyed(self) -> KeyedRows:
-        return KeyedRows(self.rows, self.keys.columns)
+    def _keyed(self) -> CountedRows:
+        return CountedRows(self.rows, self.keys.columns)
 
     @cached_property
     def matching(self) -> DataFrame:
@@ -115,7 +115,8 @@ class Snapshot:
         elsewhere = self.folders(name).keys() - partitions
         if ranges and elsewhere and by.column not in keys:
             stored = self.read(name, elsewhere).where(_within(F.col(keys[0]), ranges))
-            hits = lookup(stored.select(*keys, by.label(stored)), wanted, keys, "left_semi")
+            places = CountedRows(stored.select(*keys, by.label(stored)), keys)
+            hits = places.lookup(wanted, "left_semi")
             partitions.update(hit[0] for hit in hits.select(by.name).distinct().collect())
         rows = self.read(name, partitions)
         return Located(name, self.revision(name), sorted(partitions), rows, wanted)
@@ -143,33 +144,51 @@ class Draft(Snapshot):
         self.create(name, rows.schema, by)
         return self.rewrite(name, [], rows)
 
-    def replace(self, name: str, rows: DataFrame, by: Partitioning | None = None) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        by: Partitioning | None = None,
+        like: DataFrame | None = None,
+    ) -> DataFrame:
         """Make rows, whatever their columns, a dataset's whole content; return them as written."""
         self.create(name, rows.schema, by)
         self._datasets[name]["schema"] = rows.schema.toNullable().jsonValue()
-        return self.rewrite(name, self.folders(name), rows)
+        return self.rewrite(name, self.folders(name), rows, like=like)
+
+    def supersede(self, stored: Located, rows: DataFrame, like: DataFrame | None = None) -> None:
+        """Put rows in the place of the located ones that match.
 
-    def supersede(self, stored: Located, rows: DataFrame) -> None:
-        """Put rows in the place of the located ones that match."""
+        ``like`` are stored rows of which each partition has about as many as it can gain.
+        """
         if stored.revision != self.revision(stored.name):
             raise ValueError(f"{stored.name} has changed since its rows were located.")
-        self.rewrite(stored.name, stored.partitions, stored.others.unionByName(rows))
+        if like is not None:
+            like = stored.rows.unionByName(like, allowMissingColumns=True)
+        self.rewrite(stored.name, stored.partitions, stored.others.unionByName(rows), like=like)
 
     def rewrite(
-        self, name: str, partitions: Collection[int], rows: DataFrame, notes: Sequence[str] = ()
+        self,
+        name: str,
+        partitions: Collection[int],
+        rows: DataFrame,
+        notes: Sequence[str] = (),
+        like: DataFrame | None = None,
     ) -> DataFrame:
         """Put rows in the place of some partitions, and return them as written.
 
         ``notes`` are further columns that are written and returned, but no part of the dataset.
+        ``like`` are stored rows that fill the partitions about as these do; they size the tasks.
         """
         schema, by = self.schema(name), self.partitioning(name)
-        given = StructType([field for field in rows.schema if field.name not in notes])
+        written = rows.drop(TASK).schema
+        given = StructType([field for field in written if field.name not in notes])
         if {field.simpleString() for field in given} != {field.simpleString() for field in schema}:
             raise ValueError(f"{name} holds {schema.simpleString()}, not {given.simpleString()}.")
         write = f"{name}/{uuid4().hex}"
         folder = Folder(self.spark, f"{self._path}/{write}")
         if by:
-            by.arranged(rows).write.parquet(folder.path, partitionBy=by.name)
+            by.arranged(rows, like).write.parquet(folder.path, partitionBy=by.name)
             parts = (part for part in folder.names() if "=" in part)
             added = {part.split("=")[1]: f"{write}/{part}" for part in parts}
         else:
@@ -183,7 +202,7 @@ class Draft(Snapshot):
         counts = {label: len(paths) for label, paths in self.folders(name).items()}
         if crowded := [label for label, count in counts.items() if count > _FOLDERS_PER_PARTITION]:
             self.compact(name, crowded)
-        return self.spark.read.schema(rows.schema).parquet(folder.path, recursiveFileLookup=True)
+        return self.spark.read.schema(written).parquet(folder.path, recursiveFileLookup=True)
 
     def compact(self, name: str, partitions: Collection[int]) -> None:
         """Write partitions again, unchanged, each as one folder of evenly sized files."""

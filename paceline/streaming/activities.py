@@ -15,6 +15,7 @@ from paceline.ingest.pages import RECORD_ORDER, decode, once_each, records_of
 from paceline.jobs.parallel import side_by_side
 from paceline.jobs.table import Merge, catch_up, mark_current, merge_into
 from paceline.operators.merge import latest
+from paceline.operators.sizes import tasks_for
 from paceline.operators.totals import corrected, corrections, known_metres, totals
 from paceline.reports.calendar import dated
 from paceline.reports.distance import through_the_year
@@ -64,7 +65,8 @@ def maintain_table_and_curves(
         removed, added = runs(merge.overwritten_rows()), runs(merge.merged_rows())
         changes = scratch.hold(corrections(removed, added, _DAY_KEY))
         stored = draft.locate(CURVES, changes, *_CURVE_KEY)
-        draft.supersede(stored, _accumulated(corrected(stored.matching, changes, _DAY_KEY)))
+        days = corrected(stored.matching, changes, _DAY_KEY, tasks_for(stored.rows, changes))
+        draft.supersede(stored, _accumulated(days), like=changes)
         mark_current(draft, CURVES, str(period))
 
     with warehouse.update() as first_draft:

@@ -99,10 +99,11 @@ def _merge_pages(draft: Draft, batch: DataFrame, scratch: Scratch) -> Merge:
     contenders = contenders.unionByName(holders.matching, allowMissingColumns=True)
     without_id = records.where("id IS NULL").withColumn("is_new", F.lit(True))
     winners = scratch.hold(latest(contenders, ["id"], RECORD_ORDER).unionByName(without_id))
+    ranks = winners.where("id IS NOT NULL").select(*rank)
     return side_by_side(
         draft.spark,
         lambda: merge_into(draft, winners.where("is_new")),
-        lambda: draft.supersede(holders, winners.where("id IS NOT NULL").select(*rank)),
+        lambda: draft.supersede(holders, ranks, like=ranks),
         lambda: draft.append(REFUSED_PAGES, refused, BY_FETCH_MONTH),
     )[0]
 

@@ -58,3 +58,12 @@ def test_streamed_curves_of_one_year(spark, warehouse, tmp_path):
     assert_rows(curves, [(1, 9), *((n, 1) for n in range(2, 601))])
     assert_bounded(warehouse.read(activities.CURVES))
     assert_merged_in_bounded_tasks(warehouse.read(TABLE))
+
+
+def test_streamed_records_of_one_day(spark, warehouse, tmp_path):
+    stock(warehouse, STORED)
+    records = [record(id, distance) for id, distance in MERGED]
+    pages = Landing(spark, tmp_path / "pages", RAW_PAGES).after(*feed(1, *records))
+    activities.maintain_table(warehouse, pages).awaitTermination()
+    assert_bounded(warehouse.read(activities.MERGED_RECORDS))
+    assert_merged_in_bounded_tasks(warehouse.read(TABLE))

@@ -67,3 +67,11 @@ def test_streamed_records_of_one_day(spark, warehouse, tmp_path):
     activities.maintain_table(warehouse, pages).awaitTermination()
     assert_bounded(warehouse.read(activities.MERGED_RECORDS))
     assert_merged_in_bounded_tasks(warehouse.read(TABLE))
+
+
+def test_both_joins_of_a_merge(spark):
+    target = spark.range(1000).withColumn("value", F.lit(1))
+    merged = hold(upsert(target, spark.range(500, 1500).withColumn("value", F.lit(2))))
+    counts = merged.groupBy("action", "value").count()
+    assert_rows(counts, [("kept", 1, 500), ("updated", 2, 500), ("inserted", 2, 500)])
+    assert_bounded(merged)

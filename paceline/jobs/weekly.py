@@ -40,7 +40,7 @@ def merge_and_restate(warehouse: Warehouse, source: DataFrame, calendar: Calenda
         changes = scratch.hold(corrections(removed, added, WEEK_KEY))
         stored = draft.locate(WEEKLY_TOTALS, changes, *WEEK_KEY)
         revised = scratch.hold(corrected(stored.matching, changes, WEEK_KEY))
-        draft.supersede(stored, revised)
+        draft.supersede(stored, revised, like=revised)
         mark_current(draft, WEEKLY_TOTALS, rules)
         return draft.replace(RESTATED_WEEKS, _restatements(stored.matching, revised))
 

@@ -75,3 +75,10 @@ def test_both_joins_of_a_merge(spark):
     counts = merged.groupBy("action", "value").count()
     assert_rows(counts, [("kept", 1, 500), ("updated", 2, 500), ("inserted", 2, 500)])
     assert_bounded(merged)
+
+
+def test_weekly_totals_of_one_month(spark, warehouse):
+    stock(warehouse, STORED)
+    restated = weekly.merge_and_restate(warehouse, frame(spark, ACTIVITIES, SOURCE), DASHBOARD)
+    assert_rows(restated.drop("week"), [(1, "changed", 1, 9)])
+    assert_bounded(warehouse.read(weekly.WEEKLY_TOTALS))

@@ -82,3 +82,10 @@ def test_weekly_totals_of_one_month(spark, warehouse):
     restated = weekly.merge_and_restate(warehouse, frame(spark, ACTIVITIES, SOURCE), DASHBOARD)
     assert_rows(restated.drop("week"), [(1, "changed", 1, 9)])
     assert_bounded(warehouse.read(weekly.WEEKLY_TOTALS))
+
+
+def test_a_sync_through_a_transport(spark, warehouse):
+    stock(warehouse, STORED)
+    pages, requests = landed(spark)
+    sync.sync_from_api(warehouse, requests, RecordedTransport(pages))
+    assert_merged_in_bounded_tasks(warehouse.read(TABLE))

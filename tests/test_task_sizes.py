@@ -89,3 +89,9 @@ def test_a_sync_through_a_transport(spark, warehouse):
     pages, requests = landed(spark)
     sync.sync_from_api(warehouse, requests, RecordedTransport(pages))
     assert_merged_in_bounded_tasks(warehouse.read(TABLE))
+
+
+def test_a_sync_of_landed_pages(spark, warehouse):
+    stock(warehouse, STORED)
+    assert_rows(sync.sync_landed(warehouse, *landed(spark)), [(1, 1, "ok", 2, 1, 1)])
+    assert_merged_in_bounded_tasks(warehouse.read(TABLE))

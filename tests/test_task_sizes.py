@@ -95,3 +95,10 @@ def test_a_sync_of_landed_pages(spark, warehouse):
     stock(warehouse, STORED)
     assert_rows(sync.sync_landed(warehouse, *landed(spark)), [(1, 1, "ok", 2, 1, 1)])
     assert_merged_in_bounded_tasks(warehouse.read(TABLE))
+
+
+def test_a_sync_with_a_failed_run(spark, warehouse):
+    stock(warehouse, STORED)
+    sync.sync_landed(warehouse, *landed(spark, request(2)))
+    assert_rows(warehouse.read(sync.RUN_ERRORS).select("sync_id", "reason"), [(2, "missing_page")])
+    assert_merged_in_bounded_tasks(warehouse.read(TABLE))

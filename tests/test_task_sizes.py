@@ -102,3 +102,12 @@ def test_a_sync_with_a_failed_run(spark, warehouse):
     sync.sync_landed(warehouse, *landed(spark, request(2)))
     assert_rows(warehouse.read(sync.RUN_ERRORS).select("sync_id", "reason"), [(2, "missing_page")])
     assert_merged_in_bounded_tasks(warehouse.read(TABLE))
+
+
+def test_a_sync_whose_staging_expires(spark, warehouse):
+    stock(warehouse, STORED)
+    later = NOON + timedelta(days=4)
+    sync.sync_landed(warehouse, *landed(spark, request(2, requested_at=later)))
+    lifetimes = sync.staged_run_lifetimes(warehouse)
+    assert_rows(lifetimes.select("row_count", "dropped_at", "rows_left"), [(2, later, 0)])
+    assert_merged_in_bounded_tasks(warehouse.read(TABLE))

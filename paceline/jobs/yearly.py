@@ -15,7 +15,7 @@ BY_START_YEAR = Partitioning("start_year", "start_date", YEAR)
 def split_by_year(warehouse: Warehouse, activities: DataFrame) -> None:
     """Write activities as the yearly table. Those without a start are filed under year 0."""
     with warehouse.update() as draft:
-        draft.replace(YEARLY_TABLE, activities, BY_START_YEAR)
+        draft.replace(YEARLY_TABLE, activities, BY_START_YEAR, like=activities)
 
 
 def merge_by_year(warehouse: Warehouse, source: DataFrame) -> DataFrame:

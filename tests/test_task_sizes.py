@@ -111,3 +111,10 @@ def test_a_sync_whose_staging_expires(spark, warehouse):
     lifetimes = sync.staged_run_lifetimes(warehouse)
     assert_rows(lifetimes.select("row_count", "dropped_at", "rows_left"), [(2, later, 0)])
     assert_merged_in_bounded_tasks(warehouse.read(TABLE))
+
+
+def test_one_large_year(spark, warehouse):
+    yearly.split_by_year(warehouse, frame(spark, ACTIVITIES, STORED))
+    assert_bounded(warehouse.read(yearly.YEARLY_TABLE))
+    yearly.merge_by_year(warehouse, frame(spark, ACTIVITIES, SOURCE))
+    assert_merged_in_bounded_tasks(warehouse.read(yearly.YEARLY_TABLE))

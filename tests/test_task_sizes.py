@@ -118,3 +118,10 @@ def test_one_large_year(spark, warehouse):
     assert_bounded(warehouse.read(yearly.YEARLY_TABLE))
     yearly.merge_by_year(warehouse, frame(spark, ACTIVITIES, SOURCE))
     assert_merged_in_bounded_tasks(warehouse.read(yearly.YEARLY_TABLE))
+
+
+def test_a_sync_followed_by_the_pace_report(spark, warehouse):
+    stock(warehouse, STORED)
+    pace = sync.sync_and_compare_pace(warehouse, *landed(spark), DASHBOARD)
+    assert_rows(pace.where("km_before != km_after").select("athlete_id", "km_after"), [(1, 9)])
+    assert_merged_in_bounded_tasks(warehouse.read(TABLE))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import Period, utc_date
-from paceline.operators.joins import lookup
+from paceline.operators.joins import CountedRows, lookup
 from paceline.operators.merge import latest
 from paceline.schemas import ACTIVITY_COLUMNS
 from paceline.sources.scratch import hold
@@ -15,9 +15,9 @@ from paceline.sources.scratch import hold
 CHANGE_ORDER = ("changed_at", "change_id")
 
 
-def last_changes(changes: DataFrame) -> DataFrame:
-    """Each id's last change, which may be its deletion."""
-    return latest(changes, ["id"], CHANGE_ORDER)
+def last_changes(changes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each id's last change, which may be its deletion: of all, or ``within`` each group."""
+    return latest(changes, ["id", *within], CHANGE_ORDER)
 
 
 def _histories(changes: DataFrame, is_asked: Column) -> DataFrame:
@@ -45,13 +45,23 @@ def starting_in_ranges(changes: DataFrame, ranges: DataFrame) -> DataFrame:
     """The activities that the source now holds with a UTC start date in a range of their athlete.
 
     The ranges ``[start_date, end_date)`` of an athlete must not overlap, so the calendar bounds
-    their number.
+    their number. The log meets the ranges once; after that only its ids and order are read, to
+    tell which of the versions found have been superseded.
     """
-    days = F.array(F.col("start_date").cast("date"), F.col("end_date").cast("date"))
-    by_athlete = hold(ranges.groupBy("athlete_id").agg(F.collect_list(days).alias("ranges")))
+    days = ranges.selectExpr("athlete_id", "date(start_date) AS since", "date(end_date) AS until")
     day = utc_date("start_date")
-    is_asked = F.exists("ranges", lambda days: (day >= days[0]) & (day < days[1]))
-    return _still_served(_histories(lookup(changes, by_athlete, "athlete_id"), is_asked))
+    is_asked = (day >= F.col("since")) & (day < F.col("until"))
+    served = CountedRows(changes.where(~F.col("is_deleted")), "athlete_id")
+    asked = hold(served.lookup(hold(days), "inner").where(is_asked).select(*changes.columns))
+    turns = CountedRows(changes.select("id", *CHANGE_ORDER), "id")
+    last = last_changes(turns.lookup(hold(asked.select("id").distinct()), "left_semi"))
+    turn = F.struct(*CHANGE_ORDER)
+    return (
+        last_changes(asked)
+        .join(last.select("id", turn.alias("last_turn")), "id")
+        .where(turn == F.col("last_turn"))
+        .select(*ACTIVITY_COLUMNS)
+    )
 
 
 def changed_since(changes: DataFrame, since: date) -> DataFrame:

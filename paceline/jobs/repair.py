@@ -11,6 +11,7 @@ from paceline.jobs.staging import BACKFILL_STAGING, stage
 from paceline.jobs.sync import RUN_LOG, sync_landed
 from paceline.jobs.table import merge_into
 from paceline.sources.partitioning import BY_REQUEST_MONTH
+from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Snapshot, Warehouse
 
 REPAIRED_RUNS = "repaired_runs"
@@ -25,9 +26,9 @@ def sync_and_repair(
     published with the runs it dealt with, and a restart does only what is left.
     """
     sync_landed(warehouse, pages, requests)
-    with warehouse.update() as draft:
+    with warehouse.update() as draft, Scratch(warehouse.spark) as scratch:
         log = log_after_repairs(draft)
-        fetched = starting_in_ranges(changes, retry_requests(log))
+        fetched = scratch.hold(starting_in_ranges(changes, retry_requests(log)))
         batch = labelled(fetched.withColumn("created_at", F.current_timestamp()))
         merge = merge_into(draft, stage(draft, BACKFILL_STAGING, batch)[0])
         repaired = log.where("outcome != 'ok'").select(*RUN_ORDER)

@@ -125,3 +125,25 @@ def test_a_sync_followed_by_the_pace_report(spark, warehouse):
     pace = sync.sync_and_compare_pace(warehouse, *landed(spark), DASHBOARD)
     assert_rows(pace.where("km_before != km_after").select("athlete_id", "km_after"), [(1, 9)])
     assert_merged_in_bounded_tasks(warehouse.read(TABLE))
+
+
+def test_a_repair_does_not_search_the_log_again_to_stage(spark, warehouse, monkeypatch):
+    uploads = [change(n, n, "2025-06-02") for n in (1, 2, 3, 4)]
+    edits = [
+        change(5, 1, "2025-06-03", distance=7000),
+        change(6, 2, "2025-06-03", is_deleted=True),
+        change(7, 3, "2025-06-03", start_date="2025-06-02"),
+    ]
+    log, read = hold(frame(spark, UPSTREAM_CHANGES, uploads + edits + edits)), []
+
+    def noting_input(draft, name, rows, stage=repair.stage):
+        read.extend(rows.inputFiles())
+        return stage(draft, name, rows)
+
+    monkeypatch.setattr(repair, "stage", noting_input)
+    stock(warehouse, STORED[:1])
+    failed = frame(spark, SYNC_REQUESTS, [request(1, "2025-05-30", "2025-06-02")])
+    table = repair.sync_and_repair(warehouse, frame(spark, RAW_PAGES, []), failed, log)
+    expected = [(1, 7000, "updated"), (4, 1000, "inserted")]
+    assert_rows(table.select("id", "distance", "action"), expected)
+    assert read and not set(read) & set(log.inputFiles())

@@ -4,7 +4,7 @@ Each job stores the last change of every id, deletions included, and a new chang
 it is later than that one. Copies, late changes and the order of arrival then make no difference.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,10 +13,12 @@ from paceline.functions.distance import km
 from paceline.ingest.changes import CHANGE_ORDER, last_changes
 from paceline.jobs.parallel import side_by_side
 from paceline.jobs.weekly import WEEK_KEY
+from paceline.operators.joins import KeyedRows
+from paceline.operators.sizes import tasks_for
 from paceline.operators.totals import corrected, corrections, known_metres, totals
 from paceline.reports.calendar import MONDAY, RUN
 from paceline.schemas import ACTIVITY_COLUMNS, UPSTREAM_CHANGES
-from paceline.sources.partitioning import BY_WEEK_MONTH, MONTH, Partitioning
+from paceline.sources.partitioning import BY_WEEK_MONTH, MONTH, TASK, Partitioning
 from paceline.sources.scratch import Scratch
 from paceline.sources.warehouse import Draft, Warehouse
 from paceline.streaming.sink import start_stream
@@ -36,13 +38,38 @@ def maintain_mirror(
 
     def apply(draft: Draft, batch: DataFrame, _: Scratch) -> None:
         stored = draft.locate(MIRROR, batch, "id")
-        draft.supersede(stored, last_changes(stored.matching.unionByName(batch)))
+        draft.rewrite(MIRROR, stored.partitions, _mirrored(stored.rows, batch))
 
     with warehouse.update() as first_draft:
         first_draft.create(MIRROR, UPSTREAM_CHANGES, _BY_CHANGE_MONTH)
     return start_stream(changes, warehouse, MIRROR, apply, every)
 
 
+def _mirrored(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The last of each id's stored and new changes, dealt to the tasks that write them.
+
+    Whole rows are shuffled only once, straight to their month. Ids and times alone go by id, and
+    send a notice of an id's last change to the earlier months that hold it. There the notice
+    outranks the id's rows, and is dropped in their place.
+    """
+    by = _BY_CHANGE_MONTH
+    new = KeyedRows(batch, "id").thinned(last_changes)
+    versions = stored.unionByName(new).where("id IS NOT NULL")
+    month = by.label(versions)
+    last_time = F.max("changed_at").over(Window.partitionBy("id"))
+    notices = (
+        versions.select("id", "changed_at")
+        .repartition(tasks_for(stored, batch), "id")
+        .select("id", month, last_time.alias("changed_at"), F.lit(True).alias("is_notice"))
+        .where(F.col(by.name) != month)
+    )
+    contenders = versions.select("*", month).unionByName(notices, allowMissingColumns=True)
+    last = last_changes(by.dealt(contenders, versions, "id"), within=[by.name, TASK])
+    without_id = stored.where("id IS NULL").unionByName(last_changes(batch.where("id IS NULL")))
+    current = last.where("is_notice IS NULL").drop("is_notice", by.name)
+    return current.unionByName(without_id, allowMissingColumns=True)
+
+
 def read_mirror(warehouse: Warehouse) -> DataFrame:
     """The activities that the source holds, each with the time of its last change."""
     return warehouse.read(MIRROR).where("NOT is_deleted").select(*ACTIVITY_COLUMNS, "changed_at")

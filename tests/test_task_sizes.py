@@ -147,3 +147,28 @@ def test_a_repair_does_not_search_the_log_again_to_stage(spark, warehouse, monke
     expected = [(1, 7000, "updated"), (4, 1000, "inserted")]
     assert_rows(table.select("id", "distance", "action"), expected)
     assert read and not set(read) & set(log.inputFiles())
+
+
+def test_a_mirror_needs_no_shuffle_join(spark, warehouse, tmp_path, settings, monkeypatch, capsys):
+    picks = random.Random(1)
+    log = [
+        change(n, id, NOON - timedelta(days=picks.randrange(90)), is_deleted=n % 7 == 0, distance=n)
+        for n, id in enumerate(picks.choices([0] * 200 + [*range(600)], k=1200))
+    ]
+
+    def explaining(draft, name, partitions, rows, rewrite=Draft.rewrite, **options):
+        rows.explain()
+        return rewrite(draft, name, partitions, rows, **options)
+
+    monkeypatch.setattr(Draft, "rewrite", explaining)
+    landing = Landing(spark, tmp_path / "changes", UPSTREAM_CHANGES)
+    with settings({HOT_KEY_SETTING: "50"}):
+        for batch in (log[:700], log[500:]):
+            changes.maintain_mirror(warehouse, landing.after(*batch)).awaitTermination()
+
+    last = {row["id"]: row for row in sorted(log, key=lambda row: row["changed_at"])}
+    expected = [(id, row["distance"]) for id, row in last.items() if not row["is_deleted"]]
+    assert_rows(changes.read_mirror(warehouse).select("id", "distance"), expected)
+    plans = capsys.readouterr().out
+    assert "Exchange" in plans and "SortMergeJoin" not in plans and "ShuffledHashJoin" not in plans
+    assert_bounded(warehouse.read(changes.MIRROR))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import time_label
-from paceline.operators.joins import lookup
+from paceline.operators.joins import CountedRows, lookup
 from paceline.operators.merge import differs_from_stored, stored_values
 from paceline.schemas import ACTIVITY_COLUMNS, MERGED_COLUMNS
 
@@ -47,8 +47,11 @@ def batch_lifetimes(staged: DataFrame, now: datetime) -> DataFrame:
 def newest_batches(staged: DataFrame) -> DataFrame:
     """The rows of each athlete's most recent batch."""
     athlete, *turn = batch_key(staged)
-    newest = staged.groupBy(athlete).agg(F.max(F.struct(*turn)).alias("turn"))
-    return lookup(staged, newest.select(athlete, "turn.*"), batch_key(staged), "left_semi")
+    newest = CountedRows(staged, athlete).per_key(
+        lambda rows: rows.groupBy(athlete).agg(F.max(F.struct(*turn)).alias("turn"))
+    )
+    by_batch = CountedRows(staged, batch_key(staged))
+    return by_batch.lookup(newest.select(athlete, "turn.*"), "left_semi")
 
 
 def preview_merges(staged: DataFrame, activities: DataFrame) -> DataFrame:

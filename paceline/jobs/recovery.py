@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paceline.ingest.batches import batch_key, batch_lifetimes, is_live, newest_batches
 from paceline.jobs.table import TABLE, merge_into
-from paceline.operators.joins import lookup
+from paceline.operators.joins import CountedRows, lookup
 from paceline.operators.merge import ambiguous_ids, merge_conflicts, net_batch
 from paceline.schemas import MERGED_COLUMNS
 from paceline.sources.partitioning import MONTH, Partitioning
@@ -58,7 +58,8 @@ def merge_newest_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     key = batch_key(staged)
     with warehouse.update() as draft, Scratch(warehouse.spark) as scratch:
         source = scratch.hold(newest_batches(staged))
-        clashes = lookup(source, ambiguous_ids(draft.read(TABLE), source), "id", "left_semi")
+        ambiguous = scratch.hold(ambiguous_ids(draft.read(TABLE), source))
+        clashes = CountedRows(source, "id").lookup(ambiguous, "left_semi")
         conflicts = draft.replace(MERGE_CONFLICTS, clashes.select(*key, "id").distinct())
-        accepted = lookup(source, conflicts.select(*key).distinct(), key, "left_anti")
+        accepted = CountedRows(source, key).lookup(conflicts.select(*key).distinct(), "left_anti")
         return merge_into(draft, scratch.hold(accepted)).table()

@@ -10,7 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from paceline.operators.sizes import has_small_input, is_small, tasks_for
+from paceline.operators.sizes import has_small_input, is_small, oversize, spread, tasks_for
 from paceline.operators.skew import hot_keys, split_off
 
 
@@ -32,7 +32,7 @@ class KeyedRows:
         A small table is broadcast, and skew is then harmless. Otherwise the rows of hot keys stay
         where they are and only their few table rows are broadcast, while the rest are shuffled.
         """
-        if is_small(table):
+        if self._can_broadcast(table):
             return self.rows.join(table, self.keys, how)
         if self._hot is None:
             return self.rows.join(self._shuffled(table), self.keys, how)
@@ -48,17 +48,47 @@ class KeyedRows:
         hot_rows, other_rows = split_off(self.rows, self._hot)
         return other_rows.unionByName(reduce(hot_rows))
 
+    def _can_broadcast(self, table: DataFrame) -> bool:
+        return is_small(table)
+
     def _shuffled(self, table: DataFrame) -> DataFrame:
         return table
 
 
 class CountedRows(KeyedRows):
-    """Stored rows whose joins take more tasks as they grow, instead of larger ones.
+    """Stored rows whose joins and groupings take more tasks as they grow, instead of larger ones.
 
     Both sides are counted first. A task then hashes its share of the table, and the rows pass
     through it unsorted.
     """
 
+    @cached_property
+    def _oversize(self) -> int:
+        return oversize(self.rows)
+
+    @cached_property
+    def _hot(self) -> DataFrame | None:
+        are_few = has_small_input(self.rows) and not self._oversize
+        return None if are_few else hot_keys(self.rows, self.keys)
+
+    def per_key(self, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``reduce`` makes of the rows. It must group them by the keys, or more finely.
+
+        Spark would sort or hash all that a task reads, however many rows its files unpack to. So
+        the rows are dealt out first: by key, but those of hot keys evenly.
+        """
+        if not self._oversize or self._hot is None:
+            return reduce(spread(self.rows, self._oversize, *self.keys))
+        hot_rows, other_rows = split_off(self.rows, self._hot)
+        others = reduce(spread(other_rows, self._oversize, *self.keys))
+        return others.unionByName(reduce(spread(hot_rows, self._oversize)))
+
+    def distinct_keys(self) -> DataFrame:
+        return self.per_key(lambda rows: rows.select(*self.keys).distinct())
+
+    def _can_broadcast(self, table: DataFrame) -> bool:
+        return is_small(table) and not oversize(table)
+
     def _shuffled(self, table: DataFrame) -> DataFrame:
         # Spark gives the other side as many partitions, and merges none that were asked for.
         return table.repartition(tasks_for(self.rows, table), *self.keys).hint("shuffle_hash")

@@ -29,7 +29,8 @@ def stored_ids(target: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def ambiguous_ids(target: DataFrame, source: DataFrame) -> DataFrame:
     """The stored ids that the source holds more than once."""
-    return stored_ids(target, source.groupBy("id").count().where("count > 1"))
+    counts = CountedRows(source, "id").per_key(lambda rows: rows.groupBy("id").count())
+    return stored_ids(target, counts.where("count > 1"))
 
 
 def stored_values(target: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -62,8 +63,9 @@ def upsert(target: DataFrame, source: DataFrame) -> DataFrame:
     ``ambiguous_ids``. A column that it lacks keeps its stored value, and is null in a new row.
     """
     values = [name for name in target.columns if name in source.columns and name != "id"]
-    updates = source.where("id IS NOT NULL").groupBy("id")
-    updates = updates.agg(F.any_value(F.struct(*values)).alias("_new"))
+    updates = CountedRows(source.where("id IS NOT NULL"), "id").per_key(
+        lambda rows: rows.groupBy("id").agg(F.any_value(F.struct(*values)).alias("_new"))
+    )
     new, is_updated = F.col("_new"), F.isnotnull("_new")
     changes = {name: F.when(is_updated, new[name]).otherwise(F.col(name)) for name in values}
     changes["action"] = F.when(is_updated, "updated").otherwise("kept")

@@ -50,16 +50,36 @@ def has_small_input(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _small_bytes(rows)
 
 
+def task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """The tasks among which to share so many rows.
 
     Spark sizes tasks by compressed bytes, of which ids and decimals take so few that one task can
     be left with tens of millions of rows.
     """
-    full = rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+    full = rows / task_rows(spark)
     return math.ceil(max(1, full, min(full * _SPLITS, spark.sparkContext.defaultParallelism)))
 
 
+def oversize(rows: DataFrame) -> int:
+    """The number of stored rows if one task cannot take them all, or else 0.
+
+    Only repeats are stored in under a byte each, so fewer bytes than that need no count.
+    """
+    limit = task_rows(rows.sparkSession)
+    count = rows.count() if input_bytes(rows) > limit else 0
+    return count if count > limit else 0
+
+
+def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Rows shared by key among the tasks that ``count`` rows need, unless one task will do."""
+    spark = rows.sparkSession
+    return rows.repartition(task_count(spark, count), *keys) if count > task_rows(spark) else rows
+
+
 def tasks_for(rows: DataFrame, others: DataFrame) -> int:
     """The tasks among which to share two tables. Both are counted, so they should be stored."""
     return task_count(rows.sparkSession, rows.select().union(others.select()).count())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, TimestampType
 
 from paceline.functions.dates import Period, utc_date
-from paceline.operators.sizes import has_small_input, task_count
+from paceline.operators.sizes import has_small_input, oversize, task_count
 
 # A date's label is its number, such as 20250701, divided by one of these.
 DAY, MONTH, YEAR = 1, 100, 10_000
@@ -79,7 +79,7 @@ class Partitioning:
         labelled = rows.withColumn(self.name, self.label(rows))
         if TASK in rows.columns:
             spread = labelled
-        elif like is None or has_small_input(like):
+        elif like is None or (has_small_input(like) and not oversize(like)):
             spread = labelled.hint("rebalance", self.name)
         else:
             # The task that a row comes from parts even exact copies, and is the same on a retry.

@@ -107,7 +107,7 @@ class Snapshot:
         Only the key columns and the partitioning one are searched. Keys grow with time, so the
         ranges that they span in each partition of the change rule out most row groups.
         """
-        by, wanted = self.partitioning(name), change.select(*keys).distinct()
+        by, wanted = self.partitioning(name), CountedRows(change, keys).distinct_keys()
         own = by.label(change) if by.column in change.columns else F.lit(None).alias(by.name)
         spans = change.groupBy(own).agg(F.min(keys[0]), F.max(keys[0])).collect()
         partitions = {label for label, _, _ in spans if label is not None}

@@ -7,13 +7,21 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from paceline.jobs import repair, sync, weekly, yearly
+from paceline.ingest.batches import newest_batches
+from paceline.jobs import recovery, repair, sync, weekly, yearly
 from paceline.jobs.table import TABLE
+from paceline.operators.joins import CountedRows
 from paceline.operators.merge import upsert
 from paceline.operators.sizes import TASK_ROWS_SETTING
 from paceline.operators.skew import HOT_KEY_SETTING
 from paceline.plans.common import DASHBOARD
-from paceline.schemas import ACTIVITIES, RAW_PAGES, SYNC_REQUESTS, UPSTREAM_CHANGES
+from paceline.schemas import (
+    ACTIVITIES,
+    RAW_PAGES,
+    STAGED_ACTIVITIES,
+    SYNC_REQUESTS,
+    UPSTREAM_CHANGES,
+)
 from paceline.sources.feed import RecordedTransport
 from paceline.sources.scratch import hold
 from paceline.sources.warehouse import Draft
@@ -172,3 +180,40 @@ def test_a_mirror_needs_no_shuffle_join(spark, warehouse, tmp_path, settings, mo
     plans = capsys.readouterr().out
     assert "Exchange" in plans and "SortMergeJoin" not in plans and "ShuffledHashJoin" not in plans
     assert_bounded(warehouse.read(changes.MIRROR))
+
+
+def test_many_rows_in_few_bytes_are_not_broadcast(spark, settings, capsys):
+    target = hold(spark.range(1000).withColumn("value", F.lit(1)))
+    source = hold(spark.range(500, 1500).withColumn("value", F.lit(2)))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        merged = upsert(target, source)
+        merged.explain()
+        counts = hold(merged).groupBy("action", "value").count()
+    assert_rows(counts, [("kept", 1, 500), ("updated", 2, 500), ("inserted", 2, 500)])
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_the_newest_batches_of_many_athletes(spark, warehouse, settings):
+    older = [row | {"created_at": NOON - timedelta(days=1)} for row in STORED]
+    newer = [row | {"created_at": NOON, "distance": 2000} for row in STORED]
+    staged = hold(frame(spark, STAGED_ACTIVITIES, older + newer + newer[:1]))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        stock(warehouse, STORED)
+        table = recovery.merge_newest_batches(warehouse, staged)
+        newest = hold(newest_batches(staged))
+    counts = table.groupBy("action", "distance").count()
+    assert_rows(counts, [("kept", 1000, 1), ("updated", 2000, 599)])
+    assert_bounded(newest)
+    assert_bounded(warehouse.read(TABLE))
+
+
+def test_a_hot_key_is_grouped_in_many_tasks(spark, settings):
+    rows = hold(spark.range(2000).selectExpr("IF(id < 1000, id, NULL) AS id"))
+
+    def by_task(part):
+        return part.groupBy("id", F.spark_partition_id().alias("task")).count()
+
+    with settings({HOT_KEY_SETTING: "50"}):
+        counts = hold(CountedRows(rows, "id").per_key(by_task))
+    assert_rows(counts.groupBy("id").sum("count"), [(None, 1000), *((n, 1) for n in range(1000))])
+    assert max(count for _, count in rows_of(counts.groupBy("task").sum("count"))) < 1.5 * LIMIT

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.payload import LOADED_KEYS
-from paceline.ingest.pages import decode, once_each, records_of
+from paceline.ingest.pages import PAGE_KEY, decode, once_each, records_of
+from paceline.operators.joins import CountedRows
+from paceline.operators.sizes import count_with_text
 from paceline.sources.paging import MAX_PAGES
 
 COMPLETE = "complete"
@@ -20,7 +22,9 @@ def within_page_limit(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame
 
 def decoded_feeds(pages: DataFrame, keys: Sequence[str] = LOADED_KEYS) -> DataFrame:
     """The pages that a sync could read: decoded, once each and without their bodies."""
-    return once_each(decode(within_page_limit(pages), keys).drop("body"))
+    readable = within_page_limit(pages)
+    decoded = decode(readable, keys).drop("body")
+    return CountedRows(decoded, PAGE_KEY, count_with_text(readable, "body")).per_key(once_each)
 
 
 def feed_outcomes(decoded: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:

@@ -28,7 +28,7 @@ from paceline.ingest.windows import resolve_windows, with_dates
 from paceline.jobs.parallel import side_by_side
 from paceline.jobs.staging import SYNC_STAGING, expire_staging, stage
 from paceline.jobs.table import TABLE, merge_into
-from paceline.operators.joins import lookup
+from paceline.operators.joins import CountedRows, lookup
 from paceline.operators.merge import merge_conflicts, net_batch, stored_ids
 from paceline.operators.ordered import OrderedGroups
 from paceline.reports.calendar import Calendar
@@ -122,9 +122,10 @@ def sync_from_api(
     """
     with warehouse.update() as draft:
         draft.create(LANDED_PAGES, RAW_PAGES, BY_FETCH_DAY)
-    landed = draft.locate(LANDED_PAGES, requests, "sync_id").rows.select("sync_id").distinct()
+    landed = CountedRows(draft.locate(LANDED_PAGES, requests, "sync_id").rows, "sync_id")
+    pending = CountedRows(requests, "sync_id").lookup(landed.distinct_keys(), "left_anti")
     with Scratch(warehouse.spark) as scratch:
-        unfetched, count = scratch.hold_counted(requests.join(landed, "sync_id", "left_anti"))
+        unfetched, count = scratch.hold_counted(pending)
         waves = ceil(count / runs_per_wave)
         for wave in range(waves):
             due = unfetched.where(F.pmod(F.xxhash64("sync_id"), waves) == wave)

@@ -10,7 +10,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from paceline.operators.sizes import has_small_input, is_small, oversize, spread, tasks_for
+from paceline.operators.sizes import (
+    has_small_input,
+    is_small,
+    oversize,
+    spread,
+    task_rows,
+    tasks_for,
+)
 from paceline.operators.skew import hot_keys, split_off
 
 
@@ -59,12 +66,18 @@ class CountedRows(KeyedRows):
     """Stored rows whose joins and groupings take more tasks as they grow, instead of larger ones.
 
     Both sides are counted first. A task then hashes its share of the table, and the rows pass
-    through it unsorted.
+    through it unsorted. Rows that are unusually heavy are grouped as if they were ``count`` rows.
     """
 
+    def __init__(self, rows: DataFrame, keys: str | Sequence[str], count: int | None = None):
+        super().__init__(rows, keys)
+        self._count = count
+
     @cached_property
     def _oversize(self) -> int:
-        return oversize(self.rows)
+        if self._count is None:
+            return oversize(self.rows)
+        return self._count if self._count > task_rows(self.rows.sparkSession) else 0
 
     @cached_property
     def _hot(self) -> DataFrame | None:

@@ -7,6 +7,7 @@ import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # A task that sorts or hashes stored rows is given about this many at most.
 TASK_ROWS_SETTING = "spark.paceline.taskRows"
@@ -15,6 +16,9 @@ TASK_ROWS = 500_000
 # To keep every core busy, a full task is split into at most so many.
 _SPLITS = 10
 
+# In a task's memory, so much text takes about the room of one stored row.
+_ROW_BYTES = 200
+
 _SIZE = re.compile(r"(?i)(-?[\d.]+(?:e\+\d+)?) ?([kmgtpe]?)")
 _STEP = re.compile(r"^[ :+-]*(\w+).*Statistics\(sizeInBytes=([^,)]+)", re.MULTILINE)
 
@@ -74,6 +78,12 @@ def oversize(rows: DataFrame) -> int:
     return count if count > limit else 0
 
 
+def count_with_text(rows: DataFrame, column: str) -> int:
+    """The number of ordinary rows that weigh as much as these do with their long text."""
+    count, text_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(column))).first()
+    return count + (text_bytes or 0) // _ROW_BYTES
+
+
 def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     """Rows shared by key among the tasks that ``count`` rows need, unless one task will do."""
     spark = rows.sparkSession

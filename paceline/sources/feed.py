@@ -5,6 +5,7 @@ their number is not limited by what one machine can list.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark import cloudpickle
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, LongType, StringType
 
-from paceline.operators.joins import lookup
+from paceline.operators.joins import CountedRows, lookup
+from paceline.operators.sizes import count_with_text, oversize
 from paceline.schemas import schema_of
 from paceline.sources import paging
 from paceline.sources.paging import MAX_PAGES, PAGE_SIZE, Caller, HttpCaller, Pager
@@ -73,13 +75,23 @@ class RecordedTransport:
     def attach(self, requests: DataFrame) -> DataFrame:
         fetched = F.unix_micros("fetched_at").alias("fetched_micros")
         recording = F.struct("page", "http_status", "body", fetched)
-        # Copies of a page are equal, so a request gets at most `max_pages` recordings.
-        recordings = (
-            self.pages.where(F.col("page").between(1, self.max_pages))
-            .groupBy("sync_id")
-            .agg(F.collect_set(recording).alias("attachment"))
-        )
-        return requests.join(recordings, "sync_id", "left")
+        asked = requests.select("sync_id")
+        are_few = not oversize(asked)
+
+        def gathered(pages: DataFrame) -> DataFrame:
+            if are_few:
+                pages = pages.join(F.broadcast(asked), "sync_id", "left_semi")
+            # Copies of a page are equal, so a request gets at most `max_pages` recordings.
+            return pages.groupBy("sync_id").agg(F.collect_set(recording).alias("attachment"))
+
+        recordings = self._by_run.per_key(gathered)
+        # A task hashes its requests, and the bodies pass by without being sorted or broadcast.
+        return requests.hint("shuffle_hash").join(recordings, "sync_id", "left")
+
+    @cached_property
+    def _by_run(self) -> CountedRows:
+        pages = self.pages.where(F.col("page").between(1, self.max_pages))
+        return CountedRows(pages, "sync_id", count_with_text(pages, "body"))
 
 
 def read_feeds(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paceline.ingest.batches import newest_batches
+from paceline.ingest.feeds import decoded_feeds
 from paceline.jobs import recovery, repair, sync, weekly, yearly
 from paceline.jobs.table import TABLE
 from paceline.operators.joins import CountedRows
@@ -217,3 +218,33 @@ def test_a_hot_key_is_grouped_in_many_tasks(spark, settings):
         counts = hold(CountedRows(rows, "id").per_key(by_task))
     assert_rows(counts.groupBy("id").sum("count"), [(None, 1000), *((n, 1) for n in range(1000))])
     assert max(count for _, count in rows_of(counts.groupBy("task").sum("count"))) < 1.5 * LIMIT
+
+
+def many_runs(spark, *more_requests):
+    """A run for each stored athlete, which doubles the distance of their activity."""
+    pages = [page for n in range(1, 601) for page in feed(n, record(n, 2000), athlete_id=n)]
+    requests = [*(request(n, athlete_id=n) for n in range(1, 601)), *more_requests]
+    return hold(frame(spark, RAW_PAGES, pages)), hold(frame(spark, SYNC_REQUESTS, requests))
+
+
+def test_the_recordings_of_many_runs(spark):
+    pages, requests = many_runs(spark, request(601))
+    attached = hold(RecordedTransport(pages.union(pages)).attach(requests))
+    assert_rows(attached.groupBy(F.array_size("attachment")).count(), [(2, 600), (None, 1)])
+    assert_bounded(attached)
+
+
+def test_a_wave_shuffles_only_its_own_recordings(spark, capsys):
+    pages, requests = many_runs(spark)
+    attached = RecordedTransport(pages).attach(requests.where("sync_id < athlete_id % 3 + 1"))
+    attached.explain()
+    plan = capsys.readouterr().out
+    assert "LeftSemi" in plan.rpartition("Exchange hashpartitioning")[2]
+    assert_rows(attached.select("sync_id", F.array_size("attachment")), [(1, 2), (2, 2)])
+
+
+def test_few_pages_with_many_records(spark):
+    pages = [feed(n, *map(record, range(50)))[0] for n in range(40)]
+    decoded = hold(decoded_feeds(frame(spark, RAW_PAGES, pages + pages)))
+    assert_rows(decoded.select("sync_id", "record_count"), [(n, 50) for n in range(40)])
+    assert len(decoded.inputFiles()) >= 10

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from paceline.ingest.batches import BATCH_LIFETIME, batch_lifetimes, is_live, labelled
 from paceline.ingest.feeds import COMPLETE, decoded_feeds, feed_outcomes, feed_records
 from paceline.ingest.pages import read_records, rejected_values
-from paceline.jobs.parallel import side_by_side
 from paceline.operators.joins import lookup
+from paceline.operators.sizes import task_rows
 from paceline.schemas import STAGED_ACTIVITIES
 from paceline.sources.partitioning import DAY, Partitioning
 from paceline.sources.scratch import Scratch
@@ -34,9 +34,10 @@ class StagingError(RuntimeError):
 
 def stage(draft: Draft, name: str, rows: DataFrame) -> tuple[DataFrame, int]:
     """Add rows to a staging dataset, and return them as read back, with their checked count."""
-    before, staged = side_by_side(
-        draft.spark, rows.count, lambda: draft.append(name, rows, BY_CREATION_DAY)
-    )
+    by_day = BY_CREATION_DAY.sizes(rows)
+    before = sum(by_day.values())
+    like = by_day if before > task_rows(draft.spark) else None
+    staged = draft.append(name, rows, BY_CREATION_DAY, like)
     after = staged.count()
     logger.info("Sent %d rows to %s and read %d back.", before, name, after)
     if before != after:

@@ -28,9 +28,10 @@ from paceline.ingest.windows import resolve_windows, with_dates
 from paceline.jobs.parallel import side_by_side
 from paceline.jobs.staging import SYNC_STAGING, expire_staging, stage
 from paceline.jobs.table import TABLE, merge_into
-from paceline.operators.joins import CountedRows, lookup
+from paceline.operators.joins import CountedRows, join_side, lookup
 from paceline.operators.merge import merge_conflicts, net_batch, stored_ids
 from paceline.operators.ordered import OrderedGroups
+from paceline.operators.sizes import oversize
 from paceline.reports.calendar import Calendar
 from paceline.reports.distance import year_to_date_metres
 from paceline.reports.pace import pace_figures
@@ -73,20 +74,23 @@ def sync_landed(
 
     with warehouse.update() as draft, Scratch(warehouse.spark) as scratch:
         if RUN_LOG in draft.names:
-            requests = scratch.hold(requests.join(draft.read(RUN_LOG), "sync_id", "left_anti"))
-            pages = lookup(pages, requests.select("sync_id"), "sync_id", "left_semi")
-        decoded = scratch.hold(decoded_feeds(pages))
+            done = draft.read(RUN_LOG).select("sync_id")
+            requests = scratch.hold(CountedRows(requests, "sync_id").lookup(done, "left_anti"))
+            pages = CountedRows(pages, "sync_id").lookup(requests.select("sync_id"), "left_semi")
+        decoded = _held_feeds(pages, requests, scratch)
         runs, now = _held_runs(requests, decoded, scratch)
         staged, _ = stage(draft, SYNC_STAGING, loaded_rows(runs, decoded))
         conflicts = merge_conflicts(draft.read(TABLE), staged, RUN_ORDER, scratch)
         refused = conflicts.select(*RUN_ORDER).distinct()
 
         def merge_and_log() -> DataFrame:
-            accepted = lookup(staged, refused, RUN_ORDER, "left_anti")
+            accepted = CountedRows(staged, RUN_ORDER).lookup(refused, "left_anti")
             net = scratch.hold(net_batch(accepted, RUN_ORDER, MERGED_COLUMNS))
-            known = merge_into(draft, net).written.where("action = 'updated'").select("id")
-            log = run_log(runs, refused, lookup(net, known.distinct(), "id", "left_anti"))
-            return _write_log(log, partial(draft.append, RUN_LOG, by=BY_REQUEST_MONTH))
+            updated = merge_into(draft, net).written.where("action = 'updated'").select("id")
+            known = CountedRows(scratch.hold(updated), "id").distinct_keys()
+            inserted = CountedRows(net, "id").lookup(known, "left_anti")
+            log = run_log(join_side(runs, oversize(runs), "sync_id"), refused, inserted)
+            return _write_log(log, partial(draft.append, RUN_LOG, by=BY_REQUEST_MONTH, like=runs))
 
         def report_and_expire() -> None:
             errors = run_errors(requests, runs, decoded, conflicts)
@@ -102,7 +106,7 @@ def dry_run(warehouse: Warehouse, pages: DataFrame, requests: DataFrame) -> Data
     Outcomes and counts follow from the ids alone, so only that column of the table is read.
     """
     with warehouse.update() as draft, Scratch(warehouse.spark) as scratch:
-        decoded, table = scratch.hold(decoded_feeds(pages)), draft.read(TABLE)
+        decoded, table = _held_feeds(pages, requests, scratch), draft.read(TABLE)
         runs, _ = _held_runs(requests, decoded, scratch)
         ids = scratch.hold(loaded_rows(runs, decoded).select(*RUN_ORDER, "id"))
         refused = merge_conflicts(table, ids, RUN_ORDER, scratch).select(*RUN_ORDER).distinct()
@@ -203,6 +207,14 @@ def _runs_of(pages: DataFrame) -> DataFrame:
     return pages.groupBy("sync_id").agg(first.alias("first")).select("sync_id", "first.*")
 
 
+def _held_feeds(pages: DataFrame, requests: DataFrame, scratch: Scratch) -> DataFrame:
+    """The decoded pages, which meet their runs in tasks of a bounded number of records."""
+    held = Observation()
+    rows = F.count("*") + sum_or_zero(F.col("record_count"))
+    decoded = scratch.hold(decoded_feeds(pages).observe(held, rows.alias("rows")))
+    return join_side(decoded, held.get["rows"] + oversize(requests), "sync_id")
+
+
 def _held_runs(
     requests: DataFrame, decoded: DataFrame, scratch: Scratch
 ) -> tuple[DataFrame, datetime]:

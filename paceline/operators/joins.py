@@ -107,6 +107,14 @@ class CountedRows(KeyedRows):
         return table.repartition(tasks_for(self.rows, table), *self.keys).hint("shuffle_hash")
 
 
+def join_side(rows: DataFrame, count: int, key: str) -> DataFrame:
+    """Rows, few for any one key, whose join on it takes the tasks that ``count`` rows need."""
+    if count <= task_rows(rows.sparkSession):
+        return rows
+    # Without the hint, millions of rows are broadcast if only they compress well.
+    return spread(rows, count, key).hint("merge")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -91,14 +91,17 @@ def merge_conflicts(
     usually two or three, and each reads only the ids that some batch repeats.
     """
     keys = rows.where(F.col("id").isNotNull()).select(*order, "id")
-    repeats = keys.groupBy(*order, "id").count().where("count > 1")
-    contested, contested_count = scratch.hold_counted(repeats.select("id").distinct())
+    by_id = CountedRows(keys, "id")
+    repeated = by_id.per_key(
+        lambda ids: ids.groupBy(*order, "id").count().where("count > 1").select("id").distinct()
+    )
+    contested, contested_count = scratch.hold_counted(repeated)
     if not contested_count:
         return keys.limit(0)
 
     stored = stored_ids(target, contested).withColumn("stored", F.lit(True))
     claims = scratch.hold(
-        lookup(keys, contested.join(stored, "id", "left"), "id", "inner")
+        by_id.lookup(scratch.hold(contested.join(stored, "id", "left")), "inner")
         .groupBy(*order, "id", "stored")
         .agg((F.count("*") > 1).alias("repeated"))
     )
@@ -124,10 +127,8 @@ def net_batch(rows: DataFrame, order: Sequence[str], values: Sequence[str]) -> D
     Each row comes with ``first_turn``, the ``order`` columns of the batch that brought it.
     """
     turn = F.struct(*order)
-    history = (
-        rows.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(
+    history = CountedRows(rows.where(F.col("id").isNotNull()), "id").per_key(
+        lambda versions: versions.groupBy("id").agg(
             F.min(turn).alias("_first"),
             F.max(turn).alias("_last"),
             F.max_by(F.struct(*values), turn).alias("_new"),
@@ -135,7 +136,8 @@ def net_batch(rows: DataFrame, order: Sequence[str], values: Sequence[str]) -> D
     )
     final = F.when(F.col("_last") > turn, F.col("_new")).otherwise(F.struct(*values))
     return (
-        lookup(rows, history, "id")
+        CountedRows(rows, "id")
+        .lookup(history)
         .where(F.col("id").isNull() | (turn == F.col("_first")))
         .select("id", final.alias("_final"), turn.alias("first_turn"))
         .select("id", "_final.*", "first_turn")

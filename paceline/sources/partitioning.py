@@ -18,6 +18,9 @@ DAY, MONTH, YEAR = 1, 100, 10_000
 # The column that says which task a row was dealt to.
 TASK = "_task"
 
+# How full partitions are: rows that are cheap to count, or else their count under each label.
+Like = DataFrame | dict[int, int]
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -53,13 +56,17 @@ class Partitioning:
         too_late = period.end and label > self.label_of(in_utc(period.end) - timedelta.resolution)
         return not (too_early or too_late)
 
-    def dealt(self, labelled: DataFrame, like: DataFrame, *keys: Column | str) -> DataFrame:
+    def sizes(self, rows: DataFrame) -> dict[int, int]:
+        """The number of rows under each label."""
+        return dict(sorted(rows.groupBy(self.label(rows)).count().collect()))
+
+    def dealt(self, labelled: DataFrame, like: Like, *keys: Column | str) -> DataFrame:
         """Labelled rows in tasks of a bounded number of rows, each row with its ``TASK``.
 
         The partitions are laid end to end, as large as they are in ``like``, and cut into equal
         tasks. Rows of one partition that are equal in the ``keys`` share a task.
         """
-        sizes = dict(sorted(like.groupBy(self.label(like)).count().collect())) or {0: 1}
+        sizes = (like if isinstance(like, dict) else self.sizes(like)) or {0: 1}
         *starts, total = accumulate(sizes.values(), initial=0)
         tasks = task_count(labelled.sparkSession, total)
         spans = (f"{label}, array({at}L, {sizes[label]}L)" for label, at in zip(sizes, starts))
@@ -69,7 +76,7 @@ class Partitioning:
         task = (place / total * tasks).cast("int")
         return labelled.withColumn(TASK, task).repartitionById(tasks, TASK)
 
-    def arranged(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    def arranged(self, rows: DataFrame, like: Like | None = None) -> DataFrame:
         """Labelled rows, sorted within tasks of even size. A large partition gets many tasks.
 
         The rows are computed only once, so they cannot be counted and tasks are sized by bytes,
@@ -79,15 +86,20 @@ class Partitioning:
         labelled = rows.withColumn(self.name, self.label(rows))
         if TASK in rows.columns:
             spread = labelled
-        elif like is None or (has_small_input(like) and not oversize(like)):
+        elif like is None or _is_light(like):
             spread = labelled.hint("rebalance", self.name)
         else:
+            ids = [name for name, kind in rows.dtypes[1:] if kind == "bigint"]
             # The task that a row comes from parts even exact copies, and is the same on a retry.
-            keys = rows.columns[0], self.column, F.spark_partition_id()
+            keys = rows.columns[0], *ids, self.column, F.spark_partition_id()
             spread = self.dealt(labelled, like, *keys)
         return spread.drop(TASK).sortWithinPartitions(self.name, self.column)
 
 
+def _is_light(like: Like) -> bool:
+    return not isinstance(like, dict) and has_small_input(like) and not oversize(like)
+
+
 BY_FETCH_DAY = Partitioning("fetched_on", "fetched_at", DAY)
 BY_FETCH_MONTH = Partitioning("fetch_month", "fetched_at", MONTH)
 BY_REQUEST_MONTH = Partitioning("request_month", "requested_at", MONTH)

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from paceline.functions.dates import Period
 from paceline.operators.joins import CountedRows
 from paceline.sources.files import Folder
-from paceline.sources.partitioning import TASK, Partitioning
+from paceline.sources.partitioning import TASK, Like, Partitioning
 
 # Each append adds a folder to its partitions. One that has more than these is written as one again.
 _FOLDERS_PER_PARTITION = 32
@@ -139,10 +139,12 @@ class Draft(Snapshot):
         declared = {"schema": schema.toNullable().jsonValue(), "partitioning": by and asdict(by)}
         self._datasets.setdefault(name, {**declared, "folders": {}, "revision": 0})
 
-    def append(self, name: str, rows: DataFrame, by: Partitioning | None = None) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, by: Partitioning | None = None, like: Like | None = None
+    ) -> DataFrame:
         """Add rows to a dataset, which is created if need be, and return them as written."""
         self.create(name, rows.schema, by)
-        return self.rewrite(name, [], rows)
+        return self.rewrite(name, [], rows, like=like)
 
     def replace(
         self,
@@ -173,7 +175,7 @@ class Draft(Snapshot):
         partitions: Collection[int],
         rows: DataFrame,
         notes: Sequence[str] = (),
-        like: DataFrame | None = None,
+        like: Like | None = None,
     ) -> DataFrame:
         """Put rows in the place of some partitions, and return them as written.
 

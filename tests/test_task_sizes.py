@@ -12,7 +12,7 @@ from paceline.ingest.feeds import decoded_feeds
 from paceline.jobs import recovery, repair, sync, weekly, yearly
 from paceline.jobs.table import TABLE
 from paceline.operators.joins import CountedRows
-from paceline.operators.merge import upsert
+from paceline.operators.merge import net_batch, upsert
 from paceline.operators.sizes import TASK_ROWS_SETTING
 from paceline.operators.skew import HOT_KEY_SETTING
 from paceline.plans.common import DASHBOARD
@@ -248,3 +248,20 @@ def test_few_pages_with_many_records(spark):
     decoded = hold(decoded_feeds(frame(spark, RAW_PAGES, pages + pages)))
     assert_rows(decoded.select("sync_id", "record_count"), [(n, 50) for n in range(40)])
     assert len(decoded.inputFiles()) >= 10
+
+
+def test_the_staging_and_log_of_many_runs(spark, warehouse):
+    stock(warehouse, STORED[:400])
+    log = sync.sync_landed(warehouse, *many_runs(spark))
+    counts = log.groupBy("outcome", "matched", "inserted").count()
+    assert_rows(counts, [("ok", 1, 0, 400), ("ok", 0, 1, 200)])
+    assert_rows(warehouse.read(TABLE).select("id", "distance"), [(n, 2000) for n in range(1, 601)])
+    assert_bounded(warehouse.read(sync.SYNC_STAGING))
+    assert_bounded(warehouse.read(sync.RUN_LOG))
+
+
+def test_the_net_batch_of_many_ids(spark):
+    rows = hold(spark.range(1200).selectExpr("id % 600 AS id", "id DIV 600 AS turn", "id AS value"))
+    net = hold(net_batch(rows, ["turn"], ["value"]))
+    assert_rows(net.select("id", "value", "first_turn.turn"), [(n, n + 600, 0) for n in range(600)])
+    assert_bounded(net)

@@ -93,8 +93,8 @@ def sync_landed(
             return _write_log(log, partial(draft.append, RUN_LOG, by=BY_REQUEST_MONTH, like=runs))
 
         def report_and_expire() -> None:
-            errors = run_errors(requests, runs, decoded, conflicts)
-            draft.append(RUN_ERRORS, errors, BY_REQUEST_MONTH)
+            errors = scratch.hold(run_errors(requests, runs, decoded, conflicts))
+            draft.append(RUN_ERRORS, errors, BY_REQUEST_MONTH, like=errors)
             expire_staging(draft, now)
 
         return side_by_side(warehouse.spark, merge_and_log, report_and_expire)[0]

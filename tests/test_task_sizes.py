@@ -265,3 +265,13 @@ def test_the_net_batch_of_many_ids(spark):
     net = hold(net_batch(rows, ["turn"], ["value"]))
     assert_rows(net.select("id", "value", "first_turn.turn"), [(n, n + 600, 0) for n in range(600)])
     assert_bounded(net)
+
+
+def test_the_errors_of_an_outage(spark, warehouse):
+    stock(warehouse, STORED[:1])
+    pages, requests = many_runs(spark)
+    sync.sync_landed(warehouse, pages.withColumn("http_status", F.lit(503)), requests)
+    errors = warehouse.read(sync.RUN_ERRORS)
+    expected = [(n, "http_error", 1, 503) for n in range(1, 601)]
+    assert_rows(errors.select("sync_id", "reason", "page", "http_status"), expected)
+    assert_bounded(errors)

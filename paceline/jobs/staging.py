@@ -86,7 +86,8 @@ def expire_staging(draft: Draft, now: datetime, names: Sequence[str] = STAGING_D
         draft.drop(name, [day for day in draft.folders(name) if day < last_day])
         expiring = draft.read(name, [last_day])
         if not expiring.where(~is_live(now)).isEmpty():
-            draft.rewrite(name, [last_day], expiring.where(is_live(now)))
+            live = expiring.where(is_live(now))
+            draft.rewrite(name, [last_day], live, like=live)
 
 
 def apply_retention(

@@ -38,7 +38,7 @@ from paceline.reports.pace import pace_figures
 from paceline.schemas import MERGED_COLUMNS, RAW_PAGES
 from paceline.sources.feed import Transport, read_feeds
 from paceline.sources.partitioning import BY_FETCH_DAY, BY_REQUEST_MONTH
-from paceline.sources.scratch import Scratch
+from paceline.sources.scratch import Scratch, hold
 from paceline.sources.warehouse import Warehouse
 
 LANDED_PAGES = "raw_pages"
@@ -175,21 +175,22 @@ def staged_run_lifetimes(warehouse: Warehouse) -> DataFrame:
     log = state.read(RUN_LOG)
     due = F.greatest("expires_at", "requested_at")
     batches = log.where("staged_rows > 0").withColumn("time", due)
-    times = (
-        log.selectExpr("requested_at AS time", "requested_at AS run_at")
-        .unionByName(batches.select("time"), allowMissingColumns=True)
-        .groupBy("time")
-        .agg(F.min("run_at").alias("run_at"))
+    run_times = log.selectExpr("requested_at AS time", "requested_at AS run_at")
+    times = hold(
+        CountedRows(run_times.unionByName(batches.select("time"), allowMissingColumns=True), "time")
+        .per_key(lambda rows: rows.groupBy("time").agg(F.min("run_at").alias("run_at")))
         .withColumns({"all": F.lit(0), "latest_first": -F.unix_micros("time")})
     )
-    next_runs = (
+    next_runs = hold(
         OrderedGroups.of(times, ["all"], ["latest_first"])
         .with_earlier("later_run_at", "min", F.col("run_at"))
         .rows.selectExpr("time", "coalesce(run_at, later_run_at) AS dropped_at")
     )
+    dated = CountedRows(batches, "time").lookup(next_runs)
+    staged = CountedRows(state.read(SYNC_STAGING), "sync_id")
     return (
-        lookup(batches, next_runs, "time")
-        .join(state.read(SYNC_STAGING).groupBy("sync_id").count(), "sync_id", "left")
+        join_side(dated, oversize(batches), "sync_id")
+        .join(staged.per_key(lambda rows: rows.groupBy("sync_id").count()), "sync_id", "left")
         .selectExpr(
             "sync_id",
             "athlete_id",

@@ -275,3 +275,14 @@ def test_the_errors_of_an_outage(spark, warehouse):
     expected = [(n, "http_error", 1, 503) for n in range(1, 601)]
     assert_rows(errors.select("sync_id", "reason", "page", "http_status"), expected)
     assert_bounded(errors)
+
+
+def test_a_large_day_of_staging_that_partly_expires(spark, warehouse):
+    stock(warehouse, STORED[:1])
+    later = NOON + timedelta(days=3, minutes=101)
+    sync.sync_landed(warehouse, *many_runs(spark, request(601, requested_at=later)))
+    lifetimes = hold(sync.staged_run_lifetimes(warehouse))
+    expected = [(n, later, 0) if n <= 100 else (n, None, 1) for n in range(1, 601)]
+    assert_rows(lifetimes.select("sync_id", "dropped_at", "rows_left"), expected)
+    assert_bounded(warehouse.read(sync.SYNC_STAGING))
+    assert_bounded(lifetimes)

@@ -143,9 +143,14 @@ def sync_and_compare_pace(
     warehouse: Warehouse, pages: DataFrame, requests: DataFrame, calendar: Calendar
 ) -> DataFrame:
     """Sync, then report from the published table how each athlete's total and pace moved."""
-    before = year_to_date_metres(warehouse.read(TABLE, calendar.this_year), calendar)
+
+    def totals() -> DataFrame:
+        this_year = CountedRows(warehouse.read(TABLE, calendar.this_year), "athlete_id")
+        return this_year.per_key(partial(year_to_date_metres, calendar=calendar))
+
+    before = totals()
     sync_landed(warehouse, pages, requests)
-    after = year_to_date_metres(warehouse.read(TABLE, calendar.this_year), calendar)
+    after = totals()
     figures = pace_figures(calendar)
     return (
         before.select("athlete_id", km("metres").alias("km_before"))

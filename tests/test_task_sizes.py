@@ -286,3 +286,11 @@ def test_a_large_day_of_staging_that_partly_expires(spark, warehouse):
     assert_rows(lifetimes.select("sync_id", "dropped_at", "rows_left"), expected)
     assert_bounded(warehouse.read(sync.SYNC_STAGING))
     assert_bounded(lifetimes)
+
+
+def test_the_pace_of_many_athletes(spark, warehouse):
+    stock(warehouse, STORED[:400])
+    pace = hold(sync.sync_and_compare_pace(warehouse, *many_runs(spark), DASHBOARD))
+    expected = [(n, 1 if n <= 400 else None, 2) for n in range(1, 601)]
+    assert_rows(pace.select("athlete_id", "km_before", "km_after"), expected)
+    assert_bounded(pace)
